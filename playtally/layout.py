@@ -6,6 +6,7 @@ from dataclasses import dataclass
 SOURCES = (1, 2, 3)
 RAW_FOLDER = "raw_data/"
 ARCHIVE_FOLDER = "archived_data/"
+EXPORTS_FOLDER = "reference_data/"
 USERS_FILE = "reference_data/users/users.csv"
 SONGS_FILE = "reference_data/songs/songs.csv"
 

@@ -44,3 +44,8 @@ def rejects(plays: DataFrame) -> DataFrame:
 def delay_days() -> Column:
     """Days from a clean play to its delivery; negative if the player's clock ran fast."""
     return F.datediff("delivery_date", "date")
+
+
+def load_order() -> Column:
+    """One number that orders rows by ``delivery_date``, then ``source_no``."""
+    return F.shiftleft(F.unix_date("delivery_date").cast("bigint"), 32) + F.col("source_no")

@@ -5,15 +5,28 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import song_seconds, track_genres, zero_if_no_duration
 from playtally.operators.joins import fits_broadcast, join_dimensions
-from playtally.schemas import PLAY_FIELDS, SONG_FIELDS, USER_FIELDS
+from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, ddl
 from playtally.sources.tables import Inputs
 from playtally.storage.parquet import clustered
 
 ATTRIBUTES = [name for name in (*USER_FIELDS, *SONG_FIELDS) if name not in PLAY_FIELDS]
+# The columns of the processed table that most readers need.
+BRIEF_COLUMNS = (
+    "listen_date",
+    "source_no",
+    "user_id",
+    "track_id",
+    "listen_time",
+    "user_country",
+    "track_name",
+    "track_genre",
+    "duration_seconds",
+)
 
 
 def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
@@ -21,8 +34,24 @@ def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
     return {"user_id": inputs.users.select(*USER_FIELDS), "track_id": songs}
 
 
-def processed_rows(inputs: Inputs, run_date: date | None = None) -> DataFrame:
-    """Rows of the processed table, arranged for a write partitioned by ``listen_date``.
+def processed_schema(*labels: str) -> StructType:
+    """Schema of ``processed_rows`` for plays that carry the further columns ``labels``."""
+    fields = {
+        **{name: RAW_PLAY_FIELDS[name] for name in (*labels, "track_id")},
+        **PLAY_FIELDS,
+        **USER_FIELDS,
+        **SONG_FIELDS,
+        "processing_date": "date",
+        "duration_seconds": "double",
+        "listen_date": "date",
+    }
+    return StructType.fromDDL(ddl(fields))
+
+
+def processed_rows(
+    inputs: Inputs, run_date: date | None = None, arrange_by: str = "listen_date"
+) -> DataFrame:
+    """Rows of the processed table, arranged for a write partitioned by ``arrange_by``.
 
     Clean plays are left-joined to users and songs, so an unknown id gives nulls and a repeated one
     multiplies the play. Further columns of the plays, such as ``source_no``, come first.
@@ -32,9 +61,9 @@ def processed_rows(inputs: Inputs, run_date: date | None = None) -> DataFrame:
     dimensions = _dimensions(inputs)
     if all(map(fits_broadcast, dimensions.values())):
         # Broadcast joins keep the arrangement, so only the narrow rows need to be shuffled.
-        rows = join_dimensions(clustered(plays, "listen_date"), dimensions)
+        rows = join_dimensions(clustered(plays, arrange_by), dimensions)
     else:
-        rows = clustered(join_dimensions(plays, dimensions, profile=inputs.plays), "listen_date")
+        rows = clustered(join_dimensions(plays, dimensions, profile=inputs.plays), arrange_by)
     return rows.select(
         *labels,
         "track_id",

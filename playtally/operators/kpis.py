@@ -19,6 +19,8 @@ from playtally.operators.ranking import most_first, rank_within
 GENRES_PER_DAY = 5
 SONGS_PER_GENRE = 3
 
+# The table that holds the four genre measures side by side, and their columns.
+MEASURES_TABLE = "daily_genre_measures"
 MEASURES = (
     "listen_count",
     "unique_listeners",

@@ -1,8 +1,10 @@
 """A folder of Parquet tables, ``<name>.parquet`` each, read with their declared schemas."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally import schemas
 
@@ -28,6 +30,9 @@ class Inputs(NamedTuple):
         """The same inputs with only the plays that meet ``condition``."""
         return self._replace(plays=self.plays.where(condition))
 
+    def latest_delivery(self) -> date | None:
+        return self.plays.agg(F.max("delivery_date")).first()[0]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

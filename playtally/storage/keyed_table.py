@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from playtally.operators.ranking import first_per_group
 from playtally.storage import paths
+from playtally.storage.parquet import empty_table
 from playtally.storage.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -128,7 +129,7 @@ class KeyedTable:
             if month in months
         ]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _publish(self, pointer: dict, items: DataFrame, months: Collection[str]) -> None:

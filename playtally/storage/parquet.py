@@ -17,26 +17,41 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table in the column order of ``schema``, even if it holds no rows."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def stored_values(spark: SparkSession, path: str, column: str, values: Iterable) -> list:
+    """Those of the values for which the table has a top-level partition."""
+    folders = set(paths.children(spark, path))
+    return [value for value in values if f"{column}={value}" in folders]
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable
 ) -> DataFrame:
     """Read the named top-level partitions without listing the files of any other."""
-    stored = set(paths.children(spark, path))
-    folders = sorted(stored & {f"{column}={value}" for value in values})
+    folders = [f"{path}/{column}={value}" for value in stored_values(spark, path, column, values)]
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*schema.names)
+    return reader.parquet(*folders).select(*schema.names)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a whole table."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table and return its stored rows."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    write_table(rows, path, partition_by)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 

@@ -1,5 +1,7 @@
 """Small metadata operations, through the same Hadoop file systems that Spark reads and writes."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def without_wildcards(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
