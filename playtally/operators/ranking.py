@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TIE_PIECES = 256
+
 
 def most_first(measure: str, *ties: str) -> list[Column]:
     """Chart order: the largest measure first, ties by the other columns with nulls last."""
@@ -31,6 +33,27 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return rank_within(rows, group, order, "_place", limit=1).drop("_place")
 
 
+def rank_large_groups(rows: DataFrame, group: str, count: str, key: str) -> DataFrame:
+    """Add each row's ``position`` in its group by descending ``count``, for groups of any size.
+
+    Rows are ranked within runs of equal count, which are split further by a hash of ``key``; only
+    the sizes of the runs pass through one task. Ties therefore fall in the order of that hash.
+    """
+    run = [group, count, "_piece"]
+    split = rows.withColumn("_piece", F.pmod(F.hash(key), TIE_PIECES))
+    runs_so_far = Window.partitionBy(group).orderBy(F.desc(count), "_piece")
+    offsets = (
+        split.groupBy(*run)
+        .agg(F.count("*").alias("_rows"))
+        .select(*run, (F.sum("_rows").over(runs_so_far) - F.col("_rows")).alias("_before"))
+    )
+    return (
+        rank_within(split, run, [F.asc(key)], "_place")
+        .join(offsets, run)
+        .select(*rows.columns, F.expr("_before + _place AS position"))
+    )
+
+
 def exact_median(histogram: DataFrame, group: str, value: str, weight: str) -> DataFrame:
     """Each group's ``median``, from rows that say how often (``weight``) each ``value`` occurs.
 
