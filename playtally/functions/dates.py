@@ -8,19 +8,25 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def time_slot(instant: Column | str, seconds: int) -> Column:
+def time_slot(instant: str, seconds: int) -> Column:
     """Number of the slot that holds the instant, when time is cut into slots of ``seconds``."""
-    return F.floor(F.unix_seconds(instant) / seconds)
+    return F.expr(f"floor(unix_seconds({instant}) / {seconds})")
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> Column:
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(instant: Column | str) -> Column:
+def utc_hour(instant: str) -> Column:
     return F.pmod(time_slot(instant, SECONDS_PER_HOUR), 24).cast("int")
 
 
+def utc_text(instant: str) -> Column:
+    """The instant as ISO text in UTC."""
+    micros = f"unix_micros({instant})"
+    return F.expr(f"string(timestampadd(MICROSECOND, {micros}, timestamp_ntz'1970-01-01'))")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 

@@ -14,6 +14,4 @@ KEY_PARTS = {
 
 def item_key(name: str) -> Column:
     """The named key; null if any of its parts is, since such a row cannot be addressed."""
-    parts = [F.col(part).cast("string") for part in KEY_PARTS[name]]
-    separated = [piece for part in parts for piece in (F.lit(KEY_SEPARATOR), part)]
-    return F.concat(*separated[1:])
+    return F.expr(f" || '{KEY_SEPARATOR}' || ".join(f"string({part})" for part in KEY_PARTS[name]))

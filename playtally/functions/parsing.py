@@ -8,63 +8,59 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
-_INTEGER = r"^\s*[+-]?\d+\s*\z"
-_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_DAY = rf"^{_YEAR}-\d\d-\d\d\z"
-_PLAIN_TIME = rf"^{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 _CLOCK = r"\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+_ZONED_TIME = rf"^{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
 _ISO_TIME = rf"^\s*({_YEAR}(?:-\d\d){{0,2}})(?:(?<=-\d\d-\d\d)[ T]({_CLOCK})({_ZONE})?)?\s*\z"
 
-
-def to_integer(text: Column, kind: str = "bigint") -> Column:
-    """Optional sign and digits that fit ``kind``; outer white space is ignored."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
-
-
-def to_number(text: Column) -> Column:
-    """Decimal text with optional sign, point and exponent; outer white space is ignored."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+# The text that each type accepts. Numbers may be padded with white space; days and flags may not.
+_INTEGER = r"^\s*[+-]?\d+\s*\z"
+_FORMS = {
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z",
+    "boolean": r"(?i)^(?:true|false)\z",
+    "date": rf"^{_YEAR}-\d\d-\d\d\z",
+}
 
 
-def to_flag(text: Column) -> Column:
-    """``true`` or ``false`` in any case, without padding."""
-    return F.when(text.rlike(r"(?i)^(?:true|false)\z"), text.try_cast("boolean"))
+def read_as(column: str, kind: str) -> Column:
+    """Read a text column as the Spark type ``kind``."""
+    if kind == "string":
+        return F.col(column)
+    if kind == "timestamp":
+        return to_instant(column)
+    return F.expr(f"if(`{column}` RLIKE r'{_FORMS[kind]}', try_cast(`{column}` AS {kind}), NULL)")
 
 
-def to_day(text: Column) -> Column:
-    """A real day written as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+def to_number(column: str) -> Column:
+    """Decimal text with optional sign, point and exponent."""
+    return read_as(column, "double")
 
 
-def to_instant(text: Column) -> Column:
+def to_instant(column: str) -> Column:
     """An ISO time as an instant: UTC unless it names an offset, missing trailing fields lowest.
 
-    Nearly all plays use the plain 19-character form, which takes a path about three times as
-    fast as the general one.
+    This runs once per play, so the common forms come first. Nearly all plays look like
+    ``2024-06-25 08:30:00``, which is recognised from single bytes and needs no time zone. Complete
+    times with a zone are cast as they are, and all others are first spelled out in full.
     """
-    plain = F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz")))
-    day, clock, zone = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
-    spelled_out = F.concat(
-        F.rpad(day, 10, "-01"),
-        F.overlay(F.lit("T00:00:00"), clock, 2),
-        F.overlay(F.lit("Z"), zone, 1),
-    )
-    return F.when(text.rlike(_PLAIN_TIME), plain).when(
-        text.rlike(_ISO_TIME), spelled_out.try_cast("timestamp")
+    text = f"`{column}`"
+    separators = " || ".join(f"substr(binary({text}), {at}, 1)" for at in (5, 8, 14, 17))
+    day, clock, zone = (f"regexp_extract({text}, r'{_ISO_TIME}', {group})" for group in (1, 2, 3))
+    return F.expr(
+        f"""CASE
+        WHEN octet_length({text}) = 19 AND {separators} = binary('--::') AND {text} >= '0001'
+            AND substr(binary({text}), 19) BETWEEN binary('0') AND binary('9')
+            THEN timestamp_seconds(unix_timestamp(try_cast({text} AS timestamp_ntz)))
+        WHEN {text} RLIKE r'{_ZONED_TIME}' THEN try_cast({text} AS timestamp_ltz)
+        WHEN {text} RLIKE r'{_ISO_TIME}' THEN try_cast(
+            rpad({day}, 10, '-01') || overlay('T00:00:00', {clock}, 2) || overlay('Z', {zone}, 1)
+            AS timestamp_ltz)
+        END"""
     )
 
 
-def read_as(text: Column, kind: str) -> Column:
-    """Read text as the declared Spark type ``kind``."""
-    if kind == "string":
-        return text
-    if kind in ("int", "bigint"):
-        return to_integer(text, kind)
-    readers = {"double": to_number, "boolean": to_flag, "date": to_day, "timestamp": to_instant}
-    return readers[kind](text)
-
-
 def evaluated_once(value: Column) -> Column:
     """``value`` as a generated column, which later filters use instead of recomputing it.
 

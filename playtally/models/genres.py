@@ -86,7 +86,7 @@ def predict_genres(songs: DataFrame, held_out: Column) -> DataFrame:
     as_text = [name for name in AUDIO_FEATURES if SONG_FIELDS[name] == "string"]
     listings = (
         songs.dropna(subset="track_id")
-        .withColumns({name: to_number(F.col(name)) for name in as_text})
+        .withColumns({name: to_number(name) for name in as_text})
         .withColumn("held_out", held_out)
     )
     model = train(listings.where("NOT held_out AND track_genre IS NOT NULL"))

@@ -6,18 +6,17 @@ from pyspark.sql.types import TimestampType
 
 from playtally.functions.dates import utc_date
 from playtally.functions.parsing import evaluated_once, to_instant
-
-
-def listen_instant(plays: DataFrame) -> Column:
-    """``listen_time`` as an instant, whether ``plays`` holds it as text or already parsed."""
-    parsed = isinstance(plays.schema["listen_time"].dataType, TimestampType)
-    return F.col("listen_time") if parsed else to_instant(F.col("listen_time"))
+from playtally.operators.sizing import spread_if_small
 
 
 def parse_plays(plays: DataFrame) -> DataFrame:
-    """All plays, with ``listen_time`` parsed (null if unreadable) and its UTC ``date``."""
-    parsed = plays.withColumn("listen_time", evaluated_once(listen_instant(plays)))
-    return parsed.withColumn("date", utc_date("listen_time"))
+    """All plays, with ``listen_time`` parsed (null if unreadable) and its UTC ``date``.
+
+    Plays whose time is already a timestamp are taken as they are.
+    """
+    if not isinstance(plays.schema["listen_time"].dataType, TimestampType):
+        plays = plays.withColumn("listen_time", evaluated_once(to_instant("listen_time")))
+    return plays.withColumn("date", utc_date("listen_time"))
 
 
 def is_clean() -> Column:
@@ -27,7 +26,7 @@ def is_clean() -> Column:
 
 def clean_plays(plays: DataFrame) -> DataFrame:
     """The plays that count, parsed. Repeated plays stay."""
-    return parse_plays(plays).where(is_clean())
+    return parse_plays(spread_if_small(plays, "listen_time")).where(is_clean())
 
 
 def rejects(plays: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def rejects(plays: DataFrame) -> DataFrame:
         F.when(F.col("user_id").isNull(), "null_user_id")
         .when(F.col("track_id").isNull(), "null_track_id")
         .when(F.col("listen_time").isNull(), "null_listen_time")
-        .when(listen_instant(plays).isNull(), "invalid_listen_time")
+        .when(to_instant("listen_time").isNull(), "invalid_listen_time")
     )
     return plays.withColumn("reason", reason).dropna(subset="reason")
 

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.parsing import to_number
-from playtally.operators.joins import measured
 from playtally.operators.ranking import first_per_group
+from playtally.operators.sizing import measured
 
 MILLIS_PER_SECOND = 1000
 
 
 def song_seconds() -> Column:
     """A listing's length in seconds; null if ``duration_ms`` is missing or no number."""
-    return to_number(F.col("duration_ms")) / MILLIS_PER_SECOND
+    return to_number("duration_ms") / MILLIS_PER_SECOND
 
 
 def zero_if_no_duration(seconds: Column) -> Column:

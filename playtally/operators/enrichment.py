@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.operators.cleaning import clean_plays
+from playtally.operators.cleaning import clean_plays, is_clean, parse_plays
 from playtally.operators.dimensions import song_seconds, track_genres, zero_if_no_duration
-from playtally.operators.joins import fits_broadcast, join_dimensions
+from playtally.operators.joins import join_dimensions
+from playtally.operators.sizing import fits_broadcast
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, ddl
 from playtally.sources.tables import Inputs
 from playtally.storage.parquet import clustered
@@ -57,7 +58,7 @@ def processed_rows(
     multiplies the play. Further columns of the plays, such as ``source_no``, come first.
     """
     labels = [name for name in inputs.plays.columns if name not in PLAY_FIELDS]
-    plays = clean_plays(inputs.plays).withColumnRenamed("date", "listen_date")
+    plays = parse_plays(inputs.plays).where(is_clean()).withColumnRenamed("date", "listen_date")
     dimensions = _dimensions(inputs)
     if all(map(fits_broadcast, dimensions.values())):
         # Broadcast joins keep the arrangement, so only the narrow rows need to be shuffled.

@@ -27,14 +27,15 @@ def page_rank(
     with cached(_links(edges, nodes)) as links:
         for _ in range(iterations):
             scores = state.selectExpr(
-                "node", "explode(sequence(0, pieces - 1)) AS piece", "received"
+                "node",
+                "explode(sequence(0, pieces - 1)) AS piece",
+                f"{common}D + {damping}D * received AS score",
             )
-            passed = F.col("share") * (common + damping * F.col("received"))
             flow = Observation()
             state = materialize(
                 links.join(scores, ["node", "piece"])
                 .groupBy(F.col("target").alias("node"))
-                .agg(F.max("pieces").alias("pieces"), F.sum(passed).alias("received"))
+                .agg(F.expr("max(pieces) AS pieces"), F.expr("sum(share * score) AS received"))
                 .observe(flow, F.sum("received").alias("total"))
             )
             common = (1 - damping * (flow.get["total"] or 0.0)) / node_count

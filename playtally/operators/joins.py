@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.sizing import fits_broadcast
 from playtally.session import shuffle_partitions
-from playtally.storage.scratch import materialize
 
 # The sample only decides how rows are spread over tasks; every row is joined.
 PROFILE_FRACTION = 0.01
@@ -20,17 +20,6 @@ PROFILE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size statistics are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Store a small extract of a large table, so that size checks see its size, not its input's."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def hot_keys(facts: DataFrame, key: str) -> dict:
     """Keys that would fill over half of an average shuffle partition, and the pieces each needs.
 

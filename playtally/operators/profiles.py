@@ -118,7 +118,7 @@ def unknown_ids(inputs: Inputs) -> DataFrame:
 
 def number_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: how many values are null, numbers or neither, and the numbers' range."""
-    numbers = table.withColumns({f"{name}_number": to_number(F.col(name)) for name in columns})
+    numbers = table.withColumns({f"{name}_number": to_number(name) for name in columns})
     summaries = [
         F.expr(
             f"""struct(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import repeated_users, song_rows, user_rows
-from playtally.operators.joins import fits_broadcast, join_dimensions
+from playtally.operators.joins import join_dimensions
+from playtally.operators.sizing import fits_broadcast
 from playtally.sources.tables import Inputs
 
 

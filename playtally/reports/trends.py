@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import iso_weekday, periods_of, utc_hour, week_start
-from playtally.functions.parsing import to_flag, to_number
+from playtally.functions.parsing import read_as, to_number
 from playtally.operators import tallies
 from playtally.operators.kpis import genre_measures
 from playtally.operators.ranking import rank_within
@@ -76,11 +76,11 @@ def hourly_listening_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sound(inputs: Inputs) -> DataFrame:
     """Means of audio features per genre and week, weighted by plays; bad values are skipped."""
     features = {
-        "avg_danceability": to_number(F.col("danceability")),
-        "avg_energy": to_number(F.col("energy")),
-        "avg_valence": to_number(F.col("valence")),
+        "avg_danceability": to_number("danceability"),
+        "avg_energy": to_number("energy"),
+        "avg_valence": to_number("valence"),
         "avg_tempo": F.col("tempo"),
-        "explicit_share": to_flag(F.col("explicit")).cast("double"),
+        "explicit_share": read_as("explicit", "boolean").cast("double"),
     }
     catalog = (
         inputs.songs.dropna(subset=["track_id", "track_genre"])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.csv_text import field_value, header_names, missing_names, split_fields
 from playtally.functions.parsing import evaluated_once, read_as
-from playtally.operators.joins import join_dimensions, measured
+from playtally.operators.joins import join_dimensions
+from playtally.operators.sizing import measured
 from playtally.schemas import PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, Fields
 from playtally.storage.scratch import materialize
 
@@ -64,7 +65,7 @@ def text_fields(lines: DataFrame, fields: Fields, exact_header: bool) -> DataFra
 
 def with_types(text: DataFrame, fields: Fields) -> DataFrame:
     """Give text columns their declared types. An unreadable value becomes null; its row stays."""
-    return text.withColumns({name: read_as(F.col(name), kind) for name, kind in fields.items()})
+    return text.withColumns({name: read_as(name, kind) for name, kind in fields.items()})
 
 
 def parse_users(lines: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
     fits = values.groupBy("path", "place").agg(
         F.count("*").alias("filled"),
-        *(F.count(read_as(F.col("value"), kind)).alias(kind) for kind in INFERRED_TYPES),
+        *(F.count(read_as("value", kind)).alias(kind) for kind in INFERRED_TYPES),
     )
     fitting = [F.when(F.col(kind) == F.col("filled"), kind) for kind in INFERRED_TYPES]
     columns = headers.select("path", F.posexplode("names").alias("place", "column_name"))

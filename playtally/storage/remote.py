@@ -115,7 +115,8 @@ def put_items(items: DataFrame, table: str, key: str, connect: Connect, share: f
             yield pd.DataFrame({"items": [len(frame)]})
 
     encoded = items.select(F.col(key).alias("key"), F.to_json(F.struct("*")).alias("item"))
-    sent = encoded.repartition(writers, "key").mapInPandas(put, "items bigint")
+    # By hash, since Spark skips a repartition by a key that the rows are already grouped by.
+    sent = encoded.repartition(writers, F.xxhash64("key")).mapInPandas(put, "items bigint")
     return sent.agg(F.sum("items")).first()[0] or 0
 
 
