@@ -26,10 +26,14 @@ def has_definition(query: Callable) -> bool:
     return _file_of(query).is_file()
 
 
-def definition(query: Callable) -> str:
-    """One SELECT over views named like the input tables."""
-    text = _file_of(query).read_text(encoding="utf-8")
+def with_views(sql: str) -> str:
+    """The SQL with the shared views that it names spelled out."""
     for name in SHARED_VIEWS:
         views = _file("playtally.operators", name).read_text(encoding="utf-8")
-        text = Template(text).safe_substitute({name: f"\n{views.strip()}"})
-    return text
+        sql = Template(sql).safe_substitute({name: f"\n{views.strip()}"})
+    return sql
+
+
+def definition(query: Callable) -> str:
+    """One SELECT over views named like the input tables."""
+    return with_views(_file_of(query).read_text(encoding="utf-8"))

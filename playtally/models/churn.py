@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.cleaning import clean_plays
@@ -23,7 +23,7 @@ FEATURES = (
 
 
 def _listeners_as_of(active_days: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """Listeners seen before ``day``: ``features`` from before it, and whether they then churned."""
+    """Listeners seen before ``day``: their activity before it, and whether they then churned."""
     return (
         active_days.withColumn("age", F.datediff(F.lit(day), "date"))
         .where(F.col("age") > -horizon_days)
@@ -37,10 +37,22 @@ def _listeners_as_of(active_days: DataFrame, day: date, horizon_days: int) -> Da
             F.expr("min(age) > 0 AS churned"),
         )
         .where("active_days > 0")
-        .withColumn("features", array_to_vector(F.array(*map(F.expr, FEATURES))))
     )
 
 
+def _learn_risk(listeners: DataFrame) -> Column:
+    """The fitted model as an expression; a smoothed base rate if only one outcome was seen."""
+    features = [F.expr(feature) for feature in FEATURES]
+    vector = array_to_vector(F.array(*features)).alias("features")
+    examples = materialize(listeners.select(vector, F.expr("double(churned) AS label")))
+    total, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    if churned in (0, total):
+        return F.lit((churned + 1) / (total + 2))
+    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
 def churn_risk(plays: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
     """Per listener seen before ``cutoff``: the risk of no play in the ``horizon_days`` from it.
 
@@ -49,16 +61,9 @@ def churn_risk(plays: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFr
     """
     days = materialize(clean_plays(plays).select("user_id", "date").distinct())
     earlier = _listeners_as_of(days, cutoff - timedelta(days=horizon_days), horizon_days)
-    examples = materialize(earlier.selectExpr("features", "double(churned) AS label"))
-    total, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    listeners = _listeners_as_of(days, cutoff, horizon_days)
-    if 0 < churned < total:
-        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
-        listeners, risk = model.transform(listeners), vector_to_array(F.col("probability"))[1]
-    else:
-        risk = F.lit((churned + 1) / (total + 2))
     known = ["user_id", "active_days", "days_since_last", "churned"]
-    return listeners.select(*known, risk.alias("churn_risk"))
+    risk = _learn_risk(earlier).alias("churn_risk")
+    return _listeners_as_of(days, cutoff, horizon_days).select(*known, risk)
 
 
 def listener_churn_risk(

@@ -34,7 +34,9 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
         {"weekday": F.pmod("offset", WEEK), "weeks_ago": F.expr(f"(-offset - 1) div {WEEK}")}
     )
     pattern, days_known = _weekday_pattern(history)
-    weeks_known = sum(LEVEL_DECAY ** (age // WEEK) * pattern[-1 - age % WEEK] for age in range(days_known))
+    weeks_known = sum(
+        LEVEL_DECAY ** (age // WEEK) * pattern[-1 - age % WEEK] for age in range(days_known)
+    )
     recent_plays = F.sum(F.col("listen_count") * F.pow(F.lit(LEVEL_DECAY), "weeks_ago"))
     forecasts = (
         history.groupBy("track_genre")

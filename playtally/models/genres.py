@@ -103,5 +103,5 @@ def predict_genres(songs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def genre_from_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track's predicted genre. Ids that start with a digit are held out to measure accuracy."""
+    """Every track's predicted genre. Ids that start with a digit are held out as a test."""
     return predict_genres(read_table(spark, data_dir, "songs"), F.col("track_id").rlike("^[0-9]"))

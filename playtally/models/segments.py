@@ -40,7 +40,8 @@ def taste_segments(plays: DataFrame, songs: DataFrame, segments: int = 8) -> Dat
     tastes = tastes.withColumn("features", array_to_vector(F.col("taste")))
     assigned = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(tastes).transform(tastes)
     # The model's centres lag one step behind its assignments, so the means are taken afresh.
-    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    means = assigned.groupBy("segment").agg(mean.alias("mean"))
     squares = "zip_with(taste, mean, (own, usual) -> (own - usual) * (own - usual))"
     # One row per segment.
     return assigned.join(F.broadcast(means), "segment").selectExpr(

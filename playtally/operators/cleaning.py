@@ -8,6 +8,9 @@ from playtally.functions.dates import utc_date
 from playtally.functions.parsing import evaluated_once, to_instant
 from playtally.operators.sizing import spread_if_small
 
+# A day's KPIs are first published this many days later.
+PROMPT_DELAY_DAYS = 1
+
 
 def parse_plays(plays: DataFrame) -> DataFrame:
     """All plays, with ``listen_time`` parsed (null if unreadable) and its UTC ``date``.
@@ -30,7 +33,7 @@ def clean_plays(plays: DataFrame) -> DataFrame:
 
 
 def rejects(plays: DataFrame) -> DataFrame:
-    """The plays that ``clean_plays`` drops, as delivered, with the first ``reason`` to drop them."""
+    """The plays that ``clean_plays`` drops, as delivered, with the first ``reason`` for it."""
     reason = (
         F.when(F.col("user_id").isNull(), "null_user_id")
         .when(F.col("track_id").isNull(), "null_track_id")
@@ -45,6 +48,11 @@ def delay_days() -> Column:
     return F.datediff("delivery_date", "date")
 
 
+def is_prompt() -> Column:
+    """Whether a clean play was delivered in time for the first publication of its day."""
+    return delay_days() <= PROMPT_DELAY_DAYS
+
+
 def load_order() -> Column:
     """One number that orders rows by ``delivery_date``, then ``source_no``."""
     return F.shiftleft(F.unix_date("delivery_date").cast("bigint"), 32) + F.col("source_no")

@@ -30,6 +30,10 @@ BRIEF_COLUMNS = (
 )
 
 
+def today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
     songs = inputs.songs.select(*SONG_FIELDS, song_seconds().alias("duration_seconds"))
     return {"user_id": inputs.users.select(*USER_FIELDS), "track_id": songs}
@@ -71,7 +75,7 @@ def processed_rows(
         "user_id",
         "listen_time",
         *ATTRIBUTES,
-        F.lit(run_date or datetime.now(timezone.utc).date()).alias("processing_date"),
+        F.lit(run_date or today()).alias("processing_date"),
         zero_if_no_duration(F.col("duration_seconds")).alias("duration_seconds"),
         "listen_date",
     )

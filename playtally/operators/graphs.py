@@ -1,13 +1,18 @@
-"""Iterative graph algorithms on edge tables. Each step is stored, so the lineage stays short."""
+"""Iterative graph algorithms on edge tables. Steps are stored, so the lineage stays short."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import join_dimensions
+from playtally.session import shuffle_partitions
 from playtally.storage.scratch import cached, materialize
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_PIECE = 10_000
+EDGES_PER_TASK = 100_000
+STEPS_PER_CHECKPOINT = 5
+# Id of the extra node that holds the part of the score which all nodes get alike.
+EVERYONE = -1
 
 
 def page_rank(
@@ -18,58 +23,81 @@ def page_rank(
     A node without successors shares its score among all nodes. Returns ``node``, ``score``,
     ``in_weight`` and ``out_weight``. The edges are shuffled once; only scores move afterwards.
     """
-    edges = materialize(edges)
-    nodes = materialize(_node_weights(edges, edges_per_piece))
-    node_count = max(nodes.count(), 1)
-    # A score is the part that all nodes get alike plus the damped part received along edges.
-    common = 1 / node_count
-    state = nodes.select("node", "pieces", F.lit(0.0).alias("received"))
-    with cached(_links(edges, nodes)) as links:
-        for _ in range(iterations):
-            scores = state.selectExpr(
-                "node",
-                "explode(sequence(0, pieces - 1)) AS piece",
-                f"{common}D + {damping}D * received AS score",
-            )
-            flow = Observation()
-            state = materialize(
-                links.join(scores, ["node", "piece"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.expr("max(pieces) AS pieces"), F.expr("sum(share * score) AS received"))
-                .observe(flow, F.sum("received").alias("total"))
-            )
-            common = (1 - damping * (flow.get["total"] or 0.0)) / node_count
-    score = (common + damping * F.col("received")).alias("score")
-    return state.join(nodes, "node").select("node", score, "in_weight", "out_weight")
-
-
-def _node_weights(edges: DataFrame, edges_per_piece: int) -> DataFrame:
+    spark, edges = edges.sparkSession, materialize(edges)
+    nodes = materialize(_numbered_nodes(edges, edges_per_piece))
+    node_count, edge_count = nodes.selectExpr("greatest(count(*), 1)", "nvl(sum(edges), 0)").first()
+    pieces = node_count // edges_per_piece + 1
+    tasks = min(edge_count // EDGES_PER_TASK + 1, shuffle_partitions(spark))
+    links = _links(edges, nodes, node_count, pieces, damping).repartition(tasks, "id", "piece")
+    scores = spark.range(EVERYONE, 0, numPartitions=1).withColumns(
+        {"pieces": F.lit(pieces), "score": F.lit(1 / node_count)}
+    )
+    with cached(links.sortWithinPartitions("id", "piece")) as arranged:
+        for step in range(1, iterations + 1):
+            scores = _pass_on(scores, arranged)
+            if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                scores = materialize(scores)
+    common = scores.where(F.col("id") == EVERYONE).select("score").scalar()
+    return nodes.join(scores, "id", "left").select(
+        "node", (common + F.zeroifnull("score")).alias("score"), "in_weight", "out_weight"
+    )
+
+
+def _numbered_nodes(edges: DataFrame, edges_per_piece: int) -> DataFrame:
+    """Every node with its weights and a numeric ``id``, which holds only once it is stored."""
     ends = edges.selectExpr(
         "stack(2, source, weight, NULL, target, NULL, weight) AS (node, leaving, entering)"
     )
-    return ends.groupBy("node").agg(
-        F.coalesce(F.sum("entering"), F.lit(0)).alias("in_weight"),
-        F.coalesce(F.sum("leaving"), F.lit(0)).alias("out_weight"),
-        (F.count("leaving") / edges_per_piece + 1).cast("int").alias("pieces"),
+    return (
+        ends.groupBy("node")
+        .agg(
+            F.coalesce(F.sum("entering"), F.lit(0)).alias("in_weight"),
+            F.coalesce(F.sum("leaving"), F.lit(0)).alias("out_weight"),
+            F.count("leaving").alias("edges"),
+        )
+        .withColumn("pieces", (F.col("edges") / edges_per_piece + 1).cast("int"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges with their share of the source's score, partitioned for the join with the scores.
+def _links(
+    edges: DataFrame, nodes: DataFrame, node_count: int, pieces: int, damping: float
+) -> DataFrame:
+    """The ``share`` of its score that a ``piece`` of node ``id`` hands to node ``to_id`` in a step.
 
-    Every node also gets a loop of share 0, which carries it and its ``pieces`` to the next step.
+    What a node does not hand to its successors goes to ``EVERYONE``, whose own links, cut into
+    ``pieces``, are the sum of all nodes' links. A step thus needs no total over the whole graph.
     """
-    leaving = join_dimensions(edges.withColumnRenamed("source", "node"), {"node": nodes}, "inner")
-    shares = leaving.selectExpr(
-        "node",
-        "int(pmod(xxhash64(target), pieces)) AS piece",
-        "target",
-        "weight / out_weight AS share",
-        "1 AS pieces",
+    ends = {
+        "source": nodes.selectExpr("node AS source", "id", "pieces", "out_weight"),
+        "target": nodes.selectExpr("node AS target", "id AS to_id", "pieces AS to_pieces"),
+    }
+    to_successors = join_dimensions(edges, ends, "inner").selectExpr(
+        "id", "pieces", "to_id", "to_pieces", f"{damping}D * weight / out_weight AS share"
+    )
+    to_everyone = nodes.selectExpr(
+        "id",
+        "pieces",
+        f"{EVERYONE}L AS to_id",
+        f"{pieces} AS to_pieces",
+        f"if(edges > 0, 1 - {damping}D, 1) / {node_count} AS share",
+    )
+    senders = F.expr(f"stack(2, id, pieces, {EVERYONE}L, {pieces}) AS (id, pieces)")
+    return (
+        to_successors.unionByName(to_everyone)
+        .select(senders, "to_id", "to_pieces", "share")
+        .groupBy("id", F.pmod(F.hash("to_id"), "pieces").alias("piece"), "to_id", "to_pieces")
+        .agg(F.sum("share").alias("share"))
+    )
+
+
+def _pass_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    per_piece = scores.selectExpr("id", "explode(sequence(0, pieces - 1)) AS piece", "score")
+    return (
+        links.join(per_piece.hint("merge"), ["id", "piece"])
+        .groupBy(F.col("to_id").alias("id"), F.col("to_pieces").alias("pieces"))
+        .agg(F.expr("sum(share * score) AS score"))
     )
-    loops = nodes.selectExpr("node", "0 AS piece", "node AS target", "0D AS share", "pieces")
-    arranged = shares.unionByName(loops).repartition("node", "piece")
-    return arranged.sortWithinPartitions("node", "piece")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -31,13 +31,21 @@ MEASURES = (
 
 @dataclass(frozen=True)
 class Kpi:
-    """A KPI table and the columns that hold its measure, its store key and its rank."""
+    """A KPI table and the columns that hold its measure, its store key and its rank.
+
+    ``details`` declares the columns that follow ``date`` and ``track_genre``.
+    """
 
     name: str
+    details: str
     value: str
     key: str = "genre_date_key"
     rank: str | None = None
 
+    @property
+    def export_schema(self) -> str:
+        return f"date date, track_genre string, {self.details}, {self.key} string"
+
     def tagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("metric_type", F.lit(self.name))
 
@@ -49,12 +57,37 @@ class Kpi:
         return [F.asc(self.rank)] if self.rank else []
 
 
-GENRE_LISTEN_COUNT = Kpi("genre_listen_count", "listen_count", rank="rank")
-TOP_GENRES = Kpi("top_genres", "listen_count", "date_rank_key", "rank")
-UNIQUE_LISTENERS = Kpi("unique_listeners", "unique_listeners")
-TOTAL_LISTENING_TIME = Kpi("total_listening_time", "total_listening_seconds")
-AVG_LISTENING_TIME = Kpi("avg_listening_time", "avg_listening_time_per_user")
-TOP_SONGS = Kpi("top_songs", "song_listen_count", "genre_date_song_key", "song_rank")
+GENRE_LISTEN_COUNT = Kpi(
+    "genre_listen_count", "listen_count bigint, rank int", value="listen_count", rank="rank"
+)
+TOP_GENRES = Kpi(
+    "top_genres",
+    "listen_count bigint, rank int, metric_type string",
+    value="listen_count",
+    key="date_rank_key",
+    rank="rank",
+)
+UNIQUE_LISTENERS = Kpi(
+    "unique_listeners", "unique_listeners bigint, metric_type string", value="unique_listeners"
+)
+TOTAL_LISTENING_TIME = Kpi(
+    "total_listening_time",
+    "total_listening_seconds double, metric_type string",
+    value="total_listening_seconds",
+)
+AVG_LISTENING_TIME = Kpi(
+    "avg_listening_time",
+    "avg_listening_time_per_user double, metric_type string",
+    value="avg_listening_time_per_user",
+)
+TOP_SONGS = Kpi(
+    "top_songs",
+    "track_id string, track_name string, song_listen_count bigint, song_rank int, "
+    "metric_type string",
+    value="song_listen_count",
+    key="genre_date_song_key",
+    rank="song_rank",
+)
 
 PLAIN_MEASURES = (UNIQUE_LISTENERS, TOTAL_LISTENING_TIME, AVG_LISTENING_TIME)
 KPIS = (GENRE_LISTEN_COUNT, TOP_GENRES, *PLAIN_MEASURES, TOP_SONGS)

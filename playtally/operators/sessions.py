@@ -76,7 +76,7 @@ def sessions(
 def session_durations(
     plays: DataFrame, songs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """One row per session, with the ``seconds`` from its first start to the latest end of a play."""
+    """One row per session, with the ``seconds`` from its start to the latest end of a play."""
     end_micros = F.unix_micros("listen_time") + F.col("length") * MICROS_PER_SECOND
     slots = (
         _timed_plays(plays, songs, gap_seconds)

@@ -29,7 +29,7 @@ def _seconds_per_play() -> Column:
 def weighted_plays(
     inputs: Inputs, grain: Sequence[Column | str], user_attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """``grain`` and ``track_id`` of clean plays, with their ``listen_count`` after joining users."""
+    """``grain`` and ``track_id`` of clean plays, with a ``listen_count`` from joining users."""
     plays = clean_plays(inputs.plays).select(*grain, "user_id", "track_id")
     if user_attributes:
         users = user_rows(inputs.users, *user_attributes)

@@ -16,7 +16,7 @@ from playtally.storage.scratch import materialize, new_folder
 
 
 def archived_files(spark: SparkSession, landing_root: str, folders: Sequence[str]) -> DataFrame:
-    """``delivery_date``, former ``path`` and ``archived_path`` of the deliveries' archived files."""
+    """``delivery_date``, former ``path`` and ``archived_path`` of every archived file."""
     return (
         objects.list_files(spark, landing_root, [ARCHIVE_FOLDER], folders)
         .withColumn("archived_path", objects.whole_file(F.col("path")))

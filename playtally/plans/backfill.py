@@ -5,26 +5,24 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.cleaning import clean_plays, delay_days
+from playtally.operators.cleaning import clean_plays, is_prompt
 from playtally.operators.kpis import genre_ranking
 from playtally.operators.tallies import genre_totals
 from playtally.sources.tables import Inputs, read_inputs
 from playtally.storage import parquet
 from playtally.storage.scratch import new_folder
 
-# A play delivered at most this many days after its date is in time for the first ranking.
-PROMPT_DELAY_DAYS = 1
-
 
 def _ranking(inputs: Inputs, backfilled: bool) -> DataFrame:
-    return genre_ranking(genre_totals(inputs)).withColumn("backfilled", F.lit(backfilled))
+    ranking = parquet.clustered(genre_ranking(genre_totals(inputs)), "date")
+    return ranking.withColumn("backfilled", F.lit(backfilled))
 
 
 def build_prompt_ranking(inputs: Inputs, table: str) -> DataFrame:
     """Store the ranking, by date, as it stood the day after each date."""
-    prompt = clean_plays(inputs.plays).where(delay_days() <= PROMPT_DELAY_DAYS)
-    ranking = _ranking(inputs._replace(plays=prompt), backfilled=False)
-    return parquet.overwrite(parquet.clustered(ranking, "date"), table, ["date"])
+    prompt = clean_plays(inputs.plays).where(is_prompt())
+    ranking = _ranking(inputs.with_plays(prompt), backfilled=False)
+    return parquet.overwrite(ranking, table, ["date"])
 
 
 def backfill(inputs: Inputs, table: str, first: date, last: date) -> None:
@@ -32,8 +30,10 @@ def backfill(inputs: Inputs, table: str, first: date, last: date) -> None:
     if first > last:
         raise ValueError(f"the first date, {first}, lies after the last, {last}")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    ranking = _ranking(inputs, backfilled=True).where(F.col("date").between(first, last))
-    parquet.rebuild_partitions(ranking, table, "date", parquet.stored_values(ranking.sparkSession, table, "date", days))
+    in_range = clean_plays(inputs.plays).where(F.col("date").between(first, last))
+    ranking = _ranking(inputs.with_plays(in_range), backfilled=True)
+    stored_days = parquet.stored_values(ranking.sparkSession, table, "date", days)
+    parquet.rebuild_partitions(ranking, table, "date", stored_days)
 
 
 def backfill_date_range(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from playtally.layout import SOURCES, Outputs
 from playtally.operators.dimensions import first_listings, first_user_rows
-from playtally.operators.enrichment import processed_rows, processed_schema
-from playtally.operators.kpis import KpiTables, as_items
+from playtally.operators.enrichment import processed_rows, processed_schema, today
+from playtally.operators.kpis import as_items
 from playtally.plans import kpi_outputs
 from playtally.plans.kpi_outputs import Partitions, Progress, log_stored
 from playtally.session import run_together
@@ -21,37 +22,64 @@ from playtally.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# How far a run has got with a source.
+PROCESSED = "PROCESSED"
+FINISHED = "FINISHED"
 
-def store_processed(
-    inputs: Inputs,
-    sources: Sequence[int],
-    path: str,
-    run_date: date | None = None,
-    run_id: str | None = None,
-    on_stored: Progress = log_stored,
-) -> DataFrame:
-    """Overwrite the table ``<path>/source_no=N`` of each source, partitioned by ``listen_date``.
 
-    A finished table is marked with ``run_id``. The mark lies inside the table and goes with the
-    next overwrite, so a restart keeps exactly the tables that still hold this run's rows.
+@dataclass(frozen=True)
+class _Run:
+    """The writes of one run, which a restart under the same ``run_id`` picks up.
+
+    Progress is marked inside each source's processed table. Any other run overwrites that table
+    first and the marks with it, so a mark never vouches for rows that have since been replaced.
     """
-    spark = inputs.plays.sparkSession
 
-    def store(source_no: int) -> None:
-        table = f"{path}/source_no={source_no}"
-        mark = f"{table}/_RUN_{run_id}"
-        if run_id and paths.exists(spark, mark):
-            log.info("keeping %s, which run %s has already stored", table, run_id)
-            return
-        plays = inputs.plays.where(F.col("source_no") == source_no)
-        of_source = inputs._replace(plays=plays.drop("source_no", "delivery_date"))
-        parquet.write_table(processed_rows(of_source, run_date), table, ["listen_date"])
-        if run_id:
-            paths.publish_text(spark, mark, "")
-        on_stored(table)
+    spark: SparkSession
+    outputs: Outputs
+    run_date: date
+    run_id: str | None
+    on_stored: Progress
 
-    run_together(spark, store, sources)
-    return parquet.read_partitions(spark, path, processed_schema("source_no"), "source_no", sources)
+    def pending(self, stage: str, sources: Sequence[int]) -> list[int]:
+        """The sources with which this run has not reached ``stage``."""
+        if self.run_id is None:
+            return list(sources)
+        return [n for n in sources if not paths.exists(self.spark, self._mark_path(stage, n))]
+
+    def store_processed(self, inputs: Inputs, sources: Sequence[int]) -> None:
+        """Overwrite each source's processed table, partitioned by ``listen_date``."""
+
+        def store(source_no: int) -> None:
+            plays = inputs.plays.where(F.col("source_no") == source_no)
+            of_source = inputs.with_plays(plays.drop("source_no", "delivery_date"))
+            rows = processed_rows(of_source, self.run_date)
+            parquet.write_table(rows, self._processed_table(source_no), ["listen_date"])
+            self._mark(PROCESSED, source_no)
+            self.on_stored(self._processed_table(source_no))
+
+        run_together(self.spark, store, self.pending(PROCESSED, sources))
+
+    def store_kpis(self, sources: Sequence[int]) -> None:
+        """Overwrite the sources' KPI tables and keyed exports, from one plan for all of them."""
+        partitions, schema = Partitions("source_no", sources), processed_schema("source_no")
+        processed = parquet.read_partitions(self.spark, self.outputs.processed, schema, *partitions)
+        tables = kpi_outputs.kpis_of_processed(processed, ["source_no"])
+        exports = kpi_outputs.with_keys(tables)
+        kpi_outputs.store_tables(tables, self.outputs.kpi, partitions, self.on_stored)
+        kpi_outputs.store_tables(exports, self.outputs.export, partitions, self.on_stored)
+        for source_no in sources:
+            self._mark(FINISHED, source_no)
+
+    def _processed_table(self, source_no: int) -> str:
+        return f"{self.outputs.processed}/source_no={source_no}"
+
+    def _mark_path(self, stage: str, source_no: int) -> str:
+        return f"{self._processed_table(source_no)}/_{stage}_{self.run_id.encode().hex()}"
+
+    def _mark(self, stage: str, source_no: int) -> None:
+        if self.run_id is not None:
+            paths.publish_text(self.spark, self._mark_path(stage, source_no), self.run_id)
 
 
 def run_daily_etl(
@@ -64,36 +92,35 @@ def run_daily_etl(
     required_sources: Sequence[int] = SOURCES,
     one_row_per_key: bool = False,
     on_stored: Progress = log_stored,
-) -> KpiTables:
+) -> Sequence[int]:
     """Validate, enrich and clean the plays under ``data_root`` and store each source's outputs.
 
     Outputs go under ``output_root``, by default the data root itself. Those of a skipped source
     stay as they were. Pass the same ``run_id`` when restarting a stopped run on unchanged input, to
-    keep the processed tables it finished. ``one_row_per_key`` first reduces users and songs to one
-    row per id, so that no play is multiplied. Returns the keyed exports of the processed sources.
+    keep what it had finished. ``one_row_per_key`` first reduces users and songs to one row per id,
+    so that no play is multiplied. Returns the sources that were not skipped.
     """
-    outputs = Outputs(output_root or data_root)
+    run = _Run(spark, Outputs(output_root or data_root), run_date or today(), run_id, on_stored)
     try:
-        inputs, with_files = read_data_root(spark, data_root, required_sources)
-        sources = sorted({*with_files, *kpi_outputs.report_inputs(inputs)})
+        inputs, sources = read_data_root(spark, data_root, required_sources)
+        unfinished = run.pending(FINISHED, sources)
+        if sources and not unfinished:
+            log.info("run %s has already finished", run_id)
+            return sources
+        kpi_outputs.report_inputs(inputs)
         if one_row_per_key:
-            inputs = Inputs(inputs.plays, first_user_rows(inputs.users), first_listings(inputs.songs))
-        processed = store_processed(inputs, sources, outputs.processed, run_date, run_id, on_stored)
-        tables = kpi_outputs.kpis_of_processed(processed, ["source_no"])
-        partitions = Partitions("source_no", sources)
-        kpi_outputs.store_tables(tables, outputs.kpi, partitions, on_stored)
-        exports = kpi_outputs.with_keys(tables)
-        kpi_outputs.store_tables(exports, outputs.export, partitions, on_stored)
+            plays, users, songs = inputs
+            inputs = Inputs(plays, first_user_rows(users), first_listings(songs))
+        run.store_processed(inputs, unfinished)
+        run.store_kpis(unfinished)
     except Exception as error:
         log.error("the KPI job on %s failed: %s", data_root, error)
         raise
-    return {
-        kpi: parquet.read_partitions(spark, outputs.export(kpi.name), rows.schema, *partitions)
-        for kpi, rows in exports.items()
-    }
+    return sources
 
 
 def daily_kpi_etl(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Run the main job and return the rows of all its keyed exports, named in ``kpi``."""
-    exports = run_daily_etl(spark, data_dir, output_root or new_folder(spark, "daily-etl"))
-    return as_items(exports, ["source_no"])
+    outputs = Outputs(output_root or new_folder(spark, "daily-etl"))
+    sources = run_daily_etl(spark, data_dir, outputs.root)
+    return as_items(kpi_outputs.read_exports(spark, outputs, sources), ["source_no"])

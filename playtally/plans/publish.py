@@ -43,6 +43,6 @@ def all_sources_kpi_publish(
 ) -> DataFrame:
     """Publish a copy of the tables as one delivery, and return the items of the store."""
     root = new_folder(spark, "publish")
-    restore_data_root(read_data_root(spark, data_dir, skip_bad_files=False).inputs, root)
+    restore_data_root(*read_data_root(spark, data_dir, skip_bad_files=False), root)
     publish_all_sources(spark, root, run_date)
     return as_items(read_store(spark, Outputs(root))).select("kpi", "item_key", *ITEM_VALUES)

@@ -26,8 +26,8 @@ def _history_mark(outputs: Outputs) -> str:
 
 def _measures(processed: DataFrame, delivery: date | None) -> DataFrame:
     """Daily measures, labelled with the delivery that caused them to be recomputed, if any."""
-    label = F.lit(delivery).cast("date")
-    return parquet.clustered(measures_of_processed(processed).withColumn("refreshed_by", label), "date")
+    measures = parquet.clustered(measures_of_processed(processed), "date")
+    return measures.withColumn("refreshed_by", F.lit(delivery).cast("date"))
 
 
 def build_history(inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -40,14 +40,18 @@ def build_history(inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 
 def add_delivery(inputs: Inputs, delivery: date, outputs: Outputs) -> list[date]:
-    """Add the plays of ``inputs`` as one delivery, and return the days that were recomputed."""
+    """Add one delivery's plays, and return the days that were recomputed.
+
+    Plays without a ``delivery_date``, as read from a single data root, are taken to belong to it.
+    """
     spark, mark = inputs.plays.sparkSession, _history_mark(outputs)
     if paths.exists(spark, mark) and str(delivery) <= paths.read_text(spark, mark):
         log.warning("not adding %s, which the history covers; rebuild that to change it", delivery)
         return []
-    plays = inputs.plays.withColumn("delivery_date", F.lit(delivery))
-    rows = processed_rows(inputs._replace(plays=plays)).withColumn("load", F.lit(str(delivery)))
-    days = parquet.replace_partitions(rows, outputs.processed, ["listen_date", "load"])
+    belongs = F.col("delivery_date").isNull() | (F.col("delivery_date") == delivery)
+    plays = inputs.plays.where(belongs).withColumn("delivery_date", F.lit(delivery))
+    rows = processed_rows(inputs.with_plays(plays)).withColumn("load", F.lit(str(delivery)))
+    days = parquet.replace_and_list(rows, outputs.processed, ["listen_date", "load"])
     touched = parquet.read_partitions(spark, outputs.processed, rows.schema, "listen_date", days)
     parquet.replace_partitions(_measures(touched, delivery), outputs.kpi(MEASURES_TABLE), ["date"])
     log.info("delivery %s: recomputed %d days", delivery, len(days))
@@ -58,9 +62,10 @@ def late_play_kpi_refresh(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Build the KPIs without the newest delivery, add it, and flag the days it ``refreshed``."""
-    inputs, outputs = read_inputs(spark, data_dir), Outputs(output_root or new_folder(spark, "refresh"))
+    inputs = read_inputs(spark, data_dir)
+    outputs = Outputs(output_root or new_folder(spark, "refresh"))
     newest = inputs.latest_delivery() or date.max
     schema = build_history(inputs.where(F.col("delivery_date") < newest), outputs).schema
-    add_delivery(inputs.where(F.col("delivery_date") == newest), newest, outputs)
+    add_delivery(inputs, newest, outputs)
     stored = parquet.read_stored(spark, outputs.kpi(MEASURES_TABLE), schema)
     return stored.withColumn("refreshed", F.isnotnull("refreshed_by")).drop("refreshed_by")

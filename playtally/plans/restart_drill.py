@@ -9,7 +9,7 @@ from playtally.layout import Outputs
 from playtally.operators.enrichment import processed_schema
 from playtally.operators.kpis import GENRE_LISTEN_COUNT
 from playtally.plans.daily_etl import run_daily_etl
-from playtally.sources.tables import read_inputs
+from playtally.sources.landing import read_data_root
 from playtally.storage.archive import archive_raw
 from playtally.storage.parquet import read_stored
 from playtally.storage.restore import restore_data_root
@@ -46,7 +46,7 @@ def etl_restart_after_stop(
     The drill works on a copy of the input, whose raw files are archived only after the last run.
     """
     root = new_folder(spark, "restart-drill")
-    restore_data_root(read_inputs(spark, data_dir), root)
+    restore_data_root(*read_data_root(spark, data_dir), root)
 
     def stop(stored_path: str) -> None:
         if stored_path.endswith(stop_after):

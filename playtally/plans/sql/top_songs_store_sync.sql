@@ -13,8 +13,10 @@ charts AS (
 ),
 pairs AS (
     SELECT genre_date_song_key,
-        max(plays) FILTER (edition = 'old') AS old_count, min(rank) FILTER (edition = 'old') AS old_rank,
-        max(plays) FILTER (edition = 'new') AS new_count, min(rank) FILTER (edition = 'new') AS new_rank
+        max(plays) FILTER (edition = 'old') AS old_count,
+        min(rank) FILTER (edition = 'old') AS old_rank,
+        max(plays) FILTER (edition = 'new') AS new_count,
+        min(rank) FILTER (edition = 'new') AS new_rank
     FROM charts GROUP BY ALL
 )
 SELECT genre_date_song_key,

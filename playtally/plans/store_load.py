@@ -21,10 +21,17 @@ from playtally.operators.kpis import (
     song_chart,
 )
 from playtally.operators.ranking import consecutive_groups, distinct_values, first_per_group
-from playtally.plans.kpi_outputs import Partitions, kpis_of_inputs, store_tables, with_keys
+from playtally.plans.kpi_outputs import (
+    Partitions,
+    kpis_of_inputs,
+    read_exports,
+    store_tables,
+    with_keys,
+)
 from playtally.session import run_together
 from playtally.sources.tables import Inputs, read_inputs
 from playtally.storage import paths, remote
+from playtally.storage.clients import ObjectStoreClient
 from playtally.storage.keyed_table import KeyedTable, LoadCounts
 from playtally.storage.scratch import materialize, new_folder
 
@@ -41,16 +48,6 @@ def read_store(spark: SparkSession, outputs: Outputs) -> KpiTables:
     return {kpi: store_table(spark, outputs, kpi).read() for kpi in KPIS}
 
 
-def read_exports(spark: SparkSession, outputs: Outputs, source_no: int) -> KpiTables:
-    """The six keyed exports that the main job wrote for one source."""
-
-    def read(kpi: Kpi) -> DataFrame:
-        export = outputs.export(kpi.name)
-        return spark.read.option("basePath", export).parquet(f"{export}/source_no={source_no}")
-
-    return dict(zip(KPIS, run_together(spark, read, KPIS)))
-
-
 def upsert_tables(
     spark: SparkSession, exports: KpiTables, outputs: Outputs
 ) -> dict[str, LoadCounts]:
@@ -70,7 +67,7 @@ def upsert_tables(
 def load_source(spark: SparkSession, data_root: str, source_no: int) -> dict[str, LoadCounts]:
     """The loader job: put one source's exports under ``data_root`` into the store beside them."""
     outputs = Outputs(data_root)
-    return upsert_tables(spark, read_exports(spark, outputs, source_no), outputs)
+    return upsert_tables(spark, read_exports(spark, outputs, [source_no]), outputs)
 
 
 def kpi_store_load(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -162,11 +159,11 @@ def remote_store_paced_load(
     Without ``connect``, the service is an object store in a new shared folder.
     """
     bucket = paths.qualified(spark, new_folder(spark, "object-store"))
-    connect = connect or partial(remote.ObjectStoreClient, bucket)
+    connect = connect or partial(ObjectStoreClient, bucket)
     exports = with_keys(kpis_of_inputs(read_inputs(spark, data_dir)))
     load_remote(spark, exports, connect, share)
-    fetched = {
-        kpi: remote.get_items(rows.select(kpi.key).dropna().distinct(), kpi.name, connect, rows.schema)
-        for kpi, rows in exports.items()
-    }
+    fetched = {}
+    for kpi, rows in exports.items():
+        keys = rows.select(kpi.key).dropna().distinct()
+        fetched[kpi] = remote.get_items(keys, kpi.name, connect, rows.schema)
     return as_items(fetched).select("kpi", "item_key", *ITEM_VALUES)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import kpis, tallies
+from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import first_listings
 from playtally.operators.enrichment import matched_plays
-from playtally.sources.tables import read_inputs, read_tables
+from playtally.sources.tables import read_inputs, read_table, read_tables
 
 
 def genre_listen_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,17 @@ def _keyed_measure(kpi: kpis.Kpi, measures: DataFrame) -> DataFrame:
     return kpi.keyed(kpis.measure_table(kpi, measures))
 
 
+def genre_listen_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's own daily genre ranking, to compare the sources without storing anything."""
+    by = ["source_no"]
+    return kpis.genre_ranking(tallies.genre_totals(read_inputs(spark, data_dir), by), by)
+
+
+def daily_genre_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners, total and mean listening time per genre and day, from one pass."""
+    return kpis.genre_measures(tallies.listener_totals(read_inputs(spark, data_dir)))
+
+
 def daily_genre_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four daily genre measures per source, and over all sources with a null ``source_no``."""
     grain = ["date", "source_no"]
@@ -81,6 +93,11 @@ def store_overwrite_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays of all sources that count, with their UTC time and date, before any join."""
+    return clean_plays(read_table(spark, data_dir, "plays"))
+
+
 def explore_joined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned plays of all sources whose listener and song are known, with every attribute."""
     return matched_plays(read_inputs(spark, data_dir))

@@ -92,10 +92,16 @@ def frequent_tracks(plays: DataFrame, share: float = 0.005, error: float = 0.001
             "track_id",
         )
         .groupBy("week_start", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(track_id, {tracked}) AS sketch"), F.expr("count(*) AS plays"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(track_id, {tracked}) AS sketch"),
+            F.count("*").alias("plays"),
+        )
         .groupBy("week_start")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(plays) AS week_plays"))
-        .selectExpr("week_start", f"inline(approx_top_k_estimate(sketch, {most_listed}))", "week_plays")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("plays").alias("plays"),
+        )
+        .selectExpr("week_start", f"inline(approx_top_k_estimate(sketch, {most_listed}))", "plays")
         .toDF("week_start", "track_id", "approx_count", "week_plays")
         .where(F.col("approx_count") / F.col("week_plays") >= share)
     )

@@ -1,6 +1,8 @@
 WITH $play_views,
 days AS (SELECT DISTINCT user_id, date FROM clean_plays),
-starts AS (SELECT user_id, date AS start FROM (FROM days EXCEPT SELECT user_id, date + 1 FROM days)),
+starts AS (
+    SELECT user_id, date AS start FROM (FROM days EXCEPT SELECT user_id, date + 1 FROM days)
+),
 streaks AS (
     SELECT days.user_id, start, count(*)::INT AS length, max(date) AS finish
     FROM days ASOF JOIN starts ON days.user_id = starts.user_id AND date >= start GROUP BY ALL

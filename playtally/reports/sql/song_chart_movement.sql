@@ -1,7 +1,8 @@
 WITH $play_views,
 chart AS (
     SELECT date_trunc('week', date)::DATE AS week_start,
-        row_number() OVER (PARTITION BY week_start ORDER BY count(*) DESC, track_id)::INT AS position,
+        row_number() OVER (PARTITION BY week_start ORDER BY count(*) DESC, track_id)::INT
+            AS position,
         track_id, count(*) AS listen_count
     FROM clean_plays GROUP BY week_start, track_id QUALIFY position <= 100
 )

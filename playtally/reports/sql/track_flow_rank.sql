@@ -13,7 +13,8 @@ scores AS (
         + 0.85 * (coalesce(received, 0) + sum(if(out_transitions = 0, score, 0)) OVER () / n)
     FROM scores JOIN tracks USING (track_id)
     LEFT JOIN (
-        SELECT next_track_id AS track_id, sum(score * transition_count / out_transitions) AS received
+        SELECT next_track_id AS track_id,
+            sum(score * transition_count / out_transitions) AS received
         FROM scores JOIN tracks USING (track_id) JOIN transitions USING (track_id)
         GROUP BY next_track_id
     ) USING (track_id)

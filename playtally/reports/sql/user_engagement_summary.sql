@@ -1,7 +1,8 @@
 WITH $play_views,
 everyone AS (
     SELECT user_id, bool_or(registered) AS registered
-    FROM (SELECT user_id, true AS registered FROM users UNION SELECT user_id, false FROM clean_plays)
+    FROM (SELECT user_id, true AS registered FROM users
+        UNION SELECT user_id, false FROM clean_plays)
     WHERE user_id IS NOT NULL GROUP BY user_id
 ),
 favourites AS (

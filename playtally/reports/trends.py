@@ -16,7 +16,8 @@ from playtally.sources.tables import Inputs, read_inputs
 
 def running_seconds(genre_totals: DataFrame) -> DataFrame:
     """Daily listening time per genre, and its sum up to each day."""
-    so_far = F.sum("total_listening_seconds").over(Window.partitionBy("track_genre").orderBy("date"))
+    calendar = Window.partitionBy("track_genre").orderBy("date")
+    so_far = F.sum("total_listening_seconds").over(calendar)
     return genre_totals.select(
         "date", "track_genre", "total_listening_seconds", so_far.alias("cumulative_seconds")
     )

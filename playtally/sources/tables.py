@@ -26,9 +26,12 @@ class Inputs(NamedTuple):
     users: DataFrame
     songs: DataFrame
 
+    def with_plays(self, plays: DataFrame) -> "Inputs":
+        return self._replace(plays=plays)
+
     def where(self, condition: Column) -> "Inputs":
         """The same inputs with only the plays that meet ``condition``."""
-        return self._replace(plays=self.plays.where(condition))
+        return self.with_plays(self.plays.where(condition))
 
     def latest_delivery(self) -> date | None:
         return self.plays.agg(F.max("delivery_date")).first()[0]

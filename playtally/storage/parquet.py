@@ -1,5 +1,6 @@
 """Plain Parquet tables: overwrite them, replace some partitions, read some partitions."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from playtally.storage import paths
 
+# What Spark puts into a table's folder: markers, checksums, data files and partitions.
+_TABLE_ENTRY = re.compile(r"[._].*|part-.*\.parquet|\w+=.*")
+
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows so that a partitioned write makes few, evenly sized files.
@@ -24,7 +28,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table in the column order of ``schema``, even if it holds no rows."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
 def stored_values(spark: SparkSession, path: str, column: str, values: Iterable) -> list:
@@ -41,12 +45,16 @@ def read_partitions(
     if not folders:
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*folders).select(*schema.names)
+    return reader.parquet(*folders).to(schema.toNullable())
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Replace a whole table. A folder that holds anything else is refused, not emptied."""
+    for name in paths.children(rows.sparkSession, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is no part of a table")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -55,24 +63,22 @@ def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> list:
-    """Replace the partitions in which ``rows`` fall and leave the others untouched.
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions in which ``rows`` fall. Repeating the call changes nothing."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
-    Repeating the call changes nothing. Returns the values written of the first partition column.
-    """
+
+def replace_and_list(rows: DataFrame, path: str, partition_by: Sequence[str]) -> list:
+    """``replace_partitions``, returning the values written of the first partition column."""
     written = Observation()
-    (
-        rows.observe(written, F.collect_set(partition_by[0]).alias("values"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    values = F.collect_set(partition_by[0]).alias("values")
+    replace_partitions(rows.observe(written, values), path, partition_by)
     return sorted(written.get["values"])
 
 
 def rebuild_partitions(rows: DataFrame, path: str, column: str, values: Iterable) -> None:
     """Make the named partitions hold exactly ``rows``: one that gets no rows becomes empty."""
-    written = replace_partitions(clustered(rows, column), path, [column])
+    written = replace_and_list(rows, path, [column])
     for value in sorted(set(values) - set(written)):
-        overwrite(rows.drop(column).limit(0), f"{path}/{column}={value}")
+        write_table(rows.drop(column).limit(0), f"{path}/{column}={value}")

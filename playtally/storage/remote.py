@@ -1,6 +1,5 @@
 """Put items into an outside key-value service from all workers, within its write capacity."""
 
-import hashlib
 import math
 import time
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.errors import LoadError
-from playtally.storage.objects import open_root
 
 ITEMS_PER_REQUEST = 25
 # A writer gives up after this many requests in a row of which nothing was taken.
@@ -37,39 +35,6 @@ class KeyValueClient(Protocol):
 Connect = Callable[[], KeyValueClient]
 
 
-class ObjectStoreClient:
-    """A bucket or shared folder used as the service: one object per item, named by its key's hash."""
-
-    def __init__(self, uri: str, items_per_second: float = 3_500) -> None:
-        self._root = open_root(uri)
-        self._items_per_second = items_per_second
-        self._tables: set[str] = set()
-
-    def write_capacity(self, table: str) -> float:
-        return self._items_per_second
-
-    def put(self, table: str, items: Mapping[str, str]) -> Collection[str]:
-        if table not in self._tables:
-            self._root.create_dir(table)
-            self._tables.add(table)
-        for key, item in items.items():
-            with self._root.open_output_stream(self._path(table, key)) as stream:
-                stream.write(item.encode())
-        return ()
-
-    def get(self, table: str, keys: Sequence[str]) -> list[str]:
-        items = []
-        for info in self._root.get_file_info([self._path(table, key) for key in keys]):
-            if info.is_file:
-                with self._root.open_input_file(info.path) as stream:
-                    items.append(stream.read().decode())
-        return items
-
-    @staticmethod
-    def _path(table: str, key: str) -> str:
-        return f"{table}/{hashlib.sha256(key.encode()).hexdigest()}.json"
-
-
 class PacedWriter:
     """Sends one task's items no faster than ``rate`` a second, and sends refused ones again."""
 

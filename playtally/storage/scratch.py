@@ -7,32 +7,36 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.storage import paths
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may go without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="playtally-"))
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path that nobody has used, inside this application's checkpoint folder."""
+    """A path inside the shared folder that nobody has used."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them from there.
+    """Compute ``rows`` once into a new scratch table, which lasts until the application ends.
 
     This cuts the lineage like ``checkpoint()``, but later steps can prune its columns and Spark
     knows its true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    system, written = paths.locate(spark, folder)
+    system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

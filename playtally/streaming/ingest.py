@@ -50,7 +50,8 @@ class IngestJob(StreamJob):
         """
         path, root = F.col("path"), self.inbox.root
         is_play_file = path.endswith(f".{self.inbox.file_format}") & ~objects.is_hidden(path)
-        arrived = materialize(objects.list_files(self.spark, root, [RAW_FOLDER]).where(is_play_file))
+        raw_files = objects.list_files(self.spark, root, [RAW_FOLDER])
+        arrived = materialize(raw_files.where(is_play_file))
         if clash := name_clashes(arrived, root).first():
             raise InputError(f"{clash.path} has the name of another file in {ARCHIVE_FOLDER}")
         super().run()
@@ -96,8 +97,8 @@ class DedupJob(StreamJob):
             days = distinct_values(firsts, "date")
             stored = parquet.read_partitions(self.spark, self.table, firsts.schema, "date", days)
             seen = stored.where(F.col("batch_id") < batch_id)
-            new = firsts.join(seen, [*PLAY_FIELDS, "date"], "left_anti")
-            parquet.replace_partitions(parquet.clustered(new, "date"), self.table, ["date", "batch_id"])
+            new = parquet.clustered(firsts.join(seen, [*PLAY_FIELDS, "date"], "left_anti"), "date")
+            parquet.replace_partitions(new, self.table, ["date", "batch_id"])
 
     def read(self) -> DataFrame:
         schema = StructType.fromDDL(ddl(RAW_PLAY_FIELDS | PLAY_FIELDS))

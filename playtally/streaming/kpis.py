@@ -24,7 +24,7 @@ from playtally.streaming.base import StreamJob, replay, scratch_places
 def file_totals(totals: DataFrame, batch_id: int, table: str) -> tuple[list[date], DataFrame]:
     """Store a batch's totals; return the days it touched and the totals of all batches for them."""
     numbered = parquet.clustered(totals, "date").withColumn("batch_id", F.lit(batch_id))
-    days = parquet.replace_partitions(numbered, table, ["date", "batch_id"])
+    days = parquet.replace_and_list(numbered, table, ["date", "batch_id"])
     return days, parquet.read_partitions(totals.sparkSession, table, totals.schema, "date", days)
 
 
@@ -60,7 +60,7 @@ def stream_genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChartJob(StreamJob):
-    """Rewrites the genre and song charts of the days that a batch touches, dropping the overtaken."""
+    """Rewrites the charts of the days that a batch touches, dropping what has been overtaken."""
 
     users: DataFrame
     songs: DataFrame

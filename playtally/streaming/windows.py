@@ -61,7 +61,7 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SlidingCountJob(StreamJob):
-    """Counts each genre's plays in sliding windows, and upserts the windows that a batch changes."""
+    """Counts each genre's plays in sliding windows, and upserts those that a batch changes."""
 
     songs: DataFrame
     length: str = "60 minutes"
