@@ -7,20 +7,24 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from playtally.definitions import with_views
 from playtally.sources.tables import TABLE_FIELDS, table_path
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run SQL in DuckDB with the tables of ``data_dir`` as views."""
+def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """Run SQL in DuckDB with the tables of ``data_dir``, and any ``results``, as views."""
     with duckdb.connect() as database:
+        for name, result in results.items():
+            database.register(name, result)
         for name in TABLE_FIELDS:
             if Path(table_path(data_dir, name)).exists():
                 database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return database.sql(sql).to_arrow_table()
+        return database.sql(with_views(sql)).to_arrow_table()
 
 
-def _plain(table: pa.Table) -> pa.Table:
-    """The table with timestamps as naive UTC, and without nullability or metadata."""
+def _plain(rows: DataFrame | pa.Table) -> pa.Table:
+    """The rows with timestamps as naive UTC, and without nullability or metadata."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(list(zip(table.column_names, kinds))))
 
@@ -44,8 +48,15 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows; doubles may differ in their last digits."""
-    got, wanted = (_plain(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
+    got, wanted = _plain(actual), _plain(expected)
     assert got.schema == wanted.schema, f"{got.schema}\nis not\n{wanted.schema}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted)):
         assert row == wanted_row or all(map(_same, row, wanted_row)), f"{row} is not {wanted_row}"
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The values of the named columns, or of all, sorted with nulls last."""
+    table = _plain(rows.select(*columns) if columns else rows)
+    values = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(values, key=lambda row: [(value is None, value) for value in row])
