@@ -1,19 +1,17 @@
 """Segments of listeners with a similar mix of genres, by k-means."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.models.clustering import with_clusters
 from playtally.operators.enrichment import genre_plays
 from playtally.operators.ranking import distinct_values
 from playtally.sources.tables import read_tables
 from playtally.storage.parquet import empty_table
 from playtally.storage.scratch import materialize
 
-SEED = 7
-
 
 def _tastes(counts: DataFrame, genres: list[str]) -> DataFrame:
     """Per listener: ``genre_plays`` and the ``taste``, the share of each of ``genres`` in them."""
@@ -38,7 +36,7 @@ def taste_segments(plays: DataFrame, songs: DataFrame, segments: int = 8) -> Dat
         return empty_table(plays.sparkSession, schema)
     tastes = materialize(_tastes(counts, genres))
     tastes = tastes.withColumn("features", array_to_vector(F.col("taste")))
-    assigned = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(tastes).transform(tastes)
+    assigned = with_clusters(tastes, "segment", segments)
     # The model's centres lag one step behind its assignments, so the means are taken afresh.
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     means = assigned.groupBy("segment").agg(mean.alias("mean"))

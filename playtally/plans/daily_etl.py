@@ -90,6 +90,7 @@ def run_daily_etl(
     run_date: date | None = None,
     run_id: str | None = None,
     required_sources: Sequence[int] = SOURCES,
+    skip_bad_files: bool = True,
     one_row_per_key: bool = False,
     on_stored: Progress = log_stored,
 ) -> Sequence[int]:
@@ -102,7 +103,7 @@ def run_daily_etl(
     """
     run = _Run(spark, Outputs(output_root or data_root), run_date or today(), run_id, on_stored)
     try:
-        inputs, sources = read_data_root(spark, data_root, required_sources)
+        inputs, sources = read_data_root(spark, data_root, required_sources, skip_bad_files)
         unfinished = run.pending(FINISHED, sources)
         if sources and not unfinished:
             log.info("run %s has already finished", run_id)

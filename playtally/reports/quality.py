@@ -47,7 +47,8 @@ def screen_play_files(manifest: DataFrame, plays: DataFrame) -> DataFrame:
     files = gates.header_conformity(manifest).withColumn("source_no", gates.source_of_file())
     files = files.dropna(subset="source_no")
     for file in files.where("NOT passed").toLocalIterator():
-        log.warning("skipping %s of %s: no %s", file.path, file.delivery_date, file.missing_columns)
+        missing = file.missing_columns.replace(",", ", ")
+        log.warning("skipping %s of %s: no %s", file.path, file.delivery_date, missing)
     counts = (
         parse_plays(plays)
         .groupBy("delivery_date", "source_no")

@@ -3,15 +3,17 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from playtally.layout import RAW_FOLDER
 from playtally.operators.cleaning import clean_plays, delay_days
 from playtally.operators.ranking import consecutive_groups, distinct_values
 from playtally.schemas import RAW_PLAY_FIELDS, ddl
 from playtally.session import default_settings
+from playtally.sources.csv_lines import with_types
+from playtally.sources.landing import CSV_OPTIONS
 from playtally.storage import paths
 from playtally.storage.scratch import new_folder
 
@@ -62,17 +64,16 @@ class Inbox:
     def deliver(self, plays: DataFrame) -> None:
         writer = plays.select(*RAW_PLAY_FIELDS).write.format(self.file_format).mode("append")
         keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        writer.options(header=True, escape='"', **keep_padding).save(self.folder)
+        writer.options(**CSV_OPTIONS, **keep_padding).save(self.folder)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         paths.make_folder(self.spark, self.folder)
-        return (
-            reader.format(self.file_format)
-            .schema(ddl(RAW_PLAY_FIELDS))
-            .options(header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
-            .option("pathGlobFilter", f"*.{self.file_format}")
-            .load(self.folder)
-        )
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{self.file_format}")
+        if self.file_format == "parquet":
+            return reader.schema(ddl(RAW_PLAY_FIELDS)).parquet(self.folder)
+        as_text = reader.schema(ddl(dict.fromkeys(RAW_PLAY_FIELDS, "string")))
+        text = as_text.options(**CSV_OPTIONS, enforceSchema=False).csv(self.folder)
+        return with_types(text, RAW_PLAY_FIELDS)
 
 
 @dataclass(frozen=True)
