@@ -55,8 +55,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert row == wanted_row or all(map(_same, row, wanted_row)), f"{row} is not {wanted_row}"
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The values of the named columns, or of all, sorted with nulls last."""
-    table = _plain(rows.select(*columns) if columns else rows)
+    table = _plain(rows.select(list(columns)) if columns else rows)
     values = zip(*(column.to_pylist() for column in table.columns))
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
