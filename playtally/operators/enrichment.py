@@ -10,10 +10,8 @@ from pyspark.sql.types import StructType
 from playtally.operators.cleaning import clean_plays, is_clean, parse_plays
 from playtally.operators.dimensions import song_seconds, track_genres, zero_if_no_duration
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import fits_broadcast
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, ddl
 from playtally.sources.tables import Inputs
-from playtally.storage.parquet import clustered
 
 ATTRIBUTES = [name for name in (*USER_FIELDS, *SONG_FIELDS) if name not in PLAY_FIELDS]
 # The columns of the processed table that most readers need.
@@ -63,12 +61,7 @@ def processed_rows(
     """
     labels = [name for name in inputs.plays.columns if name not in PLAY_FIELDS]
     plays = parse_plays(inputs.plays).where(is_clean()).withColumnRenamed("date", "listen_date")
-    dimensions = _dimensions(inputs)
-    if all(map(fits_broadcast, dimensions.values())):
-        # Broadcast joins keep the arrangement, so only the narrow rows need to be shuffled.
-        rows = join_dimensions(clustered(plays, arrange_by), dimensions)
-    else:
-        rows = clustered(join_dimensions(plays, dimensions, profile=inputs.plays), arrange_by)
+    rows = join_dimensions(plays, _dimensions(inputs), profile=inputs.plays, arrange_by=arrange_by)
     return rows.select(
         *labels,
         "track_id",

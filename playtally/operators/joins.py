@@ -8,16 +8,19 @@ import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.sizing import fits_broadcast
 from playtally.session import shuffle_partitions
+from playtally.storage.parquet import clustered
 
-# The sample only decides how rows are spread over tasks; every row is joined.
+# The sample only decides how rows are spread over tasks; every row is processed.
 PROFILE_FRACTION = 0.01
-# A key seen less often than this in the sample is too small to hold up a task.
-MIN_SAMPLED_ROWS = 20
+# A key with fewer rows than this is too small to hold up a task.
+MIN_HOT_ROWS = 20_000
+# Pieces fall on partitions by chance, so each is kept well below an average partition.
+PIECES_PER_PARTITION = 16
 
 
 def hot_keys(facts: DataFrame, key: str) -> dict:
@@ -25,19 +28,28 @@ def hot_keys(facts: DataFrame, key: str) -> dict:
 
     By that definition there are at most twice as many of them as there are partitions.
     """
-    shares = 2 * shuffle_partitions(facts.sparkSession)
+    partitions = shuffle_partitions(facts.sparkSession)
     counts = (
         facts.select(key)
         .sample(PROFILE_FRACTION, seed=1)
         .rollup(key)
         .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .where(F.col("rows") >= MIN_HOT_ROWS * PROFILE_FRACTION)
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(shares + 1)
+        .take(2 * partitions + 1)
     )
-    if not counts:
-        return {}
-    piece = max(counts[0].rows / shares, MIN_SAMPLED_ROWS)
-    return {row[key]: math.ceil(row.rows / piece) for row in counts[1:] if row.rows > piece}
+    filled = {row[key]: partitions * row.rows / counts[0].rows for row in counts[1:]}
+    return {value: math.ceil(n * PIECES_PER_PARTITION) for value, n in filled.items() if n > 0.5}
+
+
+def _is_among(key: str, values: Iterable) -> Column:
+    return F.col(key).isin([value for value in values if value is not None])
+
+
+def split_hot(rows: DataFrame, key: str, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose non-null ``key`` is ordinary in ``profile``, and rows whose key is hot there."""
+    is_hot = _is_among(key, hot_keys(profile, key))
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def salted_join(
@@ -46,14 +58,13 @@ def salted_join(
     """Shuffle join that spreads each hot key's facts and repeats only its dimension rows."""
     if not hot:
         return facts.join(dimension, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    pieces = F.when(is_hot, max(hot.values())).otherwise(1)
+    pieces = F.when(F.isnull(key) | _is_among(key, hot), max(hot.values())).otherwise(1)
     # The partition number separates exact copies and, unlike rand(), is the same after a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return (
         facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
+        .join(dimension.dropna(subset=key).withColumn("_salt", every_salt), [key, "_salt"], how)
         .drop("_salt")
     )
 
@@ -63,19 +74,24 @@ def join_dimensions(
     dimensions: Mapping[str, DataFrame],
     how: str = "left",
     profile: DataFrame | None = None,
+    arrange_by: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to each dimension on the column under which it is given.
 
     ``how`` is left, inner, left_semi or left_anti, with the usual SQL results. ``profile`` is a
     cheaper table with the same keys, such as the facts before cleaning, in which to look for hot
-    keys; streaming facts need one.
+    keys; streaming facts need one. ``arrange_by`` prepares the rows for a partitioned write. Small
+    dimensions are joined last, so that their columns pass through no shuffle.
     """
     profile = facts if profile is None else profile
+    small = [key for key, dimension in dimensions.items() if fits_broadcast(dimension)]
     for key, dimension in dimensions.items():
-        if fits_broadcast(dimension):
-            facts = facts.join(F.broadcast(dimension), key, how)
-        else:
+        if key not in small:
             facts = salted_join(facts, dimension, key, how, hot_keys(profile, key))
+    if arrange_by:
+        facts = clustered(facts, arrange_by)
+    for key in small:
+        facts = facts.join(F.broadcast(dimensions[key]), key, how)
     return facts
 
 

@@ -1,74 +1,86 @@
-"""Sessions and track-to-track transitions, without sorting any listener's plays in one task.
+"""Sessions and track-to-track transitions, which need each listener's plays in time order.
 
-A shared account can hold a large part of all plays, so both operators first work within short
-slots of a listener's time and then connect the slots, of which there are at most 48 a day.
+An ordinary listener's plays are simply sorted. A shared account can hold a large part of all plays,
+so those of a hot one are first worked on within short slots of time, in many tasks, and only the
+slots are then put in order.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import MICROS_PER_SECOND, seconds_between, time_slot
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import track_lengths
-from playtally.operators.joins import join_dimensions
+from playtally.operators.joins import join_dimensions, split_hot
 
 # A play that starts more than this after the start of the one before opens a new session.
 SESSION_GAP_SECONDS = 30 * 60
+HOT_SLOT_SECONDS = 60
+
+
+def _spans(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each clean play as a span of one play, with its length in ``seconds``."""
+    facts = clean_plays(plays).select("user_id", "track_id", "listen_time")
+    return join_dimensions(facts, {"track_id": track_lengths(songs)}, profile=plays).selectExpr(
+        "user_id",
+        "track_id",
+        "listen_time AS first_play",
+        "listen_time AS last_play",
+        "1L AS listen_count",
+        "nvl(length, 0) AS seconds",
+    )
 
 
-def _slotted_plays(plays: DataFrame, gap_seconds: int) -> DataFrame:
-    """Clean plays with their ``slot``. A slot is as long as the gap, so no session ends in one."""
-    slot = time_slot("listen_time", gap_seconds).alias("slot")
-    return clean_plays(plays).select("user_id", slot, "listen_time", "track_id")
-
-
-def _timed_plays(plays: DataFrame, songs: DataFrame, gap_seconds: int) -> DataFrame:
-    lengths = {"track_id": track_lengths(songs)}
-    joined = join_dimensions(_slotted_plays(plays, gap_seconds), lengths, profile=plays)
-    return joined.fillna({"length": 0.0})
+def _merged_span() -> list[Column]:
+    return [
+        F.expr("min(first_play) AS first_play"),
+        F.expr("max(last_play) AS last_play"),
+        F.expr("sum(listen_count) AS listen_count"),
+        F.expr("sum(seconds) AS seconds"),
+    ]
 
 
-def _number_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add ``session_no`` to slots that know their ``first_play`` and ``last_play``."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
+def _numbered(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``session_no`` to spans that do not overlap and are no longer than the gap."""
+    in_order = Window.partitionBy("user_id").orderBy("first_play")
     pause = seconds_between(F.lag("last_play").over(in_order), "first_play")
-    breaks_so_far = F.count_if(F.col("_pause") > gap_seconds).over(in_order)
+    breaks_so_far = F.count_if(F.col("opens_session")).over(in_order)
     return (
-        slots.withColumn("_pause", pause)
+        spans.withColumn("opens_session", pause > gap_seconds)
         .withColumn("session_no", (breaks_so_far + 1).cast("int"))
-        .drop("_pause")
+        .drop("opens_session")
     )
 
 
+def _numbered_by_slot(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    slot = ["user_id", "slot"]
+    slotted = spans.withColumn("slot", time_slot("first_play", min(HOT_SLOT_SECONDS, gap_seconds)))
+    numbers = _numbered(slotted.groupBy(*slot).agg(*_merged_span()), gap_seconds)
+    visits = slotted.groupBy(*slot, "track_id").agg(*_merged_span())
+    return visits.join(numbers.select(*slot, "session_no"), slot).drop("slot")
+
+
 def sessions(
     plays: DataFrame, songs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """One row per listener and session, with its span, plays, distinct tracks and seconds."""
-    visits = (
-        _timed_plays(plays, songs, gap_seconds)
-        .groupBy("user_id", "slot", "track_id")
-        .agg(
-            F.min("listen_time").alias("first_play"),
-            F.max("listen_time").alias("last_play"),
-            F.count("*").alias("listen_count"),
-            F.sum("length").alias("seconds"),
-        )
-    )
-    slots = (
-        _slotted_plays(plays, gap_seconds)
-        .groupBy("user_id", "slot")
-        .agg(F.min("listen_time").alias("first_play"), F.max("listen_time").alias("last_play"))
-    )
-    numbers = _number_slots(slots, gap_seconds).select("user_id", "slot", "session_no")
+
+    def totals(numbered: DataFrame) -> DataFrame:
+        tracks = F.count_distinct("track_id").alias("distinct_tracks")
+        return numbered.groupBy("user_id", "session_no").agg(*_merged_span(), tracks)
+
+    ordinary, hot = split_hot(_spans(plays, songs), "user_id", profile=plays)
     return (
-        visits.join(numbers, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("first_play").alias("session_start"),
-            F.max("last_play").alias("last_play"),
-            F.sum("listen_count").alias("listen_count"),
-            F.count_distinct("track_id").alias("distinct_tracks"),
-            F.sum("seconds").alias("listening_seconds"),
+        totals(_numbered(ordinary, gap_seconds))
+        .unionByName(totals(_numbered_by_slot(hot, gap_seconds)))
+        .selectExpr(
+            "user_id",
+            "session_no",
+            "first_play AS session_start",
+            "last_play",
+            "listen_count",
+            "distinct_tracks",
+            "seconds AS listening_seconds",
         )
     )
 
@@ -76,21 +88,19 @@ def sessions(
 def session_durations(
     plays: DataFrame, songs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """One row per session, with the ``seconds`` from its start to the latest end of a play."""
-    end_micros = F.unix_micros("listen_time") + F.col("length") * MICROS_PER_SECOND
+    """One row per session, with the ``seconds`` from its start to the latest end of a play.
+
+    Tracks need not be told apart here, so everybody's plays shrink to slots before the shuffle.
+    """
+    end_micros = F.unix_micros("first_play") + F.col("seconds") * MICROS_PER_SECOND
     slots = (
-        _timed_plays(plays, songs, gap_seconds)
-        .groupBy("user_id", "slot")
-        .agg(
-            F.min("listen_time").alias("first_play"),
-            F.max("listen_time").alias("last_play"),
-            F.max(end_micros).alias("end_micros"),
-            F.count("*").alias("listen_count"),
-        )
+        _spans(plays, songs)
+        .groupBy("user_id", time_slot("first_play", gap_seconds))
+        .agg(*_merged_span(), F.max(end_micros).alias("end_micros"))
     )
     duration = (F.max("end_micros") - F.unix_micros(F.min("first_play"))) / MICROS_PER_SECOND
     return (
-        _number_slots(slots, gap_seconds)
+        _numbered(slots, gap_seconds)
         .groupBy("user_id", "session_no")
         .agg(
             F.min("first_play").alias("session_start"),
@@ -100,37 +110,41 @@ def session_durations(
     )
 
 
+def _with_previous(plays: DataFrame, *group: str) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy("listen_time", "track_id")
+    return plays.withColumns(
+        {
+            "previous_track": F.lag("track_id").over(in_order),
+            "previous_time": F.lag("listen_time").over(in_order),
+            "is_last": F.lead("listen_time").over(in_order).isNull(),
+        }
+    )
+
+
+def _with_previous_by_slot(plays: DataFrame) -> DataFrame:
+    slotted = plays.distinct().withColumn("slot", time_slot("listen_time", HOT_SLOT_SECONDS))
+    within = _with_previous(slotted, "user_id", "slot").withColumn(
+        "opens_slot", F.isnull("previous_time")
+    )
+    across = _with_previous(within.where("opens_slot OR is_last"), "user_id")
+    both = within.where("NOT opens_slot").unionByName(across.where("opens_slot"))
+    return both.drop("slot", "opens_slot")
+
+
 def transitions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``transition_count`` per ``track_id`` and ``next_track_id``.
 
-    A transition is two neighbouring plays of different tracks within one listener's session. Copies
-    of a play count once, and plays at one instant are in the order of their track ids.
+    A transition is two neighbouring plays of different tracks within one listener's session. Plays
+    at one instant are in the order of their track ids, so copies lie together and add nothing.
     """
-    play = F.struct("listen_time", "track_id")
-    in_slot = Window.partitionBy("user_id", "slot").orderBy("listen_time", "track_id")
-    steps = (
-        _slotted_plays(plays, gap_seconds)
-        .distinct()
-        .withColumns(
-            {
-                "previous": F.lag(play).over(in_slot),
-                "ends_slot": F.lead("listen_time").over(in_slot).isNull(),
-            }
-        )
-        .withColumn("opens_slot", F.col("previous").isNull())
-    )
-    across_slots = Window.partitionBy("user_id").orderBy("listen_time", "track_id")
-    openers = (
-        steps.where("opens_slot OR ends_slot")
-        .withColumn("previous", F.lag(play).over(across_slots))
-        .where("opens_slot")
-    )
+    facts = clean_plays(plays).select("user_id", "listen_time", "track_id")
+    ordinary, hot = split_hot(facts, "user_id", profile=plays)
     return (
-        steps.where("NOT opens_slot")
-        .unionByName(openers)
-        .where("previous.track_id != track_id")
-        .where(seconds_between("previous.listen_time", "listen_time") <= gap_seconds)
-        .selectExpr("previous.track_id AS track_id", "track_id AS next_track_id")
+        _with_previous(ordinary, "user_id")
+        .unionByName(_with_previous_by_slot(hot))
+        .where("previous_track != track_id")
+        .where(seconds_between("previous_time", "listen_time") <= gap_seconds)
+        .selectExpr("previous_track AS track_id", "track_id AS next_track_id")
         .groupBy("track_id", "next_track_id")
         .agg(F.count("*").alias("transition_count"))
     )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from playtally.storage.scratch import materialize
 
+# Spark's default of 10 MB would shuffle all plays rather than send out 200,000 songs.
+BROADCAST_BYTES = 32 << 20
 # Spark reads an input of this many bytes in one or two tasks, though it can hold millions of rows.
 SINGLE_SPLIT_BYTES = range(1 << 20, 16 << 20)
 MAX_SPREAD = 16
@@ -15,8 +17,10 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the table is within the session's broadcast threshold, or ours if it sets none."""
+    spark, limit = table.sparkSession, BROADCAST_BYTES
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= limit
 
 

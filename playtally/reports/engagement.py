@@ -1,6 +1,6 @@
 """How much, how long and how regularly people listen.
 
-Plays are reduced to a row per listener and day, week, genre or slot before any window runs, so a
+Plays are reduced to a row per listener and day, week or genre before any window here runs, so a
 shared account is no harder than any other.
 """
 
@@ -14,6 +14,7 @@ from playtally.operators.joins import join_dimensions
 from playtally.operators.ranking import exact_median
 from playtally.operators.sessions import session_durations, sessions
 from playtally.sources.tables import Inputs, read_inputs, read_table, read_tables
+from playtally.storage.scratch import materialize
 
 ACTIVITY_SPANS = (1, 7, 28)
 
@@ -25,8 +26,10 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_session_lengths(durations: DataFrame) -> DataFrame:
     """Per day on which sessions start: their number, mean and exact median length, mean plays."""
-    histogram = durations.groupBy(utc_date("session_start").alias("date"), "seconds").agg(
-        F.count("*").alias("sessions"), F.sum("listen_count").alias("plays")
+    histogram = materialize(
+        durations.groupBy(utc_date("session_start").alias("date"), "seconds").agg(
+            F.count("*").alias("sessions"), F.sum("listen_count").alias("plays")
+        )
     )
     means = histogram.groupBy("date").agg(
         F.expr("sum(sessions) AS session_count"),
@@ -165,25 +168,25 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaks(plays: DataFrame) -> DataFrame:
     """Per listener: runs of consecutive active days, the longest, and the one still going on."""
-    days = _active_days(plays)
-    latest_day = days.agg(F.max("date")).scalar()
     # Within a run of consecutive days, the day minus its ordinal is constant.
     ordinal = F.row_number().over(Window.partitionBy("user_id").orderBy("date"))
     runs = (
-        days.withColumn("run", F.date_sub("date", ordinal))
+        _active_days(plays)
+        .withColumn("run", F.date_sub("date", ordinal))
         .groupBy("user_id", "run")
-        .agg(F.expr("int(count(*)) AS days"), F.min("date").alias("start"))
+        .agg(*map(F.expr, ["int(count(*)) AS days", "min(date) AS start", "max(date) AS last"]))
     )
-    listeners = runs.groupBy("user_id").agg(
-        F.count("*").alias("streak_count"),
-        F.max("days").alias("longest_days"),
-        F.expr("min_by(start, struct(-days, start)) AS longest_start"),
-        F.max("start").alias("last_start"),
-        F.max_by("days", "start").alias("last_days"),
+    goes_on = F.col("last") == runs.agg(F.max("last")).scalar()
+    return (
+        runs.withColumn("current", F.when(goes_on, F.col("days")).otherwise(0))
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("streak_count"),
+            F.max("days").alias("longest_days"),
+            F.expr("min_by(start, struct(-days, start)) AS longest_start"),
+            F.max("current").alias("current_days"),
+        )
     )
-    goes_on = F.date_add("last_start", F.col("last_days") - 1) == latest_day
-    current = F.when(goes_on, F.col("last_days")).otherwise(0).alias("current_days")
-    return listeners.select("user_id", "streak_count", "longest_days", "longest_start", current)
 
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

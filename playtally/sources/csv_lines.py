@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 from playtally.functions.csv_text import field_value, header_names, missing_names, split_fields
 from playtally.functions.parsing import evaluated_once, read_as
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import measured
+from playtally.operators.sizing import measured, spread_if_small
 from playtally.schemas import PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, Fields
 from playtally.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A column gets the first of these types that all of its values fit, else string.
-INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
+# A column gets the first of these types that holds the narrowest type of each of its values.
+INFERRED_TYPES = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "boolean": ["boolean"],
+    "date": ["date"],
+    "timestamp": ["date", "timestamp"],
+}
+INT_RANGE = (-(2**31), 2**31 - 1)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -31,8 +39,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The split ``fields`` of every record of the files in ``headers``, with its columns."""
+    filled = spread_if_small(lines, "line_no").where("line != ''")
     return (
-        join_dimensions(lines.where("line != ''"), {"path": headers}, "inner")
+        join_dimensions(filled, {"path": headers}, "inner", profile=lines)
         .where("line_no > header_no")
         .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
     )
@@ -89,6 +98,20 @@ def parse_play_lines(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return plays, unreadable.get
 
 
+def _narrowest_type(column: str) -> Column:
+    def fits(kind: str) -> Column:
+        return read_as(column, kind).isNotNull()
+
+    is_int = read_as(column, "bigint").between(*INT_RANGE)
+    number = F.when(is_int, "int").when(fits("bigint"), "bigint").otherwise("double")
+    return (
+        F.when(fits("double"), number)
+        .when(fits("timestamp"), F.when(fits("date"), "date").otherwise("timestamp"))
+        .when(fits("boolean"), "boolean")
+        .otherwise("string")
+    )
+
+
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, how many records fill it, and the type they all fit."""
     headers = file_headers(lines)
@@ -98,13 +121,18 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         .select("path", "place", evaluated_once(field_value(F.col("field"))).alias("value"))
         .dropna(subset="value")
     )
-    fits = values.groupBy("path", "place").agg(
-        F.count("*").alias("filled"),
-        *(F.count(read_as("value", kind)).alias(kind) for kind in INFERRED_TYPES),
+    found = (
+        values.groupBy("path", "place", _narrowest_type("value").alias("kind"))
+        .count()
+        .groupBy("path", "place")
+        .agg(F.sum("count").alias("filled"), F.collect_list("kind").alias("kinds"))
     )
-    fitting = [F.when(F.col(kind) == F.col("filled"), kind) for kind in INFERRED_TYPES]
+    fitting = [
+        F.when(F.array_size(F.array_except("kinds", F.lit(held))) == 0, kind)
+        for kind, held in INFERRED_TYPES.items()
+    ]
     columns = headers.select("path", F.posexplode("names").alias("place", "column_name"))
-    return columns.join(fits, ["path", "place"], "left").select(
+    return columns.join(found, ["path", "place"], "left").select(
         "path",
         (F.col("place") + 1).alias("position"),
         "column_name",

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.definitions import definition
+from playtally.operators import joins
 from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import hot_keys, join_dimensions, salted_join
 from playtally.operators.ranking import consecutive_groups, exact_median, rank_large_groups
-from playtally.reports import daily
-from tests.compare import assert_same_rows, tuples
+from playtally.reports import charts, daily, engagement
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.samples import frame, june
 
 
@@ -46,12 +48,28 @@ def test_hot_keys_are_found_and_spread_over_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    facts, dimension = skewed_facts(session, 120_000), session.range(1000).toDF("key")
+    facts, dimension = skewed_facts(session, 600_000), session.range(1000).toDF("key")
     assert set(hot_keys(facts, "key")) == {0, None}
     joined = join_dimensions(facts, {"key": dimension})
     task_rows = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(task_rows) == 120_000
-    assert max(task_rows) < 120_000 / 6
+    assert sum(task_rows) == 600_000
+    assert max(task_rows) < 600_000 / 8
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.mark.parametrize(
+    "query", [engagement.listening_sessions, charts.next_track_transitions, daily.top_genres]
+)
+def test_results_do_not_depend_on_which_keys_count_as_hot(
+    request, awkward_spark, monkeypatch, query, tables
+):
+    def busiest(facts: DataFrame, key: str) -> dict:
+        counts = Counter(value for (value,) in tuples(facts, key))
+        return {value: 3 for value, _ in counts.most_common(len(counts) // 2 + 1)}
+
+    monkeypatch.setattr(joins, "hot_keys", busiest)
+    data_dir = request.getfixturevalue(tables)
+    assert_same_rows(query(awkward_spark, data_dir), run_sql(definition(query), data_dir))
 
 
 def test_exports_are_broadcast_only_within_the_size_limit(spark, awkward_spark, odd_tables, plan):
