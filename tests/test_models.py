@@ -29,7 +29,7 @@ def one_play_tables(tmp_path_factory) -> str:
         "listener_churn_risk": [0, 1, 6],
         "genre_play_forecast": [0, 7, 35],
         "genre_from_audio": [0, 1, 8],
-        "track_recommendations": [0, 0, 47],
+        "track_recommendations": [0, 0, 46],
         "listener_taste_segments": [0, 1, 5],
     }.items(),
 )
@@ -44,6 +44,15 @@ def test_scarce_and_odd_input_gives_complete_rows(
         assert not result.to_pandas().replace([np.inf, -np.inf], np.nan).isna().any(axis=None)
 
 
+def test_with_few_tracks_every_unheard_one_is_recommended(spark, odd_tables):
+    sql = """WITH $play_views,
+        heard AS (SELECT DISTINCT user_id, track_id FROM clean_plays WHERE date < '2024-07-08')
+        SELECT listeners.user_id, tracks.track_id FROM heard AS listeners, heard AS tracks
+        EXCEPT FROM heard"""
+    picks = recommendations.track_recommendations(spark, odd_tables)
+    assert tuples(picks, "user_id", "track_id") == tuples(run_sql(sql, odd_tables))
+
+
 def test_recommendations_are_new_and_beat_random_picks(spark, medium_tables):
     picks = recommendations.track_recommendations(spark, medium_tables).toArrow()
     sql = """WITH $play_views,
