@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.catalog import find_queries
 from playtally.errors import InputError, LoadError
 from playtally.layout import Outputs
+from playtally.operators.kpis import KPIS
 from playtally.plans import backfill, daily_etl, deliveries, processed, publish, refresh, store_load
 from playtally.plans.kpi_outputs import read_exports
 from playtally.plans.table_import import import_delivery
 from playtally.session import build_session
 from playtally.sources import landing
+from playtally.sources.inbox import Inbox
 from playtally.storage import paths
 from playtally.storage.archive import archive_raw
 from playtally.storage.clients import DynamoDbClient, ObjectStoreClient
+from playtally.storage.scratch import materialize
 from playtally.streaming import ingest, kpis, monitor, windows
-from playtally.streaming.base import Inbox
 
 log = logging.getLogger(__name__)
 
+KPIS_BY_NAME = {kpi.name: kpi for kpi in KPIS}
 STREAM_JOBS = {
     "ingest": ingest.IngestJob,
     "dedup": ingest.DedupJob,
@@ -62,6 +65,15 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     store_load.load_remote(spark, exports, connect, args.share)
 
 
+def _items(spark: SparkSession, args: Namespace) -> None:
+    """Read a KPI's items from the store, all of them or those with given keys."""
+    table = store_load.store_table(spark, Outputs(args.output_root), KPIS_BY_NAME[args.kpi])
+    if not table.exists():
+        raise InputError(f"nothing has been loaded into {table.path}")
+    items = table.read()
+    _emit(items.where(items[table.key].isin(args.key)) if args.key else items, args)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Check one delivery's files and columns, run the KPI job and archive the raw files."""
     retry = deliveries.Retry(args.retries, args.retry_delay)
@@ -108,8 +120,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the play files that arrive in a data root."""
     job_class = STREAM_JOBS[args.job]
     needed = [name for name in landing.EXPORTS if name in inspect.signature(job_class).parameters]
-    exports = {name: landing.read_export(spark, args.data_root, name) for name in needed}
-    job = job_class(Inbox(spark, args.data_root, args.format), args.output_root, **exports)
+    # A stored copy spares each batch the parsing, and outlives a file that a delivery replaces.
+    exports = {n: materialize(landing.read_export(spark, args.data_root, n)) for n in needed}
+    inbox = Inbox(spark, args.data_root, args.format, args.files_per_batch)
+    job = job_class(inbox, args.output_root, **exports)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -149,6 +163,7 @@ ARGUMENTS = {
     "file": {"help": "path of the file"},
     "name": {"help": "a name from the list command"},
     "job": {"choices": STREAM_JOBS},
+    "kpi": {"choices": KPIS_BY_NAME},
     "source": {"type": int, "help": "number of the play source"},
     "delivery": {"type": date.fromisoformat, "help": "date of the delivery"},
     "day": {"type": date.fromisoformat},
@@ -164,6 +179,8 @@ ARGUMENTS = {
     "--region": {"help": "region of those tables"},
     "--object-store": {"metavar": "URI", "help": "store one object per item under URI"},
     "--share": {"type": float, "default": 1.0, "help": "share of the write capacity to use"},
+    "--key": {"action": "append", "help": "a key such as rock#2024-06-25; may be repeated"},
+    "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, such as "1 minute"'},
     "--save": {"metavar": "PATH", "help": "write all rows to a new Parquet table"},
@@ -172,6 +189,7 @@ ARGUMENTS = {
 COMMANDS = {
     "etl": (_etl, "data_root --output --run-date --run-id --one-row-per-key"),
     "load": (_load, "output_root source --dynamodb --region --object-store --share"),
+    "items": (_items, "output_root kpi --key --save --rows"),
     "run": (_run, "data_root --output --retries --retry-delay"),
     "run-all": (_run_all, "landing_root output_root --retries --retry-delay"),
     "publish": (_publish, "data_root --output --run-date"),
@@ -179,7 +197,7 @@ COMMANDS = {
     "refresh": (_refresh, "data_root delivery output_root"),
     "backfill": (_backfill, "data_dir table first last"),
     "import": (_import, "data_root delivery data_dir"),
-    "stream": (_stream, "job data_root output_root --format --every"),
+    "stream": (_stream, "job data_root output_root --format --files-per-batch --every"),
     "query": (_query, "name data_dir --save --rows"),
     "day": (_day, "table day --save --rows"),
     "inspect": (_inspect, "file --rows"),

@@ -48,10 +48,19 @@ def track_genres(songs: DataFrame) -> DataFrame:
     return songs.select("track_id", "track_genre").dropna().distinct()
 
 
+def _track_length() -> Column:
+    return F.coalesce(F.max(song_seconds()), F.lit(0.0)).alias("length")
+
+
 def track_lengths(songs: DataFrame) -> DataFrame:
     """Each track's ``length`` in seconds: the largest that is listed, else 0."""
-    length = F.coalesce(F.max(song_seconds()), F.lit(0.0))
-    return songs.dropna(subset="track_id").groupBy("track_id").agg(length.alias("length"))
+    return songs.dropna(subset="track_id").groupBy("track_id").agg(_track_length())
+
+
+def track_lengths_and_genres(songs: DataFrame) -> DataFrame:
+    """``track_lengths`` with the sorted list of each track's distinct, non-null ``genres``."""
+    genres = F.sort_array(F.collect_set("track_genre")).alias("genres")
+    return songs.dropna(subset="track_id").groupBy("track_id").agg(_track_length(), genres)
 
 
 def track_artists(songs: DataFrame) -> DataFrame:

@@ -52,12 +52,13 @@ def processed_schema(*labels: str) -> StructType:
 
 
 def processed_rows(
-    inputs: Inputs, run_date: date | None = None, arrange_by: str = "listen_date"
+    inputs: Inputs, run_date: date | None = None, arrange_by: Sequence[str] = ("listen_date",)
 ) -> DataFrame:
     """Rows of the processed table, arranged for a write partitioned by ``arrange_by``.
 
     Clean plays are left-joined to users and songs, so an unknown id gives nulls and a repeated one
-    multiplies the play. Further columns of the plays, such as ``source_no``, come first.
+    multiplies the play. Further columns of the plays, such as ``source_no``, come first. The plays
+    of a track lie together, which lets Parquet compress its twenty attributes away.
     """
     labels = [name for name in inputs.plays.columns if name not in PLAY_FIELDS]
     plays = parse_plays(inputs.plays).where(is_clean()).withColumnRenamed("date", "listen_date")
@@ -71,7 +72,7 @@ def processed_rows(
         F.lit(run_date or today()).alias("processing_date"),
         zero_if_no_duration(F.col("duration_seconds")).alias("duration_seconds"),
         "listen_date",
-    )
+    ).sortWithinPartitions(*arrange_by, "track_id")
 
 
 def matched_plays(inputs: Inputs) -> DataFrame:

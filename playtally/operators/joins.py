@@ -5,7 +5,8 @@ with the fact table's hot keys (a hit track, a shared account) salted over many
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,32 +24,52 @@ MIN_HOT_ROWS = 20_000
 PIECES_PER_PARTITION = 16
 
 
-def hot_keys(facts: DataFrame, key: str) -> dict:
-    """Keys that would fill over half of an average shuffle partition, and the pieces each needs.
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict]:
+    """Per key column: the values that would fill over half of an average shuffle partition.
 
-    By that definition there are at most twice as many of them as there are partitions.
+    Each value comes with the number of pieces it needs, a power of two. By their definition there
+    are at most twice as many per column as there are partitions. One pass serves all columns.
     """
+    hot = {key: {} for key in keys}
+    if not keys:
+        return hot
     partitions = shuffle_partitions(facts.sparkSession)
-    counts = (
-        facts.select(key)
+    counted_column = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    total_then_largest = (
+        facts.select(*keys)
         .sample(PROFILE_FRACTION, seed=1)
-        .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .groupingSets([[], *([key] for key in keys)], *keys)
+        .agg(F.count("*").alias("rows"), counted_column.alias("column"))
         .where(F.col("rows") >= MIN_HOT_ROWS * PROFILE_FRACTION)
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(2 * partitions + 1)
+        .orderBy(F.isnotnull("column"), F.desc("rows"))
+        .take(2 * partitions * len(keys) + 1)
     )
-    filled = {row[key]: partitions * row.rows / counts[0].rows for row in counts[1:]}
-    return {value: math.ceil(n * PIECES_PER_PARTITION) for value, n in filled.items() if n > 0.5}
+    for row in total_then_largest[1:]:
+        partitions_filled = partitions * row.rows / total_then_largest[0].rows
+        if partitions_filled > 0.5:
+            pieces = 2 ** math.ceil(math.log2(partitions_filled * PIECES_PER_PARTITION))
+            hot[row.column][row[row.column]] = pieces
+    return hot
 
 
 def _is_among(key: str, values: Iterable) -> Column:
     return F.col(key).isin([value for value in values if value is not None])
 
 
+def _pieces(key: str, hot: Mapping) -> Column:
+    """The number of pieces of each row's key, with one set lookup per distinct number."""
+    values_by_pieces = defaultdict(list)
+    for value, count in hot.items():
+        values_by_pieces[count].append(value)
+    pieces = F.when(F.isnull(key), hot.get(None, 1))
+    for count, values in values_by_pieces.items():
+        pieces = pieces.when(_is_among(key, values), count)
+    return pieces.otherwise(1)
+
+
 def split_hot(rows: DataFrame, key: str, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose non-null ``key`` is ordinary in ``profile``, and rows whose key is hot there."""
-    is_hot = _is_among(key, hot_keys(profile, key))
+    is_hot = _is_among(key, hot_keys(profile, [key])[key])
     return rows.where(~is_hot), rows.where(is_hot)
 
 
@@ -58,7 +79,7 @@ def salted_join(
     """Shuffle join that spreads each hot key's facts and repeats only its dimension rows."""
     if not hot:
         return facts.join(dimension, key, how)
-    pieces = F.when(F.isnull(key) | _is_among(key, hot), max(hot.values())).otherwise(1)
+    pieces = _pieces(key, hot)
     # The partition number separates exact copies and, unlike rand(), is the same after a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
@@ -74,7 +95,7 @@ def join_dimensions(
     dimensions: Mapping[str, DataFrame],
     how: str = "left",
     profile: DataFrame | None = None,
-    arrange_by: str | None = None,
+    arrange_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` to each dimension on the column under which it is given.
 
@@ -83,13 +104,12 @@ def join_dimensions(
     keys; streaming facts need one. ``arrange_by`` prepares the rows for a partitioned write. Small
     dimensions are joined last, so that their columns pass through no shuffle.
     """
-    profile = facts if profile is None else profile
     small = [key for key, dimension in dimensions.items() if fits_broadcast(dimension)]
-    for key, dimension in dimensions.items():
-        if key not in small:
-            facts = salted_join(facts, dimension, key, how, hot_keys(profile, key))
+    large = [key for key in dimensions if key not in small]
+    for key, hot in hot_keys(facts if profile is None else profile, large).items():
+        facts = salted_join(facts, dimensions[key], key, how, hot)
     if arrange_by:
-        facts = clustered(facts, arrange_by)
+        facts = clustered(facts, *arrange_by)
     for key in small:
         facts = facts.join(F.broadcast(dimensions[key]), key, how)
     return facts

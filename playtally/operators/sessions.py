@@ -110,41 +110,51 @@ def session_durations(
     )
 
 
-def _with_previous(plays: DataFrame, *group: str) -> DataFrame:
+def _with_next(plays: DataFrame, *group: str) -> DataFrame:
     in_order = Window.partitionBy(*group).orderBy("listen_time", "track_id")
     return plays.withColumns(
         {
-            "previous_track": F.lag("track_id").over(in_order),
-            "previous_time": F.lag("listen_time").over(in_order),
-            "is_last": F.lead("listen_time").over(in_order).isNull(),
+            "next_track_id": F.lead("track_id").over(in_order),
+            "next_time": F.lead("listen_time").over(in_order),
+            "is_first": F.lag("listen_time").over(in_order).isNull(),
         }
     )
 
 
-def _with_previous_by_slot(plays: DataFrame) -> DataFrame:
+def _with_next_by_slot(plays: DataFrame) -> DataFrame:
+    """Only the first and last play of each slot meet in the listener's one task."""
     slotted = plays.distinct().withColumn("slot", time_slot("listen_time", HOT_SLOT_SECONDS))
-    within = _with_previous(slotted, "user_id", "slot").withColumn(
-        "opens_slot", F.isnull("previous_time")
+    within = _with_next(slotted, "user_id", "slot").withColumn("ends_slot", F.isnull("next_time"))
+    across = _with_next(within.where("is_first OR ends_slot"), "user_id")
+    both = within.where("NOT ends_slot").unionByName(across.where("ends_slot"))
+    return both.drop("slot", "ends_slot")
+
+
+def successive_plays(plays: DataFrame) -> DataFrame:
+    """Each distinct clean play, with the ``next_track_id`` and ``next_time`` of its listener.
+
+    Both are null after a listener's last play. Plays at one instant are in the order of their
+    track ids, so the copies of a play lie together and only the last of them is kept.
+    """
+    facts = clean_plays(plays).select("user_id", "listen_time", "track_id")
+    ordinary, hot = split_hot(facts, "user_id", profile=plays)
+    return (
+        _with_next(ordinary, "user_id")
+        .unionByName(_with_next_by_slot(hot))
+        .where("NOT (next_track_id <=> track_id AND next_time <=> listen_time)")
+        .drop("is_first")
     )
-    across = _with_previous(within.where("opens_slot OR is_last"), "user_id")
-    both = within.where("NOT opens_slot").unionByName(across.where("opens_slot"))
-    return both.drop("slot", "opens_slot")
 
 
 def transitions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``transition_count`` per ``track_id`` and ``next_track_id``.
 
-    A transition is two neighbouring plays of different tracks within one listener's session. Plays
-    at one instant are in the order of their track ids, so copies lie together and add nothing.
+    A transition is two neighbouring plays of different tracks within one listener's session.
     """
-    facts = clean_plays(plays).select("user_id", "listen_time", "track_id")
-    ordinary, hot = split_hot(facts, "user_id", profile=plays)
     return (
-        _with_previous(ordinary, "user_id")
-        .unionByName(_with_previous_by_slot(hot))
-        .where("previous_track != track_id")
-        .where(seconds_between("previous_time", "listen_time") <= gap_seconds)
-        .selectExpr("previous_track AS track_id", "track_id AS next_track_id")
+        successive_plays(plays)
+        .where("next_track_id != track_id")
+        .where(seconds_between("listen_time", "next_time") <= gap_seconds)
         .groupBy("track_id", "next_track_id")
         .agg(F.count("*").alias("transition_count"))
     )

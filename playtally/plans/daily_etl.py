@@ -14,7 +14,6 @@ from playtally.operators.enrichment import processed_rows, processed_schema, tod
 from playtally.operators.kpis import as_items
 from playtally.plans import kpi_outputs
 from playtally.plans.kpi_outputs import Partitions, Progress, log_stored
-from playtally.session import run_together
 from playtally.sources.landing import read_data_root
 from playtally.sources.tables import Inputs
 from playtally.storage import parquet, paths
@@ -48,17 +47,15 @@ class _Run:
         return [n for n in sources if not paths.exists(self.spark, self._mark_path(stage, n))]
 
     def store_processed(self, inputs: Inputs, sources: Sequence[int]) -> None:
-        """Overwrite each source's processed table, partitioned by ``listen_date``."""
-
-        def store(source_no: int) -> None:
-            plays = inputs.plays.where(F.col("source_no") == source_no)
-            of_source = inputs.with_plays(plays.drop("source_no", "delivery_date"))
-            rows = processed_rows(of_source, self.run_date)
-            parquet.write_table(rows, self._processed_table(source_no), ["listen_date"])
+        """Overwrite each source's processed table, with one join to the exports for all of them."""
+        if not (pending := self.pending(PROCESSED, sources)):
+            return
+        plays = inputs.plays.where(F.col("source_no").isin(pending)).drop("delivery_date")
+        rows = processed_rows(inputs.with_plays(plays), self.run_date, ["source_no", "listen_date"])
+        parquet.overwrite_each(rows, self.outputs.processed, "source_no", pending, "listen_date")
+        for source_no in pending:
             self._mark(PROCESSED, source_no)
-            self.on_stored(self._processed_table(source_no))
-
-        run_together(self.spark, store, self.pending(PROCESSED, sources))
+        self.on_stored(self.outputs.processed)
 
     def store_kpis(self, sources: Sequence[int]) -> None:
         """Overwrite the sources' KPI tables and keyed exports, from one plan for all of them."""
@@ -71,11 +68,9 @@ class _Run:
         for source_no in sources:
             self._mark(FINISHED, source_no)
 
-    def _processed_table(self, source_no: int) -> str:
-        return f"{self.outputs.processed}/source_no={source_no}"
-
     def _mark_path(self, stage: str, source_no: int) -> str:
-        return f"{self._processed_table(source_no)}/_{stage}_{self.run_id.encode().hex()}"
+        table = f"{self.outputs.processed}/source_no={source_no}"
+        return f"{table}/_{stage}_{self.run_id.encode().hex()}"
 
     def _mark(self, stage: str, source_no: int) -> None:
         if self.run_id is not None:

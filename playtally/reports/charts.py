@@ -10,7 +10,9 @@ from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import join_dimensions
 from playtally.operators.ranking import most_first, rank_within
 from playtally.operators.sessions import transitions
+from playtally.operators.sizing import measured
 from playtally.sources.tables import read_table, read_tables
+from playtally.storage.scratch import materialize
 
 
 def weekly_chart(plays: DataFrame, positions: int = 100) -> DataFrame:
@@ -40,19 +42,27 @@ def song_chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_chart(plays: DataFrame, songs: DataFrame, limit: int = 10) -> DataFrame:
-    """Each day's most played artists. A joint track counts in full for each of its artists."""
-    facts = clean_plays(plays).select("date", "user_id", "track_id")
+    """Each day's most played artists. A joint track counts in full for each of its artists.
+
+    Artists are ranked from daily totals per track, so a hit with ninety artists multiplies no
+    plays. Distinct listeners, the costly measure, are then counted for the charted artists alone.
+    """
+    facts, credits = clean_plays(plays).select("date", "user_id", "track_id"), track_artists(songs)
     counts = (
-        join_dimensions(facts, {"track_id": track_artists(songs)}, "inner", profile=plays)
+        facts.groupBy("date", "track_id")
+        .count()
+        .join(credits, "track_id")
         .groupBy("date", "artist")
-        .agg(
-            F.count("*").alias("listen_count"),
-            F.count_distinct("user_id").alias("unique_listeners"),
-        )
+        .agg(F.sum("count").alias("listen_count"))
     )
     order = most_first("listen_count", "artist")
-    return rank_within(counts, ["date"], order, "artist_rank", limit).select(
-        "date", "artist_rank", "artist", "listen_count", "unique_listeners"
+    chart = materialize(rank_within(counts, ["date"], order, "artist_rank", limit))
+    charted = measured(credits.join(chart, "artist", "left_semi"))
+    return (
+        join_dimensions(facts, {"track_id": charted}, "inner", profile=plays)
+        .join(chart, ["date", "artist"])
+        .groupBy("date", "artist_rank", "artist", "listen_count")
+        .agg(F.count_distinct("user_id").alias("unique_listeners"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import utc_date, week_start
 from playtally.operators.cleaning import clean_plays
-from playtally.operators.dimensions import song_seconds
+from playtally.operators.dimensions import track_lengths_and_genres
 from playtally.operators.joins import join_dimensions
 from playtally.operators.ranking import exact_median
 from playtally.operators.sessions import session_durations, sessions
@@ -52,14 +52,12 @@ def avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tastes(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Per listener: distinct tracks, seconds of listening and the most played genre."""
-    catalog = songs.groupBy("track_id").agg(
-        F.max(song_seconds()).alias("length"), F.collect_set("track_genre").alias("genres")
-    )
+    catalog = track_lengths_and_genres(songs)
     heard = clean_plays(plays).groupBy("user_id", "track_id").count()
     # A track votes for each of its genres, but adds to the other totals only under the first.
     per_genre = (
         join_dimensions(heard, {"track_id": catalog}, profile=plays)
-        .select("*", F.posexplode_outer(F.sort_array("genres")).alias("place", "genre"))
+        .select("*", F.posexplode_outer("genres").alias("place", "genre"))
         .withColumn("once", F.expr("nvl(place, 0) = 0"))
         .groupBy("user_id", "genre")
         .agg(
@@ -135,6 +133,38 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_listeners(read_table(spark, data_dir, "plays"))
 
 
+def weekly_turnover(plays: DataFrame) -> DataFrame:
+    """Per week with plays: its listeners by where they came from, and those lost since last week.
+
+    A listener is new in their first week, retained after an active week and returned after a break.
+    """
+    last_seen = F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
+    weeks = (
+        clean_plays(plays)
+        .select("user_id", week_start("date").alias("week_start"))
+        .distinct()
+        .withColumn("days_away", F.datediff("week_start", last_seen))
+        .groupBy("week_start")
+        .agg(
+            F.expr("count(*) AS active_listeners"),
+            F.expr("count_if(days_away IS NULL) AS new_listeners"),
+            F.expr("count_if(days_away = 7) AS retained_listeners"),
+            F.expr("count_if(days_away > 7) AS returned_listeners"),
+        )
+    )
+    before = weeks.selectExpr("date_add(week_start, 7) AS week_start", "active_listeners AS before")
+    return (
+        weeks.join(before, "week_start", "left")
+        .withColumn("lapsed_listeners", F.zeroifnull("before") - F.col("retained_listeners"))
+        .drop("before")
+    )
+
+
+def weekly_listener_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the weekly audience grows or shrinks: new, retained, returned and lapsed listeners."""
+    return weekly_turnover(read_table(spark, data_dir, "plays"))
+
+
 def cohort_retention(plays: DataFrame, users: DataFrame) -> DataFrame:
     """Per sign-up week and weeks since: the share of the cohort that played."""
     cohorts = (

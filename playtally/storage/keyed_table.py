@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from playtally.operators.ranking import first_per_group
 from playtally.storage import paths
-from playtally.storage.parquet import empty_table
+from playtally.storage.parquet import clustered, empty_table
 from playtally.storage.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,14 @@ class LoadCounts(NamedTuple):
     without_key: int
 
 
+class _Pointer(NamedTuple):
+    """One version of a table: its schema, and for each month the load that holds its items."""
+
+    version: int
+    schema: dict | None
+    months: dict[str, str]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one item per value of ``key``, for one writer at a time.
@@ -35,6 +43,8 @@ class KeyedTable:
     writes the months it touches into a new folder and then publishes a small pointer file that
     names the current folder of every month. Until that file appears readers see the table as it
     was, so a stopped change does no harm and can simply be repeated.
+
+    Wherever several given rows share a key, ``prefer`` orders them and the first one is stored.
     """
 
     spark: SparkSession
@@ -43,67 +53,66 @@ class KeyedTable:
     day: str = "date"
 
     def exists(self) -> bool:
-        return self._pointer()["schema"] is not None
+        return self._pointer().schema is not None
 
     def read(self) -> DataFrame:
         """The current items. Later changes do not disturb the returned DataFrame."""
         pointer = self._pointer()
-        if pointer["schema"] is None:
+        if pointer.schema is None:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        return self._read(pointer, StructType.fromJson(pointer["schema"]), pointer["months"])
+        return self._read(pointer, StructType.fromJson(pointer.schema), pointer.months)
 
     def upsert(self, items: DataFrame, prefer: Sequence[Column] = ()) -> LoadCounts:
-        """Put items: each replaces the stored item with its key, whole, and other items stay.
-
-        ``prefer`` orders rows of ``items`` that share a key; the first one is put.
-        """
+        """Put items: each replaces the stored item with its key, whole, and other items stay."""
         with cached(items):
-            has_key = F.col(self.key).isNotNull()
-            counts = dict(items.groupBy(F.when(has_key, self._month())).count().collect())
-            without_key = counts.pop(None, 0)
-            pointer = self._pointer()
-            old = self._read(pointer, items.schema, counts).withColumn("_new", F.lit(False))
-            both = old.unionByName(items.where(has_key).withColumn("_new", F.lit(True)))
-            merged = first_per_group(both, [self.key], [F.desc("_new"), *prefer])
-            self._publish(pointer, merged.drop("_new"), counts)
+            month_if_keyed = F.when(F.isnotnull(self.key), self._month())
+            counts = dict(items.groupBy(month_if_keyed).count().collect())
+            without_key, pointer = counts.pop(None, 0), self._pointer()
+            stored = self._read(pointer, items.schema, counts)
+            self._publish(pointer, self._put(items, stored, prefer), counts)
         if without_key:
             log.warning("%s: kept out %d rows without a key", self.path, without_key)
         return LoadCounts(sum(counts.values()), without_key)
 
-    def sync(
-        self,
-        items: DataFrame,
-        prefer: Sequence[Column] = (),
-        days: Collection[date] | None = None,
-    ) -> DataFrame:
-        """Make the table, or only its ``days``, hold exactly the keyed rows of ``items``.
+    def replace_days(
+        self, items: DataFrame, days: Collection[date], prefer: Sequence[Column] = ()
+    ) -> None:
+        """Make ``days`` hold exactly their keyed rows of ``items``, deleting their other items."""
+        pointer, months = self._pointer(), {str(day.replace(day=1)) for day in days}
+        replaced = F.col(self.day).isin(list(days))
+        kept = self._read(pointer, items.schema, months).where(~replaced)
+        self._publish(pointer, self._put(items.where(replaced), kept, prefer), months)
+
+    def sync(self, items: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
+        """Make the table hold exactly the keyed rows of ``items``, rewriting only changed months.
 
         Returns what changed: the key, ``action`` (insert, update or delete) and the ``old`` and
-        ``new`` item as structs. Months without a change are not rewritten.
+        ``new`` item as structs.
         """
-        pointer = self._pointer()
-        months = pointer["months"] if days is None else {str(d.replace(day=1)) for d in days}
-        in_scope = F.lit(True) if days is None else F.col(self.day).isin(*days)
-        stored = self._read(pointer, items.schema, months)
-        keyed = items.where(F.col(self.key).isNotNull() & in_scope)
-        with cached(first_per_group(keyed, [self.key], [*prefer, F.asc(self.key)])) as wanted:
-            changes = self._differences(stored.where(in_scope), wanted)
-            changed = changes.select(F.inline(F.array(F.coalesce("new", "old"))))
-            touched = [row[0] for row in changed.select(self._month()).distinct().collect()]
-            merged = stored.where(~in_scope).unionByName(wanted)
-            self._publish(pointer, merged.where(self._month().isin(touched)), touched)
+        pointer, order = self._pointer(), [*prefer, F.asc(self.key)]
+        stored = self._read(pointer, items.schema, pointer.months)
+        with cached(first_per_group(items.dropna(subset=self.key), [self.key], order)) as wanted:
+            changed_day = F.coalesce("new", "old")[self.day].alias(self.day)
+            months = self._differences(stored, wanted).select(changed_day).select(self._month())
+            touched = [month for (month,) in months.distinct().collect()]
+            self._publish(pointer, clustered(wanted.where(self._month().isin(touched))), touched)
         before, after = (self._read(p, items.schema, touched) for p in (pointer, self._pointer()))
         return self._differences(before, after)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer hold current items, for a retention job to expire."""
-        current = set(self._pointer()["months"].values())
+        current = set(self._pointer().months.values())
         loads = paths.children(self.spark, f"{self.path}/loads")
         return [f"{self.path}/loads/{name}" for name in loads if name not in current]
 
     def _month(self) -> Column:
         return F.trunc(self.day, "month").cast("string")
 
+    def _put(self, items: DataFrame, stored: DataFrame, prefer: Sequence[Column]) -> DataFrame:
+        new = items.dropna(subset=self.key).withColumn("_new", F.lit(True))
+        both = stored.withColumn("_new", F.lit(False)).unionByName(new)
+        return first_per_group(both, [self.key], [F.desc("_new"), *prefer]).drop("_new")
+
     def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
         pairs = old.select(self.key, F.struct("*").alias("old")).join(
             new.select(self.key, F.struct("*").alias("new")), self.key, "full"
@@ -115,35 +124,33 @@ class KeyedTable:
         )
         return pairs.select(self.key, action.alias("action"), "old", "new").dropna(subset="action")
 
-    def _pointer(self) -> dict:
+    def _pointer(self) -> _Pointer:
         folder = f"{self.path}/pointers"
         names = [name for name in paths.children(self.spark, folder) if name.endswith(".json")]
         if not names:
-            return {"version": 0, "schema": None, "months": {}}
-        return json.loads(paths.read_text(self.spark, f"{folder}/{names[-1]}"))
+            return _Pointer(version=0, schema=None, months={})
+        return _Pointer(**json.loads(paths.read_text(self.spark, f"{folder}/{names[-1]}")))
 
-    def _read(self, pointer: dict, schema: StructType, months: Collection[str]) -> DataFrame:
+    def _read(self, pointer: _Pointer, schema: StructType, months: Collection[str]) -> DataFrame:
         folders = [
             f"{self.path}/loads/{load}/month={month}"
-            for month, load in pointer["months"].items()
+            for month, load in pointer.months.items()
             if month in months
         ]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _publish(self, pointer: dict, items: DataFrame, months: Collection[str]) -> None:
+    def _publish(self, pointer: _Pointer, items: DataFrame, months: Collection[str]) -> None:
         """Store ``items`` as the new content of ``months``, then switch readers over to it."""
-        if not months and pointer["schema"] is not None:
+        if not months and pointer.schema is not None:
             return
-        version = pointer["version"] + 1
+        version = pointer.version + 1
         load = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/loads/{load}"
         items.withColumn("month", self._month()).write.partitionBy("month").parquet(folder)
         written = set(paths.children(self.spark, folder))
-        current = {month: old for month, old in pointer["months"].items() if month not in months}
+        current = {month: old for month, old in pointer.months.items() if month not in months}
         current.update({month: load for month in months if f"month={month}" in written})
-        text = json.dumps(
-            {"version": version, "schema": items.schema.jsonValue(), "months": current}
-        )
+        text = json.dumps(_Pointer(version, items.schema.jsonValue(), current)._asdict())
         paths.publish_text(self.spark, f"{self.path}/pointers/{version:010d}.json", text)

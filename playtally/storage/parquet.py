@@ -82,3 +82,17 @@ def rebuild_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     written = replace_and_list(rows, path, [column])
     for value in sorted(set(values) - set(written)):
         write_table(rows.drop(column).limit(0), f"{path}/{column}={value}")
+
+
+def overwrite_each(rows: DataFrame, path: str, column: str, values: Iterable, below: str) -> None:
+    """Overwrite a table per value, ``<path>/<column>=<value>`` partitioned by ``below``, at once.
+
+    Like any overwrite it starts from empty tables, so no partition of an earlier run stays behind.
+    """
+    spark, values = rows.sparkSession, list(values)
+    for value in stored_values(spark, path, column, values):
+        nothing = empty_table(spark, rows.schema).drop(column)
+        write_table(nothing, f"{path}/{column}={value}", [below])
+    replace_partitions(rows, path, [column, below])
+    for value in values:
+        paths.make_folder(spark, f"{path}/{column}={value}")

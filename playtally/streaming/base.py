@@ -1,20 +1,16 @@
-"""What the streaming jobs share: their inbox, their life cycle and the replay of stored plays."""
+"""What the streaming jobs share: their life cycle and the replay of stored plays."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playtally.layout import RAW_FOLDER
 from playtally.operators.cleaning import clean_plays, delay_days
 from playtally.operators.ranking import consecutive_groups, distinct_values
-from playtally.schemas import RAW_PLAY_FIELDS, ddl
 from playtally.session import default_settings
-from playtally.sources.csv_lines import with_types
-from playtally.sources.landing import CSV_OPTIONS
-from playtally.storage import paths
+from playtally.sources.inbox import Inbox
 from playtally.storage.scratch import new_folder
 
 # Jobs with event-time state accept a play from its own date until this many days later.
@@ -34,48 +30,6 @@ STREAM_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Inbox:
-    """The folder ``<root>/raw_data`` in which play files arrive, each under a new name.
-
-    Files are Parquet, or CSV with a header, and hold the columns of the plays table.
-    """
-
-    spark: SparkSession
-    root: str
-    file_format: str = "parquet"
-    files_per_batch: int | None = None
-
-    @property
-    def folder(self) -> str:
-        return f"{self.root}/{RAW_FOLDER}"
-
-    def stream(self) -> DataFrame:
-        # By default Spark passes over files that are a week older than the newest.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._load(reader)
-
-    def waiting(self) -> DataFrame:
-        """The plays now in the inbox, as a batch table in which to look for hot keys."""
-        return self._load(self.spark.read)
-
-    def deliver(self, plays: DataFrame) -> None:
-        writer = plays.select(*RAW_PLAY_FIELDS).write.format(self.file_format).mode("append")
-        keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        writer.options(**CSV_OPTIONS, **keep_padding).save(self.folder)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        paths.make_folder(self.spark, self.folder)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{self.file_format}")
-        if self.file_format == "parquet":
-            return reader.schema(ddl(RAW_PLAY_FIELDS)).parquet(self.folder)
-        as_text = reader.schema(ddl(dict.fromkeys(RAW_PLAY_FIELDS, "string")))
-        text = as_text.options(**CSV_OPTIONS, enforceSchema=False).csv(self.folder)
-        return with_types(text, RAW_PLAY_FIELDS)
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A query over an inbox that keeps its tables and its saved progress in ``folder``.

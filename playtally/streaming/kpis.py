@@ -82,7 +82,7 @@ class ChartJob(StreamJob):
         charts = {kpis.TOP_GENRES: kpis.genre_chart(genres), kpis.TOP_SONGS: kpis.song_chart(songs)}
 
         def update(kpi: kpis.Kpi) -> None:
-            self.table(kpi).sync(kpi.keyed(charts[kpi]), kpi.preference(), days)
+            self.table(kpi).replace_days(kpi.keyed(charts[kpi]), days, kpi.preference())
 
         run_together(self.spark, update, charts)
 

@@ -108,6 +108,15 @@ def test_the_source_loaded_last_wins_and_a_repeated_load_changes_nothing(spark,
         assert stored_counts(spark, root) == [("jazz#2024-06-24", 1), ("rock#2024-06-25", 1)]
 
 
+def test_stored_items_can_be_read_by_key(spark, root, capsys):
+    lookup = ["items", str(root), "top_songs", "--key", "jazz#2024-06-24#b"]
+    assert main(lookup, spark) == 1
+    load_source(spark, str(root), 1)
+    assert main(lookup, spark) == 0
+    printed = capsys.readouterr().out
+    assert "Bee" in printed and "rock" not in printed
+
+
 def test_a_missing_or_unreadable_export_fails_the_load(spark, root):
     assert main(["load", str(root), "4"], spark) == 1
     # Made-up damage: a data file that is no Parquet.

@@ -49,7 +49,8 @@ def test_hot_keys_are_found_and_spread_over_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     facts, dimension = skewed_facts(session, 600_000), session.range(1000).toDF("key")
-    assert set(hot_keys(facts, "key")) == {0, None}
+    hot = hot_keys(facts.withColumn("other", F.lit("same")), ["key", "other"])
+    assert hot == {"key": {0: 256, None: 128}, "other": {"same": 512}}
     joined = join_dimensions(facts, {"key": dimension})
     task_rows = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_rows) == 600_000
@@ -65,9 +66,9 @@ def test_results_do_not_depend_on_which_keys_count_as_hot(
 ):
     def busiest(facts: DataFrame, key: str) -> dict:
         counts = Counter(value for (value,) in tuples(facts, key))
-        return {value: 3 for value, _ in counts.most_common(len(counts) // 2 + 1)}
+        return {value: 2 + rows % 3 for value, rows in counts.most_common(len(counts) // 2 + 1)}
 
-    monkeypatch.setattr(joins, "hot_keys", busiest)
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, keys: {k: busiest(rows, k) for k in keys})
     data_dir = request.getfixturevalue(tables)
     assert_same_rows(query(awkward_spark, data_dir), run_sql(definition(query), data_dir))
 

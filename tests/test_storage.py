@@ -52,14 +52,21 @@ def test_a_stopped_upsert_leaves_the_table_readable_and_can_be_repeated(table, i
     assert len(table.superseded_folders()) == 2
 
 
-def test_a_sync_deletes_within_its_days_and_a_second_one_changes_nothing(table, items, tmp_path):
+def test_replacing_days_deletes_within_them_and_nowhere_else(table, items):
+    table.upsert(items(("a", june(1), 1), ("b", june(1), 2), ("c", june(2), 3), ("d", july(1), 4)))
+    wanted = items(("a", june(1), None), ("e", june(1), 5), (None, june(1), 6), ("c", june(2), 7))
+    table.replace_days(wanted, [june(1), july(1)])
+    assert tuples(table.read(), "key", "value") == [("a", None), ("c", 3), ("e", 5)]
+
+
+def test_a_sync_lists_its_changes_and_a_second_one_changes_nothing(table, items, tmp_path):
     table.sync(items(("a", june(1), 1), ("b", june(1), 2), ("c", june(2), 3), ("d", july(1), 4)))
-    wanted, days = items(("a", june(1), None), ("e", june(1), 5)), [june(1), july(1)]
-    changes = tuples(table.sync(wanted, days=days), "key", "action")
+    wanted = items(("a", june(1), None), ("c", june(2), 3), ("e", june(1), 5))
+    changes = tuples(table.sync(wanted), "key", "action")
     assert changes == [("a", "update"), ("b", "delete"), ("d", "delete"), ("e", "insert")]
     assert tuples(table.read(), "key", "value") == [("a", None), ("c", 3), ("e", 5)]
     stored = files_under(tmp_path)
-    assert table.sync(wanted, days=days).isEmpty()
+    assert table.sync(wanted).isEmpty()
     assert files_under(tmp_path) == stored
 
 

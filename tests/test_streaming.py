@@ -1,6 +1,7 @@
 """Streams across restarts, batches handed over twice, and late plays."""
 
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,8 @@ from playtally import layout
 from playtally.cli import main
 from playtally.errors import InputError
 from playtally.schemas import RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS
-from playtally.streaming.base import Inbox, StreamJob
+from playtally.sources.inbox import Inbox
+from playtally.streaming.base import StreamJob
 from playtally.streaming.ingest import DedupJob, IngestJob
 from playtally.streaming.kpis import ChartJob, GenreKpiJob
 from playtally.streaming.monitor import QualityJob
@@ -84,6 +86,28 @@ def test_csv_files_are_ingested_but_a_reused_name_is_refused(spark, users, songs
         job.run()
 
 
+def test_delivered_csv_files_bind_by_their_own_headers(awkward_spark, tmp_path):
+    files = {
+        "raw_data/streams1/streams1-2024-06-26.csv": [
+            '\ufeff"track_id",listen_time,device,user_id',
+            '" a,""b""",2024-06-25 08:00,car,1',
+        ],
+        "raw_data/2024-06-27/streams2 [é].csv": ["user_id,track_id", "2,b,surplus"],
+        "raw_data/streams3/streams3.csv": ["user_id,track_id,listen_time", "3, c ,2024-06-25"],
+    }
+    inbox = Inbox(awkward_spark, write_files(tmp_path, files), "csv")
+    stored_at = datetime(2024, 6, 28, 0, 30, tzinfo=timezone.utc).timestamp()
+    os.utime(tmp_path / "raw_data/streams3/streams3.csv", (stored_at, stored_at))
+    assert tuples(inbox.waiting()) == [
+        (1, ' a,"b"', "2024-06-25 08:00", 1, june(26)),
+        (2, "b", None, 2, june(27)),
+        (3, " c ", "2024-06-25", 3, june(28)),
+    ]
+    job = SessionJob(inbox, f"{tmp_path}/job")
+    job.run()
+    assert tuples(job.read(), "user_id", "listen_count") == [(1, 1), (3, 1)]
+
+
 def test_copies_are_recognised_weeks_later(places):
     job = DedupJob(*places)
     feed(job, play(1, "a", "08:00:00"), play(1, "a", "08:00:00", source_no=2))
