@@ -56,7 +56,8 @@ def artist_chart(plays: DataFrame, songs: DataFrame, limit: int = 10) -> DataFra
         .agg(F.sum("count").alias("listen_count"))
     )
     order = most_first("listen_count", "artist")
-    chart = materialize(rank_within(counts, ["date"], order, "artist_rank", limit))
+    # At most ``limit`` rows a day.
+    chart = F.broadcast(materialize(rank_within(counts, ["date"], order, "artist_rank", limit)))
     charted = measured(credits.join(chart, "artist", "left_semi"))
     return (
         join_dimensions(facts, {"track_id": charted}, "inner", profile=plays)

@@ -71,7 +71,8 @@ def put_items(items: DataFrame, table: str, key: str, connect: Connect, share: f
     allowance = connect().write_capacity(table) * share
     if not 0 < allowance < math.inf:
         raise ValueError(f"share and write capacity of {table} must be positive and finite")
-    writers = min(items.sparkSession.sparkContext.defaultParallelism, max(int(allowance), 1))
+    full_requests_per_second = math.ceil(allowance / ITEMS_PER_REQUEST)
+    writers = min(items.sparkSession.sparkContext.defaultParallelism, full_requests_per_second)
 
     def put(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer = PacedWriter(connect(), table, allowance / writers)
