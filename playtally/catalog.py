@@ -3,13 +3,15 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_PACKAGES = ("reports", "plans", "streaming", "models")
+_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def _is_query(function: Callable) -> bool:
@@ -28,3 +30,20 @@ def find_queries(*packages: str) -> dict[str, Query]:
                 if function.__module__ == module.__name__ and _is_query(function):
                     found[query_name] = function
     return found
+
+
+def parameters(query: Query) -> dict[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    declared = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in declared if p.default is not p.empty}
+
+
+def parse_arguments(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments from texts like ``limit=10``, each read as the type of its default."""
+    defaults, arguments = parameters(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} takes {', '.join(defaults) or 'no parameters'}")
+        arguments[name] = _READERS.get(type(defaults[name]), str)(text)
+    return arguments

@@ -10,9 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.catalog import find_queries
+from playtally.catalog import find_queries, parameters, parse_arguments
 from playtally.errors import InputError, LoadError
 from playtally.layout import Outputs
+from playtally.operators.enrichment import matched_plays
 from playtally.operators.kpis import KPIS
 from playtally.plans import backfill, daily_etl, deliveries, processed, publish, refresh, store_load
 from playtally.plans.kpi_outputs import read_exports
@@ -132,7 +133,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a folder of tables."""
-    _emit(find_queries()[args.name](spark, args.data_dir), args)
+    _emit(find_queries()[args.name](spark, args.data_dir, **args.arguments), args)
+
+
+def _explore(spark: SparkSession, args: Namespace) -> None:
+    """Show a delivery's plays whose listener and song are known, with all their attributes."""
+    _emit(matched_plays(landing.read_data_root(spark, args.data_root).inputs), args)
 
 
 def _day(spark: SparkSession, args: Namespace) -> None:
@@ -183,6 +189,7 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, such as "1 minute"'},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--save": {"metavar": "PATH", "help": "write all rows to a new Parquet table"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
 }
@@ -198,7 +205,8 @@ COMMANDS = {
     "backfill": (_backfill, "data_dir table first last"),
     "import": (_import, "data_root delivery data_dir"),
     "stream": (_stream, "job data_root output_root --format --files-per-batch --every"),
-    "query": (_query, "name data_dir --save --rows"),
+    "query": (_query, "name data_dir --set --save --rows"),
+    "explore": (_explore, "data_root --save --rows"),
     "day": (_day, "table day --save --rows"),
     "inspect": (_inspect, "file --rows"),
 }
@@ -220,15 +228,30 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_queries() -> None:
+    for name, query in sorted(find_queries().items()):
+        options = "".join(f" [{option}={value}]" for option, value in parameters(query).items())
+        print(f"{name:32} {_summary(query)}{options}")
+
+
+def _query_arguments(parser: argparse.ArgumentParser, args: Namespace) -> dict[str, object]:
+    """Check the query and its parameters before a session is started for them."""
+    if not (query := find_queries().get(args.name)):
+        parser.error(f"there is no query {args.name}; see the list command")
+    try:
+        return parse_arguments(query, args.set or ())
+    except ValueError as error:
+        parser.error(str(error))
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(find_queries().items()):
-            print(f"{name:32} {_summary(query)}")
+        _print_queries()
         return 0
-    if args.command == "query" and args.name not in find_queries():
-        parser.error(f"there is no query {args.name}; see the list command")
+    if args.command == "query":
+        args.arguments = _query_arguments(parser, args)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
     try:

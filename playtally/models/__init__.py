@@ -1,5 +1,5 @@
 """Learned models of listeners and tracks.
 
 Those that predict the future learn only from plays before a cut-off date, so that their output can
-be judged against what happened afterwards.
+be compared with what happened afterwards.
 """

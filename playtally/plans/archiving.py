@@ -1,46 +1,32 @@
-"""Archive the raw files of many deliveries, and take stock of the archive."""
-
-from collections.abc import Sequence
+"""Archive the raw files of many deliveries, and take stock of what was moved."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.layout import ARCHIVE_FOLDER, RAW_FOLDER
 from playtally.operators.gates import source_of_file
-from playtally.sources.landing import CSV_OPTIONS, delivery_folders
+from playtally.sources.landing import CSV_OPTIONS, delivered_file, delivery_folders
 from playtally.sources.tables import read_tables
 from playtally.storage import objects, paths
 from playtally.storage.archive import archive_raw
 from playtally.storage.restore import restore_deliveries
-from playtally.storage.scratch import materialize, new_folder
+from playtally.storage.scratch import new_folder
 
 
-def archived_files(spark: SparkSession, landing_root: str, folders: Sequence[str]) -> DataFrame:
-    """``delivery_date``, former ``path`` and ``archived_path`` of every archived file."""
-    return (
-        objects.list_files(spark, landing_root, [ARCHIVE_FOLDER], folders)
-        .withColumn("archived_path", objects.whole_file(F.col("path")))
-        .select(
-            F.expr("date(left(folder, 10)) AS delivery_date"),
-            F.regexp_replace("archived_path", f"^{ARCHIVE_FOLDER}", RAW_FOLDER).alias("path"),
-            "archived_path",
-        )
+def archive_inventory(moved: DataFrame, landing_root: str) -> DataFrame:
+    """Every moved file, with the number of plays that reading it from the archive gives."""
+    files = (
+        moved.select(*delivered_file())
         .distinct()
+        .withColumn("archived_path", F.regexp_replace("path", f"^{RAW_FOLDER}", ARCHIVE_FOLDER))
+        .withColumn("file", F.concat_ws("/", "delivery_date", "archived_path"))
     )
-
-
-def archive_inventory(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Every archived file, with the number of plays that reading it from the archive gives."""
-    files = materialize(
-        archived_files(spark, landing_root, delivery_folders(spark, landing_root)).withColumn(
-            "file", F.concat_ws("/", "delivery_date", "archived_path")
-        )
-    )
+    # At most three per delivery.
     play_files = files.where(source_of_file().isNotNull()).select("file").collect()
     locations = [paths.without_wildcards(f"{landing_root}/{row.file}") for row in play_files]
     relative = F.substring_index(objects.whole_file(F.col("file_path")), "/", -4)
     counts = (
-        spark.read.schema("first_field string")
+        moved.sparkSession.read.schema("first_field string")
         .options(**CSV_OPTIONS)
         .csv(locations)
         .groupBy("_metadata.file_path")
@@ -52,8 +38,7 @@ def archive_inventory(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the recorded deliveries out as files, archive their raw files and list the archive."""
+    """Lay the recorded deliveries out as files, archive their raw files and list what was moved."""
     root = new_folder(spark, "landing")
     restore_deliveries(*read_tables(spark, data_dir, "landing_files", "plays"), root)
-    archive_raw(spark, root, delivery_folders(spark, root))
-    return archive_inventory(spark, root)
+    return archive_inventory(archive_raw(spark, root, delivery_folders(spark, root)), root)

@@ -14,6 +14,7 @@ from playtally.operators.enrichment import processed_rows, processed_schema, tod
 from playtally.operators.kpis import as_items
 from playtally.plans import kpi_outputs
 from playtally.plans.kpi_outputs import Partitions, Progress, log_stored
+from playtally.session import run_all
 from playtally.sources.landing import read_data_root
 from playtally.sources.tables import Inputs
 from playtally.storage import parquet, paths
@@ -77,6 +78,10 @@ class _Run:
             paths.publish_text(self.spark, self._mark_path(stage, source_no), self.run_id)
 
 
+def _with_one_row_per_key(inputs: Inputs) -> Inputs:
+    return Inputs(inputs.plays, first_user_rows(inputs.users), first_listings(inputs.songs))
+
+
 def run_daily_etl(
     spark: SparkSession,
     data_root: str,
@@ -103,11 +108,12 @@ def run_daily_etl(
         if sources and not unfinished:
             log.info("run %s has already finished", run_id)
             return sources
-        kpi_outputs.report_inputs(inputs)
-        if one_row_per_key:
-            plays, users, songs = inputs
-            inputs = Inputs(plays, first_user_rows(users), first_listings(songs))
-        run.store_processed(inputs, unfinished)
+        to_join = _with_one_row_per_key(inputs) if one_row_per_key else inputs
+        run_all(
+            spark,
+            lambda: kpi_outputs.report_inputs(inputs),
+            lambda: run.store_processed(to_join, unfinished),
+        )
         run.store_kpis(unfinished)
     except Exception as error:
         log.error("the KPI job on %s failed: %s", data_root, error)

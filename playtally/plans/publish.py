@@ -10,7 +10,7 @@ from playtally.plans.kpi_outputs import kpis_of_processed, report_inputs, store_
 from playtally.plans.processed import read_processed, write_processed
 from playtally.plans.store_load import ITEM_VALUES, read_store, upsert_tables
 from playtally.sources.landing import read_data_root
-from playtally.storage.archive import archive_raw
+from playtally.storage.archive import archive_files, raw_files
 from playtally.storage.keyed_table import LoadCounts
 from playtally.storage.restore import restore_data_root
 from playtally.storage.scratch import new_folder
@@ -27,14 +27,14 @@ def publish_all_sources(
     A play file that lacks a column fails the run, because totals without it would look complete.
     Returns, per KPI, the number of rows put and of rows without a key.
     """
-    outputs = Outputs(output_root or data_root)
+    outputs, raw = Outputs(output_root or data_root), raw_files(spark, data_root)
     inputs = read_data_root(spark, data_root, skip_bad_files=False).inputs
     report_inputs(inputs)
     write_processed(inputs, outputs.processed, run_date)
     tables = kpis_of_processed(read_processed(spark, outputs.processed))
     store_tables(tables, outputs.kpi)
     counts = upsert_tables(spark, with_keys(tables), outputs)
-    archive_raw(spark, data_root)
+    archive_files(raw, data_root)
     return counts
 
 

@@ -21,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat more than the default 100 generated classes per source and batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # This is also the smallest input split, and 1 MB of Parquet is over 100,000 plays.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -62,3 +66,8 @@ def run_together(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``run_together`` for different actions."""
+    return run_together(spark, lambda action: action(), actions)

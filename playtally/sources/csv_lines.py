@@ -19,13 +19,14 @@ from playtally.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 # A column gets the first of these types that holds the narrowest type of each of its values.
+# A year, such as 2024, is both a number and a time.
 INFERRED_TYPES = {
-    "int": ["int"],
-    "bigint": ["int", "bigint"],
-    "double": ["int", "bigint", "double"],
+    "int": ["year", "int"],
+    "bigint": ["year", "int", "bigint"],
+    "double": ["year", "int", "bigint", "double"],
     "boolean": ["boolean"],
     "date": ["date"],
-    "timestamp": ["date", "timestamp"],
+    "timestamp": ["year", "date", "timestamp"],
 }
 INT_RANGE = (-(2**31), 2**31 - 1)
 
@@ -103,7 +104,8 @@ def _narrowest_type(column: str) -> Column:
         return read_as(column, kind).isNotNull()
 
     is_int = read_as(column, "bigint").between(*INT_RANGE)
-    number = F.when(is_int, "int").when(fits("bigint"), "bigint").otherwise("double")
+    small = F.when(fits("timestamp"), "year").otherwise("int")
+    number = F.when(is_int, small).when(fits("bigint"), "bigint").otherwise("double")
     return (
         F.when(fits("double"), number)
         .when(fits("timestamp"), F.when(fits("date"), "date").otherwise("timestamp"))

@@ -11,15 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from playtally.errors import InputError
-from playtally.layout import ARCHIVE_FOLDER, RAW_FOLDER
+from playtally.layout import ARCHIVE_FOLDER
 from playtally.operators.cleaning import clean_plays, load_order
 from playtally.operators.enrichment import BRIEF_COLUMNS, processed_rows, processed_schema
 from playtally.operators.ranking import distinct_values
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, ddl
 from playtally.sources.tables import Inputs, read_inputs, read_table
 from playtally.storage import objects, parquet
-from playtally.storage.archive import archive_files, name_clashes
-from playtally.storage.scratch import cached, materialize
+from playtally.storage.archive import archive_files, name_clashes, raw_files
+from playtally.storage.scratch import cached
 from playtally.streaming.base import StreamJob, replay, scratch_places
 
 
@@ -50,8 +50,7 @@ class IngestJob(StreamJob):
         """
         path, root = F.col("path"), self.inbox.root
         is_play_file = path.endswith(f".{self.inbox.file_format}") & ~objects.is_hidden(path)
-        raw_files = objects.list_files(self.spark, root, [RAW_FOLDER])
-        arrived = materialize(raw_files.where(is_play_file))
+        arrived = raw_files(self.spark, root).where(is_play_file)
         if clash := name_clashes(arrived, root).first():
             raise InputError(f"{clash.path} has the name of another file in {ARCHIVE_FOLDER}")
         super().run()

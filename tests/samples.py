@@ -159,7 +159,7 @@ _DELIVERIES = {
     june(26): _HEADERS | {layout.play_file(1): '\ufeff"user_id","track_id",listen_time,user_id'},
     june(27): _HEADERS | {layout.play_file(2): None, layout.play_file(3): "User_id, track_id"},
     june(28): _HEADERS,
-    june(29): _HEADERS,
+    june(29): _HEADERS | {"archived_data/earlier.csv": PLAY_HEADER},
     june(30): {"notes.txt": "hello"},
     july(15): _HEADERS | {layout.USERS_FILE: '"user_id,user_name",user_age'},
 }
@@ -172,7 +172,7 @@ _PLAY_FILES = {
         '"",2,2024-06-26,5',
         "a,9223372036854775808,2024-06-26,3000000000",
     ],
-    "short.csv": ["user_id,,flag", "1,,TRUE", "2,,false"],
+    "short.csv": ["user_id,,flag,since", "1,,TRUE,2023", "2024,,false,2024-06-25"],
     "bare.csv": [PLAY_HEADER],
 }
 _USER_FILES = {

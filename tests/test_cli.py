@@ -8,7 +8,7 @@ import pytest
 
 from playtally.catalog import find_queries
 from playtally.cli import main
-from tests.samples import write_files
+from tests.samples import DELIVERY, files_under, write_files
 
 
 def test_every_query_is_listed_with_its_purpose():
@@ -18,7 +18,16 @@ def test_every_query_is_listed_with_its_purpose():
     assert purposes.keys() == find_queries().keys()
 
 
-@pytest.mark.parametrize("argv", [[], ["query", "nonsense", "tables"], ["day", "table", "25/06"]])
+@pytest.mark.parametrize(
+    "argv",
+    [
+        [],
+        ["query", "nonsense", "tables"],
+        ["query", "top_genres", "tables", "--set", "colour=red"],
+        ["query", "listener_churn_risk", "tables", "--set", "cutoff=soon"],
+        ["day", "table", "25/06"],
+    ],
+)
 def test_wrong_arguments_are_refused(argv):
     with pytest.raises(SystemExit) as refusal:
         main(argv)
@@ -30,6 +39,19 @@ def test_a_query_prints_its_rows(spark, odd_tables, capsys):
     assert "2024-06-25#1" in capsys.readouterr().out
 
 
+def test_a_query_takes_parameters(spark, odd_tables, capsys):
+    assert main(["query", "top_genres", odd_tables, "--set", "limit=1"], spark) == 0
+    printed = capsys.readouterr().out
+    assert "2024-06-25#1" in printed and "#2" not in printed
+
+
+def test_a_delivery_can_be_explored_without_storing_anything(spark, tmp_path, capsys):
+    assert main(["explore", write_files(tmp_path, DELIVERY)], spark) == 0
+    printed = capsys.readouterr().out
+    assert "yesterday" in printed and "unlisted" not in printed
+    assert files_under(tmp_path).keys() == DELIVERY.keys()
+
+
 def test_a_new_file_can_be_inspected(spark, tmp_path, capsys):
     write_files(tmp_path, {"new.csv": ["plays,title", '3,"One, Two"']})
     assert main(["inspect", f"{tmp_path}/new.csv"], spark) == 0

@@ -5,6 +5,7 @@ import pytest
 from playtally import layout
 from playtally.cli import main
 from playtally.errors import InputError
+from playtally.plans import deliveries
 from playtally.plans.archiving import archive_inventory
 from playtally.plans.deliveries import Retry, run_delivery, run_landing_area
 from playtally.sources.landing import read_delivered, read_manifest
@@ -42,6 +43,17 @@ def test_a_sound_delivery_is_processed_and_then_archived(spark, tmp_path):
     assert files_under(tmp_path / "in/archived_data") == raw
 
 
+def test_files_that_arrive_during_a_run_are_not_archived_unread(spark, tmp_path, monkeypatch):
+    added, replaced = "raw_data/streams1/streams1-late.csv", layout.play_file(2)
+
+    def job_during_which_files_arrive(*_, **__) -> None:
+        write_files(tmp_path, dict.fromkeys([added, replaced], DELIVERY[layout.play_file(1)]))
+
+    monkeypatch.setattr(deliveries, "run_daily_etl", job_during_which_files_arrive)
+    assert run_delivery(spark, write_files(tmp_path, DELIVERY), retry=AT_ONCE) == 2
+    assert {f"raw_data/{path}" for path in files_under(tmp_path / "raw_data")} == {added, replaced}
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
@@ -92,8 +104,8 @@ def test_plays_restored_as_files_in_parts_read_back_the_same(spark, odd_tables,
     read = read_delivered(spark, root, read_manifest(spark, root, folders)).inputs.plays
     assert tuples(read) == tuples(plays.replace("", None))
 
-    archive_raw(spark, root, folders)
-    assert tuples(archive_inventory(spark, root), "path", "play_rows") == [
+    moved = archive_raw(spark, root, folders)
+    assert tuples(archive_inventory(moved, root), "path", "play_rows") == [
         (layout.play_file(source_no), rows)
         for source_no, rows in tuples(plays.groupBy("source_no").count())
     ]

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must cope with odd and empty input."""
+"""Models are scored on held-out data, and must cope with odd and empty input."""
 
 import random
 from collections import Counter, defaultdict

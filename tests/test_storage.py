@@ -112,10 +112,10 @@ def test_all_raw_files_and_no_others_are_archived_unchanged(spark, tmp_path):
     raw = [f"streams1/{n}.csv" for n in range(1200)] + ["_READY", "x/raw_data/old [1] é.csv"]
     others = {"reference_data/users/users.csv": ["users"], "raw_data_old/a.csv": ["old"]}
     root = write_files(tmp_path, {f"raw_data/{name}": [name] for name in raw} | others)
-    assert archive_raw(spark, root) == len(raw)
+    assert archive_raw(spark, root).count() == len(raw)
     expected = {f"archived_data/{name}": [name] for name in raw} | others
     assert files_under(tmp_path) == {p: f"{lines[0]}\n".encode() for p, lines in expected.items()}
-    assert archive_raw(spark, root) == 0
+    assert archive_raw(spark, root).count() == 0
 
 
 def test_an_interrupted_move_is_finished_and_no_earlier_file_is_lost(spark, tmp_path):
