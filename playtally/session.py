@@ -15,19 +15,31 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 6
 _SETTINGS_LOCK = RLock()
 
-# These only tune speed and display; no result depends on them.
-DEFAULT_SETTINGS = {
+# All of these only tune speed and display; no result depends on them.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs repeat more than the default 100 generated classes per source and batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+}
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # This is also the smallest input split, and 1 MB of Parquet is over 100,000 plays.
     "spark.sql.files.openCostInBytes": "1m",
+    # Plays need no sorting for a join if every shuffled partition of the export is below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the user has not chosen a value for, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -35,7 +47,9 @@ def build_session(
     builder = SparkSession.builder.appName("playtally")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, SQL_DEFAULTS)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,15 +58,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of the settings that the user has not chosen a value for."""
+    """Use the settings inside the block, unless the user has chosen other values."""
     with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        applied = _set_where_unset(spark, settings)
         try:
             yield
         finally:
-            for name in unset:
+            for name in applied:
                 spark.conf.unset(name)
 
 

@@ -32,10 +32,14 @@ INT_RANGE = (-(2**31), 2**31 - 1)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per ``path``: the number of its header line (``header_no``) and the ``names`` in it."""
-    names = header_names(F.min_by("line", "line_no"))
-    headers = lines.groupBy("path").agg(F.min("line_no").alias("header_no"), names.alias("names"))
-    return measured(headers)
+    """Per ``path``: the number of its header line (``header_no``) and the ``names`` in it.
+
+    The line numbers alone say how far down any header lies, so no text beyond that is read.
+    """
+    header_no = F.min("line_no").alias("header_no")
+    (deepest,) = lines.groupBy("path").agg(header_no).agg(F.max("header_no")).first()
+    names = header_names(F.min_by("line", "line_no")).alias("names")
+    return measured(lines.where(F.col("line_no") <= deepest).groupBy("path").agg(header_no, names))
 
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:

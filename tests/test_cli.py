@@ -1,5 +1,6 @@
 """The command line. The commands that run jobs are tested together with those jobs."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -18,6 +19,11 @@ def test_every_query_is_listed_with_its_purpose():
     assert purposes.keys() == find_queries().keys()
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(find_queries())
+
+
 @pytest.mark.parametrize(
     "argv",
     [
