@@ -115,6 +115,9 @@ _PLAYS = [
     (3, "f", "2024-06-01 10:00:00", 3, july(2)),
     (3, "g", "2024-07-09 10:00:00", 1, july(10)),
     (1, "d", "2024-07-14 10:00:00", 1, july(15)),
+    # Sources beyond the usual three.
+    (1, "d", "2024-07-14 10:10:00", -1, july(15)),
+    (1, "d", "2024-07-14 10:20:00", 10, july(15)),
     # Late plays that push a song out of its chart.
     *[(4, "g", f"2024-06-25 15:0{minute}:00", 1, july(15)) for minute in range(9)],
     *[(4, "f", f"2024-06-25 15:1{minute}:00", 1, july(15)) for minute in range(9)],
