@@ -17,6 +17,7 @@ from playtally.operators.enrichment import matched_plays
 from playtally.operators.kpis import KPIS
 from playtally.plans import backfill, daily_etl, deliveries, processed, publish, refresh, store_load
 from playtally.plans.kpi_outputs import read_exports
+from playtally.plans.remote_load import load_remote
 from playtally.plans.table_import import import_delivery
 from playtally.session import build_session
 from playtally.sources import landing
@@ -63,7 +64,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         store_load.load_source(spark, args.output_root, args.source)
         return
     exports = read_exports(spark, Outputs(args.output_root), [args.source])
-    store_load.load_remote(spark, exports, connect, args.share)
+    load_remote(spark, exports, connect, args.share)
 
 
 def _items(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +104,10 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add one delivery to the stored daily KPIs, recomputing only the days it touches."""
     inputs = landing.read_data_root(spark, args.data_root).inputs
-    refresh.add_delivery(inputs, args.delivery, Outputs(args.output_root))
+    outputs = Outputs(args.output_root)
+    days = refresh.add_delivery(inputs, args.delivery, outputs)
+    if args.store:
+        refresh.refresh_store(spark, outputs, days)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -179,6 +183,7 @@ ARGUMENTS = {
     "--run-date": {"type": date.fromisoformat, "help": "processing date (default: today in UTC)"},
     "--run-id": {"help": "give the same one again to resume a stopped run"},
     "--one-row-per-key": {"action": "store_true", "help": "let no repeated id multiply plays"},
+    "--store": {"action": "store_true", "help": "replace those days in the six keyed tables too"},
     "--retries": {"type": int, "default": deliveries.Retry.times},
     "--retry-delay": {"type": float, "default": deliveries.Retry.delay_seconds, "help": "seconds"},
     "--dynamodb": {"metavar": "PREFIX", "help": "load the DynamoDB tables named PREFIX<kpi>"},
@@ -201,7 +206,7 @@ COMMANDS = {
     "run-all": (_run_all, "landing_root output_root --retries --retry-delay"),
     "publish": (_publish, "data_root --output --run-date"),
     "archive": (_archive, "data_root"),
-    "refresh": (_refresh, "data_root delivery output_root"),
+    "refresh": (_refresh, "data_root delivery output_root --store"),
     "backfill": (_backfill, "data_dir table first last"),
     "import": (_import, "data_root delivery data_dir"),
     "stream": (_stream, "job data_root output_root --format --files-per-batch --every"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.models.clustering import with_clusters
 from playtally.operators.enrichment import genre_plays
-from playtally.operators.ranking import distinct_values
+from playtally.operators.values import distinct_values
 from playtally.sources.tables import read_tables
 from playtally.storage.parquet import empty_table
 from playtally.storage.scratch import materialize

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from playtally.operators.cleaning import clean_plays, is_clean, parse_plays
 from playtally.operators.dimensions import song_seconds, track_genres, zero_if_no_duration
 from playtally.operators.joins import join_dimensions
+from playtally.operators.sizing import spread_if_small
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, ddl
 from playtally.sources.tables import Inputs
 
@@ -77,7 +78,8 @@ def processed_rows(
 
 def matched_plays(inputs: Inputs) -> DataFrame:
     """Uncleaned plays whose listener and song are both known, with all their attributes."""
-    rows = join_dimensions(inputs.plays.select(*PLAY_FIELDS), _dimensions(inputs), "inner")
+    plays = spread_if_small(inputs.plays.select(*PLAY_FIELDS), "listen_time")
+    rows = join_dimensions(plays, _dimensions(inputs), "inner", profile=inputs.plays)
     return rows.select(*PLAY_FIELDS, *ATTRIBUTES, "duration_seconds")
 
 

@@ -84,14 +84,3 @@ def exact_median(histogram: DataFrame, group: str, value: str, weight: str) -> D
         for position in ("_lower", "_upper")
     )
     return middle.groupBy(group).agg(((lower + upper) / 2).alias("median"))
-
-
-def distinct_values(rows: DataFrame, column: str) -> list:
-    """The sorted values of a non-null column that has few by nature, such as days or sources."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
-
-
-def consecutive_groups(values: Sequence, count: int) -> list[Sequence]:
-    """Cut ordered values into ``count`` groups of nearly equal length, or fewer if they run out."""
-    bounds = [len(values) * group // count for group in range(count + 1)]
-    return [values[start:end] for start, end in zip(bounds, bounds[1:]) if start < end]

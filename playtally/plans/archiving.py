@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from playtally.layout import ARCHIVE_FOLDER, RAW_FOLDER
 from playtally.operators.gates import source_of_file
+from playtally.plans.restore import restore_deliveries
 from playtally.sources.landing import CSV_OPTIONS, delivered_file, delivery_folders
 from playtally.sources.tables import read_tables
 from playtally.storage import objects, paths
 from playtally.storage.archive import archive_raw
-from playtally.storage.restore import restore_deliveries
 from playtally.storage.scratch import new_folder
 
 

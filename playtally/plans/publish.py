@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.layout import Outputs
-from playtally.operators.kpis import as_items
 from playtally.plans.kpi_outputs import kpis_of_processed, report_inputs, store_tables, with_keys
 from playtally.plans.processed import read_processed, write_processed
-from playtally.plans.store_load import ITEM_VALUES, read_store, upsert_tables
+from playtally.plans.restore import restore_data_root
+from playtally.plans.store_load import list_items, read_store, upsert_tables
 from playtally.sources.landing import read_data_root
 from playtally.storage.archive import archive_files, raw_files
 from playtally.storage.keyed_table import LoadCounts
-from playtally.storage.restore import restore_data_root
 from playtally.storage.scratch import new_folder
 
 
@@ -45,4 +44,4 @@ def all_sources_kpi_publish(
     root = new_folder(spark, "publish")
     restore_data_root(*read_data_root(spark, data_dir, skip_bad_files=False), root)
     publish_all_sources(spark, root, run_date)
-    return as_items(read_store(spark, Outputs(root))).select("kpi", "item_key", *ITEM_VALUES)
+    return list_items(read_store(spark, Outputs(root)))

@@ -5,14 +5,19 @@ the rows. Adding a delivery therefore rewrites no other rows, and adding it agai
 """
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.layout import Outputs
-from playtally.operators.enrichment import processed_rows
-from playtally.operators.kpis import MEASURES_TABLE, measures_of_processed
+from playtally.operators.enrichment import processed_rows, processed_schema
+from playtally.operators.kpis import MEASURES_TABLE, Kpi, measures_of_processed
+from playtally.operators.values import distinct_values
+from playtally.plans.kpi_outputs import kpis_of_processed, with_keys
+from playtally.plans.store_load import list_items, read_store, store_table
+from playtally.session import run_together
 from playtally.sources.tables import Inputs, read_inputs
 from playtally.storage import parquet, paths
 from playtally.storage.scratch import new_folder
@@ -58,6 +63,21 @@ def add_delivery(inputs: Inputs, delivery: date, outputs: Outputs) -> list[date]
     return days
 
 
+def refresh_store(spark: SparkSession, outputs: Outputs, days: Collection[date]) -> None:
+    """Recompute ``days`` of all six keyed tables from every processed play of those days.
+
+    Days are replaced whole, so a song that late plays push out of a chart leaves the store.
+    """
+    schema = processed_schema()
+    processed = parquet.read_partitions(spark, outputs.processed, schema, "listen_date", days)
+    tables = with_keys(kpis_of_processed(processed))
+
+    def replace(kpi: Kpi) -> None:
+        store_table(spark, outputs, kpi).replace_days(tables[kpi], days, kpi.preference())
+
+    run_together(spark, replace, tables)
+
+
 def late_play_kpi_refresh(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -69,3 +89,19 @@ def late_play_kpi_refresh(
     add_delivery(inputs, newest, outputs)
     stored = parquet.read_stored(spark, outputs.kpi(MEASURES_TABLE), schema)
     return stored.withColumn("refreshed", F.isnotnull("refreshed_by")).drop("refreshed_by")
+
+
+def late_play_store_refresh(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Fill the store without the newest delivery, add it, and return the six tables' items.
+
+    They equal those of a full rebuild, although only the days that it touches are recomputed.
+    """
+    inputs = read_inputs(spark, data_dir)
+    outputs = Outputs(output_root or new_folder(spark, "refresh"))
+    newest = inputs.latest_delivery() or date.max
+    history = build_history(inputs.where(F.col("delivery_date") < newest), outputs)
+    refresh_store(spark, outputs, distinct_values(history, "date"))
+    refresh_store(spark, outputs, add_delivery(inputs, newest, outputs))
+    return list_items(read_store(spark, outputs))

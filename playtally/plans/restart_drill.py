@@ -9,10 +9,10 @@ from playtally.layout import Outputs
 from playtally.operators.enrichment import processed_schema
 from playtally.operators.kpis import GENRE_LISTEN_COUNT
 from playtally.plans.daily_etl import run_daily_etl
+from playtally.plans.restore import restore_data_root
 from playtally.sources.landing import read_data_root
 from playtally.storage.archive import archive_raw
 from playtally.storage.parquet import read_stored
-from playtally.storage.restore import restore_data_root
 from playtally.storage.scratch import new_folder
 
 

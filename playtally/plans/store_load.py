@@ -1,26 +1,13 @@
-"""Loads of keyed KPI rows into the store, where a later put replaces an earlier one."""
+"""The loader job: put keyed KPI exports into the store, where a later put replaces an earlier."""
 
 import logging
-from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtally.errors import LoadError
 from playtally.layout import SOURCES, Outputs
-from playtally.operators import tallies
-from playtally.operators.cleaning import load_order
-from playtally.operators.kpis import (
-    GENRE_LISTEN_COUNT,
-    KPIS,
-    TOP_SONGS,
-    Kpi,
-    KpiTables,
-    as_items,
-    song_chart,
-)
-from playtally.operators.ranking import consecutive_groups, distinct_values, first_per_group
+from playtally.operators.kpis import GENRE_LISTEN_COUNT, KPIS, Kpi, KpiTables, as_items
+from playtally.operators.values import distinct_values
 from playtally.plans.kpi_outputs import (
     Partitions,
     kpis_of_inputs,
@@ -29,11 +16,9 @@ from playtally.plans.kpi_outputs import (
     with_keys,
 )
 from playtally.session import run_together
-from playtally.sources.tables import Inputs, read_inputs
-from playtally.storage import paths, remote
-from playtally.storage.clients import ObjectStoreClient
+from playtally.sources.tables import read_inputs
 from playtally.storage.keyed_table import KeyedTable, LoadCounts
-from playtally.storage.scratch import materialize, new_folder
+from playtally.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +33,11 @@ def read_store(spark: SparkSession, outputs: Outputs) -> KpiTables:
     return {kpi: store_table(spark, outputs, kpi).read() for kpi in KPIS}
 
 
+def list_items(tables: KpiTables, *by: str) -> DataFrame:
+    """The items of all KPIs in one table, each with its key, day, genre, value and rank."""
+    return as_items(tables, by).select("kpi", "item_key", *by, *ITEM_VALUES)
+
+
 def upsert_tables(
     spark: SparkSession, exports: KpiTables, outputs: Outputs
 ) -> dict[str, LoadCounts]:
@@ -81,89 +71,4 @@ def kpi_store_load(spark: SparkSession, data_dir: str, output_root: str | None =
     store_tables(with_keys(tables), outputs.export, Partitions("source_no", sources))
     for source_no in sources:
         load_source(spark, outputs.root, source_no)
-    items = as_items(read_store(spark, outputs), ["source_no"])
-    return items.select("kpi", "item_key", "source_no", *ITEM_VALUES)
-
-
-def apply_loads(loads: DataFrame, table: KeyedTable, groups: int) -> None:
-    """Upsert loads in order of ``delivery_date``, then ``source_no``, in ``groups`` steps.
-
-    Within a step the latest load wins, so any number of groups gives the same table.
-    """
-    numbered = loads.withColumn("load", load_order())
-    latest_first = [F.desc("delivery_date"), F.desc("source_no")]
-    steps = consecutive_groups(distinct_values(numbered, "load"), groups)
-    for step in steps:
-        of_step = numbered.where(F.col("load").between(step[0], step[-1]))
-        table.upsert(of_step.drop("load"), latest_first)
-    if not steps:
-        table.upsert(loads)
-
-
-def upsert_last_wins(spark: SparkSession, data_dir: str, groups: int = 3) -> DataFrame:
-    """Put every delivery's and source's genre counts into one table, and return what remains."""
-    load, key = ["delivery_date", "source_no"], GENRE_LISTEN_COUNT.key
-    totals = GENRE_LISTEN_COUNT.keyed(tallies.genre_totals(read_inputs(spark, data_dir), load))
-    loads = materialize(totals.select(key, "date", "track_genre", "listen_count", *load))
-    table = KeyedTable(spark, new_folder(spark, "genre-counts"), key)
-    apply_loads(loads, table, groups)
-    return table.read()
-
-
-def sync_song_chart(inputs: Inputs, table: KeyedTable) -> DataFrame:
-    """Make the stored song chart equal that of ``inputs``, and list the changes that took.
-
-    Puts alone would leave a song in the store after it has dropped out of the chart.
-    """
-    chart = TOP_SONGS.keyed(song_chart(tallies.song_totals(inputs)))
-    return table.sync(chart, TOP_SONGS.preference()).selectExpr(
-        TOP_SONGS.key,
-        "action",
-        "old.song_listen_count AS old_count",
-        "old.song_rank AS old_rank",
-        "new.song_listen_count AS new_count",
-        "new.song_rank AS new_rank",
-    )
-
-
-def top_songs_store_sync(spark: SparkSession, data_dir: str, age_days: int = 7) -> DataFrame:
-    """Store the song chart as it stood ``age_days`` ago, merge today's in and list the changes."""
-    inputs = read_inputs(spark, data_dir)
-    then = (inputs.latest_delivery() or date.max) - timedelta(days=age_days)
-    table = KeyedTable(spark, new_folder(spark, "song-chart"), TOP_SONGS.key)
-    sync_song_chart(inputs.where(F.col("delivery_date") <= then), table)
-    return sync_song_chart(inputs, table)
-
-
-def load_remote(
-    spark: SparkSession, exports: KpiTables, connect: remote.Connect, share: float = 1.0
-) -> dict[str, LoadCounts]:
-    """Put keyed exports into an outside service, each within ``share`` of its table's capacity."""
-
-    def load(kpi: Kpi) -> tuple[str, LoadCounts]:
-        rows, order = exports[kpi], [*kpi.preference(), F.asc(kpi.key)]
-        items = first_per_group(rows.dropna(subset=kpi.key), [kpi.key], order)
-        sent = remote.put_items(items, kpi.name, kpi.key, connect, share)
-        counts = LoadCounts(sent, rows.where(F.isnull(kpi.key)).count())
-        log.info("%s: sent %d items, %d rows had no key", kpi.name, *counts)
-        return kpi.name, counts
-
-    return dict(run_together(spark, load, exports))
-
-
-def remote_store_paced_load(
-    spark: SparkSession, data_dir: str, connect: remote.Connect | None = None, share: float = 1.0
-) -> DataFrame:
-    """Put the keyed KPIs of all sources into an outside service and fetch the items back.
-
-    Without ``connect``, the service is an object store in a new shared folder.
-    """
-    bucket = paths.qualified(spark, new_folder(spark, "object-store"))
-    connect = connect or partial(ObjectStoreClient, bucket)
-    exports = with_keys(kpis_of_inputs(read_inputs(spark, data_dir)))
-    load_remote(spark, exports, connect, share)
-    fetched = {}
-    for kpi, rows in exports.items():
-        keys = rows.select(kpi.key).dropna().distinct()
-        fetched[kpi] = remote.get_items(keys, kpi.name, connect, rows.schema)
-    return as_items(fetched).select("kpi", "item_key", *ITEM_VALUES)
+    return list_items(read_store(spark, outputs), "source_no")

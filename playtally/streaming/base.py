@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.operators.cleaning import clean_plays, delay_days
-from playtally.operators.ranking import consecutive_groups, distinct_values
+from playtally.operators.values import consecutive_groups, distinct_values
 from playtally.session import default_settings
 from playtally.sources.inbox import Inbox
 from playtally.storage.scratch import new_folder

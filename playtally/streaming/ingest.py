@@ -14,7 +14,7 @@ from playtally.errors import InputError
 from playtally.layout import ARCHIVE_FOLDER
 from playtally.operators.cleaning import clean_plays, load_order
 from playtally.operators.enrichment import BRIEF_COLUMNS, processed_rows, processed_schema
-from playtally.operators.ranking import distinct_values
+from playtally.operators.values import distinct_values
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, ddl
 from playtally.sources.tables import Inputs, read_inputs, read_table
 from playtally.storage import objects, parquet

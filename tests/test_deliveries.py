@@ -8,10 +8,10 @@ from playtally.errors import InputError
 from playtally.plans import deliveries
 from playtally.plans.archiving import archive_inventory
 from playtally.plans.deliveries import Retry, run_delivery, run_landing_area
+from playtally.plans.restore import restore_deliveries
 from playtally.sources.landing import read_delivered, read_manifest
 from playtally.sources.tables import read_tables
 from playtally.storage.archive import archive_raw
-from playtally.storage.restore import restore_deliveries
 from tests.compare import tuples
 from tests.samples import DELIVERY, files_under, june, write_files
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from playtally import layout
 from playtally.cli import main
 from playtally.layout import Outputs
-from playtally.operators.kpis import MEASURES_TABLE
+from playtally.operators.kpis import MEASURES_TABLE, UNIQUE_LISTENERS
 from playtally.plans import backfill, processed, refresh
-from playtally.plans.store_load import upsert_last_wins
+from playtally.plans.store_load import read_store
+from playtally.plans.store_merges import upsert_last_wins
 from playtally.sources.tables import read_inputs, read_table
 from tests.compare import assert_same_rows, tuples
-from tests.samples import DELIVERY, USER_HEADER, files_under, july, june, write_files
+from tests.samples import DELIVERY, PLAY_HEADER, USER_HEADER, files_under, july, june, write_files
 
 
 def changed_folders(before: dict[str, bytes], after: dict[str, bytes]) -> set[str]:
@@ -35,6 +36,17 @@ def test_a_delivery_rewrites_only_its_days_and_counts_once(spark, odd_tables, tm
     assert tuples(spark.read.parquet(str(table))) == added_once
 
 
+def test_late_plays_are_added_to_the_stored_items_instead_of_replacing_them(spark, tmp_path):
+    late = {layout.play_file(1): [PLAY_HEADER, "1,a,2024-06-25 23:00", "4,a,2024-06-25 23:00"]}
+    outputs = Outputs(f"{tmp_path}/out")
+    for delivery, files in {"2024-06-26": DELIVERY, "2024-07-09": DELIVERY | late}.items():
+        root = write_files(tmp_path / delivery, files)
+        assert main(["refresh", root, delivery, outputs.root, "--store"], spark) == 0
+    items = read_store(spark, outputs)[UNIQUE_LISTENERS]
+    listeners = tuples(items, "genre_date_key", "unique_listeners")
+    assert listeners == [("jazz#2024-06-24", 1), ("rock#2024-06-25", 4)]
+
+
 def test_a_backfill_rewrites_only_its_range(spark, odd_tables, tmp_path):
     inputs = read_inputs(spark, odd_tables)
     backfill.build_prompt_ranking(inputs, str(tmp_path))

@@ -13,7 +13,8 @@ from playtally.definitions import definition
 from playtally.operators import joins
 from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import hot_keys, join_dimensions, salted_join
-from playtally.operators.ranking import consecutive_groups, exact_median, rank_large_groups
+from playtally.operators.ranking import exact_median, rank_large_groups
+from playtally.operators.values import consecutive_groups
 from playtally.reports import charts, daily, engagement
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.samples import frame, june
