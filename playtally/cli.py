@@ -61,9 +61,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     elif args.object_store:
         connect = partial(ObjectStoreClient, paths.qualified(spark, args.object_store))
     else:
-        store_load.load_source(spark, args.output_root, args.source)
+        store_load.load_source(spark, args.output_root, args.source, args.delivery)
         return
-    exports = read_exports(spark, Outputs(args.output_root), [args.source])
+    exports = read_exports(spark, Outputs(args.output_root), [args.source], args.delivery)
     load_remote(spark, exports, connect, args.share)
 
 
@@ -186,6 +186,7 @@ ARGUMENTS = {
     "--store": {"action": "store_true", "help": "replace those days in the six keyed tables too"},
     "--retries": {"type": int, "default": deliveries.Retry.times},
     "--retry-delay": {"type": float, "default": deliveries.Retry.delay_seconds, "help": "seconds"},
+    "--delivery": {"type": date.fromisoformat, "help": "which delivery of run-all to load"},
     "--dynamodb": {"metavar": "PREFIX", "help": "load the DynamoDB tables named PREFIX<kpi>"},
     "--region": {"help": "region of those tables"},
     "--object-store": {"metavar": "URI", "help": "store one object per item under URI"},
@@ -200,7 +201,7 @@ ARGUMENTS = {
 }
 COMMANDS = {
     "etl": (_etl, "data_root --output --run-date --run-id --one-row-per-key"),
-    "load": (_load, "output_root source --dynamodb --region --object-store --share"),
+    "load": (_load, "output_root source --delivery --dynamodb --region --object-store --share"),
     "items": (_items, "output_root kpi --key --save --rows"),
     "run": (_run, "data_root --output --retries --retry-delay"),
     "run-all": (_run_all, "landing_root output_root --retries --retry-delay"),

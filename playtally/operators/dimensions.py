@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.parsing import to_number
 from playtally.operators.ranking import first_per_group
-from playtally.operators.sizing import measured
+from playtally.operators.sizing import with_known_size
 
 MILLIS_PER_SECOND = 1000
 
@@ -28,7 +28,7 @@ def user_rows(users: DataFrame, *attributes: str) -> DataFrame:
 
 def repeated_users(users: DataFrame) -> DataFrame:
     """The few users with several rows. Only they change a count when plays are left-joined."""
-    return measured(user_rows(users).where("copies > 1"))
+    return with_known_size(user_rows(users).where("copies > 1"))
 
 
 def song_rows(songs: DataFrame, *attributes: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """Decisions that depend on how large a table is. None of them changes a result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.storage.scratch import materialize
 
 # Spark's default of 10 MB would shuffle all plays rather than send out 200,000 songs.
 BROADCAST_BYTES = 32 << 20
+# Repetitive files unpack to many times their size. Beyond the first size, a table is therefore
+# measured as well, and broadcast only within the second.
+UNMEASURED_BYTES = 4 << 20
+UNPACKED_BROADCAST_BYTES = 512 << 20
+BYTES_PER_FIELD = 16
 # Spark reads an input of this many bytes in one or two tasks, though it can hold millions of rows.
 SINGLE_SPLIT_BYTES = range(1 << 20, 16 << 20)
 MAX_SPREAD = 16
@@ -16,17 +22,27 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def unpacked_bytes(table: DataFrame) -> int:
+    """The size of the rows in memory, from a pass over them."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "array"))]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(table.columns)))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's broadcast threshold, or ours if it sets none."""
-    spark, limit = table.sparkSession, BROADCAST_BYTES
+    spark, limit, size = table.sparkSession, BROADCAST_BYTES, estimated_bytes(table)
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
         limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    if size > limit:
+        return False
+    return size <= UNMEASURED_BYTES or unpacked_bytes(table) <= UNPACKED_BROADCAST_BYTES
 
 
-def measured(table: DataFrame) -> DataFrame:
+def with_known_size(table: DataFrame) -> DataFrame:
     """Store a small extract of a large table, so that size checks see its size, not its input's."""
-    return table if fits_broadcast(table) else materialize(table)
+    return table if estimated_bytes(table) <= UNMEASURED_BYTES else materialize(table)
 
 
 def spread_if_small(rows: DataFrame, column: str) -> DataFrame:

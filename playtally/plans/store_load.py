@@ -1,6 +1,7 @@
 """The loader job: put keyed KPI exports into the store, where a later put replaces an earlier."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +55,12 @@ def upsert_tables(
     return dict(run_together(spark, load, exports))
 
 
-def load_source(spark: SparkSession, data_root: str, source_no: int) -> dict[str, LoadCounts]:
+def load_source(
+    spark: SparkSession, data_root: str, source_no: int, delivery: date | None = None
+) -> dict[str, LoadCounts]:
     """The loader job: put one source's exports under ``data_root`` into the store beside them."""
     outputs = Outputs(data_root)
-    return upsert_tables(spark, read_exports(spark, outputs, [source_no]), outputs)
+    return upsert_tables(spark, read_exports(spark, outputs, [source_no], delivery), outputs)
 
 
 def kpi_store_load(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

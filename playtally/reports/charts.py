@@ -10,7 +10,7 @@ from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import join_dimensions
 from playtally.operators.ranking import most_first, rank_within
 from playtally.operators.sessions import transitions
-from playtally.operators.sizing import measured
+from playtally.operators.sizing import with_known_size
 from playtally.sources.tables import read_table, read_tables
 from playtally.storage.scratch import materialize
 
@@ -58,7 +58,7 @@ def artist_chart(plays: DataFrame, songs: DataFrame, limit: int = 10) -> DataFra
     order = most_first("listen_count", "artist")
     # At most ``limit`` rows a day.
     chart = F.broadcast(materialize(rank_within(counts, ["date"], order, "artist_rank", limit)))
-    charted = measured(credits.join(chart, "artist", "left_semi"))
+    charted = with_known_size(credits.join(chart, "artist", "left_semi"))
     return (
         join_dimensions(facts, {"track_id": charted}, "inner", profile=plays)
         .join(chart, ["date", "artist"])

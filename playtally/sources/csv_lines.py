@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtally.functions.csv_text import field_value, header_names, missing_names, split_fields
 from playtally.functions.parsing import evaluated_once, read_as
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import measured, spread_if_small
+from playtally.operators.sizing import spread_if_small, with_known_size
 from playtally.schemas import PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, Fields
 from playtally.storage.scratch import materialize
 
@@ -39,7 +39,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     header_no = F.min("line_no").alias("header_no")
     (deepest,) = lines.groupBy("path").agg(header_no).agg(F.max("header_no")).first()
     names = header_names(F.min_by("line", "line_no")).alias("names")
-    return measured(lines.where(F.col("line_no") <= deepest).groupBy("path").agg(header_no, names))
+    tops = lines.where(F.col("line_no") <= deepest)
+    return with_known_size(tops.groupBy("path").agg(header_no, names))
 
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -37,17 +37,24 @@ def stored_values(spark: SparkSession, path: str, column: str, values: Iterable)
     return [value for value in values if f"{column}={value}" in folders]
 
 
-def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable
+def read_folders(
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]
 ) -> DataFrame:
-    """Read the named top-level partitions without listing the files of any other."""
-    folders = [f"{path}/{column}={value}" for value in stored_values(spark, path, column, values)]
+    """Read some partition folders of a table, or none, without listing the files of any other."""
     if not folders:
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*folders).to(schema.toNullable())
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable
+) -> DataFrame:
+    """Read those of the named top-level partitions that exist."""
+    folders = [f"{path}/{column}={value}" for value in stored_values(spark, path, column, values)]
+    return read_folders(spark, path, schema, folders)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table. A folder that holds anything else is refused, not emptied."""
     for name in paths.children(rows.sparkSession, path):

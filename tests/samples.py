@@ -161,9 +161,10 @@ _DELIVERIES = {
     june(25): {layout.play_file(1): PLAY_HEADER, "raw_data_old/streams2/streams2.csv": PLAY_HEADER},
     june(26): _HEADERS | {layout.play_file(1): '\ufeff"user_id","track_id",listen_time,user_id'},
     june(27): _HEADERS | {layout.play_file(2): None, layout.play_file(3): "User_id, track_id"},
-    june(28): _HEADERS,
+    june(28): _HEADERS | {"raw_data/": None, "raw_data/streams1/": None},
     june(29): _HEADERS | {"archived_data/earlier.csv": PLAY_HEADER},
     june(30): {"notes.txt": "hello"},
+    july(2): {layout.play_file(1): " "},
     july(15): _HEADERS | {layout.USERS_FILE: '"user_id,user_name",user_age'},
 }
 _PLAY_FILES = {

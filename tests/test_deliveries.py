@@ -1,5 +1,8 @@
 """The triggered run: gates, retries, and one delivery's failure not blocking another."""
 
+import gzip
+import re
+
 import pytest
 
 from playtally import layout
@@ -9,6 +12,7 @@ from playtally.plans import deliveries
 from playtally.plans.archiving import archive_inventory
 from playtally.plans.deliveries import Retry, run_delivery, run_landing_area
 from playtally.plans.restore import restore_deliveries
+from playtally.plans.store_load import load_source
 from playtally.sources.landing import read_delivered, read_manifest
 from playtally.sources.tables import read_tables
 from playtally.storage.archive import archive_raw
@@ -43,6 +47,12 @@ def test_a_sound_delivery_is_processed_and_then_archived(spark, tmp_path):
     assert files_under(tmp_path / "in/archived_data") == raw
 
 
+def test_files_that_come_only_in_parts_pass_the_gates(spark, tmp_path):
+    in_parts = {path.replace(".csv", "-0001.csv"): lines for path, lines in DELIVERY.items()}
+    assert run_delivery(spark, write_files(tmp_path, in_parts), retry=AT_ONCE) == 3
+    assert spark.read.parquet(f"{tmp_path}/processed_data").count() == 6
+
+
 def test_files_that_arrive_during_a_run_are_not_archived_unread(spark, tmp_path, monkeypatch):
     added, replaced = "raw_data/streams1/streams1-late.csv", layout.play_file(2)
 
@@ -74,24 +84,30 @@ def test_failed_deliveries_block_no_other_and_are_taken_up_once_repaired(spark,
     landing, output, once = tmp_path / "landing", tmp_path / "out", Retry(times=0)
     write_files(landing / "2024-06-26", DELIVERY)
     write_files(landing / "2024-06-27", DELIVERY | {layout.SONGS_FILE: None})
-    # Made-up damage: a further play file that claims to be compressed.
+    # Made-up damage: a further play file that breaks off, and one that only claims to be gzipped.
     torn = "raw_data/streams1/streams1-2.csv.gz"
-    write_files(landing / "2024-06-28", DELIVERY | {torn: ["torn"]})
+    lines = "\n".join(DELIVERY[layout.play_file(1)] * 20_000)
+    write_files(landing / "2024-06-28", DELIVERY)
+    (landing / "2024-06-28" / torn).write_bytes(gzip.compress(lines.encode(), 0)[:-100])
+    write_files(landing / "2024-06-29", DELIVERY | {torn: ["torn"]})
 
     assert tuples(run_landing_area(spark, str(landing), str(output), once)) == [
         (june(26), "done", 6, 4, 3),
         (june(27), "missing_file", 0, 0, 0),
         (june(28), "failed", 0, 0, 0),
+        (june(29), "missing_columns", 0, 0, 0),
     ]
-    assert not [path for path in files_under(output) if "06-27" in path or "06-28" in path]
+    assert not [path for path in files_under(output) if re.search("06-2[789]", path)]
     assert len(files_under(landing / "2024-06-28/raw_data")) == 4
 
     write_files(landing / "2024-06-27", DELIVERY)
-    (landing / "2024-06-28" / torn).unlink()
+    for day in (28, 29):
+        (landing / str(june(day)) / torn).unlink()
     outcomes = run_landing_area(spark, str(landing), str(output), once)
-    assert tuples(outcomes) == [(june(27), "done", 6, 4, 3), (june(28), "done", 6, 4, 3)]
-    assert spark.read.parquet(f"{output}/processed_data").count() == 18
+    assert tuples(outcomes) == [(june(day), "done", 6, 4, 3) for day in (27, 28, 29)]
+    assert spark.read.parquet(f"{output}/processed_data").count() == 24
     assert main(["run-all", str(landing), str(output)], spark) == 0
+    assert load_source(spark, str(output), 2, delivery=june(27))["genre_listen_count"] == (1, 0)
 
 
 def test_plays_restored_as_files_in_parts_read_back_the_same(spark, odd_tables, tmp_path):

@@ -14,6 +14,7 @@ from playtally.layout import Outputs
 from playtally.operators.kpis import GENRE_LISTEN_COUNT
 from playtally.plans.daily_etl import run_daily_etl
 from playtally.plans.kpi_outputs import read_exports
+from playtally.plans.processed import read_processed_day
 from playtally.plans.publish import publish_all_sources
 from playtally.plans.restart_drill import audit_outputs
 from playtally.plans.store_load import load_source, store_table
@@ -55,6 +56,11 @@ def test_each_source_gets_its_thirteen_tables(spark, root):
             assert [*plain.column_names, kpi.key, "source_no"] == export.columns
 
 
+def test_one_day_is_read_across_the_sources(spark, root):
+    day = read_processed_day(spark, f"{root}/processed_data", june(25))
+    assert tuples(day.groupBy("source_no").count()) == [(1, 4), (2, 1)]
+
+
 def test_a_new_run_replaces_sound_sources_whole_and_skips_bad_ones(spark, root, caplog):
     caplog.set_level(logging.INFO, "playtally")
     sound, bad = [PLAY_HEADER, "1,b,2024-06-26", "1,b,soon"], ["user_id,track_id", "1,a"]

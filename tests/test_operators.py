@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.definitions import definition
-from playtally.operators import joins
+from playtally.operators import joins, sizing
 from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import hot_keys, join_dimensions, salted_join
 from playtally.operators.ranking import exact_median, rank_large_groups
 from playtally.operators.values import consecutive_groups
-from playtally.reports import charts, daily, engagement
+from playtally.reports import charts, daily, engagement, playback
+from playtally.schemas import RAW_PLAY_FIELDS, SONG_FIELDS
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.samples import frame, june
+from tests.samples import frame, june, song
 
 
 @pytest.fixture
@@ -79,6 +81,15 @@ def test_exports_are_broadcast_only_within_the_size_limit(spark, awkward_spark,
     assert "Broadcast" not in plan(daily.explore_joined_plays(awkward_spark, odd_tables))
 
 
+def test_a_small_file_that_unpacks_to_a_huge_table_is_not_broadcast(spark, tmp_path):
+    rows = spark.range(700_000).selectExpr("xxhash64(id) AS key", "repeat('la', 500) AS title")
+    rows.write.parquet(f"{tmp_path}/titles")
+    titles = spark.read.parquet(f"{tmp_path}/titles")
+    assert sizing.estimated_bytes(titles) < sizing.BROADCAST_BYTES
+    assert not sizing.fits_broadcast(titles)
+    assert sizing.fits_broadcast(titles.withColumn("title", F.left("title", F.lit(10))))
+
+
 def test_charts_read_few_columns_and_drop_losers_before_the_shuffle(spark, odd_tables, plan):
     text = plan(daily.top_songs(spark, odd_tables))
     assert "ReadSchema: struct<user_id:bigint,track_id:string,listen_time:string>" in text
@@ -101,6 +112,21 @@ def test_measures_follow_the_rules_for_repeated_keys_and_bad_durations(spark, od
     assert measures[june(30), None] == (1, 1, 0, 0)
 
 
+def test_a_play_runs_until_its_track_ends_and_is_heard_until_the_next_starts(spark):
+    starts = [(1, "24 23:59:00"), (1, "24 23:59:10"), (1, "24 23:59:10"), (2, "25 00:00:45")]
+    rows = [(user_id, "a", f"2024-06-{start}", 1, june(26)) for user_id, start in starts]
+    plays = frame(spark, rows, **RAW_PLAY_FIELDS)
+    songs = frame(spark, [song("a", "rock", "100000")], **SONG_FIELDS)
+    assert tuples(playback.heard_time(plays, songs)) == [
+        (june(24), "rock", 2, 200, 110, 0.5),
+        (june(25), "rock", 1, 100, 100, 0),
+    ]
+    assert tuples(playback.daily_peaks(plays, songs)) == [
+        (june(24), 3, datetime(2024, 6, 24, 23, 59, 10)),
+        (june(25), 3, datetime(2024, 6, 25)),
+    ]
+
+
 def test_exact_median_equals_that_of_the_expanded_values(spark):
     rng = random.Random(1)
     rows = [(g, rng.uniform(0, 6), rng.randint(1, 4)) for g in range(40) for _ in range(g + 1)]
