@@ -72,7 +72,7 @@ class Inbox:
 def _places_in_header(uri: str) -> list[int]:
     folder, name = posixpath.split(uri)
     header = read_header(objects.open_root(folder), unquote(name))
-    names = next(csv.reader([header.removeprefix("﻿")]), [])
+    names = next(csv.reader([header.removeprefix("\ufeff")]), [])
     return [names.index(field) if field in names else _ABSENT for field in RAW_PLAY_FIELDS]
 
 
