@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.operators.cleaning import clean_plays, is_clean, parse_plays
+from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import song_seconds, track_genres, zero_if_no_duration
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import spread_if_small
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, ddl
 from playtally.sources.tables import Inputs
 
@@ -62,7 +61,7 @@ def processed_rows(
     of a track lie together, which lets Parquet compress its twenty attributes away.
     """
     labels = [name for name in inputs.plays.columns if name not in PLAY_FIELDS]
-    plays = parse_plays(inputs.plays).where(is_clean()).withColumnRenamed("date", "listen_date")
+    plays = clean_plays(inputs.plays).withColumnRenamed("date", "listen_date")
     rows = join_dimensions(plays, _dimensions(inputs), profile=inputs.plays, arrange_by=arrange_by)
     return rows.select(
         *labels,
@@ -78,7 +77,7 @@ def processed_rows(
 
 def matched_plays(inputs: Inputs) -> DataFrame:
     """Uncleaned plays whose listener and song are both known, with all their attributes."""
-    plays = spread_if_small(inputs.plays.select(*PLAY_FIELDS), "listen_time")
+    plays = inputs.plays.select(*PLAY_FIELDS)
     rows = join_dimensions(plays, _dimensions(inputs), "inner", profile=inputs.plays)
     return rows.select(*PLAY_FIELDS, *ATTRIBUTES, "duration_seconds")
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.sizing import fits_broadcast
+from playtally.operators.sizing import fits_broadcast, never_broadcast
 from playtally.session import shuffle_partitions
 from playtally.storage.parquet import clustered
 
@@ -77,6 +77,7 @@ def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: Mapping
 ) -> DataFrame:
     """Shuffle join that spreads each hot key's facts and repeats only its dimension rows."""
+    dimension = never_broadcast(dimension)
     if not hot:
         return facts.join(dimension, key, how)
     pieces = _pieces(key, hot)

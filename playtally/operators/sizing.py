@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is. None of them changes a result."""
+"""Whether a table may be broadcast. The choice never changes a result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +7,10 @@ from playtally.storage.scratch import materialize
 
 # Spark's default of 10 MB would shuffle all plays rather than send out 200,000 songs.
 BROADCAST_BYTES = 32 << 20
-# Repetitive files unpack to many times their size. Beyond the first size, a table is therefore
-# measured as well, and broadcast only within the second.
-UNMEASURED_BYTES = 4 << 20
-UNPACKED_BROADCAST_BYTES = 512 << 20
+# Repetitive files unpack to thousands of times their size, so the rows are measured as well.
+UNPACKED_BROADCAST_BYTES = 256 << 20
 BYTES_PER_FIELD = 16
-# Spark reads an input of this many bytes in one or two tasks, though it can hold millions of rows.
-SINGLE_SPLIT_BYTES = range(1 << 20, 16 << 20)
-MAX_SPREAD = 16
+_VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -24,30 +20,37 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def unpacked_bytes(table: DataFrame) -> int:
     """The size of the rows in memory, from a pass over them."""
-    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "array"))]
-    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
-    row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(table.columns)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    varying = [name for name, kind in table.dtypes if kind.startswith(_VARYING_TYPES)]
+    lengths = [f"nvl(octet_length(string(`{name}`)), 0)" for name in varying]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *lengths])
+    return table.selectExpr(f"nvl(sum({row_bytes}), 0)").collect()[0][0]
+
+
+def _file_limit(table: DataFrame) -> int:
+    """The session's broadcast threshold, or ours if it sets none."""
+    spark = table.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_BYTES
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's broadcast threshold, or ours if it sets none."""
-    spark, limit, size = table.sparkSession, BROADCAST_BYTES, estimated_bytes(table)
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
-        limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if size > limit:
+    """Whether the table is small both on disk and, as measured, in memory."""
+    if estimated_bytes(table) > _file_limit(table):
         return False
-    return size <= UNMEASURED_BYTES or unpacked_bytes(table) <= UNPACKED_BROADCAST_BYTES
+    return unpacked_bytes(table) <= UNPACKED_BROADCAST_BYTES
 
 
-def with_known_size(table: DataFrame) -> DataFrame:
-    """Store a small extract of a large table, so that size checks see its size, not its input's."""
-    return table if estimated_bytes(table) <= UNMEASURED_BYTES else materialize(table)
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side for a sort-merge join. Spark's own rule would go by compressed bytes."""
+    return table.hint("merge")
 
 
-def spread_if_small(rows: DataFrame, column: str) -> DataFrame:
-    """Share a small input among the cores before costly per-row work; leave others as they are."""
-    if rows.isStreaming or estimated_bytes(rows) not in SINGLE_SPLIT_BYTES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, MAX_SPREAD), column)
+def sized(table: DataFrame) -> DataFrame:
+    """Mark a join side for a broadcast if it fits, and else for a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else never_broadcast(table)
+
+
+def with_known_size(table: DataFrame) -> DataFrame:
+    """Store a small extract of a large table, so that size checks see its size, not its input's."""
+    return table if estimated_bytes(table) <= BROADCAST_BYTES else materialize(table)

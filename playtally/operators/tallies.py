@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import repeated_users, song_rows, user_rows
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import fits_broadcast
+from playtally.operators.sizing import fits_broadcast, never_broadcast, sized
 from playtally.sources.tables import Inputs
 
 
@@ -54,7 +54,7 @@ def join_catalog(counted: DataFrame, catalog: DataFrame, how: str = "left") -> D
     """
     if fits_broadcast(catalog):
         return counted.join(F.broadcast(catalog), "track_id", how)
-    return add_up(counted).join(catalog, "track_id", how)
+    return add_up(counted).join(never_broadcast(catalog), "track_id", how)
 
 
 def genre_totals(
@@ -77,7 +77,7 @@ def song_totals(inputs: Inputs, by: Sequence[str] = ()) -> DataFrame:
     tracks = add_up(weighted_plays(inputs, [*by, "date"]))
     titles = song_rows(inputs.songs, "track_genre", "track_name")
     count = times("listen_count", "listings").alias("song_listen_count")
-    return tracks.join(titles, "track_id", "left").select(
+    return tracks.join(sized(titles), "track_id", "left").select(
         *by, "date", "track_genre", "track_id", "track_name", count
     )
 

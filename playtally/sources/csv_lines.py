@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtally.functions.csv_text import field_value, header_names, missing_names, split_fields
 from playtally.functions.parsing import evaluated_once, read_as
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import spread_if_small, with_known_size
+from playtally.operators.sizing import with_known_size
 from playtally.schemas import PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, Fields
 from playtally.storage.scratch import materialize
 
@@ -45,7 +45,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The split ``fields`` of every record of the files in ``headers``, with its columns."""
-    filled = spread_if_small(lines, "line_no").where("line != ''")
+    filled = lines.where("line != ''")
     return (
         join_dimensions(filled, {"path": headers}, "inner", profile=lines)
         .where("line_no > header_no")

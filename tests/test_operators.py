@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.definitions import definition
-from playtally.operators import joins, sizing
+from playtally.operators import joins, sizing, tallies
 from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import hot_keys, join_dimensions, salted_join
 from playtally.operators.ranking import exact_median, rank_large_groups
@@ -81,13 +81,19 @@ def test_exports_are_broadcast_only_within_the_size_limit(spark, awkward_spark,
     assert "Broadcast" not in plan(daily.explore_joined_plays(awkward_spark, odd_tables))
 
 
-def test_a_small_file_that_unpacks_to_a_huge_table_is_not_broadcast(spark, tmp_path):
-    rows = spark.range(700_000).selectExpr("xxhash64(id) AS key", "repeat('la', 500) AS title")
-    rows.write.parquet(f"{tmp_path}/titles")
+@pytest.mark.parametrize("rows, title_bytes", [(700_000, 1000), (3000, 100_000)])
+def test_a_small_file_that_unpacks_to_a_huge_table_is_not_broadcast(
+    spark, tmp_path, plan, rows, title_bytes
+):
+    columns = ("string(id) AS track_id", f"repeat('a', {title_bytes}) AS title")
+    spark.range(rows).selectExpr(*columns).write.parquet(f"{tmp_path}/titles")
     titles = spark.read.parquet(f"{tmp_path}/titles")
-    assert sizing.estimated_bytes(titles) < sizing.BROADCAST_BYTES
-    assert not sizing.fits_broadcast(titles)
-    assert sizing.fits_broadcast(titles.withColumn("title", F.left("title", F.lit(10))))
+    plays = spark.range(5).selectExpr("string(id) AS track_id", "1 AS listen_count")
+    assert sizing.estimated_bytes(titles) < 10 << 20
+    assert "Broadcast" not in plan(join_dimensions(plays, {"track_id": titles}))
+    assert "Broadcast" not in plan(tallies.join_catalog(plays, titles))
+    short_titles = titles.withColumn("title", F.left("title", F.lit(10)))
+    assert "BroadcastHashJoin" in plan(join_dimensions(plays, {"track_id": short_titles}))
 
 
 def test_charts_read_few_columns_and_drop_losers_before_the_shuffle(spark, odd_tables, plan):
