@@ -59,7 +59,7 @@ def find_leaks(
     # At most ``window`` values.
     sizes = [size for (size,) in asked.select("size").distinct().collect()] or [window]
     literals = materialize(asked.groupBy("literal").agg(F.min("item_id").alias("item_id")))
-    example = F.min(F.struct("item_id", "item", "at", "values", "informative")).alias("example")
+    example = F.min(F.struct("verbatim_only", "item_id", "item", "at", "values")).alias("example")
     templates = materialize(asked.groupBy("template", "repeats").agg(example).drop("repeats"))
     windows = _windows(_tokenized(docs, document_key().alias("key")), sizes)
     matches = materialize(join_dimensions(windows, {"template": templates}, "inner"))
@@ -128,15 +128,16 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFra
         earlier = F.reverse(F.slice("values", 1, at))
         return F.when(_is_slot(shape), F.array_position(earlier, F.get("values", at)))
 
-    # A copy in another case shows other names, so each item is also read in those ways.
-    readings = F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text")
-    first_id = F.min("item_id").alias("item_id")
-    items = benchmark.select("item_id", readings).groupBy("text").agg(first_id)
-    tokenized = _tokenized(items, "item_id", F.xxhash64("text").alias("item"))
+    # A quotation in another case shows other names, so each item is also read in those ways.
+    readings = F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    read = items.select("item_id", F.posexplode(readings).alias("reading", "text"))
+    tokenized = _tokenized(read, "item_id", "reading", F.xxhash64("text").alias("item"))
     described = tokenized.withColumn("repeats", F.transform("shapes", distance_back))
     size = F.least(F.greatest(F.array_size("shapes"), F.lit(min_tokens)), F.lit(window))
-    informative = 2 * F.array_size(F.filter("shapes", _is_slot)) <= F.col("size")
-    return _windows(described, F.array(size)).withColumn("informative", informative)
+    mostly_slots = 2 * F.array_size(F.filter("shapes", _is_slot)) > F.col("size")
+    verbatim_only = mostly_slots | (F.col("reading") > 0)
+    return _windows(described, F.array(size)).withColumn("verbatim_only", verbatim_only)
 
 
 def _consistent(matches: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def _consistent(matches: DataFrame) -> DataFrame:
     names = F.filter("slots", lambda slot: slot.shape == NAME)
     asked = F.transform("slots", lambda slot: F.concat(slot.shape, slot.asked))
     return (
-        matches.where("example.informative")
+        matches.where("NOT example.verbatim_only")
         .groupBy("key", "example.item_id", "example.item", offset)
         .agg(
             F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
