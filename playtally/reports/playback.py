@@ -9,10 +9,13 @@ from playtally.operators.dimensions import track_lengths, track_lengths_and_genr
 from playtally.operators.joins import join_dimensions
 from playtally.operators.ranking import first_per_group, most_first
 from playtally.operators.sessions import successive_plays
+from playtally.schemas import PLAY_FIELDS
 from playtally.sources.tables import read_tables
 
 # A track that is left unfinished within this many seconds has been skipped.
 SKIP_SECONDS = 30
+# 9999-12-31 23:59:59, beyond which there are no dates.
+LAST_SECOND = 253_402_300_799
 
 
 def heard_time(plays: DataFrame, songs: DataFrame, skip_seconds: int = SKIP_SECONDS) -> DataFrame:
@@ -42,19 +45,23 @@ def heard_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_peaks(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Per day: the most plays running in one second, and the first second in which they do.
+    """Per day: the most distinct plays running in one second, and the first such second.
 
-    A play runs for its track's length in whole seconds, at least one and at most a day. Starts and
-    ends are netted per second, so a day's running sum covers at most 86,400 rows. A play that runs
-    past midnight starts there anew, which makes every day independent of those before it.
+    A play runs for its track's length in whole seconds, at least one. Starts and ends are netted
+    per second, so a day's running sum covers at most 86,400 rows. A play starts anew at every
+    midnight that it runs past, which makes every day independent of those before it.
     """
-    facts = clean_plays(plays).select("track_id", F.unix_seconds("listen_time").alias("start"))
-    seconds = F.ceil(F.least(F.greatest("length", F.lit(1)), F.lit(SECONDS_PER_DAY)))
+    starts = clean_plays(plays).select(*PLAY_FIELDS).distinct()
+    facts = starts.select("track_id", F.unix_seconds("listen_time").alias("start"))
+    stop = F.expr(f"start + ceil(least(greatest(length, 1), {LAST_SECOND} - start))")
+    first_day, last_day = (F.floor(F.col(name) / SECONDS_PER_DAY) for name in ("start", "stop"))
     changes = (
         join_dimensions(facts, {"track_id": track_lengths(songs)}, profile=plays)
-        .withColumn("stop", F.col("start") + seconds)
-        .withColumn("midnight", F.col("stop") - F.pmod("stop", SECONDS_PER_DAY))
-        .selectExpr("stack(3, start, 1, stop, -1, midnight, int(midnight > start)) AS (at, change)")
+        .withColumn("stop", stop)
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .withColumn("start", F.greatest("start", F.col("day") * SECONDS_PER_DAY))
+        .withColumn("stops", (F.col("day") == last_day).cast("int"))
+        .selectExpr("stack(2, start, 1, stop, -stops) AS (at, change)")
         .groupBy(F.timestamp_seconds("at").alias("peak_time"))
         .agg(F.sum("change").alias("change"))
         .withColumn("date", utc_date("peak_time"))

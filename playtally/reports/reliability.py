@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.operators import tallies
 from playtally.operators.cleaning import clean_plays, is_prompt
 from playtally.operators.dimensions import track_genres
+from playtally.operators.enrichment import genre_plays
 from playtally.operators.ranking import first_per_group, most_first, rank_within
 from playtally.schemas import PLAY_FIELDS
 from playtally.sources.tables import Inputs, read_inputs, read_table, read_tables
@@ -94,17 +95,21 @@ def repeat_play_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_inflation(*read_tables(spark, data_dir, "plays", "songs"))
 
 
-def heaviest_listeners(listener_totals: DataFrame) -> DataFrame:
-    """Per day and known genre: the account with the most plays, and its share of all of them."""
-    group, totals = ["date", "track_genre"], listener_totals.dropna(subset="track_genre")
-    genre_plays = totals.groupBy(*group).agg(F.sum("listen_count").alias("genre_plays"))
+def heaviest_listeners(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per day and known genre: the account with the most plays, and its share of all of them.
+
+    A play counts once in each genre of its track, however often the exports list either.
+    """
+    group, count = ["date", "track_genre"], F.count("*").alias("listen_count")
+    totals = genre_plays(plays, songs).groupBy(*group, "user_id").agg(count)
+    all_plays = totals.groupBy(*group).agg(F.sum("listen_count").alias("all_plays"))
     return (
         first_per_group(totals, group, most_first("listen_count", "user_id"))
-        .join(genre_plays, group)
-        .selectExpr(*group, "user_id", "listen_count", "listen_count / genre_plays AS genre_share")
+        .join(all_plays, group)
+        .selectExpr(*group, "user_id", "listen_count", "listen_count / all_plays AS genre_share")
     )
 
 
 def top_listener_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a genre's day is owed to one account, as shared or automated ones cause."""
-    return heaviest_listeners(tallies.listener_totals(read_inputs(spark, data_dir)))
+    return heaviest_listeners(*read_tables(spark, data_dir, "plays", "songs"))

@@ -1,13 +1,13 @@
 WITH $play_views,
 spans AS (
     SELECT date_trunc('second', listen_time) AS start,
-        start + to_seconds(ceil(least(greatest(length, 1), 86400))) AS stop
-    FROM timed_plays
+        start + to_seconds(ceil(greatest(length, 1))) AS stop
+    FROM (SELECT DISTINCT user_id, track_id, listen_time, length FROM timed_plays)
 ),
 changes AS (
     SELECT start AS peak_time, 1 AS change FROM spans
     UNION ALL SELECT stop, -1 FROM spans
-    UNION ALL SELECT stop::DATE::TIMESTAMP, 0 FROM spans
+    UNION ALL SELECT unnest(generate_series(start::DATE, stop::DATE, INTERVAL 1 DAY)), 0 FROM spans
 ),
 levels AS (
     SELECT peak_time::DATE AS date,
