@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.errors import LoadError
 from playtally.operators.ranking import first_per_group
 from playtally.storage import paths
 from playtally.storage.parquet import clustered, empty_table
@@ -45,6 +46,7 @@ class KeyedTable:
     was, so a stopped change does no harm and can simply be repeated.
 
     Wherever several given rows share a key, ``prefer`` orders them and the first one is stored.
+    The table has the columns of all its loads, and an item is null in those that it came without.
     """
 
     spark: SparkSession
@@ -68,7 +70,7 @@ class KeyedTable:
             month_if_keyed = F.when(F.isnotnull(self.key), self._month())
             counts = dict(items.groupBy(month_if_keyed).count().collect())
             without_key, pointer = counts.pop(None, 0), self._pointer()
-            stored = self._read(pointer, items.schema, counts)
+            stored = self._read(pointer, self._united(pointer, items), counts)
             self._publish(pointer, self._put(items, stored, prefer), counts)
         if without_key:
             log.warning("%s: kept out %d rows without a key", self.path, without_key)
@@ -80,7 +82,7 @@ class KeyedTable:
         """Make ``days`` hold exactly their keyed rows of ``items``, deleting their other items."""
         pointer, months = self._pointer(), {str(day.replace(day=1)) for day in days}
         replaced = F.col(self.day).isin(list(days))
-        kept = self._read(pointer, items.schema, months).where(~replaced)
+        kept = self._read(pointer, self._united(pointer, items), months).where(~replaced)
         self._publish(pointer, self._put(items.where(replaced), kept, prefer), months)
 
     def sync(self, items: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
@@ -90,7 +92,8 @@ class KeyedTable:
         ``new`` item as structs.
         """
         pointer, order = self._pointer(), [*prefer, F.asc(self.key)]
-        stored = self._read(pointer, items.schema, pointer.months)
+        stored = self._read(pointer, self._united(pointer, items), pointer.months)
+        items = stored.limit(0).unionByName(items, allowMissingColumns=True)
         with cached(first_per_group(items.dropna(subset=self.key), [self.key], order)) as wanted:
             changed_day = F.coalesce("new", "old")[self.day].alias(self.day)
             months = self._differences(stored, wanted).select(changed_day).select(self._month())
@@ -108,9 +111,17 @@ class KeyedTable:
     def _month(self) -> Column:
         return F.trunc(self.day, "month").cast("string")
 
+    def _united(self, pointer: _Pointer, items: DataFrame) -> StructType:
+        """The stored columns, then the new ones. Older files cannot be read with another type."""
+        stored = StructType.fromJson(pointer.schema) if pointer.schema else StructType()
+        for name, kind in items.dtypes:
+            if name in stored.names and kind != stored[name].dataType.simpleString():
+                raise LoadError(f"{self.path} stores {stored[name].simpleString()}, not {kind}")
+        return StructType([*stored, *(f for f in items.schema if f.name not in stored.names)])
+
     def _put(self, items: DataFrame, stored: DataFrame, prefer: Sequence[Column]) -> DataFrame:
         new = items.dropna(subset=self.key).withColumn("_new", F.lit(True))
-        both = stored.withColumn("_new", F.lit(False)).unionByName(new)
+        both = stored.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
         return first_per_group(both, [self.key], [F.desc("_new"), *prefer]).drop("_new")
 
     def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:

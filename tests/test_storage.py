@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.errors import LoadError
 from playtally.storage import parquet, paths, scratch
 from playtally.storage.archive import archive_raw
 from playtally.storage.keyed_table import KeyedTable
@@ -131,3 +132,12 @@ def test_an_interrupted_move_is_finished_and_no_earlier_file_is_lost(spark, tmp_
     assert not files_under(tmp_path / "raw_data")
     assert archived["daily.csv"] == b"friday\n"
     assert sorted(archived.values()) == [b"copied\n", b"friday\n", b"monday\n", b"moved\n"]
+
+
+def test_an_upsert_with_other_columns_leaves_untouched_items_whole(spark, tmp_path):
+    table, fields = KeyedTable(spark, str(tmp_path), "key"), {"key": "string", "date": "date"}
+    table.upsert(frame(spark, [("a", june(1), 7), ("b", june(1), 7)], **fields, source_no="int"))
+    table.upsert(frame(spark, [("b", june(1), "new")], **fields, note="string"))
+    assert tuples(table.read()) == [("a", june(1), 7, None), ("b", june(1), None, "new")]
+    with pytest.raises(LoadError, match="source_no:int, not string"):
+        table.upsert(frame(spark, [("c", june(1), "7")], **fields, source_no="string"))
