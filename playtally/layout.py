@@ -5,6 +5,7 @@ from dataclasses import dataclass
 # The files of one delivery, relative to its data root.
 SOURCES = (1, 2, 3)
 RAW_FOLDER = "raw_data/"
+INTAKE_FOLDER = "intake/"
 ARCHIVE_FOLDER = "archived_data/"
 EXPORTS_FOLDER = "reference_data/"
 USERS_FILE = "reference_data/users/users.csv"
@@ -25,6 +26,14 @@ class Outputs:
     def processed(self) -> str:
         return f"{self.root}/processed_data"
 
+    @property
+    def clean_plays(self) -> str:
+        return f"{self.root}/clean_plays"
+
+    def reference(self, name: str) -> str:
+        """The users or songs export that the processed table was joined to."""
+        return f"{self.root}/joined_exports/{name}"
+
     def kpi(self, name: str) -> str:
         return f"{self.root}/kpi_data/{name}"
 

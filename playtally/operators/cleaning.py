@@ -1,11 +1,17 @@
 """Which delivered plays count: those with a listener, a track and a readable time."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from playtally.functions.dates import utc_date
 from playtally.functions.parsing import evaluated_once, to_instant
+from playtally.schemas import PLAY_FIELDS
+
+log = logging.getLogger(__name__)
 
 # A day's KPIs are first published this many days later.
 PROMPT_DELAY_DAYS = 1
@@ -31,6 +37,13 @@ def clean_plays(plays: DataFrame) -> DataFrame:
     return parse_plays(plays).where(is_clean())
 
 
+def warn_of_nulls(origin: str, counts: Sequence[int]) -> None:
+    """Log how many nulls each required column has, given in their order, if it has any."""
+    for name, count in zip(PLAY_FIELDS, counts):
+        if count:
+            log.warning("%s: %d nulls in %s", origin, count, name)
+
+
 def rejects(plays: DataFrame) -> DataFrame:
     """The plays that ``clean_plays`` drops, as delivered, with the first ``reason`` for it."""
     reason = (

@@ -1,15 +1,16 @@
 """Plays with the attributes of their listener and song."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import song_seconds, track_genres, zero_if_no_duration
-from playtally.operators.joins import join_dimensions
+from playtally.operators.joins import VERSION_COLUMNS, join_dimensions
+from playtally.operators.values import distinct_values
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS, ddl
 from playtally.sources.tables import Inputs
 
@@ -32,15 +33,43 @@ def today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def with_own_exports(
+    inputs: Inputs, deliveries: Sequence[date], export_dates: Sequence[date] = ()
+) -> Inputs:
+    """The plays of some deliveries, each tied to the exports that it came with.
+
+    The users and songs hold several exports, told apart by ``export_date``. A play's own are the
+    latest on or before its delivery; ``users_export`` and ``songs_export`` name them, or are null.
+    Giving the ``export_dates``, if they are known, spares a pass over the exports.
+    """
+    plays, exports = inputs.plays.where(F.col("delivery_date").isin(*deliveries)), []
+    for version, rows in zip(VERSION_COLUMNS, (inputs.users, inputs.songs)):
+        dates = export_dates or distinct_values(rows, "export_date")
+        own = {day: max((d for d in dates if d <= day), default=None) for day in deliveries}
+        by_delivery = F.map_from_arrays(*(_dates(days) for days in (own.keys(), own.values())))
+        plays = plays.withColumn(version, by_delivery[F.col("delivery_date")])
+        needed = rows.where(F.col("export_date").isin(*set(own.values()) - {None}))
+        exports.append(needed.withColumnRenamed("export_date", version))
+    return Inputs(plays, *exports)
+
+
+def _dates(days: Iterable[date | None]) -> Column:
+    return F.lit(list(days)).cast("array<date>")
+
+
 def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
-    songs = inputs.songs.select(*SONG_FIELDS, song_seconds().alias("duration_seconds"))
-    return {"user_id": inputs.users.select(*USER_FIELDS), "track_id": songs}
+    users, songs = (
+        rows.select(*fields, *(name for name in VERSION_COLUMNS if name in rows.columns))
+        for rows, fields in ((inputs.users, USER_FIELDS), (inputs.songs, SONG_FIELDS))
+    )
+    return {"user_id": users, "track_id": songs.withColumn("duration_seconds", song_seconds())}
 
 
 def processed_schema(*labels: str) -> StructType:
     """Schema of ``processed_rows`` for plays that carry the further columns ``labels``."""
+    kinds = RAW_PLAY_FIELDS | dict.fromkeys(VERSION_COLUMNS, "date")
     fields = {
-        **{name: RAW_PLAY_FIELDS[name] for name in (*labels, "track_id")},
+        **{name: kinds[name] for name in (*labels, "track_id")},
         **PLAY_FIELDS,
         **USER_FIELDS,
         **SONG_FIELDS,
@@ -52,17 +81,21 @@ def processed_schema(*labels: str) -> StructType:
 
 
 def processed_rows(
-    inputs: Inputs, run_date: date | None = None, arrange_by: Sequence[str] = ("listen_date",)
+    inputs: Inputs,
+    run_date: date | None = None,
+    arrange_by: Sequence[str] = ("listen_date",),
+    read_once: bool = True,
 ) -> DataFrame:
     """Rows of the processed table, arranged for a write partitioned by ``arrange_by``.
 
     Clean plays are left-joined to users and songs, so an unknown id gives nulls and a repeated one
     multiplies the play. Further columns of the plays, such as ``source_no``, come first. The plays
-    of a track lie together, which lets Parquet compress its twenty attributes away.
+    of a track lie together, which lets Parquet compress its twenty attributes away. Plays that are
+    cached need no ``read_once``.
     """
-    labels = [name for name in inputs.plays.columns if name not in PLAY_FIELDS]
+    labels = [name for name in inputs.plays.columns if name not in (*PLAY_FIELDS, "date")]
     plays = clean_plays(inputs.plays).withColumnRenamed("date", "listen_date")
-    rows = join_dimensions(plays, _dimensions(inputs), profile=inputs.plays, arrange_by=arrange_by)
+    rows = join_dimensions(plays, _dimensions(inputs), arrange_by=arrange_by, read_once=read_once)
     return rows.select(
         *labels,
         "track_id",

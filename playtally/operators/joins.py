@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.sizing import fits_broadcast, never_broadcast
-from playtally.session import shuffle_partitions
+from playtally.session import run_together, shuffle_partitions
 from playtally.storage.parquet import clustered
+from playtally.storage.scratch import materialize
 
 # The sample only decides how rows are spread over tasks; every row is processed.
 PROFILE_FRACTION = 0.01
@@ -22,6 +23,8 @@ PROFILE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
 # Pieces fall on partitions by chance, so each is kept well below an average partition.
 PIECES_PER_PARTITION = 16
+# The date of the export that a row of a dimension is from, or that a fact is to be joined to.
+VERSION_COLUMNS = ("users_export", "songs_export")
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict]:
@@ -73,20 +76,24 @@ def split_hot(rows: DataFrame, key: str, profile: DataFrame) -> tuple[DataFrame,
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def _join_columns(key: str, dimension: DataFrame) -> list[str]:
+    return [key, *(name for name in dimension.columns if name in VERSION_COLUMNS)]
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: Mapping
 ) -> DataFrame:
     """Shuffle join that spreads each hot key's facts and repeats only its dimension rows."""
-    dimension = never_broadcast(dimension)
+    dimension, on = never_broadcast(dimension), _join_columns(key, dimension)
     if not hot:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension, on, how)
     pieces = _pieces(key, hot)
     # The partition number separates exact copies and, unlike rand(), is the same after a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *(f"`{name}`" for name in facts.columns)), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return (
         facts.withColumn("_salt", salt)
-        .join(dimension.dropna(subset=key).withColumn("_salt", every_salt), [key, "_salt"], how)
+        .join(dimension.dropna(subset=key).withColumn("_salt", every_salt), [*on, "_salt"], how)
         .drop("_salt")
     )
 
@@ -97,22 +104,31 @@ def join_dimensions(
     how: str = "left",
     profile: DataFrame | None = None,
     arrange_by: Sequence[str] = (),
+    read_once: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to each dimension on the column under which it is given.
 
-    ``how`` is left, inner, left_semi or left_anti, with the usual SQL results. ``profile`` is a
-    cheaper table with the same keys, such as the facts before cleaning, in which to look for hot
-    keys; streaming facts need one. ``arrange_by`` prepares the rows for a partitioned write. Small
-    dimensions are joined last, so that their columns pass through no shuffle.
+    ``how`` is left, inner, left_semi or left_anti, with the usual SQL results. A dimension that has
+    one of the ``VERSION_COLUMNS`` is joined on that as well.
+
+    Hot keys are looked for in ``profile``, a cheaper table with the same keys, or else in the
+    facts. With ``read_once`` these are stored first, so that they are not parsed a second time.
+
+    ``arrange_by`` prepares the rows for a partitioned write, before the small dimensions add their
+    columns. If the last dimension is large, its join has spread the rows evenly and made them wide,
+    so they are written from there instead.
     """
-    small = [key for key, dimension in dimensions.items() if fits_broadcast(dimension)]
+    fits = run_together(facts.sparkSession, fits_broadcast, dimensions.values())
+    small = [key for key, fit in zip(dimensions, fits) if fit]
     large = [key for key in dimensions if key not in small]
+    if large and read_once:
+        facts = materialize(facts)
     for key, hot in hot_keys(facts if profile is None else profile, large).items():
         facts = salted_join(facts, dimensions[key], key, how, hot)
-    if arrange_by:
+    if arrange_by and fits[-1]:
         facts = clustered(facts, *arrange_by)
     for key in small:
-        facts = facts.join(F.broadcast(dimensions[key]), key, how)
+        facts = facts.join(F.broadcast(dimensions[key]), _join_columns(key, dimensions[key]), how)
     return facts
 
 

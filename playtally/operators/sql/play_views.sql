@@ -12,6 +12,11 @@ parsed_songs AS (
         '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) AS "\1_number"
     FROM songs
 ),
+timed_song_exports AS (
+    SELECT *, try_cast(regexp_extract(duration_ms,
+        '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) / 1000 AS seconds
+    FROM song_exports
+),
 joined_plays AS (
     SELECT *, if(duration_ms IS NULL, 0, duration_ms_number / 1000) AS seconds
     FROM clean_plays LEFT JOIN users USING (user_id) LEFT JOIN parsed_songs USING (track_id)

@@ -6,6 +6,7 @@ keys never multiply the data that is shuffled.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from playtally.operators.dimensions import repeated_users, song_rows, user_rows
 from playtally.operators.joins import join_dimensions
 from playtally.operators.sizing import fits_broadcast, never_broadcast, sized
 from playtally.sources.tables import Inputs
+from playtally.storage.scratch import materialize
 
 
 def times(measure: str, rows: str) -> Column:
@@ -26,18 +28,20 @@ def _seconds_per_play() -> Column:
     return F.when(F.col("listings").isNull(), 0.0).otherwise(F.col("listed_seconds"))
 
 
+def _weighted(plays: DataFrame, users: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
+    facts = clean_plays(plays).select(*grain, "user_id", "track_id")
+    joined = join_dimensions(facts, {"user_id": users}, profile=plays)
+    weight = F.coalesce("copies", F.lit(1))
+    return joined.withColumn("listen_count", weight).drop("user_id", "copies")
+
+
 def weighted_plays(
     inputs: Inputs, grain: Sequence[Column | str], user_attributes: Sequence[str] = ()
 ) -> DataFrame:
     """``grain`` and ``track_id`` of clean plays, with a ``listen_count`` from joining users."""
-    plays = clean_plays(inputs.plays).select(*grain, "user_id", "track_id")
     if user_attributes:
-        users = user_rows(inputs.users, *user_attributes)
-    else:
-        users = repeated_users(inputs.users)
-    joined = join_dimensions(plays, {"user_id": users}, profile=inputs.plays)
-    weight = F.coalesce("copies", F.lit(1))
-    return joined.withColumn("listen_count", weight).drop("user_id", "copies")
+        return _weighted(inputs.plays, user_rows(inputs.users, *user_attributes), grain)
+    return _weighted(inputs.plays, repeated_users(inputs.users), grain)
 
 
 def add_up(counted: DataFrame) -> DataFrame:
@@ -72,20 +76,8 @@ def genre_totals(
     )
 
 
-def song_totals(inputs: Inputs, by: Sequence[str] = ()) -> DataFrame:
-    """``song_listen_count`` per ``by``, date, genre, track and track name."""
-    tracks = add_up(weighted_plays(inputs, [*by, "date"]))
-    titles = song_rows(inputs.songs, "track_genre", "track_name")
-    count = times("listen_count", "listings").alias("song_listen_count")
-    return tracks.join(sized(titles), "track_id", "left").select(
-        *by, "date", "track_genre", "track_id", "track_name", count
-    )
-
-
-def play_totals(plays: DataFrame, songs: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
-    """``listen_count`` and ``seconds`` per ``grain``, genre and user, after joining songs only."""
+def _play_totals(plays: DataFrame, catalog: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
     facts = clean_plays(plays).select(*grain, "user_id", "track_id")
-    catalog = song_rows(songs, "track_genre")
     return (
         join_dimensions(facts, {"track_id": catalog}, profile=plays)
         .groupBy(*facts.columns[:-2], "track_genre", "user_id")
@@ -96,17 +88,54 @@ def play_totals(plays: DataFrame, songs: DataFrame, grain: Sequence[Column | str
     )
 
 
-def listener_totals(inputs: Inputs, grain: Sequence[Column | str] = ("date",)) -> DataFrame:
-    """``listen_count`` and ``seconds`` per ``grain``, genre and user, after joining both exports.
+def play_totals(plays: DataFrame, songs: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
+    """``listen_count`` and ``seconds`` per ``grain``, genre and user, after joining songs only."""
+    return _play_totals(plays, song_rows(songs, "track_genre"), grain)
 
-    Users are joined last, when even the busiest account is down to one row per group.
-    """
-    return (
-        play_totals(inputs.plays, inputs.songs, grain)
-        .join(repeated_users(inputs.users), "user_id", "left")
-        .withColumns({name: times(name, "copies") for name in ("listen_count", "seconds")})
-        .drop("copies")
-    )
+
+class Weights(NamedTuple):
+    """Both exports as counts per key: the repeated users, and the listings of each track."""
+
+    users: DataFrame
+    songs: DataFrame
+
+    @classmethod
+    def of(cls, users: DataFrame, songs: DataFrame, *song_attributes: str) -> "Weights":
+        return cls(repeated_users(users), song_rows(songs, *song_attributes))
+
+    def stored(self) -> "Weights":
+        """The same, computed once for any number of batches."""
+        return Weights(*map(materialize, self))
+
+    def song_totals(self, plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        tracks = add_up(_weighted(plays, self.users, [*by, "date"]))
+        count = times("listen_count", "listings").alias("song_listen_count")
+        return tracks.join(sized(self.songs), "track_id", "left").select(
+            *by, "date", "track_genre", "track_id", "track_name", count
+        )
+
+    def listener_totals(
+        self, plays: DataFrame, grain: Sequence[Column | str] = ("date",)
+    ) -> DataFrame:
+        """Users are joined last, when even the busiest account is down to one row per group."""
+        return (
+            _play_totals(plays, self.songs, grain)
+            .join(self.users, "user_id", "left")
+            .withColumns({name: times(name, "copies") for name in ("listen_count", "seconds")})
+            .drop("copies")
+        )
+
+
+def song_totals(inputs: Inputs, by: Sequence[str] = ()) -> DataFrame:
+    """``song_listen_count`` per ``by``, date, genre, track and track name."""
+    weights = Weights.of(inputs.users, inputs.songs, "track_genre", "track_name")
+    return weights.song_totals(inputs.plays, by)
+
+
+def listener_totals(inputs: Inputs, grain: Sequence[Column | str] = ("date",)) -> DataFrame:
+    """``listen_count`` and ``seconds`` per ``grain``, genre and user, with both exports joined."""
+    weights = Weights.of(inputs.users, inputs.songs, "track_genre")
+    return weights.listener_totals(inputs.plays, grain)
 
 
 def merge_listener_totals(totals: DataFrame, grain: Sequence[str] = ("date",)) -> DataFrame:

@@ -9,7 +9,7 @@ from playtally.operators.cleaning import clean_plays, is_prompt
 from playtally.operators.kpis import genre_ranking
 from playtally.operators.tallies import genre_totals
 from playtally.sources.tables import Inputs, read_inputs
-from playtally.storage import parquet
+from playtally.storage import parquet, play_history
 from playtally.storage.scratch import new_folder
 
 
@@ -25,13 +25,18 @@ def build_prompt_ranking(inputs: Inputs, table: str) -> DataFrame:
     return parquet.overwrite(ranking, table, ["date"])
 
 
-def backfill(inputs: Inputs, table: str, first: date, last: date) -> None:
-    """Replace the dates from ``first`` to ``last`` whole, from all plays; touch no other date."""
+def backfill(
+    history: str, users: DataFrame, songs: DataFrame, table: str, first: date, last: date
+) -> None:
+    """Replace the dates from ``first`` to ``last`` whole, and touch no other date.
+
+    ``history`` is a table of clean plays by day, of which only those days are read.
+    """
     if first > last:
         raise ValueError(f"the first date, {first}, lies after the last, {last}")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    in_range = clean_plays(inputs.plays).where(F.col("date").between(first, last))
-    ranking = _ranking(inputs.with_plays(in_range), backfilled=True)
+    in_range = play_history.read_days(users.sparkSession, history, days)
+    ranking = _ranking(Inputs(in_range, users, songs), backfilled=True)
     stored_days = parquet.stored_values(ranking.sparkSession, table, "date", days)
     parquet.rebuild_partitions(ranking, table, "date", stored_days)
 
@@ -45,6 +50,8 @@ def backfill_date_range(
 ) -> DataFrame:
     """Store the ranking of prompt plays, backfill a range of dates and return the table."""
     inputs, table = read_inputs(spark, data_dir), table or new_folder(spark, "ranking")
-    schema = build_prompt_ranking(inputs, table).schema
-    backfill(inputs, table, first, last)
+    history = new_folder(spark, "clean-plays")
+    stored = play_history.write_history(inputs.plays, history)
+    schema = build_prompt_ranking(inputs.with_plays(stored), table).schema
+    backfill(history, inputs.users, inputs.songs, table, first, last)
     return parquet.read_stored(spark, table, schema)

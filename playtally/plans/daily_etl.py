@@ -14,7 +14,6 @@ from playtally.operators.enrichment import processed_rows, processed_schema, tod
 from playtally.operators.kpis import as_items
 from playtally.plans import kpi_outputs
 from playtally.plans.kpi_outputs import Partitions, Progress, log_stored
-from playtally.session import run_all
 from playtally.sources.landing import read_data_root
 from playtally.sources.tables import Inputs
 from playtally.storage import parquet, paths
@@ -39,6 +38,7 @@ class _Run:
     outputs: Outputs
     run_date: date
     run_id: str | None
+    one_row_per_key: bool
     on_stored: Progress
 
     def pending(self, stage: str, sources: Sequence[int]) -> list[int]:
@@ -52,8 +52,11 @@ class _Run:
         if not (pending := self.pending(PROCESSED, sources)):
             return
         plays = inputs.plays.where(F.col("source_no").isin(pending)).drop("delivery_date")
-        rows = processed_rows(inputs.with_plays(plays), self.run_date, ["source_no", "listen_date"])
-        parquet.overwrite_each(rows, self.outputs.processed, "source_no", pending, "listen_date")
+        with kpi_outputs.reported(inputs.with_plays(plays), pending) as counted:
+            to_join = _with_one_row_per_key(counted) if self.one_row_per_key else counted
+            rows = processed_rows(to_join, self.run_date, ["source_no", "listen_date"])
+            table = self.outputs.processed
+            parquet.overwrite_each(rows, table, "source_no", pending, "listen_date")
         for source_no in pending:
             self._mark(PROCESSED, source_no)
         self.on_stored(self.outputs.processed)
@@ -101,19 +104,15 @@ def run_daily_etl(
     keep what it had finished. ``one_row_per_key`` first reduces users and songs to one row per id,
     so that no play is multiplied. Returns the sources that were not skipped.
     """
-    run = _Run(spark, Outputs(output_root or data_root), run_date or today(), run_id, on_stored)
+    outputs = Outputs(output_root or data_root)
+    run = _Run(spark, outputs, run_date or today(), run_id, one_row_per_key, on_stored)
     try:
         inputs, sources = read_data_root(spark, data_root, required_sources, skip_bad_files)
         unfinished = run.pending(FINISHED, sources)
         if sources and not unfinished:
             log.info("run %s has already finished", run_id)
             return sources
-        to_join = _with_one_row_per_key(inputs) if one_row_per_key else inputs
-        run_all(
-            spark,
-            lambda: kpi_outputs.report_inputs(inputs),
-            lambda: run.store_processed(to_join, unfinished),
-        )
+        run.store_processed(inputs, unfinished)
         run.store_kpis(unfinished)
     except Exception as error:
         log.error("the KPI job on %s failed: %s", data_root, error)

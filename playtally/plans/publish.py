@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.layout import Outputs
-from playtally.plans.kpi_outputs import kpis_of_processed, report_inputs, store_tables, with_keys
+from playtally.plans.kpi_outputs import kpis_of_processed, reported, store_tables, with_keys
 from playtally.plans.processed import read_processed, write_processed
 from playtally.plans.restore import restore_data_root
 from playtally.plans.store_load import list_items, read_store, upsert_tables
@@ -27,9 +27,8 @@ def publish_all_sources(
     Returns, per KPI, the number of rows put and of rows without a key.
     """
     outputs, raw = Outputs(output_root or data_root), raw_files(spark, data_root)
-    inputs = read_data_root(spark, data_root, skip_bad_files=False).inputs
-    report_inputs(inputs)
-    write_processed(inputs, outputs.processed, run_date)
+    with reported(*read_data_root(spark, data_root, skip_bad_files=False)) as inputs:
+        write_processed(inputs, outputs.processed, run_date)
     tables = kpis_of_processed(read_processed(spark, outputs.processed))
     store_tables(tables, outputs.kpi)
     counts = upsert_tables(spark, with_keys(tables), outputs)

@@ -20,6 +20,7 @@ from playtally.plans.store_load import list_items, read_store, store_table
 from playtally.session import run_together
 from playtally.sources.tables import Inputs, read_inputs
 from playtally.storage import parquet, paths
+from playtally.storage.play_history import replace_load
 from playtally.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ def add_delivery(inputs: Inputs, delivery: date, outputs: Outputs) -> list[date]
     """Add one delivery's plays, and return the days that were recomputed.
 
     Plays without a ``delivery_date``, as read from a single data root, are taken to belong to it.
+    If it was added before, the days that only its earlier version touched are recomputed too.
     """
     spark, mark = inputs.plays.sparkSession, _history_mark(outputs)
     if paths.exists(spark, mark) and str(delivery) <= paths.read_text(spark, mark):
@@ -56,9 +58,10 @@ def add_delivery(inputs: Inputs, delivery: date, outputs: Outputs) -> list[date]
     belongs = F.col("delivery_date").isNull() | (F.col("delivery_date") == delivery)
     plays = inputs.plays.where(belongs).withColumn("delivery_date", F.lit(delivery))
     rows = processed_rows(inputs.with_plays(plays)).withColumn("load", F.lit(str(delivery)))
-    days = parquet.replace_and_list(rows, outputs.processed, ["listen_date", "load"])
+    days = replace_load(rows, outputs.processed, "listen_date", str(delivery))
     touched = parquet.read_partitions(spark, outputs.processed, rows.schema, "listen_date", days)
-    parquet.replace_partitions(_measures(touched, delivery), outputs.kpi(MEASURES_TABLE), ["date"])
+    measures = _measures(touched, delivery)
+    parquet.rebuild_partitions(measures, outputs.kpi(MEASURES_TABLE), "date", days)
     log.info("delivery %s: recomputed %d days", delivery, len(days))
     return days
 

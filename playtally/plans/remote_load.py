@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.kpis import Kpi, KpiTables
+from playtally.operators.kpis import KPIS, Kpi, KpiTables
 from playtally.operators.ranking import first_per_group
 from playtally.plans.kpi_outputs import kpis_of_inputs, with_keys
 from playtally.plans.store_load import list_items
 from playtally.session import run_together
-from playtally.sources.tables import read_inputs
+from playtally.sources.tables import read_inputs, read_table, table_path
 from playtally.storage import paths, remote
 from playtally.storage.clients import ObjectStoreClient
 from playtally.storage.keyed_table import LoadCounts
@@ -36,15 +36,24 @@ def load_remote(
     return dict(run_together(spark, load, exports))
 
 
+def _capacities(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    if not paths.exists(spark, table_path(data_dir, "store_capacity")):
+        return {}
+    loaded = F.col("kpi").isin([kpi.name for kpi in KPIS])
+    return dict(read_table(spark, data_dir, "store_capacity").where(loaded).distinct().collect())
+
+
 def remote_store_paced_load(
     spark: SparkSession, data_dir: str, connect: remote.Connect | None = None, share: float = 1.0
 ) -> DataFrame:
     """Put the keyed KPIs of all sources into an outside service and fetch the items back.
 
-    Without ``connect``, the service is an object store in a new shared folder.
+    Without ``connect``, the service is an object store in a new shared folder, and the table
+    ``store_capacity`` says how many items a second each KPI may put there.
     """
-    bucket = paths.qualified(spark, new_folder(spark, "object-store"))
-    connect = connect or partial(ObjectStoreClient, bucket)
+    if connect is None:
+        bucket = paths.qualified(spark, new_folder(spark, "object-store"))
+        connect = partial(ObjectStoreClient, bucket, capacities=_capacities(spark, data_dir))
     exports = with_keys(kpis_of_inputs(read_inputs(spark, data_dir)))
     load_remote(spark, exports, connect, share)
     fetched = {}

@@ -39,10 +39,11 @@ def audit_outputs(spark: SparkSession, outputs: Outputs) -> DataFrame:
 
 
 def etl_restart_after_stop(
-    spark: SparkSession, data_dir: str, stop_after: str = "kpi_data/genre_listen_count"
+    spark: SparkSession, data_dir: str, stop_after: str = "processed_data"
 ) -> DataFrame:
     """Stop the main job after one of its tables, restart it, run it again, and audit the result.
 
+    By default it stops before any KPI table is stored, so only a working restart passes the audit.
     The drill works on a copy of the input, whose raw files are archived only after the last run.
     """
     root = new_folder(spark, "restart-drill")

@@ -4,17 +4,19 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from playtally.layout import Outputs
 from playtally.sources.landing import read_delivered, read_manifest
 from playtally.sources.tables import table_path
-from playtally.storage import parquet, paths
+from playtally.storage import parquet, paths, play_history
 from playtally.storage.scratch import materialize
 
 
 def import_delivery(spark: SparkSession, data_root: str, delivery: date, data_dir: str) -> None:
     """Add the delivery in ``data_root`` to the tables; importing it again replaces its rows.
 
-    Plays are kept as delivered, dirty ones included. The users and songs tables take the
-    delivery's exports unless a later delivery has been imported already.
+    Plays are kept as delivered, dirty ones included, and the clean ones also by the day they were
+    played. Every export is kept, and the users and songs tables take the delivery's unless a later
+    delivery has been imported already.
     """
     manifest = materialize(read_manifest(spark, data_root))
     plays, users, songs = read_delivered(spark, data_root, manifest).inputs
@@ -22,6 +24,12 @@ def import_delivery(spark: SparkSession, data_root: str, delivery: date, data_di
     for name, rows in {"plays": plays, "landing_files": manifest}.items():
         path = f"{table_path(data_dir, name)}/{partition}"
         parquet.write_table(rows.drop("delivery_date"), path)
+    stored = spark.read.parquet(f"{table_path(data_dir, 'plays')}/{partition}")
+    play_history.add_to_history(stored, delivery, Outputs(data_dir).clean_plays)
+    users, songs = (
+        parquet.overwrite(rows, f"{table_path(data_dir, name)}/export_date={delivery}")
+        for name, rows in {"user_exports": users, "song_exports": songs}.items()
+    )
     if partition == max(paths.children(spark, table_path(data_dir, "plays"))):
         parquet.write_table(users, table_path(data_dir, "users"))
         parquet.write_table(songs, table_path(data_dir, "songs"))

@@ -44,6 +44,11 @@ RAW_PLAY_FIELDS = {
     "source_no": "int",
     "delivery_date": "date",
 }
+# Successive exports in one table, each dated by the first delivery that brought it.
+USER_EXPORT_FIELDS = {**USER_FIELDS, "export_date": "date"}
+SONG_EXPORT_FIELDS = {**SONG_FIELDS, "export_date": "date"}
+# Items per second that each table of the outside key-value service takes.
+CAPACITY_FIELDS = {"kpi": "string", "write_capacity": "int"}
 # One row per file of a delivery.
 MANIFEST_FIELDS = {
     "delivery_date": "date",

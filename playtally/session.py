@@ -1,9 +1,10 @@
 """Session set-up, and running several Spark jobs side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
-_SETTINGS_LOCK = RLock()
+_SETTINGS_LOCK = Lock()
+# Per session and setting, the number of open ``default_settings`` blocks that rely on it.
+_BORROWERS: Counter = Counter()
 
 # All of these only tune speed and display; no result depends on them.
 STARTUP_SETTINGS = {
@@ -58,14 +61,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use the settings inside the block, unless the user has chosen other values."""
+    """Use the settings inside the block, unless the user has chosen other values.
+
+    Blocks may overlap in several threads; a setting then lasts until the last of them ends.
+    """
     with _SETTINGS_LOCK:
-        applied = _set_where_unset(spark, settings)
-        try:
-            yield
-        finally:
-            for name in applied:
-                spark.conf.unset(name)
+        shared = [name for name in settings if _BORROWERS[id(spark), name]]
+        borrowed = [(id(spark), name) for name in (*shared, *_set_where_unset(spark, settings))]
+        _BORROWERS.update(borrowed)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _BORROWERS.subtract(borrowed)
+            for session, name in borrowed:
+                if not _BORROWERS[session, name]:
+                    spark.conf.unset(name)
 
 
 def run_together(

@@ -12,6 +12,9 @@ TABLE_FIELDS = {
     "plays": schemas.RAW_PLAY_FIELDS,
     "users": schemas.USER_FIELDS,
     "songs": schemas.SONG_FIELDS,
+    "user_exports": schemas.USER_EXPORT_FIELDS,
+    "song_exports": schemas.SONG_EXPORT_FIELDS,
+    "store_capacity": schemas.CAPACITY_FIELDS,
     "landing_files": schemas.MANIFEST_FIELDS,
     "plays_csv": schemas.LINE_FIELDS,
     "users_csv": schemas.LINE_FIELDS,

@@ -15,15 +15,23 @@ READ_PAUSE_SECONDS = 0.1
 
 
 class ObjectStoreClient:
-    """A bucket or shared folder as the service: one object per item, named by its key's hash."""
+    """A bucket or shared folder as the service: one object per item, named by its key's hash.
 
-    def __init__(self, uri: str, items_per_second: float = OBJECT_WRITES_PER_SECOND) -> None:
+    A table takes ``items_per_second``, unless ``capacities`` grants it another rate.
+    """
+
+    def __init__(
+        self,
+        uri: str,
+        items_per_second: float = OBJECT_WRITES_PER_SECOND,
+        capacities: Mapping[str, float] | None = None,
+    ) -> None:
         self._root = open_root(uri)
-        self._items_per_second = items_per_second
+        self._items_per_second, self._capacities = items_per_second, capacities or {}
         self._tables: set[str] = set()
 
     def write_capacity(self, table: str) -> float:
-        return self._items_per_second
+        return self._capacities.get(table, self._items_per_second)
 
     def put(self, table: str, items: Mapping[str, str]) -> Collection[str]:
         if table not in self._tables:

@@ -1,6 +1,7 @@
 """Small metadata operations, through the same Hadoop file systems that Spark reads and writes."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +61,31 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder, relative to it, that fit a pattern with wildcards."""
+    system, location = locate(spark, f"{without_wildcards(folder)}/{pattern}")
+    found = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found)
+
+
+def visible_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Each file below a folder that Spark would read: its relative path and its time in ms."""
+    system, location = locate(spark, folder)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        if (name := status.getPath().getName()).startswith((".", "_")):
+            continue
+        if status.isDirectory():
+            below = visible_files(spark, f"{folder}/{name}")
+            yield from ((f"{name}/{path}", modified) for path, modified in below)
+        else:
+            yield name, status.getModificationTime()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing lies yet."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")

@@ -155,6 +155,23 @@ _SONGS = [
     song(None, "rock", "1000", id=11, track_name="One", artists="Kit"),
     song(None, None, None),
 ]
+# Account 2 closes, 4 misses one export, and 9 is only ever in the first. No export precedes 2 June.
+_USER_EXPORTS = {
+    june(2): [*_USERS, (9, "Gone", 50, "Norland", june(1))],
+    june(26): [*_USERS[:5], (1, "Ash", 31, "Sudia", june(3))],
+    july(10): [user for user in _USERS if user[0] != 2],
+}
+# Track b leaves and returns; at last d changes its genre, g loses a copy and f only its title.
+_SONG_EXPORTS = {
+    june(2): _SONGS,
+    june(27): [row for row in _SONGS if row[1] != "b"],
+    july(1): [*_SONGS, _SONGS[10]],
+    july(15): [
+        *(row for row in _SONGS if row[1] not in ("d", "f")),
+        song("d", "blues", "0", id=6),
+        song("f", "rock", "1", id=8, track_name="Seven"),
+    ],
+}
 _HEADERS = {path: lines[0] for path, lines in DELIVERY.items()}
 _DELIVERIES = {
     june(1): _HEADERS | {"raw_data/_READY": None, "raw_data/x/raw_data/old [1].csv": PLAY_HEADER},
@@ -203,6 +220,9 @@ ODD_TABLES = {
     "plays": _PLAYS,
     "users": _USERS,
     "songs": _SONGS,
+    "user_exports": [(*row, day) for day, rows in _USER_EXPORTS.items() for row in rows],
+    "song_exports": [(*row, day) for day, rows in _SONG_EXPORTS.items() for row in rows],
+    "store_capacity": [("top_genres", 400), ("unused", 1)],
     "landing_files": [
         (day, path, header, datetime(day.year, day.month, day.day, 2))
         for day, headers in _DELIVERIES.items()

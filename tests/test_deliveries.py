@@ -7,17 +7,21 @@ import pytest
 
 from playtally import layout
 from playtally.cli import main
+from playtally.definitions import definition
 from playtally.errors import InputError
 from playtally.plans import deliveries
 from playtally.plans.archiving import archive_inventory
 from playtally.plans.deliveries import Retry, run_delivery, run_landing_area
+from playtally.plans.delivery_outputs import deliveries_with_own_exports, run_with_own_exports
+from playtally.plans.processed import read_processed_day
 from playtally.plans.restore import restore_deliveries
 from playtally.plans.store_load import load_source
 from playtally.sources.landing import read_delivered, read_manifest
 from playtally.sources.tables import read_tables
+from playtally.storage import parquet, paths
 from playtally.storage.archive import archive_raw
-from tests.compare import tuples
-from tests.samples import DELIVERY, files_under, june, write_files
+from tests.compare import assert_same_rows, run_sql, tuples
+from tests.samples import DELIVERY, files_under, july, june, write_files
 
 AT_ONCE = Retry(delay_seconds=0)
 
@@ -42,7 +46,7 @@ def test_a_stage_is_retried_three_times_but_not_for_bad_input():
 def test_a_sound_delivery_is_processed_and_then_archived(spark, tmp_path):
     root = write_files(tmp_path / "in", DELIVERY)
     raw = files_under(tmp_path / "in/raw_data")
-    assert main(["run", root, "--output", f"{tmp_path}/out"], spark) == 0
+    assert main(["run", root, "--output", f"{tmp_path}/out", "--retry-delay", "0"], spark) == 0
     assert files_under(tmp_path / "out/keyed_exports/top_songs/source_no=2")
     assert files_under(tmp_path / "in/archived_data") == raw
 
@@ -110,6 +114,60 @@ def test_failed_deliveries_block_no_other_and_are_taken_up_once_repaired(spark,
     assert load_source(spark, str(output), 2, delivery=june(27))["genre_listen_count"] == (1, 0)
 
 
+@pytest.mark.parametrize(
+    ("step", "table"),
+    [
+        ((parquet, "write_table"), "processed_data"),
+        ((parquet, "replace_partitions"), "kpi_data/top_songs"),
+        ((parquet, "replace_partitions"), "keyed_exports/top_genres"),
+        ((paths, "move"), "keyed_exports/top_genres"),
+    ],
+)
+def test_a_delivery_that_fails_at_any_write_leaves_nothing(
+    spark, tmp_path, monkeypatch, step, table
+):
+    def failing(first, path: str, *others):
+        if table in path:
+            raise OSError("made-up failure")
+        return original(first, path, *others)
+
+    original, landing = getattr(*step), tmp_path / "landing"
+    monkeypatch.setattr(*step, failing)
+    write_files(landing / "2024-06-26", DELIVERY)
+    delivered = files_under(tmp_path)
+    outcomes = run_landing_area(spark, str(landing), f"{tmp_path}/out", Retry(times=0))
+    assert tuples(outcomes) == [(june(26), "failed", 0, 0, 0)]
+    assert files_under(tmp_path) == delivered
+
+
+def test_a_failed_archive_is_told_from_a_failed_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "archive_files", lambda *_: flaky([OSError()])())
+    write_files(tmp_path / "2024-06-26", DELIVERY)
+    outcomes = run_landing_area(spark, str(tmp_path), f"{tmp_path}/out", Retry(times=0))
+    assert tuples(outcomes) == [(june(26), "not_archived", 6, 4, 0)]
+
+
+def test_deliveries_that_wait_together_keep_their_own_catalogs(spark, tmp_path):
+    relabelled = [line.replace("rock", "metal") for line in DELIVERY[layout.SONGS_FILE]]
+    write_files(tmp_path / "2024-06-26", DELIVERY)
+    write_files(tmp_path / "2024-06-27", DELIVERY | {layout.SONGS_FILE: relabelled})
+    run_landing_area(spark, str(tmp_path), f"{tmp_path}/out")
+    day = read_processed_day(spark, f"{tmp_path}/out/processed_data", june(25))
+    genres = day.where("track_id = 'a'").groupBy("delivery_date", "track_genre").count()
+    assert tuples(genres) == [(june(26), "rock", 4), (june(27), "metal", 4)]
+    assert {file.split("/")[-2] for file in day.inputFiles()} == {"listen_date=2024-06-25"}
+    with pytest.raises(InputError, match="is not partitioned"):
+        read_processed_day(spark, f"{tmp_path}/out", june(25))
+
+
+def test_deliveries_give_the_same_rows_in_any_order_and_when_run_again(spark, odd_tables, tmp_path):
+    assert run_with_own_exports(spark, odd_tables, str(tmp_path), [july(15)]) == [july(15)]
+    assert july(15) not in run_with_own_exports(spark, odd_tables, str(tmp_path))
+    run_with_own_exports(spark, odd_tables, str(tmp_path), [june(26)])
+    stored = deliveries_with_own_exports(spark, odd_tables, str(tmp_path))
+    assert_same_rows(stored, run_sql(definition(deliveries_with_own_exports), odd_tables))
+
+
 def test_plays_restored_as_files_in_parts_read_back_the_same(spark, odd_tables, tmp_path):
     tables = read_tables(spark, odd_tables, "landing_files", "plays")
     manifest, plays = (table.where("delivery_date = '2024-06-26'") for table in tables)

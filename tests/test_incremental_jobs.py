@@ -1,5 +1,7 @@
 """Jobs that change or read only some days of a stored table."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +10,12 @@ from playtally import layout
 from playtally.cli import main
 from playtally.layout import Outputs
 from playtally.operators.kpis import MEASURES_TABLE, UNIQUE_LISTENERS
-from playtally.plans import backfill, processed, refresh
+from playtally.plans import backfill, catalog_refresh, processed, refresh
+from playtally.plans.catalog_history import CatalogHistory, catalog_version_history
 from playtally.plans.store_load import read_store
 from playtally.plans.store_merges import upsert_last_wins
 from playtally.sources.tables import read_inputs, read_table
+from playtally.storage import parquet
 from tests.compare import assert_same_rows, tuples
 from tests.samples import DELIVERY, PLAY_HEADER, USER_HEADER, files_under, july, june, write_files
 
@@ -54,7 +58,87 @@ def test_a_backfill_rewrites_only_its_range(spark, odd_tables, tmp_path):
     assert main(["backfill", odd_tables, str(tmp_path), "2024-06-01", "2024-06-24"], spark) == 0
     assert changed_folders(before, files_under(tmp_path)) == {"date=2024-06-01", "date=2024-06-24"}
     with pytest.raises(ValueError, match="lies after"):
-        backfill.backfill(inputs, str(tmp_path), june(2), june(1))
+        backfill.backfill("history", *inputs[1:], str(tmp_path), june(2), june(1))
+
+
+def test_a_backfill_of_imported_plays_reads_only_its_days(spark, tmp_path, monkeypatch):
+    def recording(inputs):
+        read.extend(inputs.plays.inputFiles())
+        return genre_totals(inputs)
+
+    read, genre_totals, tables = [], backfill.genre_totals, f"{tmp_path}/tables"
+    monkeypatch.setattr(backfill, "genre_totals", recording)
+    assert main(["import", write_files(tmp_path, DELIVERY), "2024-06-26", tables], spark) == 0
+    assert main(["backfill", tables, f"{tmp_path}/ranking", *["2024-06-24"] * 2], spark) == 0
+    assert {file.split("/")[-3] for file in read} == {"date=2024-06-24"}
+    assert tuples(spark.read.parquet(f"{tmp_path}/ranking"), "track_genre") == [("jazz",)]
+
+
+def test_a_corrected_delivery_leaves_nothing_of_its_earlier_version(spark, tmp_path):
+    outputs = Outputs(f"{tmp_path}/out")
+    for day in (20, 25):
+        plays = {layout.play_file(1): [PLAY_HEADER, f"1,a,2024-06-{day}"]}
+        root = write_files(tmp_path / "in", DELIVERY | plays)
+        assert main(["refresh", root, "2024-06-26", outputs.root, "--store"], spark) == 0
+    measures = spark.read.parquet(outputs.kpi(MEASURES_TABLE))
+    assert tuples(measures, "date", "listen_count") == [(june(25), 2)]
+    assert tuples(read_store(spark, outputs)[UNIQUE_LISTENERS], "date") == [(june(25),)]
+
+
+def test_a_new_catalog_rewrites_only_the_days_of_changed_tracks(
+    spark, odd_tables, tmp_path, monkeypatch
+):
+    inputs, outputs = read_inputs(spark, odd_tables), Outputs(str(tmp_path))
+    assert main(["recatalog", odd_tables, outputs.root], spark) == 0
+    tables = [tmp_path / "processed_data", tmp_path / "kpi_data" / MEASURES_TABLE]
+    before = [files_under(table) for table in tables]
+    newer = inputs.songs.where("track_id != 'e'").withColumn("track_name", F.lit("Renamed"))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(catalog_refresh, "measures_of_processed", lambda _: 1 / 0)
+        catalog_refresh.apply_catalog(outputs.root, newer)
+    assert catalog_refresh.apply_catalog(outputs.root, newer) == [date(2024, 5, 31)]
+    changed = [changed_folders(old, files_under(table)) for old, table in zip(before, tables)]
+    assert changed == [{"listen_date=2024-05-31"}, {"date=2024-05-31"}]
+    refreshed = spark.read.parquet(str(tables[1])).where("refreshed")
+    assert tuples(refreshed, "track_genre", "listen_count") == [(None, 2)]
+    everything = files_under(tmp_path)
+    assert catalog_refresh.apply_catalog(outputs.root, newer) == []
+    assert files_under(tmp_path) == everything
+
+
+def test_the_catalog_history_is_the_same_when_exports_come_one_by_one(spark, odd_tables, tmp_path):
+    exports = read_table(spark, odd_tables, "song_exports")
+    history = CatalogHistory(spark, str(tmp_path))
+    for day in (june(2), june(27), july(1), july(15)):
+        assert history.add(exports.where(F.col("export_date") == day)) == [day]
+    stored = files_under(tmp_path)
+    assert history.add(exports) == [] and files_under(tmp_path) == stored
+    assert_same_rows(history.read(), catalog_version_history(spark, odd_tables))
+    returning = history.read().where("track_id = 'b' AND track_genre = 'rock'")
+    runs = tuples(returning, "valid_from", "valid_to", "export_count")
+    assert runs == [(june(2), june(27), 1), (july(1), None, 2)]
+
+
+def test_a_stopped_erasure_loses_nothing_and_then_leaves_no_trace(
+    spark, odd_tables, tmp_path, monkeypatch
+):
+    def stop_between_removing_and_renaming(rows, path: str, *_) -> None:
+        parquet.write_table(rows.drop("delivery_date").limit(0), f"{path}/delivery_date=2024-06-26")
+        raise OSError("made-up power cut")
+
+    plays = read_table(spark, odd_tables, "plays")
+    parquet.write_table(plays, str(tmp_path), ["delivery_date"])
+    before, command = files_under(tmp_path), ["erase", odd_tables, str(tmp_path)]
+    with monkeypatch.context() as stopped, pytest.raises(OSError):
+        stopped.setattr(parquet, "rebuild_partitions", stop_between_removing_and_renaming)
+        main(command, spark)
+    assert main(command, spark) == 0
+    closed = F.col("user_id").isin(2, 9).eqNullSafe(True)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), plays.where(~closed))
+    for file in tmp_path.rglob("*.parquet"):
+        assert not {2, 9} & set(pq.ParquetFile(file).read()["user_id"].to_pylist())
+    rewritten = {f"delivery_date={day}" for (day,) in tuples(plays.where(closed), "delivery_date")}
+    assert changed_folders(before, files_under(tmp_path)) == {*rewritten, "_erasure"}
 
 
 def test_one_day_is_read_from_its_own_files_only(spark, odd_tables, tmp_path):

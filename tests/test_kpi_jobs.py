@@ -6,18 +6,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from playtally import layout
 from playtally.cli import main
 from playtally.errors import InputError, LoadError
 from playtally.layout import Outputs
+from playtally.operators import joins
 from playtally.operators.kpis import GENRE_LISTEN_COUNT
+from playtally.plans import restart_drill
 from playtally.plans.daily_etl import run_daily_etl
 from playtally.plans.kpi_outputs import read_exports
 from playtally.plans.processed import read_processed_day
 from playtally.plans.publish import publish_all_sources
 from playtally.plans.restart_drill import audit_outputs
 from playtally.plans.store_load import load_source, store_table
+from playtally.storage import parquet
 from playtally.storage.keyed_table import KeyedTable
 from tests.compare import tuples
 from tests.samples import DELIVERY, PLAY_HEADER, files_under, july, june, write_files
@@ -99,6 +103,34 @@ def test_a_restart_keeps_finished_tables_and_replaces_half_written_ones(spark, t
     assert files_under(tmp_path) == everything
 
 
+def test_the_restart_drill_fails_if_the_restart_does_nothing(spark, odd_tables, monkeypatch):
+    def first_attempt_only(*arguments, **options):
+        if "on_stored" in options:
+            run_daily_etl(*arguments, **options)
+
+    monkeypatch.setattr(restart_drill, "run_daily_etl", first_attempt_only)
+    with pytest.raises(AnalysisException, match="genre_listen_count"):
+        restart_drill.etl_restart_after_stop(spark, odd_tables)
+
+
+def test_without_broadcasts_plays_are_parsed_once_and_shuffled_twice(
+    awkward_spark, tmp_path, monkeypatch, capsys, caplog
+):
+    def explained(write):
+        return lambda rows, *others: (rows.explain(), write(rows, *others))[1]
+
+    for module, name in ((joins, "materialize"), (joins, "hot_keys"), (parquet, "overwrite_each")):
+        monkeypatch.setattr(module, name, explained(getattr(module, name)))
+    caplog.set_level(logging.INFO, "playtally")
+    run_daily_etl(awkward_spark, write_files(tmp_path, DELIVERY))
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan csv") == len(DELIVERY)
+    # Each of the two joins shuffles the plays and one export.
+    assert plans.count("Exchange hashpartitioning") == 4
+    assert {"streams1: 7 rows", "streams1: 1 nulls in user_id"} <= set(caplog.messages)
+    assert tuples(audit_outputs(awkward_spark, Outputs(str(tmp_path)))) == AUDIT
+
+
 def test_exports_can_be_reduced_to_one_row_per_id(spark, tmp_path):
     doubled = {p: DELIVERY[p] + DELIVERY[p][1:] for p in (layout.USERS_FILE, layout.SONGS_FILE)}
     root = write_files(tmp_path, DELIVERY | doubled)

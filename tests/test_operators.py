@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.definitions import definition
 from playtally.operators import joins, sizing, tallies
+from playtally.operators.bloom import possible_matches
 from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import hot_keys, join_dimensions, salted_join
 from playtally.operators.ranking import exact_median, rank_large_groups
@@ -128,11 +129,28 @@ def test_a_play_runs_until_its_track_ends_and_is_heard_until_the_next_starts(spa
         (june(25), "rock", 1, 100, 100, 0),
     ]
     assert tuples(playback.daily_peaks(plays, songs)) == [
-        (june(24), 3, datetime(2024, 6, 24, 23, 59, 10)),
-        (june(25), 3, datetime(2024, 6, 25)),
+        (june(24), 2, datetime(2024, 6, 24, 23, 59, 10)),
+        (june(25), 2, datetime(2024, 6, 25)),
     ]
 
 
+def test_a_play_of_72_hours_runs_on_four_days(spark):
+    plays = frame(spark, [(1, "a", "2024-06-24 12:00:00", 1, june(26))], **RAW_PLAY_FIELDS)
+    songs = frame(spark, [song("a", "drone", str(72 * 3_600_000))], **SONG_FIELDS)
+    assert tuples(playback.daily_peaks(plays, songs)) == [
+        (june(24), 1, datetime(2024, 6, 24, 12)),
+        *((june(day), 1, datetime(2024, 6, day)) for day in (25, 26, 27)),
+    ]
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_others_without_a_shuffle(awkward_spark, plan):
+    rows, wanted = awkward_spark.range(300_000), awkward_spark.range(0, 300_000, 10)
+    passed = possible_matches(rows, wanted, ["id"])
+    assert plan(passed).count("hashpartitioning") == 1 and "BroadcastHashJoin" in plan(passed)
+    matches, others = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matches == 30_000 and others < 30
+
+
 def test_exact_median_equals_that_of_the_expanded_values(spark):
     rng = random.Random(1)
     rows = [(g, rng.uniform(0, 6), rng.randint(1, 4)) for g in range(40) for _ in range(g + 1)]
