@@ -9,23 +9,36 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.catalog import find_queries, parameters, parse_arguments
 from playtally.errors import InputError, LoadError
 from playtally.layout import Outputs
+from playtally.operators.cleaning import parse_plays
 from playtally.operators.enrichment import matched_plays
-from playtally.operators.kpis import KPIS
-from playtally.plans import backfill, daily_etl, deliveries, processed, publish, refresh, store_load
+from playtally.operators.kpis import KPIS, MEASURES_TABLE
+from playtally.plans import (
+    backfill,
+    catalog_refresh,
+    daily_etl,
+    deliveries,
+    erasure,
+    processed,
+    publish,
+    refresh,
+    store_load,
+)
 from playtally.plans.kpi_outputs import read_exports
 from playtally.plans.remote_load import load_remote
 from playtally.plans.table_import import import_delivery
 from playtally.session import build_session
 from playtally.sources import landing
 from playtally.sources.inbox import Inbox
-from playtally.storage import paths
+from playtally.sources.tables import read_inputs, read_table
+from playtally.storage import paths, play_history
 from playtally.storage.archive import archive_raw
 from playtally.storage.clients import DynamoDbClient, ObjectStoreClient
-from playtally.storage.scratch import materialize
+from playtally.storage.scratch import materialize, new_folder
 from playtally.streaming import ingest, kpis, monitor, windows
 
 log = logging.getLogger(__name__)
@@ -112,8 +125,28 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of days in a stored genre ranking."""
-    inputs = landing.read_data_root(spark, args.data_dir).inputs
-    backfill.backfill(inputs, args.table, args.first, args.last)
+    plays, users, songs = read_inputs(spark, args.data_dir)
+    if not paths.exists(spark, history := Outputs(args.data_dir).clean_plays):
+        log.warning("%s was not filled by import, so all its plays are read", args.data_dir)
+        in_range = parse_plays(plays).where(F.col("date").between(args.first, args.last))
+        play_history.write_history(in_range, history := new_folder(spark, "clean-plays"))
+    backfill.backfill(history, users, songs, args.table, args.first, args.last)
+
+
+def _recatalog(spark: SparkSession, args: Namespace) -> None:
+    """Apply the current songs export to stored KPIs; the first call builds them."""
+    inputs, outputs = read_inputs(spark, args.data_dir), Outputs(args.output_root)
+    if paths.exists(spark, outputs.kpi(MEASURES_TABLE)):
+        catalog_refresh.apply_catalog(outputs.root, inputs.songs)
+    else:
+        catalog_refresh.build_with_catalog(inputs, outputs)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the accounts that the latest users export lacks from a table partitioned by date."""
+    accounts = erasure.closed_accounts(read_table(spark, args.data_dir, "user_exports"))
+    table = erasure.DatedTable.stored_at(spark, args.table)
+    _emit(erasure.erase_and_account(table, accounts).orderBy("date"), args)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -130,7 +163,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     inbox = Inbox(spark, args.data_root, args.format, args.files_per_batch)
     job = job_class(inbox, args.output_root, **exports)
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.follow(args.every)
     else:
         job.run()
 
@@ -194,7 +227,7 @@ ARGUMENTS = {
     "--key": {"action": "append", "help": "a key such as rock#2024-06-25; may be repeated"},
     "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
-    "--every": {"metavar": "INTERVAL", "help": 'keep running, such as "1 minute"'},
+    "--every": {"type": float, "metavar": "SECONDS", "help": "keep running and looking for files"},
     "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--save": {"metavar": "PATH", "help": "write all rows to a new Parquet table"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
@@ -209,6 +242,8 @@ COMMANDS = {
     "archive": (_archive, "data_root"),
     "refresh": (_refresh, "data_root delivery output_root --store"),
     "backfill": (_backfill, "data_dir table first last"),
+    "recatalog": (_recatalog, "data_dir output_root"),
+    "erase": (_erase, "data_dir table --save --rows"),
     "import": (_import, "data_root delivery data_dir"),
     "stream": (_stream, "job data_root output_root --format --files-per-batch --every"),
     "query": (_query, "name data_dir --set --save --rows"),

@@ -1,8 +1,11 @@
 """Play files that keep arriving, read as a stream."""
 
 import csv
+import logging
 import posixpath
+import uuid
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 from urllib.parse import unquote
 
 import pandas as pd
@@ -10,13 +13,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from playtally.functions.csv_text import field_value, split_fields
-from playtally.functions.dates import utc_date
-from playtally.layout import RAW_FOLDER
-from playtally.schemas import RAW_PLAY_FIELDS, ddl
+from playtally.functions.csv_text import field_value, header_names, missing_names, split_fields
+from playtally.layout import INTAKE_FOLDER, RAW_FOLDER
+from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, ddl
 from playtally.sources.csv_lines import with_types
-from playtally.sources.landing import read_header
+from playtally.sources.landing import read_header, with_headers
 from playtally.storage import objects, paths
+from playtally.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # The CSV reader leaves out each file's header; with a separator that no text holds and no quoting,
 # it hands over the other lines unsplit.
@@ -26,12 +31,15 @@ _ABSENT = -1
 
 @dataclass(frozen=True)
 class Inbox:
-    """The folder ``<root>/raw_data`` in which play files arrive, each under a new name.
+    """The folder ``<root>/raw_data`` in which play files arrive, under new or reused names.
+
+    Spark remembers a stream's files by their path. Each file is therefore first moved to a folder
+    under ``<root>/intake`` that no other has had, and streams read only from there.
 
     Parquet files hold the columns of the plays table. CSV files are those of a delivery, such as
-    ``raw_data/streams2/streams2-2024-06-26.csv``, with their columns in any order; a column that a
-    file lacks is null. Unless they are columns too, the source and the delivery date are those in
-    the path, and a path without a date stands for the day on which the file was stored.
+    ``raw_data/streams2/streams2.csv``, with their columns in any order; a column that a file lacks
+    is null. Unless they are columns too, the source and the delivery date are those in the path,
+    and a path without a date stands for the day on which the file was stored.
     """
 
     spark: SparkSession
@@ -43,6 +51,37 @@ class Inbox:
     def folder(self) -> str:
         return f"{self.root}/{RAW_FOLDER}"
 
+    def take_in(self, delivery: date | None = None) -> None:
+        """Hand the files that have arrived to the streams, as of ``delivery`` if that is given."""
+        ticket = uuid.uuid4().hex
+        for path, modified_ms in self._files_in(RAW_FOLDER):
+            day = delivery or datetime.fromtimestamp(modified_ms / 1000, timezone.utc).date()
+            target = f"{INTAKE_FOLDER}{day}_{ticket}/{path.removeprefix(RAW_FOLDER)}"
+            paths.move(self.spark, f"{self.root}/{path}", f"{self.root}/{target}")
+
+    def taken_in(self) -> list[tuple[str, int]]:
+        """The path under the root, and the time in ms, of each file that streams can now read."""
+        return self._files_in(INTAKE_FOLDER)
+
+    def check_headers(self, files: list[tuple[str, int]]) -> DataFrame:
+        """``path``, ``delivery_date``, ``source_no`` and ``missing_columns`` of files taken in.
+
+        No play of a file that lacks a required column counts, so each such file is warned of.
+        """
+        listed = with_headers(objects.as_listing(self.spark, files), self.root)
+        missing = missing_names(F.lit(list(PLAY_FIELDS)), header_names(F.col("header")))
+        checked = materialize(
+            listed.select(
+                "path",
+                _date_in_path().try_cast("date").alias("delivery_date"),
+                _source_in_path().try_cast("int").alias("source_no"),
+                F.array_join(missing, ",").alias("missing_columns"),
+            )
+        )
+        for file in checked.where("missing_columns != ''").collect():
+            log.warning("skipping %s: no %s", file.path, file.missing_columns)
+        return checked
+
     def stream(self) -> DataFrame:
         # By default Spark passes over files that are a week older than the newest.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
@@ -51,7 +90,7 @@ class Inbox:
         return self._load(reader)
 
     def waiting(self) -> DataFrame:
-        """The plays now in the inbox, as a batch table in which to look for hot keys."""
+        """The plays that have been taken in and not archived, as a batch table."""
         return self._load(self.spark.read)
 
     def deliver(self, plays: DataFrame) -> None:
@@ -60,13 +99,26 @@ class Inbox:
         keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         writer.options(header=True, escape='"', **keep_padding).save(self.folder)
 
+    def _files_in(self, prefix: str) -> list[tuple[str, int]]:
+        found = paths.visible_files(self.spark, f"{self.root}/{prefix}")
+        return [(prefix + path, ms) for path, ms in found if path.endswith(f".{self.file_format}")]
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        paths.make_folder(self.spark, self.folder)
+        intake = f"{self.root}/{INTAKE_FOLDER}"
+        paths.make_folder(self.spark, intake)
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{self.file_format}")
         if self.file_format == "parquet":
-            return reader.schema(ddl(RAW_PLAY_FIELDS)).parquet(self.folder)
-        lines = reader.schema("line string").options(**_WHOLE_LINES).csv(self.folder)
-        return _bind_by_header(lines)
+            return reader.schema(ddl(RAW_PLAY_FIELDS)).parquet(intake)
+        return _bind_by_header(reader.schema("line string").options(**_WHOLE_LINES).csv(intake))
+
+
+def _source_in_path() -> Column:
+    return F.regexp_extract("path", r"streams(\d+)", 1)
+
+
+def _date_in_path() -> Column:
+    """The last one, so that a date in the file's own name goes before that of its intake folder."""
+    return F.regexp_extract("path", r".*(\d{4}-\d\d-\d\d)", 1)
 
 
 def _places_in_header(uri: str) -> list[int]:
@@ -96,12 +148,9 @@ def _bind_by_header(lines: DataFrame) -> DataFrame:
     split = lines.select(
         split_fields(F.col("line")).alias("fields"),
         _field_places(uri).alias("places"),
-        F.substring_index(uri, f"/{RAW_FOLDER}", -1).alias("path"),
-        utc_date("_metadata.file_modification_time").cast("string").alias("stored_on"),
+        F.substring_index(uri, f"/{INTAKE_FOLDER}", -1).alias("path"),
     )
     text = {name: field_value(F.get("fields", f"places.{name}")) for name in RAW_PLAY_FIELDS}
-    source_in_path = F.regexp_extract("path", r"streams(\d+)", 1)
-    date_in_path = F.regexp_substr("path", F.lit(r"\d{4}-\d\d-\d\d"))
-    text["source_no"] = F.coalesce(text["source_no"], source_in_path)
-    text["delivery_date"] = F.coalesce(text["delivery_date"], date_in_path, "stored_on")
+    text["source_no"] = F.coalesce(text["source_no"], _source_in_path())
+    text["delivery_date"] = F.coalesce(text["delivery_date"], _date_in_path())
     return with_types(split.withColumns(text).select(*text), RAW_PLAY_FIELDS)

@@ -1,7 +1,11 @@
 """What the streaming jobs share: their life cycle and the replay of stored plays."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +15,12 @@ from playtally.operators.cleaning import clean_plays, delay_days
 from playtally.operators.values import consecutive_groups, distinct_values
 from playtally.session import default_settings
 from playtally.sources.inbox import Inbox
+from playtally.storage import parquet, paths
 from playtally.storage.scratch import new_folder
 
-# Jobs with event-time state accept a play from its own date until this many days later.
+log = logging.getLogger(__name__)
+
+# Jobs over listening time accept a play from its own date until this many days later.
 MAX_DELAY_DAYS = 7
 REPLAY_BATCHES = 3
 
@@ -65,21 +72,86 @@ class StreamJob(ABC):
 
     def run(self) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        query = self.start(availableNow=True)
+        with self._arrivals():
+            query = self.start(availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+        _report_dropped(query)
+
+    def catch_up(self, query: StreamingQuery) -> None:
+        """Let the running query process the files that have arrived by now."""
+        with self._arrivals():
+            query.processAllAvailable()
+
+    def follow(self, seconds: float) -> None:
+        """Keep running, and look for new files at this interval, until the query is stopped."""
+        query, reported = self.start(processingTime=f"{seconds} seconds"), -1
         try:
+            while query.isActive:
+                self.catch_up(query)
+                reported = _report_dropped(query, reported)
             query.awaitTermination()
         finally:
             query.stop()
 
+    def finish_files(self, files: list[tuple[str, int]]) -> None:
+        """Called with the files that the job has processed and that still lie in the inbox."""
+
+    def files(self) -> DataFrame:
+        """Every file that the job has been given, as ``Inbox.check_headers`` describes it."""
+        paths.make_folder(self.spark, self._ledger)
+        fields = "path string, delivery_date date, source_no int, missing_columns string"
+        return self.spark.read.schema(fields).parquet(self._ledger).distinct()
+
+    @property
+    def _ledger(self) -> str:
+        return f"{self.folder}/files"
+
+    @contextmanager
+    def _arrivals(self) -> Iterator[None]:
+        """Take new files in and record them, for a block that processes all that lie there."""
+        self.inbox.take_in()
+        files, marks = self.inbox.taken_in(), f"{self._ledger}/_recorded"
+        recorded = set(paths.children(self.spark, marks))
+        if new := [file for file in files if _intake_of(file) not in recorded]:
+            self.inbox.check_headers(new).write.mode("append").parquet(self._ledger)
+            for intake in set(map(_intake_of, new)):
+                paths.publish_text(self.spark, f"{marks}/{intake}", "")
+        yield
+        self.finish_files(files)
+
+
+def _intake_of(file: tuple[str, int]) -> str:
+    return file[0].split("/")[1]
+
+
+def _report_dropped(query: StreamingQuery, after_batch: int = -1) -> int:
+    """Warn of rows that later batches found behind the watermark; return the last batch seen."""
+    batches = [p for p in query.recentProgress if p.batchId > after_batch and p.numInputRows]
+    for batch in batches:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            log.warning(
+                "batch %d: %d rows were dropped behind the watermark; was a delivery held up?",
+                batch.batchId,
+                dropped,
+            )
+    return max((batch.batchId for batch in batches), default=after_batch)
+
 
 def timely_plays(plays: DataFrame) -> DataFrame:
-    """Clean plays delivered within the accepted delay, with a watermark that drops none of them.
+    """Clean plays that were delivered within the accepted delay."""
+    return clean_plays(plays).where(delay_days().between(0, MAX_DELAY_DAYS))
 
-    Deliveries come in date order, so the newest accepted play and the oldest one still to come are
-    less than the accepted delay plus one day apart.
-    """
-    timely = clean_plays(plays).where(delay_days().between(0, MAX_DELAY_DAYS))
-    return timely.withWatermark("listen_time", f"{MAX_DELAY_DAYS + 1} days")
+
+def file_totals(
+    totals: DataFrame, batch_id: int, table: str, day: str = "date"
+) -> tuple[list[date], DataFrame]:
+    """Store a batch's totals; return the days it touched and the totals of all batches for them."""
+    numbered = parquet.clustered(totals, day).withColumn("batch_id", F.lit(batch_id))
+    days = parquet.replace_and_list(numbered, table, [day, "batch_id"])
+    return days, parquet.read_partitions(totals.sparkSession, table, totals.schema, day, days)
 
 
 def scratch_places(spark: SparkSession) -> tuple[Inbox, str]:

@@ -4,24 +4,31 @@ A batch that is handed over again replaces its own partitions, so it adds nothin
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from playtally.errors import InputError
-from playtally.layout import ARCHIVE_FOLDER
-from playtally.operators.cleaning import clean_plays, load_order
+from playtally.layout import RAW_FOLDER
+from playtally.operators.bloom import possible_matches
+from playtally.operators.cleaning import clean_plays, load_order, parse_plays, warn_of_nulls
 from playtally.operators.enrichment import BRIEF_COLUMNS, processed_rows, processed_schema
+from playtally.operators.gates import PLAY_FILES
 from playtally.operators.values import distinct_values
+from playtally.plans.restore import restore_deliveries
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, ddl
+from playtally.sources.inbox import Inbox
 from playtally.sources.tables import Inputs, read_inputs, read_table
-from playtally.storage import objects, parquet
-from playtally.storage.archive import archive_files, name_clashes, raw_files
-from playtally.storage.scratch import cached
+from playtally.storage import objects, parquet, paths
+from playtally.storage.archive import archive_files
+from playtally.storage.scratch import cached, new_folder
 from playtally.streaming.base import StreamJob, replay, scratch_places
 
+LOAD = ["delivery_date", "source_no"]
+NULL_COUNTS = [f"null_{name}s" for name in PLAY_FIELDS]
+
 
 @dataclass(frozen=True)
 class IngestJob(StreamJob):
@@ -34,32 +41,91 @@ class IngestJob(StreamJob):
     def table(self) -> str:
         return f"{self.folder}/processed_data"
 
+    @property
+    def _counts(self) -> str:
+        return f"{self.folder}/batch_counts"
+
     def writer(self) -> DataStreamWriter:
+        for folder in (self.table, self._counts):
+            paths.make_folder(self.spark, folder)
         return self.inbox.stream().writeStream.foreachBatch(self.add_batch)
 
     def add_batch(self, plays: DataFrame, batch_id: int) -> None:
-        rows = processed_rows(Inputs(plays, self.users, self.songs))
-        numbered = rows.withColumn("batch_id", F.lit(batch_id))
-        parquet.replace_partitions(numbered, self.table, ["listen_date", "batch_id"])
-
-    def run(self) -> None:
-        """Ingest what has arrived and archive it; files that come meanwhile wait for the next run.
-
-        Spark remembers files by name and would pass over a new file with an old one, so that is
-        refused instead of being archived unread.
-        """
-        path, root = F.col("path"), self.inbox.root
-        is_play_file = path.endswith(f".{self.inbox.file_format}") & ~objects.is_hidden(path)
-        arrived = raw_files(self.spark, root).where(is_play_file)
-        if clash := name_clashes(arrived, root).first():
-            raise InputError(f"{clash.path} has the name of another file in {ARCHIVE_FOLDER}")
-        super().run()
-        archive_files(arrived, root)
+        with cached(parse_plays(plays)) as parsed:
+            nulls = (F.count_if(F.isnull(c)).alias(n) for c, n in zip(PLAY_FIELDS, NULL_COUNTS))
+            counts = parsed.groupBy(*LOAD).agg(F.count("*").alias("delivered_rows"), *nulls)
+            counts = parquet.overwrite(counts, f"{self._counts}/batch_id={batch_id}")
+            rows = processed_rows(Inputs(parsed, self.users, self.songs), read_once=False)
+            numbered = rows.withColumn("batch_id", F.lit(batch_id))
+            parquet.replace_partitions(numbered, self.table, ["listen_date", "batch_id"])
+        for delivery, source_no, _, *null_counts in counts.collect():
+            warn_of_nulls(f"{delivery} streams{source_no}", null_counts)
+
+    def finish_files(self, files: list[tuple[str, int]]) -> None:
+        if files:
+            archive_files(objects.as_listing(self.spark, files), self.inbox.root)
 
     def read(self) -> DataFrame:
         schema = processed_schema("source_no", "delivery_date")
         return parquet.read_stored(self.spark, self.table, schema)
 
+    def account(self) -> DataFrame:
+        """Per delivery and source: whether its file was ingested, what it held, what is stored.
+
+        A file that lacks a column is skipped, and its nulls are not counted.
+        """
+        measures = ["delivered_rows", *NULL_COUNTS]
+        fields = {name: RAW_PLAY_FIELDS[name] for name in LOAD} | dict.fromkeys(measures, "bigint")
+        counted = self.spark.read.schema(ddl(fields)).parquet(self._counts)
+        delivered = counted.groupBy(*LOAD).agg(*(F.sum(name).alias(name) for name in measures))
+        stored = self.read().groupBy(*LOAD).agg(F.count("*").alias("processed_rows"))
+        files = self.files().groupBy(*LOAD).agg(F.max("missing_columns").alias("missing_columns"))
+        is_sound = F.col("missing_columns") == ""
+        return (
+            files.join(delivered, LOAD, "left")
+            .join(stored, LOAD, "left")
+            .select(
+                *LOAD,
+                F.when(is_sound, "ingested").otherwise("skipped").alias("status"),
+                "missing_columns",
+                F.zeroifnull("delivered_rows").alias("delivered_rows"),
+                *(F.when(is_sound, F.zeroifnull(name)).alias(name) for name in NULL_COUNTS),
+                F.zeroifnull("processed_rows").alias("processed_rows"),
+            )
+        )
+
+
+def stream_recurring_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the recorded deliveries under their three daily file names, and account for each file.
+
+    Some deliveries wait for the stream's start, one reaches it running, the rest after a restart.
+    """
+    (plays, users, songs), root = read_inputs(spark, data_dir), new_folder(spark, "recurring")
+    manifest = read_table(spark, data_dir, "landing_files").where(F.col("path").isin(*PLAY_FILES))
+    restore_deliveries(manifest, plays, f"{root}/sender")
+    job = IngestJob(Inbox(spark, root, "csv"), f"{root}/job", users, songs)
+
+    def arrive(deliveries: list[date]) -> None:
+        for day in deliveries:
+            sent = f"{root}/sender/{day}/{RAW_FOLDER}"
+            for path, _ in list(paths.visible_files(spark, sent)):
+                paths.move(spark, sent + path, job.inbox.folder + path)
+            job.inbox.take_in(day)
+
+    days = distinct_values(manifest, "delivery_date")
+    half = len(days) // 2
+    arrive(days[:half])
+    query = job.start(processingTime="0 seconds")
+    try:
+        job.catch_up(query)
+        arrive(days[half : half + 1])
+        job.catch_up(query)
+    finally:
+        query.stop()
+    arrive(days[half + 1 :])
+    job.run()
+    return job.account()
+
 
 def stream_ingest_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the processed table, built from play files as they arrive."""
@@ -72,7 +138,8 @@ class DedupJob(StreamJob):
     """Keeps the first copy of every play, however long after it the others arrive.
 
     The stored table is the memory of what has been seen. A copy has the date of its original, so a
-    batch is compared with just the days it touches, and no state grows in the executors.
+    batch is compared with just the days it touches, and no state grows in the executors. Of those
+    days' plays, only the few that a Bloom filter of the batch lets through are shuffled.
     """
 
     @property
@@ -93,9 +160,11 @@ class DedupJob(StreamJob):
             )
         )
         with cached(firsts):
-            days = distinct_values(firsts, "date")
+            touched = distinct_values(firsts, "date")
+            days = parquet.stored_values(self.spark, self.table, "date", touched)
             stored = parquet.read_partitions(self.spark, self.table, firsts.schema, "date", days)
-            seen = stored.where(F.col("batch_id") < batch_id)
+            late = firsts.where(F.col("date").isin(days))
+            seen = possible_matches(stored.where(F.col("batch_id") < batch_id), late, PLAY_FIELDS)
             new = parquet.clustered(firsts.join(seen, [*PLAY_FIELDS, "date"], "left_anti"), "date")
             parquet.replace_partitions(new, self.table, ["date", "batch_id"])
 

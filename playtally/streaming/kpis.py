@@ -6,7 +6,7 @@ filed for them. Old days cost nothing until a late play reaches them.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtally.functions.keys import item_key
 from playtally.operators import kpis, tallies
 from playtally.session import run_together
-from playtally.sources.tables import Inputs, read_inputs
-from playtally.storage import parquet
+from playtally.sources.tables import read_inputs
 from playtally.storage.keyed_table import KeyedTable
-from playtally.streaming.base import StreamJob, replay, scratch_places
-
-
-def file_totals(totals: DataFrame, batch_id: int, table: str) -> tuple[list[date], DataFrame]:
-    """Store a batch's totals; return the days it touched and the totals of all batches for them."""
-    numbered = parquet.clustered(totals, "date").withColumn("batch_id", F.lit(batch_id))
-    days = parquet.replace_and_list(numbered, table, ["date", "batch_id"])
-    return days, parquet.read_partitions(totals.sparkSession, table, totals.schema, "date", days)
+from playtally.streaming.base import StreamJob, file_totals, replay, scratch_places
 
 
 @dataclass(frozen=True)
@@ -42,8 +34,12 @@ class GenreKpiJob(StreamJob):
     def writer(self) -> DataStreamWriter:
         return self.inbox.stream().writeStream.foreachBatch(self.add_batch)
 
+    @cached_property
+    def _weights(self) -> tallies.Weights:
+        return tallies.Weights.of(self.users, self.songs, "track_genre").stored()
+
     def add_batch(self, plays: DataFrame, batch_id: int) -> None:
-        totals = tallies.listener_totals(Inputs(plays, self.users, self.songs))
+        totals = self._weights.listener_totals(plays)
         _, filed = file_totals(totals, batch_id, f"{self.folder}/listener_totals")
         measures = kpis.genre_measures(tallies.merge_listener_totals(filed))
         self.table.upsert(measures.select(item_key(self.table.key).alias(self.table.key), "*"))
@@ -71,8 +67,12 @@ class ChartJob(StreamJob):
     def writer(self) -> DataStreamWriter:
         return self.inbox.stream().writeStream.foreachBatch(self.add_batch)
 
+    @cached_property
+    def _weights(self) -> tallies.Weights:
+        return tallies.Weights.of(self.users, self.songs, "track_genre", "track_name").stored()
+
     def add_batch(self, plays: DataFrame, batch_id: int) -> None:
-        totals = tallies.song_totals(Inputs(plays, self.users, self.songs))
+        totals = self._weights.song_totals(plays)
         days, filed = file_totals(totals, batch_id, f"{self.folder}/song_totals")
         count, genre_day = F.sum("song_listen_count"), ["date", "track_genre"]
         genres = filed.groupBy(*genre_day).agg(count.alias("listen_count"))

@@ -1,6 +1,7 @@
 """A running check of arriving plays for missing values and unknown tracks."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,23 @@ from playtally.operators.dimensions import song_rows
 from playtally.operators.joins import join_dimensions
 from playtally.sources.tables import read_tables
 from playtally.storage.keyed_table import KeyedTable
-from playtally.streaming.base import StreamJob, replay, scratch_places
+from playtally.storage.scratch import materialize
+from playtally.streaming.base import StreamJob, file_totals, replay, scratch_places
+
+COUNTED = {
+    "row_count": "true",
+    "null_user_ids": "user_id IS NULL",
+    "null_track_ids": "track_id IS NULL",
+    "null_listen_times": "listen_time IS NULL",
+    "unknown_tracks": "track_id IS NOT NULL AND listings IS NULL",
+}
 
 
 @dataclass(frozen=True)
 class QualityJob(StreamJob):
     """Publishes, after each batch, the counts of every delivery and source that it touched.
 
-    The state is one row per delivery and source.
+    Each batch is joined to the catalog on its own, so a new hit is spread over tasks at once.
     """
 
     songs: DataFrame
@@ -29,24 +39,25 @@ class QualityJob(StreamJob):
         return KeyedTable(self.spark, path, "delivery_source_key", day="delivery_date")
 
     def writer(self) -> DataStreamWriter:
-        plays, catalog = parse_plays(self.inbox.stream()), {"track_id": song_rows(self.songs)}
+        return self.inbox.stream().writeStream.foreachBatch(self.add_batch)
+
+    @cached_property
+    def _catalog(self) -> DataFrame:
+        return materialize(song_rows(self.songs).drop("listed_seconds"))
+
+    def add_batch(self, plays: DataFrame, batch_id: int) -> None:
         counts = (
-            join_dimensions(plays, catalog, profile=self.inbox.waiting())
+            join_dimensions(parse_plays(plays), {"track_id": self._catalog}, profile=plays)
             .groupBy("delivery_date", "source_no")
-            .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr("count_if(user_id IS NULL) AS null_user_ids"),
-                F.expr("count_if(track_id IS NULL) AS null_track_ids"),
-                F.expr("count_if(listen_time IS NULL) AS null_listen_times"),
-                F.expr("count_if(track_id IS NOT NULL AND listings IS NULL) AS unknown_tracks"),
-            )
+            .agg(*(F.expr(f"count_if({case}) AS {name}") for name, case in COUNTED.items()))
+        )
+        _, filed = file_totals(counts, batch_id, f"{self.folder}/batch_counts", "delivery_date")
+        self.table.upsert(
+            filed.groupBy("delivery_date", "source_no")
+            .agg(*(F.sum(name).alias(name) for name in COUNTED))
             .withColumn("warning", F.expr("null_user_ids + null_track_ids + null_listen_times > 0"))
+            .withColumn(self.table.key, F.concat_ws("#", "delivery_date", "source_no"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.publish)
-
-    def publish(self, counts: DataFrame, _batch_id: int) -> None:
-        key = F.concat_ws("#", "delivery_date", "source_no")
-        self.table.upsert(counts.withColumn(self.table.key, key))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(self.table.key)

@@ -1,6 +1,7 @@
-"""Streams over listening time, whose state Spark keeps and a watermark bounds."""
+"""Streams over listening time: sessions and sliding windows."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from playtally.operators.joins import join_dimensions
 from playtally.operators.sessions import SESSION_GAP_SECONDS
 from playtally.sources.tables import read_table, read_tables
 from playtally.storage.keyed_table import KeyedTable
-from playtally.streaming.base import StreamJob, replay, scratch_places, timely_plays
+from playtally.storage.scratch import materialize
+from playtally.streaming.base import (
+    MAX_DELAY_DAYS,
+    StreamJob,
+    file_totals,
+    replay,
+    scratch_places,
+    timely_plays,
+)
 
 
 @dataclass(frozen=True)
@@ -20,7 +29,9 @@ class SessionJob(StreamJob):
     """Builds listening sessions, which late plays may extend or join.
 
     A session stays in Spark's state until no accepted play can reach it any more. Only then is it
-    appended to the table, so a stored session is final.
+    appended to the table, so a stored session is final. That holds if deliveries come in date
+    order: the newest accepted play and the oldest still to come are then less than the accepted
+    delay plus one day apart. Plays of a delivery that was held up longer are dropped and reported.
     """
 
     gap_seconds: int = SESSION_GAP_SECONDS
@@ -31,7 +42,8 @@ class SessionJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         session = F.session_window("listen_time", f"{self.gap_seconds} seconds")
-        counts = timely_plays(self.inbox.stream()).groupBy("user_id", session).count()
+        plays, delay = timely_plays(self.inbox.stream()), f"{MAX_DELAY_DAYS + 1} days"
+        counts = plays.withWatermark("listen_time", delay).groupBy("user_id", session).count()
         return self._described(counts).writeStream.format("parquet").option("path", self.table)
 
     def open_sessions(self) -> DataFrame:
@@ -61,7 +73,11 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SlidingCountJob(StreamJob):
-    """Counts each genre's plays in sliding windows, and upserts those that a batch changes."""
+    """Counts each genre's plays in sliding windows, and upserts those that a batch changes.
+
+    Each batch is joined to the catalog on its own, so a new hit is spread over tasks at once. Its
+    counts are filed by day, which keeps the windows exact in whatever order deliveries come.
+    """
 
     songs: DataFrame
     length: str = "60 minutes"
@@ -72,27 +88,28 @@ class SlidingCountJob(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/genre_windows", "genre_window_key")
 
     def writer(self) -> DataStreamWriter:
-        plays = timely_plays(self.inbox.stream()).select("listen_time", "track_id")
-        genres = {"track_id": track_genres(self.songs)}
+        return self.inbox.stream().writeStream.foreachBatch(self.add_batch)
+
+    @cached_property
+    def _genres(self) -> DataFrame:
+        return materialize(track_genres(self.songs))
+
+    def add_batch(self, plays: DataFrame, batch_id: int) -> None:
+        timely = timely_plays(plays).select("listen_time", "track_id")
         counts = (
-            join_dimensions(plays, genres, "inner", profile=self.inbox.waiting())
+            join_dimensions(timely, {"track_id": self._genres}, "inner", profile=plays)
             .groupBy(F.window("listen_time", self.length, self.slide), "track_genre")
             .agg(F.count("*").alias("listen_count"))
+            .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
+            .withColumn("date", utc_date("window_start"))
+            .drop("window")
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.publish)
-
-    def publish(self, counts: DataFrame, _batch_id: int) -> None:
-        key = F.concat_ws("#", "track_genre", F.unix_seconds("window.start"))
-        self.table.upsert(
-            counts.select(
-                key.alias(self.table.key),
-                utc_date("window.start").alias("date"),
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                "track_genre",
-                "listen_count",
-            )
+        _, filed = file_totals(counts, batch_id, f"{self.folder}/window_counts")
+        totals = filed.groupBy("date", "window_start", "window_end", "track_genre").agg(
+            F.sum("listen_count").alias("listen_count")
         )
+        key = F.concat_ws("#", "track_genre", F.unix_seconds("window_start"))
+        self.table.upsert(totals.withColumn(self.table.key, key))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(self.table.key, "date")

@@ -1,6 +1,8 @@
 """Streams across restarts, batches handed over twice, and late plays."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import pytest
 
 from playtally import layout
 from playtally.cli import main
-from playtally.errors import InputError
+from playtally.operators import joins
 from playtally.schemas import RAW_PLAY_FIELDS, SONG_FIELDS, USER_FIELDS
 from playtally.sources.inbox import Inbox
 from playtally.streaming.base import StreamJob
@@ -17,7 +19,7 @@ from playtally.streaming.kpis import ChartJob, GenreKpiJob
 from playtally.streaming.monitor import QualityJob
 from playtally.streaming.windows import SessionJob, SlidingCountJob
 from tests.compare import tuples
-from tests.samples import DELIVERY, files_under, frame, july, june, song, write_files
+from tests.samples import DELIVERY, PLAY_HEADER, files_under, frame, july, june, song, write_files
 
 
 @pytest.fixture
@@ -47,7 +49,8 @@ def feed(job: StreamJob, *plays: tuple) -> None:
 def feed_with_crash(job: StreamJob, *plays: tuple) -> None:
     """Let the job die after writing a batch but before recording it, then restart it."""
     job.inbox.deliver(frame(job.spark, plays, **RAW_PLAY_FIELDS))
-    StreamJob.run(job)
+    job.inbox.take_in()
+    job.start(availableNow=True).awaitTermination()
     commits = Path(job.checkpoint, "commits")
     last = max(commits.glob("[0-9]*"))
     for record in (last, commits / f".{last.name}.crc"):
@@ -60,8 +63,8 @@ def test_files_are_ingested_once_and_then_archived(places, users, songs, tmp_pat
     feed(job, play(1, "a", "08:00"), play(None, "a", "08:00"))
     feed_with_crash(job, play(1, "a", "08:00"), play(2, "x", "09:00"))
     assert tuples(job.read(), "user_id", "track_genre") == [(1, "rock"), (1, "rock"), (2, None)]
-    assert not list((tmp_path / "raw_data").rglob("*.parquet"))
-    assert job.spark.read.parquet(f"{tmp_path}/archived_data").count() == 4
+    assert not list((tmp_path / "raw_data").rglob("*.parquet")) and not job.inbox.taken_in()
+    assert job.spark.read.parquet(f"{tmp_path}/archived_data/*").count() == 4
 
 
 def test_a_file_that_cannot_be_ingested_is_not_archived(places, users, songs, tmp_path):
@@ -69,10 +72,11 @@ def test_a_file_that_cannot_be_ingested_is_not_archived(places, users, songs, tm
     write_files(tmp_path, {"raw_data/torn.parquet": ["torn"]})
     with pytest.raises(Exception, match="torn.parquet"):
         IngestJob(*places, users, songs).run()
-    assert list(files_under(tmp_path / "raw_data")) == ["torn.parquet"]
+    assert list(files_under(tmp_path / "intake").values()) == [b"torn\n"]
+    assert not files_under(tmp_path / "archived_data")
 
 
-def test_csv_files_are_ingested_but_a_reused_name_is_refused(spark, users, songs, tmp_path):
+def test_csv_files_are_ingested_also_under_a_reused_name(spark, users, songs, tmp_path):
     header, folder = ",".join(RAW_PLAY_FIELDS), f"{tmp_path}/job"
     exports = {path: DELIVERY[path] for path in (layout.USERS_FILE, layout.SONGS_FILE)}
     plays = [header, "1,a,2024-06-25,1,2024-06-26", " 2 ,b,2024-06-25,1,2024-06-26", "x,a,,1,"]
@@ -82,8 +86,73 @@ def test_csv_files_are_ingested_but_a_reused_name_is_refused(spark, users, songs
     assert tuples(job.read(), "user_name", "track_genre") == [("Ash, Jr.", "rock"), ("Bo", "jazz")]
 
     write_files(tmp_path, {"raw_data/monday.csv": plays[:2]})
-    with pytest.raises(InputError, match="monday.csv"):
-        job.run()
+    job.run()
+    assert tuples(job.read(), "user_id") == [(1,), (1,), (2,)]
+    assert len(files_under(tmp_path / "archived_data")) == 2
+
+
+def test_a_running_stream_takes_successive_files_of_one_name(spark, tmp_path):
+    job = DedupJob(Inbox(spark, str(tmp_path), "csv"), f"{tmp_path}/job")
+    commits, deadline = Path(job.checkpoint, "commits"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.follow, 0.2)
+        try:
+            for batch in range(2):
+                write_files(tmp_path, {"raw_data/_draft": [PLAY_HEADER, f"{batch},a,2024-06-25"]})
+                (tmp_path / "raw_data/_draft").rename(tmp_path / "raw_data/streams1.csv")
+                while not (commits / str(batch)).exists():
+                    assert time.monotonic() < deadline and not following.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    following.result()
+    assert tuples(job.read(), "user_id") == [(0,), (1,)]
+
+
+def test_missing_columns_and_nulls_are_warned_of(spark, users, songs, tmp_path, caplog):
+    files = {
+        layout.play_file(1): [PLAY_HEADER, "1,a,2024-06-25", ",a,soon", ",a,2024-06-25"],
+        layout.play_file(2): ["track_id", "a"],
+        layout.play_file(3): [],
+    }
+    inbox = Inbox(spark, write_files(tmp_path, files), "csv")
+    job = IngestJob(inbox, f"{tmp_path}/job", users, songs)
+    job.inbox.take_in(june(26))
+    job.run()
+    assert "streams2/streams2.csv: no listen_time,user_id" in caplog.text
+    assert "2024-06-26 streams1: 2 nulls in user_id" in caplog.messages
+    assert tuples(job.account()) == [
+        (june(26), 1, "ingested", "", 3, 2, 0, 1, 1),
+        (june(26), 2, "skipped", "listen_time,user_id", 1, None, None, None, 0),
+        (june(26), 3, "skipped", "listen_time,track_id,user_id", 0, None, None, None, 0),
+    ]
+    assert len(files_under(tmp_path / "archived_data")) == 3
+
+
+def test_plays_of_a_held_up_delivery_are_counted_or_reported(places, songs, caplog):
+    (inbox, folder), newer = places, (2, "a", "2024-07-20", 1, july(21))
+    sessions, windows = SessionJob(inbox, folder), SlidingCountJob(inbox, f"{folder}2", songs)
+    for row in (newer, newer, play(1, "a", "08:00")):
+        feed(sessions, row)
+    assert "batch 2: 1 rows were dropped behind the watermark" in caplog.text
+    windows.run()
+    assert windows.read().where("window_start < '2024-07-01'").count() == 4
+
+
+def test_a_hit_that_appears_after_the_start_is_spread(awkward_spark, tmp_path, monkeypatch):
+    def recording(facts, dimension, key, how, hot):
+        spread.append(set(hot))
+        return salted_join(facts, dimension, key, how, hot)
+
+    spread, salted_join = [], joins.salted_join
+    monkeypatch.setattr(joins, "salted_join", recording)
+    songs = frame(awkward_spark, [song("hit", "pop", "1")], **SONG_FIELDS)
+    job = QualityJob(Inbox(awkward_spark, str(tmp_path)), f"{tmp_path}/job", songs)
+    feed(job, play(1, "a", "08:00"))
+    feed(job, *[play(1, "hit", "09:00")] * 30_000)
+    assert spread == [set(), {"hit"}]
+    assert tuples(job.read(), "row_count", "unknown_tracks") == [(30_001, 1)]
 
 
 def test_delivered_csv_files_bind_by_their_own_headers(awkward_spark, tmp_path):
@@ -98,6 +167,7 @@ def test_delivered_csv_files_bind_by_their_own_headers(awkward_spark, tmp_path):
     inbox = Inbox(awkward_spark, write_files(tmp_path, files), "csv")
     stored_at = datetime(2024, 6, 28, 0, 30, tzinfo=timezone.utc).timestamp()
     os.utime(tmp_path / "raw_data/streams3/streams3.csv", (stored_at, stored_at))
+    inbox.take_in()
     assert tuples(inbox.waiting()) == [
         (1, ' a,"b"', "2024-06-25 08:00", 1, june(26)),
         (2, "b", None, 2, june(27)),
