@@ -53,18 +53,23 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens], reach[np.roll(opens, -1)]
 
 
-def sort_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of non-negative 64-bit keys.
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in order, and the stable ``argsort`` that puts them so.
 
     Sorting plain values is several times faster, so each key carries its position in its low bits.
-    If that pushes bits of the key out, a second, nearly idle sort settles the rest.
+    If that pushes out bits that matter, a second, nearly idle sort settles the rest.
     """
     position_bits = len(keys).bit_length()
-    lost = max(int(keys.max(initial=0)).bit_length() + position_bits - 63, 0)
-    order = keys >> lost << position_bits | np.arange(len(keys))
+    order = keys >> max(int(keys.max(initial=0)).bit_length() + position_bits - 63, 0)
+    order <<= position_bits
+    order |= np.arange(len(keys))
     order.sort()
     order &= (1 << position_bits) - 1
-    return order[np.argsort(keys[order], kind="stable")] if lost else order
+    ordered = keys[order]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    settled = np.argsort(ordered, kind="stable")
+    return ordered[settled], order[settled]
 
 
 def hash_columns(*columns: np.ndarray) -> np.ndarray:

@@ -10,32 +10,41 @@ makes no shard larger than the others. Discounted counts are fixed-point integer
 therefore exact, and so is the normalisation of each backoff weight, which is stored as a fraction.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import arrays, packets
-from playtally.llm.packets import PACKETS, KeySet, Received, own_packet, per_part, per_part_with
+from playtally.llm.packets import KeySet, Received, by_part, per_part, per_part_with
 from playtally.llm.sharded_table import Table, add_up, ask, look_up, summed_packet
 from playtally.llm.steps import store, stored
+from playtally.llm.token_ids import number_words, numbered, token_positions, tokenized, tokens_of
 from playtally.operators.joins import union_all
 
-# Token ids; 0 is the unknown word. The end token is the empty word, and is numbered like any other.
-START, FIRST_WORD = 1, 2
 # The fixed-point value of one whole count.
 ONE = 1 << 16
-BLOCK_BYTES = 4 << 20
+BLOCKS_PER_SHARD = 2
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
+@dataclass(frozen=True)
+class Settings:
+    order: int = 3
+    # Counts above this are taken as reliable.
+    max_discounted: int = 5
+    # Documents are scored in this many shares, which divides the shuffles on disk at any time.
+    passes: int = 4
+    block_bytes: int = 4 << 20
+
+
 class Entry(NamedTuple):
     """What a table holds for an n-gram. All but ``count`` describe it as a context."""
 
@@ -83,51 +92,75 @@ class KatzModel(NamedTuple):
     estimates: Estimates
 
 
-def train(
-    docs: DataFrame, order: int = 3, max_discounted: int = 5, block_bytes: int = BLOCK_BYTES
-) -> KatzModel:
+class _Corpus(NamedTuple):
+    blocks: DataFrame
+    count: int
+    vocabulary: Table
+    shards: int
+
+
+def train(docs: DataFrame, settings: Settings = Settings()) -> KatzModel:
     """Learn from every ``text``; a repeated row counts again. ``doc_id`` only spreads the rows.
 
-    Counts above ``max_discounted`` are taken as reliable. Without any document, the model gives
-    every token the probability 1 of the unknown word.
+    Without any document, the model gives every token the probability 1 of the unknown word.
+    """
+    with _encoded(docs, F.lit(True), settings) as corpus:
+        return _learn(corpus, settings)
+
+
+def score(docs: DataFrame, model: KatzModel, settings: Settings = Settings()) -> DataFrame:
+    """A row for each row of ``docs``, also if its ``doc_id`` is null or repeated.
+
+    ``score`` is the log10 probability of its ``n_tokens`` tokens, ``n_known`` of which occurred in
+    training. ``base_score`` is that of an add-one unigram model, for comparison.
     """
-    shards = packets.parts_for(packets.text_bytes(docs), block_bytes)
-    with stored(packets.in_blocks(docs, shards), "part") as blocks:
-        vocabulary = _number_words(blocks, shards)
-        sent = _with_token_ids(blocks, vocabulary, shards, partial(_send_ngrams, order, shards))
-        counts = [Table(store(add_up(sent, order, 1), "part"), order, 1)]
+    with _encoded(docs, F.lit(False), replace(settings, order=len(model.ngrams)), model) as corpus:
+        return _score(corpus, model, settings)
+
+
+def train_and_score(
+    docs: DataFrame, training: Column, settings: Settings = Settings()
+) -> tuple[KatzModel, DataFrame]:
+    """``train`` on the rows for which ``training`` holds and ``score`` all, in one reading."""
+    with _encoded(docs, training, settings) as corpus:
+        model = _learn(corpus, settings)
+        return model, _score(corpus, model, settings)
+
+
+@contextmanager
+def _encoded(
+    docs: DataFrame, training: Column, settings: Settings, model: KatzModel | None = None
+) -> Iterator[_Corpus]:
+    """The documents in the vocabulary of ``model``, or else in that of their training part."""
+    count = packets.parts_for(packets.text_bytes(docs), settings.block_bytes)
+    blocks = packets.in_blocks(docs, count, F.nvl(training, F.lit(False)).alias("training"))
+    shards = model.estimates.shards if model else packets.parts_for(count, BLOCKS_PER_SHARD)
+    with ExitStack() as scratch:
+        with stored(tokenized(blocks, max(settings.order - 1, 1)), count) as split:
+            vocabulary = model.vocabulary if model else number_words(split, shards)
+            tokens = scratch.enter_context(stored(numbered(split, vocabulary, shards), count))
+        yield _Corpus(tokens, count, vocabulary, shards)
+
+
+def _learn(corpus: _Corpus, settings: Settings) -> KatzModel:
+    order, shards = settings.order, corpus.shards
+    sent = per_part(corpus.blocks, partial(_send_ngrams, order, shards))
+    counts = [Table(store(add_up(sent, order, shards), shards), order, 1)]
     with ExitStack() as scratch:
         for width in range(order - 1, 0, -1):
             sent = per_part(counts[0].rows, partial(_send_suffixes, width, shards))
-            rows = scratch.enter_context(stored(add_up(sent, width, 1), "part"))
+            rows = scratch.enter_context(stored(add_up(sent, width, shards), shards))
             counts.insert(0, Table(rows, width, 1))
-        estimates = _estimate(counts, max_discounted, shards)
+        estimates = _estimate(counts, settings.max_discounted, shards)
         contexts = [_with_contexts(*pair, estimates) for pair in zip(counts, counts[1:])]
-    return KatzModel(vocabulary, [*contexts, counts[-1]], estimates)
+    return KatzModel(corpus.vocabulary, [*contexts, counts[-1]], estimates)
 
 
-def score(
-    docs: DataFrame, model: KatzModel, passes: int = 4, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """A row for each row of ``docs``, also if its ``doc_id`` is null or repeated.
-
-    ``score`` is the log10 probability of its ``n_tokens`` tokens, ``n_known`` of which occurred in
-    training. ``base_score`` is that of an add-one unigram model, for comparison. The documents are
-    scored in ``passes`` shares, which divides the size of the shuffles on disk at any time.
-    """
-    estimates, order = model.estimates, len(model.ngrams)
-    count = packets.parts_for(packets.text_bytes(docs), block_bytes)
+def _score(corpus: _Corpus, model: KatzModel, settings: Settings) -> DataFrame:
     questions = [(table, partial(_stored_ngrams, table.width)) for table in model.ngrams]
-    with ExitStack() as scratch:
-        with stored(packets.in_blocks(docs, count), "part") as blocks:
-            keep, fields = partial(_keep_tokens, order), f"{PACKETS}, doc_ids array<bigint>"
-            tokens = _with_token_ids(blocks, model.vocabulary, estimates.shards, keep, fields)
-            tokens = scratch.enter_context(stored(tokens, "part"))
-        shares = (tokens.where(F.col("part") % passes == n) for n in range(min(passes, count)))
-        evaluate = partial(_score_block, estimates)
-        return union_all(
-            [store(look_up(s, questions, estimates.shards, evaluate, SCORES)) for s in shares]
-        )
+    evaluate, passes = partial(_score_block, model.estimates), min(settings.passes, corpus.count)
+    shares = (corpus.blocks.where(F.col("part") % passes == n) for n in range(passes))
+    return union_all(store(look_up(s, questions, corpus.shards, evaluate, SCORES)) for s in shares)
 
 
 def good_turing_discounts(count_of_counts: Sequence[int]) -> np.ndarray:
@@ -163,9 +196,7 @@ def log_probabilities(
 
 
 def _score_block(estimates: Estimates, _: int, block: pa.Table, *answers: np.ndarray) -> pa.Table:
-    is_token = Received(block, 1).records[0] != START
-    positions = np.flatnonzero(is_token)
-    offsets = np.append(np.flatnonzero(~is_token[positions - 1]), len(positions))
+    positions, offsets = token_positions(tokens_of(block))
     entries = [estimates.empty_context, *(Entry(*answer) for answer in answers)]
     counts = entries[1].count[positions]
     add_one = (counts + 1) / (estimates.train_tokens + estimates.vocabulary_size + 1)
@@ -181,68 +212,22 @@ def _score_block(estimates: Estimates, _: int, block: pa.Table, *answers: np.nda
     )
 
 
-def _token_hashes(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens as keys, each token's place among them, and offsets."""
-    words = arrays.split_words(pc.ascii_lower(block["text"]))
-    hashes = arrays.hash_strings(pa.concat_arrays([words.dictionary, pa.array([""])]))
-    codes = np.insert(words.codes, words.offsets[1:], len(words.dictionary))
-    return hashes[None], codes, words.offsets + np.arange(len(words.offsets))
-
-
-def _number_words(blocks: DataFrame, shards: int) -> Table:
-    """Give every word an id. Frequent words get small ones, which compress well."""
-
-    def send(part: int, block: pa.Table) -> pa.Table:
-        hashes, codes, _ = _token_hashes(block)
-        words = KeySet(hashes)
-        return words.packets(part, shards, words.reduce(np.bincount(codes)))
-
-    def number(shard: int, sent: pa.Table) -> pa.Table:
-        records = Received(sent, 2).records
-        words = KeySet(records[:1])
-        ranks = np.argsort(np.argsort(-words.reduce(records[1]), kind="stable"))
-        return own_packet(np.vstack([words.keys, FIRST_WORD + ranks * shards + shard]), shard)
-
-    return Table(store(per_part(per_part(blocks, send), number), "part"), 1, 1)
-
-
-def _with_token_ids(
-    blocks: DataFrame, vocabulary: Table, shards: int, use: Callable, fields: str = PACKETS
-) -> DataFrame:
-    """Call ``use(part, block, ids, offsets)`` for each block of documents."""
-
-    def translate(part: int, block: pa.Table, replies: pa.Table) -> pa.Table:
-        hashes, codes, offsets = _token_hashes(block)
-        ids = KeySet(hashes).spread(Received(replies, 1).records[0])
-        return use(part, block, ids[codes], offsets)
-
-    replies = ask(blocks, vocabulary, lambda block: _token_hashes(block)[0], shards)
-    return per_part_with(blocks, replies, translate, fields)
-
-
-def _padded(order: int, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The documents end to end, each after enough start marks to keep it apart from the last."""
-    return np.insert(ids, np.repeat(offsets[:-1], max(order - 1, 1)), START)
-
-
 def _ngrams(width: int, tokens: np.ndarray) -> np.ndarray:
     """The n-gram that ends at each position."""
     return np.vstack([np.roll(tokens, back) for back in reversed(range(width))])
 
 
-def _send_ngrams(order: int, shards: int, part: int, _: pa.Table, *tokens: np.ndarray) -> pa.Table:
-    padded = _padded(order, *tokens)
-    ngrams = KeySet(_ngrams(order, padded).compress(padded != START, axis=1))
+def _send_ngrams(order: int, shards: int, part: int, block: pa.Table) -> pa.Table:
+    tokens = tokens_of(block)
+    positions, offsets = token_positions(tokens)
+    training = pc.list_flatten(block["training"]).to_numpy()
+    ends = positions[np.repeat(training, np.diff(offsets))]
+    ngrams = KeySet(_ngrams(order, tokens).take(ends, axis=1))
     return ngrams.packets(part, shards, ngrams.counts())
 
 
-def _keep_tokens(order: int, part: int, block: pa.Table, *tokens: np.ndarray) -> pa.Table:
-    doc_ids = arrays.from_flat(arrays.whole(block["doc_id"]), np.array([0, block.num_rows]))
-    return own_packet(_padded(order, *tokens)[None], part).append_column("doc_ids", doc_ids)
-
-
 def _stored_ngrams(width: int, block: pa.Table) -> np.ndarray:
-    return _ngrams(width, Received(block, 1).records[0])
+    return _ngrams(width, tokens_of(block))
 
 
 def _send_suffixes(width: int, shards: int, part: int, longer: pa.Table) -> pa.Table:
@@ -277,8 +262,9 @@ def _with_contexts(shorter: Table, longer: Table, estimates: Estimates) -> Table
     """Complete the entries of the ``shorter`` n-grams, which are the contexts of the ``longer``."""
     width, shards = shorter.width, estimates.shards
 
-    def send(part: int, shard: pa.Table, suffix_counts: np.ndarray) -> pa.Table:
+    def send(part: int, shard: pa.Table, replies: pa.Table) -> pa.Table:
         records = Received(shard, width + 2).records
+        suffix_counts = KeySet(records[1:-1]).spread(Received(replies, 1).records)
         counts, contexts = records[-1], KeySet(records[:width])
         freed = counts * ONE - estimates.discounted(width + 1, counts)
         covered = estimates.discounted(width, suffix_counts)
@@ -289,7 +275,7 @@ def _with_contexts(shorter: Table, longer: Table, estimates: Estimates) -> Table
         described = np.insert(Received(sent, width + 3).records, width, 0, axis=0)
         return summed_packet(np.hstack([counted, described]), width, part)
 
-    question = (shorter, lambda shard: Received(shard, width + 2).records[1:-1])
-    sent = look_up(longer.rows, [question], shards, send, PACKETS)
-    entries = per_part_with(shorter.rows, sent, complete)
-    return Table(store(entries, "part"), width, len(Entry._fields))
+    asked = ask(longer.rows, shorter, lambda own: Received(own, width + 2).records[1:-1], shards)
+    with stored(by_part(asked, shards), shards) as replies:
+        entries = per_part_with(shorter.rows, per_part_with(longer.rows, replies, send), complete)
+        return Table(store(entries, shards), width, len(Entry._fields))

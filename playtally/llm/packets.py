@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import arrays
+from playtally.llm.steps import tasks_for
 
 PACKETS = "part int, sender int, payload binary"
 # The sender of records that stay with their block or shard.
@@ -31,11 +32,16 @@ def parts_for(size: int, part_size: int) -> int:
     return max(math.ceil(size / part_size), 1)
 
 
-def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+def by_part(rows: DataFrame, parts: int) -> DataFrame:
+    """Partition rows as a stored step with so many parts is, so that each task writes one file."""
+    return rows.repartition(tasks_for(rows.sparkSession, parts), "part")
+
+
+def in_blocks(docs: DataFrame, blocks: int, *more: Column) -> DataFrame:
     """``doc_id`` and ``text`` (null as empty), dealt evenly over blocks that ``part`` numbers."""
     part = F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int").alias("part")
     text = F.coalesce("text", F.lit("")).alias("text")
-    return docs.select(part, F.col("doc_id").cast("bigint"), text).repartition("part")
+    return by_part(docs.select(part, F.col("doc_id").cast("bigint"), text, *more), blocks)
 
 
 def per_part(rows: DataFrame, work: Callable, fields: str = PACKETS) -> DataFrame:
@@ -87,9 +93,9 @@ def own_packet(records: np.ndarray, part: int) -> pa.Table:
 class Received:
     """The ``records`` of some packets, in the order of their senders."""
 
-    def __init__(self, packets: pa.Table, fields: int):
+    def __init__(self, packets: pa.Table, fields: int, column: str = "payload"):
         senders = packets["sender"].to_numpy()
-        order, payloads = np.argsort(senders), packets["payload"].to_pylist()
+        order, payloads = np.argsort(senders), packets[column].to_pylist()
         decompressor, contents = zstandard.ZstdDecompressor(), []
         for payload in (payloads[at] for at in order):
             widths = payload[:fields]
@@ -113,12 +119,13 @@ class KeySet:
     """Groups the columns of ``keys`` by a 63-bit hash. The distinct ``keys`` lie in hash order."""
 
     def __init__(self, keys: np.ndarray):
-        hashes = arrays.hash_columns(*keys)
-        self._order = arrays.sort_order(hashes)
-        hashes = hashes[self._order]
-        self._heads = arrays.run_starts(hashes)
-        self.hashes = hashes[self._heads]
-        self.keys = keys.take(self._order[self._heads], axis=1)
+        self._occurrences = keys
+        self._hashes, self._order = arrays.sort_with_order(arrays.hash_columns(*keys))
+        self._heads = arrays.run_starts(self._hashes)
+
+    @property
+    def keys(self) -> np.ndarray:
+        return self._occurrences.take(self._order[self._heads], axis=1)
 
     def reduce(self, values: np.ndarray, operation: np.ufunc = np.add) -> np.ndarray:
         """From values per occurrence of a key to values per distinct key."""
@@ -135,7 +142,7 @@ class KeySet:
 
     def packets(self, sender: int, shards: int, *values: np.ndarray) -> pa.Table:
         """Send each distinct key with its values to its shard. Replies come back in key order."""
-        shard_of_key = (self.hashes >> 31) * shards >> 32
+        shard_of_key = (self._hashes[self._heads] >> 31) * shards >> 32
         starts = arrays.run_starts(shard_of_key)
         offsets = np.append(starts, len(shard_of_key))
         return make_packets(np.vstack([self.keys, *values]), offsets, shard_of_key[starts], sender)

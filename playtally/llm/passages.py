@@ -82,11 +82,11 @@ def remove_matches(
     removed ``spans`` as half-open ranges, and the ``kept`` content.
     """
     count = packets.parts_for(packets.text_bytes(docs), routing.block_bytes)
-    blocks = store(packets.in_blocks(docs, count), "part")
+    blocks = store(packets.in_blocks(docs, count), count)
     # Only a fraction of the symbols start an anchor, so fewer shards than blocks suffice.
     key_shards = packets.parts_for(count, 4)
     anchors = _count_keys(per_part(blocks, partial(_send_anchors, routing, key_shards)))
-    with stored(per_part_with(blocks, anchors, partial(_shared_runs, routing)), "part") as runs:
+    with stored(per_part_with(blocks, anchors, partial(_shared_runs, routing)), count) as runs:
         sent = per_part_with(blocks, runs, partial(_send_crowded_windows, routing, key_shards))
         known = runs.unionByName(_count_keys(sent))
         found = per_part_with(blocks, known, partial(_passages, routing), OCCURRENCES)

@@ -77,10 +77,9 @@ def line_dedup(spark: SparkSession, data_dir: str, window: int = 3) -> DataFrame
 
 def katz_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log probability under a Katz model of the corpus less one held-out fold."""
-    docs = _texts(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
-    model = katz.train(docs.where(~held_out), order)
-    return katz.score(docs, model).select(
+    model, scores = katz.train_and_score(_texts(spark, data_dir), ~held_out, katz.Settings(order))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -27,9 +27,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     suffixes, ranks = np.arange(len(text)), np.zeros(len(text), np.int64)
     rows = tied = suffixes.copy()
     while len(rows):
-        order = arrays.sort_order(keys)
+        keys, order = arrays.sort_with_order(keys)
         suffixes[rows] = tied = tied[order]
-        heads = arrays.run_starts(keys[order])
+        heads = arrays.run_starts(keys)
         sizes = np.diff(heads, append=len(rows))
         ranks[tied] = np.repeat(rows[heads], sizes)
         unsettled = np.flatnonzero(np.repeat(sizes > 1, sizes))

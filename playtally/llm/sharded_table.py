@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import arrays
-from playtally.llm.packets import KeySet, Received, own_packet, per_part, per_part_with
+from playtally.llm.packets import KeySet, Received, by_part, own_packet, per_part, per_part_with
 from playtally.operators.joins import union_all
 
 
@@ -31,10 +31,11 @@ def summed_packet(records: np.ndarray, width: int, part: int) -> pa.Table:
     return own_packet(np.vstack([keys.keys, keys.reduce(records[width:])]), part)
 
 
-def add_up(sent: DataFrame, width: int, values: int) -> DataFrame:
-    """The shards of a table that holds the sum of the values sent for each key."""
+def add_up(sent: DataFrame, width: int, shards: int) -> DataFrame:
+    """The shards of a table that holds the sum of the counts sent for each key."""
     return per_part(
-        sent, lambda part, got: summed_packet(Received(got, width + values).records, width, part)
+        by_part(sent, shards),
+        lambda part, got: summed_packet(Received(got, width + 1).records, width, part),
     )
 
 

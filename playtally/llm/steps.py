@@ -9,9 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from playtally.session import default_settings, shuffle_partitions
+from playtally.session import default_settings
 from playtally.storage import paths
 from playtally.storage.scratch import new_folder
 
@@ -23,40 +23,48 @@ WRITE_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
 }
+PARTS_PER_TASK = 12
+# Spark's limit for a bucketed table.
+MAX_BUCKETS = 100_000
 
 
-def _write(rows: DataFrame, folder: str, bucket_by: str | None) -> DataFrame:
+def tasks_for(spark: SparkSession, parts: int) -> int:
+    """Enough tasks to keep the cluster busy, and few enough that their start-up costs little."""
+    return min(max(parts // PARTS_PER_TASK, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+
+
+def _write(rows: DataFrame, folder: str, parts: int | None) -> DataFrame:
     spark, name = rows.sparkSession, f"step_{uuid.uuid4().hex}"
     writer = rows.write.format("parquet").options(path=folder, **WRITE_OPTIONS)
     with default_settings(spark, STEP_SETTINGS):
-        if bucket_by is None:
+        if parts is None:
             writer.save()
             return spark.read.schema(rows.schema).parquet(folder)
-        writer.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name)
+        writer.bucketBy(tasks_for(spark, parts), "part").saveAsTable(name)
     # Only the catalog can declare buckets. Once resolved, the table needs no entry there.
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
 
 
-def store(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, parts: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends.
 
-    Rows that are partitioned by ``bucket_by`` stay so, and grouping by it needs no more shuffle.
+    If a column ``part`` has so many ``parts``, grouping the table by it needs no more shuffle.
     """
     folder = new_folder(rows.sparkSession, "step")
-    table = _write(rows, folder, bucket_by)
+    table = _write(rows, folder, parts)
     system, location = paths.locate(rows.sparkSession, folder)
     system.deleteOnExit(location)
     return table
 
 
 @contextmanager
-def stored(rows: DataFrame, bucket_by: str | None = None) -> Iterator[DataFrame]:
+def stored(rows: DataFrame, parts: int | None = None) -> Iterator[DataFrame]:
     """``store`` for a table that is needed only inside the block. Its new folder then goes."""
     folder = new_folder(rows.sparkSession, "step")
     try:
-        yield _write(rows, folder, bucket_by)
+        yield _write(rows, folder, parts)
     finally:
         system, location = paths.locate(rows.sparkSession, folder)
         system.delete(location, True)
