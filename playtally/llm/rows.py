@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from playtally.llm import arrays
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import sized
+from playtally.operators.sizing import never_broadcast
 
 # Work on text needs some tens of bytes per byte, so Arrow batches are cut down to this size.
 SLICE_BYTES = 2 << 20
@@ -37,7 +37,8 @@ def document_key() -> Column:
 def attach(rows: DataFrame, key: Column, results: DataFrame, skewed: bool = False) -> DataFrame:
     """Left-join ``results``, which have one row per value of their column ``key``.
 
-    Say ``skewed`` if many rows may share a key; these are then found and salted.
+    Results per document grow with the corpus, so they are joined by shuffle at every size. Say
+    ``skewed`` if many rows may share a key; such keys are then found and salted.
     """
     tag = uuid.uuid4().hex[:8]
     private = {name: f"{name}_{tag}" for name in results.columns}
@@ -45,7 +46,7 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, skewed: bool = Fals
     if skewed:
         joined = join_dimensions(keyed, {private["key"]: found})
     else:
-        joined = keyed.join(sized(found), private["key"], "left")
+        joined = keyed.join(never_broadcast(found), private["key"], "left")
     added = {name: F.col(alias) for name, alias in private.items() if name != "key"}
     return joined.withColumns(added).drop(*private.values())
 

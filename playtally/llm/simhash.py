@@ -19,7 +19,7 @@ from playtally.llm import arrays
 from playtally.llm.neighbours import compare_in_tiles, local_roots, with_leaders
 from playtally.llm.rows import document_key, document_order, with_computed
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import sized
+from playtally.operators.sizing import never_broadcast
 from playtally.storage.scratch import materialize
 
 BITS = 64
@@ -161,7 +161,7 @@ def drop_near_duplicates(
     leaders = materialize(grouped.where("key = leader.key").select("key"))
     return (
         docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-        .join(sized(leaders), "key", "left_semi")
+        .join(never_broadcast(leaders), "key", "left_semi")
         .dropDuplicates(["key"])
         .select("row.*")
     )
