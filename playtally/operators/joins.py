@@ -71,9 +71,13 @@ def _pieces(key: str, hot: Mapping) -> Column:
 
 
 def split_hot(rows: DataFrame, key: str, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose non-null ``key`` is ordinary in ``profile``, and rows whose key is hot there."""
-    is_hot = _is_among(key, hot_keys(profile, [key])[key])
-    return rows.where(~is_hot), rows.where(is_hot)
+    """Rows whose non-null ``key`` is ordinary in ``profile``, and rows whose key is hot there.
+
+    The hot ones are stored, since spreading them over tasks takes several passes.
+    """
+    hot = hot_keys(profile, [key])[key]
+    is_hot = _is_among(key, hot)
+    return rows.where(~is_hot), materialize(rows.where(is_hot)) if hot else rows.limit(0)
 
 
 def _join_columns(key: str, dimension: DataFrame) -> list[str]:
@@ -88,8 +92,9 @@ def salted_join(
     if not hot:
         return facts.join(dimension, on, how)
     pieces = _pieces(key, hot)
+    hashable = (f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind)
     # The partition number separates exact copies and, unlike rand(), is the same after a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *(f"`{name}`" for name in facts.columns)), pieces)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return (
         facts.withColumn("_salt", salt)

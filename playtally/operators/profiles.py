@@ -9,6 +9,7 @@ from playtally.functions.parsing import to_number
 from playtally.operators.cleaning import clean_plays, delay_days, is_clean, parse_plays
 from playtally.operators.dimensions import song_rows, user_rows
 from playtally.operators.joins import join_dimensions, union_all
+from playtally.operators.sizing import sized
 from playtally.schemas import PLAY_FIELDS
 from playtally.sources.tables import Inputs
 
@@ -113,7 +114,8 @@ def unknown_ids(inputs: Inputs) -> DataFrame:
     )
     users = inputs.users.selectExpr("'user' AS kind", "string(user_id) AS key_value")
     tracks = inputs.songs.selectExpr("'track' AS kind", "track_id AS key_value")
-    return played.join(users.unionByName(tracks).distinct(), ["kind", "key_value"], "left_anti")
+    known = sized(users.unionByName(tracks).distinct())
+    return played.join(known, ["kind", "key_value"], "left_anti")
 
 
 def number_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -23,7 +23,8 @@ def unpacked_bytes(table: DataFrame) -> int:
     varying = [name for name, kind in table.dtypes if kind.startswith(_VARYING_TYPES)]
     lengths = [f"nvl(octet_length(string(`{name}`)), 0)" for name in varying]
     row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *lengths])
-    return table.selectExpr(f"nvl(sum({row_bytes}), 0)").collect()[0][0]
+    # One task is enough for a table that is small on disk, and saves a stage.
+    return table.coalesce(1).selectExpr(f"nvl(sum({row_bytes}), 0)").collect()[0][0]
 
 
 def _file_limit(table: DataFrame) -> int:

@@ -8,6 +8,7 @@ from playtally.operators.enrichment import genre_plays
 from playtally.operators.kpis import GENRES_PER_DAY
 from playtally.operators.overlap import label_overlap
 from playtally.operators.ranking import most_first, rank_within
+from playtally.operators.sizing import sized
 from playtally.sources.tables import Inputs, read_inputs, read_tables
 
 PLAUSIBLE_AGES = (1, 120)
@@ -65,7 +66,7 @@ def demographic_cube(inputs: Inputs) -> DataFrame:
             level AS level, string(NULL) AS user_country, int(NULL) AS age_decade, 1L AS copies))"""
     )
     return (
-        listeners.join(_demographic_cells(inputs.users), "user_id", "left")
+        listeners.join(sized(_demographic_cells(inputs.users)), "user_id", "left")
         .select("*", F.inline(F.coalesce("cells", cells_of_unknown_user)))
         .withColumn("level", F.expr("level + all_genres"))
         .groupBy("level", "user_country", "age_decade", "track_genre")

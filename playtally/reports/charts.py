@@ -10,7 +10,7 @@ from playtally.operators.graphs import component_roots, page_rank
 from playtally.operators.joins import join_dimensions
 from playtally.operators.ranking import most_first, rank_within
 from playtally.operators.sessions import transitions
-from playtally.operators.sizing import with_known_size
+from playtally.operators.sizing import sized, with_known_size
 from playtally.sources.tables import read_table, read_tables
 from playtally.storage.scratch import materialize
 
@@ -51,7 +51,7 @@ def artist_chart(plays: DataFrame, songs: DataFrame, limit: int = 10) -> DataFra
     counts = (
         facts.groupBy("date", "track_id")
         .count()
-        .join(credits, "track_id")
+        .join(sized(credits), "track_id")
         .groupBy("date", "artist")
         .agg(F.sum("count").alias("listen_count"))
     )

@@ -8,6 +8,7 @@ from playtally.operators.cleaning import clean_plays, is_prompt
 from playtally.operators.dimensions import track_genres
 from playtally.operators.enrichment import genre_plays
 from playtally.operators.ranking import first_per_group, most_first, rank_within
+from playtally.operators.sizing import sized
 from playtally.schemas import PLAY_FIELDS
 from playtally.sources.tables import Inputs, read_inputs, read_table, read_tables
 
@@ -83,7 +84,7 @@ def repeat_inflation(plays: DataFrame, songs: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("listen_count"), F.count("*").alias("distinct_plays"))
     )
     return (
-        per_track.join(track_genres(songs), "track_id")
+        per_track.join(sized(track_genres(songs)), "track_id")
         .groupBy("date", "track_genre")
         .agg(*(F.sum(name).alias(name) for name in ("listen_count", "distinct_plays")))
         .withColumn("repeat_share", F.expr("(listen_count - distinct_plays) / listen_count"))
