@@ -9,7 +9,8 @@ changed AS (
 listeners AS (
     SELECT date, track_genre, user_id, count(*) AS plays,
         sum(if(duration_ms IS NULL, 0, seconds)) AS heard
-    FROM clean_plays LEFT JOIN (FROM catalogs WHERE age = 1) USING (track_id) GROUP BY ALL
+    FROM clean_plays LEFT JOIN users USING (user_id)
+    LEFT JOIN (FROM catalogs WHERE age = 1) USING (track_id) GROUP BY ALL
 )
 SELECT date, track_genre, sum(plays)::BIGINT AS listen_count, count(*) AS unique_listeners,
     sum(heard) AS total_listening_seconds, avg(heard) AS avg_listening_time_per_user,
