@@ -16,7 +16,8 @@ _READERS = {int: int, float: float, date: date.fromisoformat}
 
 def _is_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+    required = [p.name for p in parameters if p.default is p.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def find_queries(*packages: str) -> dict[str, Query]:

@@ -23,7 +23,7 @@ def _file_of(query: Callable):
 
 def has_definition(query: Callable) -> bool:
     """Whether SQL can state the query's result; it cannot for estimates and models."""
-    return _file_of(query).is_file()
+    return "." in query.__module__ and _file_of(query).is_file()
 
 
 def with_views(sql: str) -> str:
