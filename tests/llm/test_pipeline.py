@@ -1,6 +1,5 @@
 """The corpus pipeline, and what all corpus queries have in common."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -8,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from playtally.catalog import find_queries
 from playtally.definitions import definition, has_definition
-from playtally.llm import queries
+from playtally.llm.__main__ import main
 from playtally.llm.steps import store
 from playtally.llm.tables import read_corpus_table
 from tests.compare import assert_same_rows, tuples
@@ -17,11 +17,7 @@ from tests.llm import corpora
 from tests.llm.corpora import stored_rows
 
 TABLES = ("documents", "labels", "benchmark", "embeddings", "pages")
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = find_queries("llm")
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +64,8 @@ def test_query_matches_its_definition(spark, medium_tables, name):
             database.read_parquet(f"{medium_tables}/{table}.parquet").create_view(table)
         expected = database.sql(definition(QUERIES[name])).to_arrow_table()
     assert_same_rows(QUERIES[name](spark, medium_tables), expected)
+
+
+def test_a_query_runs_from_the_command_line(spark, small_tables, tmp_path):
+    main(["line_dedup", small_tables, f"{tmp_path}/result", "--set", "window=1000"], spark)
+    assert set(pq.read_table(tmp_path / "result")["n_removed_lines"].to_pylist()) == {0}
