@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from playtally.llm.page_features import LAYOUT_MEASURES, VIEWS, metadata_width,
 from playtally.llm.rows import with_computed
 from playtally.llm.steps import stored
 from playtally.operators.joins import join_dimensions, union_all
+from playtally.operators.sizing import never_broadcast
 from playtally.session import run_together
 from playtally.storage.scratch import materialize
 
@@ -149,7 +151,7 @@ def _pseudo_labels(
     unused = materialize(
         scored.groupBy("key")
         .agg(F.min(CONTENT).alias(CONTENT), F.min(METADATA).alias(METADATA))
-        .join(used, "key", "left_anti")
+        .join(never_broadcast(used), "key", "left_anti")
     )
     picks = []
     for teacher, learner in ((CONTENT, METADATA), (METADATA, CONTENT)):
@@ -191,38 +193,42 @@ def _fit(sample: DataFrame, settings: Settings) -> Classifier:
     learning = sample.where(F.col("role").isin(TRAINING, CONTENT))
     terms = _telling_terms(learning, settings.content_terms)
 
-    def content_lists(rows: pa.RecordBatch) -> list[pa.Array]:
-        matrix = _content_matrix(terms, rows["terms"], rows["weights"])
-        return [arrays.from_flat(matrix.ravel(), np.arange(len(matrix) + 1) * len(terms))]
+    def chosen_only(rows: pa.RecordBatch) -> list[pa.Array]:
+        values, offsets = arrays.to_flat(rows["terms"])
+        found = np.flatnonzero(pc.is_in(values, pa.array(terms)))
+        columns, bounds = (values, arrays.to_flat(rows["weights"])[0]), found.searchsorted(offsets)
+        return [arrays.from_flat(column.take(found), bounds) for column in columns]
+
+    kept, fields = ["key", "label", "role", METADATA], "terms array<int>, weights array<float>"
+    rows = with_computed(sample, chosen_only, fields, kept, "terms").toArrow().sort_by("key")
+
+    def examples(view: str, *roles: str) -> tuple[np.ndarray, np.ndarray]:
+        own = rows.filter(pc.is_in(rows["role"], pa.array(roles)))
+        if view == CONTENT:
+            return _content_matrix(terms, own["terms"], own["weights"]), own["label"].to_numpy()
+        return _dense(own[METADATA], metadata_width(settings.categories)), own["label"].to_numpy()
 
-    kept = ["key", "label", "role", METADATA]
-    dense = with_computed(sample, content_lists, f"{CONTENT} array<float>", kept, "terms")
-    rows = dense.toArrow().sort_by([("key", "ascending"), ("role", "ascending")])
-    labels, roles = rows["label"].to_numpy(), rows["role"].to_numpy()
-    held_back, widths = roles == CALIBRATION, (len(terms), metadata_width(settings.categories))
     views, logits = {}, []
-    for view, width in zip((CONTENT, METADATA), widths):
-        matrix, learns = _dense(rows[view], width), (roles == TRAINING) | (roles == view)
-        scale = _metadata_scale(matrix[learns]) if view == METADATA else np.float32(1)
-        raw = fit_logistic(matrix[learns] / scale, labels[learns], settings.penalty)
-        raw = Linear(raw.weights / scale, raw.intercept)
-        views[view] = _calibrated(raw, matrix[held_back], labels[held_back])
-        logits.append(views[view](matrix[held_back]))
+    for view in (CONTENT, METADATA):
+        matrix, labels = examples(view, TRAINING, view)
+        spreads = _metadata_spreads(matrix) if view == METADATA else 1
+        raw = fit_logistic(matrix, labels, settings.penalty * spreads**2)
+        matrix, labels = examples(view, CALIBRATION)
+        views[view] = _calibrated(raw, matrix, labels)
+        logits.append(views[view](matrix))
     # If the views are independent, their log odds add up, less those of the classes themselves.
-    base_odds = (labels[held_back].sum() + 1) / ((1 - labels[held_back]).sum() + 1)
-    independent = Linear(np.ones(2), -np.log(base_odds))
-    stacked = np.column_stack(logits)
-    both = fit_logistic(stacked, labels[held_back], CALIBRATION_PENALTY, independent)
-    learnt = {view: int((roles == view).sum()) for view in views}
+    independent = Linear(np.ones(2), -np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    both = fit_logistic(np.column_stack(logits), labels, CALIBRATION_PENALTY, independent)
+    learnt = {view: np.count_nonzero(pc.equal(rows["role"], view)) for view in views}
     return Classifier(settings.categories, terms, views[CONTENT], views[METADATA], both, learnt)
 
 
-def _metadata_scale(matrix: np.ndarray) -> np.ndarray:
-    """Divisors that give the layout measures a like spread and leave the categories as they are."""
-    scale = np.ones(matrix.shape[1], np.float32)
+def _metadata_spreads(matrix: np.ndarray) -> np.ndarray:
+    """The scale of each column and of the intercept, so that the penalty treats them alike."""
+    spreads = np.ones(matrix.shape[1] + 1)
     if len(matrix):
-        scale[:LAYOUT_MEASURES] = np.maximum(matrix[:, :LAYOUT_MEASURES].std(axis=0), 0.05)
-    return scale
+        spreads[:LAYOUT_MEASURES] = np.maximum(matrix[:, :LAYOUT_MEASURES].std(axis=0), 0.05)
+    return spreads
 
 
 def _calibrated(raw: Linear, matrix: np.ndarray, labels: np.ndarray) -> Linear:

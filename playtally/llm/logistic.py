@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_STEPS = 30
+# Rows are taken this many at a time, so that the matrix is never copied whole.
+CHUNK_ROWS = 1024
 # Fitting ends when a step would lower the summed loss by less than this.
 TOLERANCE = 1e-2
 
@@ -23,31 +25,46 @@ class Linear(NamedTuple):
         return features @ self.weights + self.intercept
 
 
+def _derivatives(model: Linear, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """The gradient and the Hessian of the summed log loss."""
+    design = np.column_stack([features, np.ones(len(features), features.dtype)])
+    chances = sigmoid(model(features))
+    scaled = design * np.sqrt(chances * (1 - chances)).astype(design.dtype)[:, None]
+    return [(chances - labels) @ design, scaled.T @ scaled]
+
+
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, penalty: float, prior: Linear | None = None
+    features: np.ndarray,
+    labels: np.ndarray,
+    penalty: float | np.ndarray,
+    prior: Linear | None = None,
 ) -> Linear:
     """Damped Newton steps on the log loss, with a ridge ``penalty`` on the distance from ``prior``.
 
     The prior, by default all zeros, is also the result if there are no rows.
     """
-    design = np.column_stack([features, np.ones(len(features), features.dtype)])
-    centre = np.append(*prior) if prior else np.zeros(design.shape[1])
+    centre = np.append(*prior) if prior else np.zeros(features.shape[1] + 1)
+    cuts = range(CHUNK_ROWS, len(labels), CHUNK_ROWS)
+    chunks = list(zip(np.split(features, cuts), np.split(labels, cuts)))
+
+    def model(weights: np.ndarray) -> Linear:
+        return Linear(weights[:-1], float(weights[-1]))
 
     def loss(weights: np.ndarray) -> float:
-        logits = (design @ weights.astype(design.dtype)).astype(np.float64)
+        logits = np.concatenate([model(weights)(rows) for rows, _ in chunks])
         misfit = np.logaddexp(0, logits).sum() - logits @ labels
-        return misfit + penalty / 2 * np.square(weights - centre).sum()
+        return misfit + (penalty * np.square(weights - centre)).sum() / 2
 
     weights = centre
     for _ in range(MAX_STEPS):
-        chances = sigmoid(design @ weights.astype(design.dtype))
-        slope = (chances - labels).astype(design.dtype) @ design + penalty * (weights - centre)
-        scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope)
-        current = loss(weights)
+        slope, curvature = penalty * (weights - centre), penalty * np.eye(len(weights))
+        for chunk in chunks:
+            gradient, hessian = _derivatives(model(weights), *chunk)
+            slope, curvature = slope + gradient, curvature + hessian
+        step, current = np.linalg.solve(curvature, slope), loss(weights)
         while slope @ step >= TOLERANCE and loss(weights - step) > current:
             step /= 2
         weights = weights - step
         if slope @ step < TOLERANCE:
             break
-    return Linear(weights[:-1], float(weights[-1]))
+    return model(weights)
