@@ -35,7 +35,7 @@ SQL_DEFAULTS = {
 }
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of the settings that the user has not chosen a value for, and name them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
@@ -51,7 +51,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_where_unset(spark, SQL_DEFAULTS)
+    set_where_unset(spark, SQL_DEFAULTS)
     return spark
 
 
@@ -67,7 +67,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     """
     with _SETTINGS_LOCK:
         shared = [name for name in settings if _BORROWERS[id(spark), name]]
-        borrowed = [(id(spark), name) for name in (*shared, *_set_where_unset(spark, settings))]
+        borrowed = [(id(spark), name) for name in (*shared, *set_where_unset(spark, settings))]
         _BORROWERS.update(borrowed)
     try:
         yield
