@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.rows import attach, document_key
+from playtally.operators.bloom import possible_matches
 from playtally.operators.joins import join_dimensions
 from playtally.storage.scratch import materialize
 
@@ -58,16 +59,14 @@ def find_leaks(
     asked = materialize(_item_windows(benchmark, window, min_tokens))
     # At most ``window`` values.
     sizes = [size for (size,) in asked.select("size").distinct().collect()] or [window]
-    literals = materialize(asked.groupBy("literal").agg(F.min("item_id").alias("item_id")))
-    example = F.min(F.struct("verbatim_only", "item_id", "item", "at", "values")).alias("example")
-    templates = materialize(asked.groupBy("template", "repeats").agg(example).drop("repeats"))
-    windows = _windows(_tokenized(docs, document_key().alias("key")), sizes)
-    matches = materialize(join_dimensions(windows, {"template": templates}, "inner"))
-    quoted = join_dimensions(matches, {"literal": literals}, "inner")
-    verbatim = quoted.select("key", "at", "item_id", F.lit(True).alias("verbatim"))
+    example = F.min(F.struct("item_id", "item", "at", "values")).alias("example")
+    known = materialize(asked.groupBy("digest", "repeats").agg(example).drop("repeats"))
+    candidates = materialize(_candidate_windows(docs, asked, sizes))
+    matches = materialize(join_dimensions(candidates, {"digest": known}, "inner"))
+    quoted = matches.where("verbatim").select("key", "at", "example.item_id", "verbatim")
     kind = F.when(F.bool_or("verbatim"), "verbatim").otherwise("reparameterised")
     leaks = materialize(
-        verbatim.unionByName(_consistent(matches).withColumn("verbatim", F.lit(False)))
+        quoted.unionByName(_consistent(matches.where("NOT verbatim")))
         .groupBy("key")
         .agg(
             kind.alias("leak_kind"),
@@ -99,45 +98,71 @@ def _is_slot(shape: Column) -> Column:
 
 
 def _tokenized(texts: DataFrame, *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns, each text's tokens as ``values``, and its template as ``shapes``."""
+    """The ``kept`` columns, each text's tokens as ``values``, and its template as ``shapes``.
+
+    A text gets two rows: one to match it ``verbatim``, and one to match its template.
+    """
     tokens = F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0)
     return (
         texts.select(*kept, tokens.alias("tokens"))
         .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("shapes", F.zip_with("tokens", "values", _placeholder))
+        .withColumn("verbatim", F.explode(F.lit([True, False])))
         .drop("tokens")
     )
 
 
-def _windows(texts: DataFrame, sizes: Sequence[int] | Column) -> DataFrame:
-    """A row per window of each size, with all lists cut to it and hashes of both of its forms."""
+def _hash(start: str, length: Column | int) -> Column:
+    compared = F.when(F.col("verbatim"), F.col("values")).otherwise(F.col("shapes"))
+    return F.xxhash64("verbatim", F.slice(compared, F.col(start) + 1, length))
+
+
+def _windows(texts: DataFrame, starts: Column, sizes: Column) -> DataFrame:
+    """A row per start and size of a window that fits, with its ``digest`` and its part of lists."""
     lists = [name for name, kind in texts.dtypes if kind.startswith("array")]
     return (
-        texts.withColumn("size", F.explode(F.lit(sizes)))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.array_size("shapes"))))
-        .where(F.col("at") + F.col("size") <= F.array_size("shapes"))
+        texts.withColumn("size", F.explode(sizes))
+        .withColumn("at", F.explode(starts))
+        .where(F.col("at").between(0, F.array_size("shapes") - F.col("size")))
+        .withColumn("digest", _hash("at", F.col("size")))
         .withColumns({name: F.slice(name, F.col("at") + 1, "size") for name in lists})
-        .withColumns({"template": F.xxhash64("shapes"), "literal": F.xxhash64("values")})
     )
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The items' windows. ``repeats`` says how far back each slot's value last stood."""
+    """The items' windows. In a template, ``repeats`` says how far back each slot's value stood."""
 
     def distance_back(shape: Column, at: Column) -> Column:
         earlier = F.reverse(F.slice("values", 1, at))
-        return F.when(_is_slot(shape), F.array_position(earlier, F.get("values", at)))
+        distance = F.array_position(earlier, F.get("values", at))
+        return F.when(_is_slot(shape) & ~F.col("verbatim"), distance)
 
-    # A quotation in another case shows other names, so each item is also read in those ways.
-    readings = F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    read = items.select("item_id", F.posexplode(readings).alias("reading", "text"))
-    tokenized = _tokenized(read, "item_id", "reading", F.xxhash64("text").alias("item"))
+    tokenized = _tokenized(items, "item_id", F.xxhash64("text").alias("item"))
     described = tokenized.withColumn("repeats", F.transform("shapes", distance_back))
     size = F.least(F.greatest(F.array_size("shapes"), F.lit(min_tokens)), F.lit(window))
+    windows = _windows(described, F.sequence(F.lit(0), F.array_size("shapes")), F.array(size))
     mostly_slots = 2 * F.array_size(F.filter("shapes", _is_slot)) > F.col("size")
-    verbatim_only = mostly_slots | (F.col("reading") > 0)
-    return _windows(described, F.array(size)).withColumn("verbatim_only", verbatim_only)
+    return windows.where(F.col("verbatim") | ~mostly_slots)
+
+
+def _candidate_windows(docs: DataFrame, asked: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """All windows of the documents that an item has, and few more, found without a shuffle.
+
+    Every window holds a whole *seed*, a shorter run that starts at a multiple of ``stride``. Only
+    seeds are hashed and looked up in a filter of the items' seeds, whose size is fixed.
+    """
+    stride = (min(sizes) + 1) // 2
+
+    def seeds(texts: DataFrame, starts: Column) -> DataFrame:
+        placed = texts.withColumn("seed_at", F.explode(starts))
+        return placed.withColumn("seed", _hash("seed_at", min(sizes) - stride + 1))
+
+    strided = F.sequence(F.lit(0), F.array_size("shapes"), F.lit(stride))
+    own = seeds(_tokenized(docs, document_key().alias("key")), strided)
+    hits = possible_matches(own, seeds(asked, F.lit(list(range(stride)))), ["seed"])
+    around = F.sequence(F.col("seed_at") - stride + 1, "seed_at")
+    return _windows(hits, around, F.lit(sizes)).drop("seed", "seed_at")
 
 
 def _consistent(matches: DataFrame) -> DataFrame:
@@ -155,14 +180,13 @@ def _consistent(matches: DataFrame) -> DataFrame:
     names = F.filter("slots", lambda slot: slot.shape == NAME)
     asked = F.transform("slots", lambda slot: F.concat(slot.shape, slot.asked))
     return (
-        matches.where("NOT example.verbatim_only")
-        .groupBy("key", "example.item_id", "example.item", offset)
+        matches.groupBy("key", "example.item_id", "example.item", offset, "verbatim")
         .agg(
             F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
             F.collect_set("at").alias("places"),
         )
         .where(_all_different(asked) & _all_different(names.found))
-        .select("key", F.explode("places").alias("at"), "item_id")
+        .select("key", F.explode("places").alias("at"), "item_id", "verbatim")
     )
 
 

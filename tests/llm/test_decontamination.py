@@ -47,6 +47,7 @@ CASES = {
     "two items": (f"{SHORT} {QUESTION}", VERBATIM, [1, 2]),
     "the same figures": (FIGURES, VERBATIM, [3]),
     "other figures": (" ".join(map(str, range(100, 140))), None, []),
+    "nothing but names": ("Mara Otto " * 50, None, []),
     "an item that is too short to tell": ("Yes or no?", None, []),
     "a long clean text": (LONG_TEXT, None, []),
     "an empty text": ("", None, []),
@@ -83,6 +84,13 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
     assert corpora.clashing_columns_survive(result)
 
 
+def test_a_single_window_is_found_at_every_offset(spark):
+    window = " ".join(QUESTION.split()[5:18])
+    docs = documents(spark, [(n, "la " * n + window) for n in range(16)])
+    result = find_leaks(docs, items(spark, [(1, QUESTION)]))
+    assert tuples(result, "leaked_windows") == [(1,)] * 16
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     result = find_leaks(documents(spark, [(1, QUESTION)]), items(spark, []))
     assert tuples(result, "contaminated") == [(False,)]
