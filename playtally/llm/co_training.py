@@ -9,6 +9,7 @@ fit their combination, so a view that knows nothing is never confident and gets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ CONTENT, METADATA = "content", "metadata"
 # What a sample row is for. The name of a view marks a pseudo-label that this view learns from.
 TRAINING, CALIBRATION = "training", "calibration"
 CALIBRATION_PENALTY = 2.0
+# Several targets are trained side by side, but only one's sample is in memory.
+_ONE_FIT_AT_A_TIME = Lock()
 
 
 @dataclass(frozen=True)
@@ -200,8 +203,12 @@ def _fit(sample: DataFrame, settings: Settings) -> Classifier:
         return [arrays.from_flat(column.take(found), bounds) for column in columns]
 
     kept, fields = ["key", "label", "role", METADATA], "terms array<int>, weights array<float>"
-    rows = with_computed(sample, chosen_only, fields, kept, "terms").toArrow().sort_by("key")
+    sparse = with_computed(sample, chosen_only, fields, kept, "terms")
+    with _ONE_FIT_AT_A_TIME:
+        return _fit_views(sparse.toArrow().sort_by("key"), terms, settings)
 
+
+def _fit_views(rows: pa.Table, terms: np.ndarray, settings: Settings) -> Classifier:
     def examples(view: str, *roles: str) -> tuple[np.ndarray, np.ndarray]:
         own = rows.filter(pc.is_in(rows["role"], pa.array(roles)))
         if view == CONTENT:

@@ -1,11 +1,12 @@
 """SentencePiece encoding that keeps each piece's byte span in the original text, and decoding.
 
-Ids and texts equal those of the sentencepiece library. Both operators work row by row without a
+Ids and texts equal those of the sentencepiece library. The operators work row by row without a
 shuffle, and each distinct word of a batch is cut into pieces only once.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from playtally.llm import arrays
@@ -44,6 +45,18 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode`` in place of the ``text``, and whether the ids decode to it, as ``lossless``."""
+    encoder, decoder = Encoder(model, add_start=False, add_end=True), Decoder(model)
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids, *spans = encoder(batch["text"])
+        return [ids, *spans, pc.equal(decoder(ids), batch["text"].fill_null(""))]
+
+    others = [name for name in docs.columns if name != "text"]
+    return with_computed(docs, compute, f"{ENCODED}, lossless boolean", others)
+
+
 def _as_text(values: pa.BinaryArray) -> pa.StringArray:
     """The bytes as text, with U+FFFD for each one that is no part of a character."""
     try:

@@ -16,9 +16,12 @@ from pyspark.sql.types import StructType
 from playtally.llm import arrays
 from playtally.operators.joins import join_dimensions
 from playtally.operators.sizing import never_broadcast
+from playtally.session import set_where_unset
 
 # Work on text needs some tens of bytes per byte, so Arrow batches are cut down to this size.
 SLICE_BYTES = 2 << 20
+# Spark's default batches of 64 MB would be held off the heap and again in the Python worker.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 # What a row counts for besides its text. This bounds the rows of a slice.
 BYTES_PER_ROW = 256
 # Where documents are ordered by id, those without one come last.
@@ -68,8 +71,10 @@ def with_computed(
 ) -> DataFrame:
     """The columns ``keep`` (by default all), then the ``fields`` that ``compute`` gives per row.
 
-    ``compute`` sees at most ``SLICE_BYTES`` of the column ``sized_by``, and one more row.
+    ``compute`` sees at most ``SLICE_BYTES`` of the column ``sized_by``, and one more row. Unless
+    the session has a limit for Arrow batches, it gets that of ``BATCH_SETTINGS``.
     """
+    set_where_unset(rows.sparkSession, BATCH_SETTINGS)
     added, names = StructType.fromDDL(fields), rows.columns
     kept = [name for name in (names if keep is None else keep) if name.lower() not in added.names]
     schema = StructType([*(rows.schema[name] for name in kept), *added])
