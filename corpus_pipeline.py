@@ -54,15 +54,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids with their byte spans, and whether they decode to its text."""
-    model = read_tokenizer()
-    return pieces.decode(pieces.encode(docs.select("doc_id", "text"), model), model).select(
-        "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        "starts",
-        "ends",
-        (F.col("decoded") == F.nvl("text", F.lit(""))).alias("lossless"),
-    )
+    encoded = pieces.encode_and_verify(docs.select("doc_id", "text"), read_tokenizer())
+    return encoded.withColumn("n_tokens", F.array_size("ids").cast("bigint"))
 
 
 STAGES = [
