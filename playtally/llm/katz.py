@@ -10,28 +10,40 @@ makes no shard larger than the others. Discounted counts are fixed-point integer
 therefore exact, and so is the normalisation of each backoff weight, which is stored as a fraction.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import arrays, packets
 from playtally.llm.packets import KeySet, Received, by_part, per_part, per_part_with
-from playtally.llm.sharded_table import Table, add_up, ask, look_up, summed_packet
-from playtally.llm.steps import store, stored
+from playtally.llm.sharded_table import (
+    Table,
+    add_up,
+    answers,
+    ask,
+    numbered_replies,
+    summed_packet,
+    sums_and_replies,
+)
+from playtally.llm.steps import WRITE_OPTIONS, store, stored
 from playtally.llm.token_ids import number_words, numbered, token_positions, tokenized, tokens_of
 from playtally.operators.joins import union_all
+from playtally.storage import paths
 
 # The fixed-point value of one whole count.
 ONE = 1 << 16
-BLOCKS_PER_SHARD = 2
+# A block has far fewer distinct words than n-grams, so tables of words need fewer shards.
+BLOCKS_PER_WORD_SHARD = 4
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -41,7 +53,7 @@ class Settings:
     # Counts above this are taken as reliable.
     max_discounted: int = 5
     # Documents are scored in this many shares, which divides the shuffles on disk at any time.
-    passes: int = 4
+    passes: int = 3
     block_bytes: int = 4 << 20
 
 
@@ -74,7 +86,6 @@ class Estimates:
     discounts: list[np.ndarray]
     empty_context: Entry
     vocabulary_size: int
-    shards: int
 
     @property
     def train_tokens(self) -> int:
@@ -96,7 +107,6 @@ class _Corpus(NamedTuple):
     blocks: DataFrame
     count: int
     vocabulary: Table
-    shards: int
 
 
 def train(docs: DataFrame, settings: Settings = Settings()) -> KatzModel:
@@ -105,7 +115,7 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> KatzModel:
     Without any document, the model gives every token the probability 1 of the unknown word.
     """
     with _encoded(docs, F.lit(True), settings) as corpus:
-        return _learn(corpus, settings)
+        return _learn(corpus, settings)[0]
 
 
 def score(docs: DataFrame, model: KatzModel, settings: Settings = Settings()) -> DataFrame:
@@ -123,8 +133,28 @@ def train_and_score(
 ) -> tuple[KatzModel, DataFrame]:
     """``train`` on the rows for which ``training`` holds and ``score`` all, in one reading."""
     with _encoded(docs, training, settings) as corpus:
-        model = _learn(corpus, settings)
-        return model, _score(corpus, model, settings)
+        model, longest = _learn(corpus, settings)
+        return model, _score(corpus, model, settings, longest)
+
+
+def save(model: KatzModel, path: str) -> None:
+    """Write a model to a new folder, in which it outlasts the application."""
+    tables = [model.vocabulary, *model.ngrams]
+    for number, table in enumerate(tables):
+        table.rows.write.options(**WRITE_OPTIONS).parquet(f"{path}/table{number}")
+    summary = [astuple(model.estimates), [table[1:] for table in tables]]
+    text = json.dumps(summary, default=np.ndarray.tolist)
+    paths.publish_text(model.vocabulary.rows.sparkSession, f"{path}/model.json", text)
+
+
+def load(spark: SparkSession, path: str) -> KatzModel:
+    (discounts, context, size), layouts = json.loads(paths.read_text(spark, f"{path}/model.json"))
+    tables = []
+    for number, (width, values, shards) in enumerate(layouts):
+        rows = by_part(spark.read.parquet(f"{path}/table{number}"), shards)
+        tables.append(Table(store(rows, shards), width, values, shards))
+    estimates = Estimates(list(map(np.array, discounts)), Entry(*context), size)
+    return KatzModel(tables[0], tables[1:], estimates)
 
 
 @contextmanager
@@ -134,33 +164,54 @@ def _encoded(
     """The documents in the vocabulary of ``model``, or else in that of their training part."""
     count = packets.parts_for(packets.text_bytes(docs), settings.block_bytes)
     blocks = packets.in_blocks(docs, count, F.nvl(training, F.lit(False)).alias("training"))
-    shards = model.estimates.shards if model else packets.parts_for(count, BLOCKS_PER_SHARD)
     with ExitStack() as scratch:
         with stored(tokenized(blocks, max(settings.order - 1, 1)), count) as split:
-            vocabulary = model.vocabulary if model else number_words(split, shards)
-            tokens = scratch.enter_context(stored(numbered(split, vocabulary, shards), count))
-        yield _Corpus(tokens, count, vocabulary, shards)
+            vocabulary = model.vocabulary if model else number_words(split, _shards_for(1, count))
+            tokens = scratch.enter_context(stored(numbered(split, vocabulary), count))
+        yield _Corpus(tokens, count, vocabulary)
+
 
+def _shards_for(width: int, blocks: int) -> int:
+    return packets.parts_for(blocks, BLOCKS_PER_WORD_SHARD) if width == 1 else blocks
 
-def _learn(corpus: _Corpus, settings: Settings) -> KatzModel:
-    order, shards = settings.order, corpus.shards
+
+def _learn(corpus: _Corpus, settings: Settings) -> tuple[KatzModel, DataFrame]:
+    """The model, and replies to the corpus's blocks with the counts of their longest n-grams."""
+    order, shards = settings.order, _shards_for(settings.order, corpus.count)
     sent = per_part(corpus.blocks, partial(_send_ngrams, order, shards))
-    counts = [Table(store(add_up(sent, order, shards), shards), order, 1)]
+    longest, replies = sums_and_replies(store(add_up(sent, order, shards), shards), order, shards)
+    counts, suffix_counts = [longest], []
     with ExitStack() as scratch:
         for width in range(order - 1, 0, -1):
+            shards = _shards_for(width, corpus.count)
             sent = per_part(counts[0].rows, partial(_send_suffixes, width, shards))
             rows = scratch.enter_context(stored(add_up(sent, width, shards), shards))
-            counts.insert(0, Table(rows, width, 1))
-        estimates = _estimate(counts, settings.max_discounted, shards)
-        contexts = [_with_contexts(*pair, estimates) for pair in zip(counts, counts[1:])]
-    return KatzModel(corpus.vocabulary, [*contexts, counts[-1]], estimates)
-
-
-def _score(corpus: _Corpus, model: KatzModel, settings: Settings) -> DataFrame:
-    questions = [(table, partial(_stored_ngrams, table.width)) for table in model.ngrams]
-    evaluate, passes = partial(_score_block, model.estimates), min(settings.passes, corpus.count)
-    shares = (corpus.blocks.where(F.col("part") % passes == n) for n in range(passes))
-    return union_all(store(look_up(s, questions, corpus.shards, evaluate, SCORES)) for s in shares)
+            shorter, of_suffixes = sums_and_replies(rows, width, shards)
+            counts, suffix_counts = [shorter, *counts], [of_suffixes, *suffix_counts]
+        estimates = _estimate(counts, settings.max_discounted)
+        contexts = list(map(partial(_with_contexts, estimates), counts, counts[1:], suffix_counts))
+    return KatzModel(corpus.vocabulary, [*contexts, longest], estimates), replies
+
+
+def _score(
+    corpus: _Corpus, model: KatzModel, settings: Settings, longest: DataFrame | None = None
+) -> DataFrame:
+    """Look the n-grams up in all tables, or in the shorter ones if the ``longest`` has replied."""
+    passes, values = min(settings.passes, corpus.count), [table.values for table in model.ngrams]
+
+    def score_share(number: int) -> DataFrame:
+        in_share = F.col("part") % passes == number
+        blocks = corpus.blocks.where(in_share)
+        replies = [
+            longest.where(in_share)
+            if longest is not None and table is model.ngrams[-1]
+            else ask(blocks, table, partial(_stored_ngrams, table.width))
+            for table in model.ngrams
+        ]
+        evaluate = partial(_score_block, model.estimates, values)
+        return store(per_part_with(blocks, numbered_replies(replies), evaluate, SCORES))
+
+    return union_all(map(score_share, range(passes)))
 
 
 def good_turing_discounts(count_of_counts: Sequence[int]) -> np.ndarray:
@@ -195,12 +246,16 @@ def log_probabilities(
     return logs
 
 
-def _score_block(estimates: Estimates, _: int, block: pa.Table, *answers: np.ndarray) -> pa.Table:
-    positions, offsets = token_positions(tokens_of(block))
-    entries = [estimates.empty_context, *(Entry(*answer) for answer in answers)]
+def _score_block(
+    estimates: Estimates, values: Sequence[int], _: int, block: pa.Table, replies: pa.Table
+) -> pa.Table:
+    tokens, entries = tokens_of(block), [estimates.empty_context]
+    for table, fields in enumerate(values):
+        entries.append(Entry(*answers(replies, table, _ngrams(table + 1, tokens), fields)))
+    positions, offsets = token_positions(tokens)
     counts = entries[1].count[positions]
     add_one = (counts + 1) / (estimates.train_tokens + estimates.vocabulary_size + 1)
-    logs = log_probabilities(estimates, entries, len(answers), positions)
+    logs = log_probabilities(estimates, entries, len(values), positions)
     return pa.table(
         {
             "doc_id": pc.list_flatten(block["doc_ids"]),
@@ -214,16 +269,16 @@ def _score_block(estimates: Estimates, _: int, block: pa.Table, *answers: np.nda
 
 def _ngrams(width: int, tokens: np.ndarray) -> np.ndarray:
     """The n-gram that ends at each position."""
-    return np.vstack([np.roll(tokens, back) for back in reversed(range(width))])
+    return sliding_window_view(np.pad(tokens, (width - 1, 0)), len(tokens))
 
 
 def _send_ngrams(order: int, shards: int, part: int, block: pa.Table) -> pa.Table:
+    """Send all n-grams, so that all get a reply. Only those of the training documents count."""
     tokens = tokens_of(block)
     positions, offsets = token_positions(tokens)
-    training = pc.list_flatten(block["training"]).to_numpy()
-    ends = positions[np.repeat(training, np.diff(offsets))]
-    ngrams = KeySet(_ngrams(order, tokens).take(ends, axis=1))
-    return ngrams.packets(part, shards, ngrams.counts())
+    counts, ngrams = np.zeros_like(tokens), KeySet(_ngrams(order, tokens))
+    counts[positions] = np.repeat(pc.list_flatten(block["training"]).to_numpy(), np.diff(offsets))
+    return ngrams.packets(part, shards, ngrams.reduce(counts))
 
 
 def _stored_ngrams(width: int, block: pa.Table) -> np.ndarray:
@@ -236,7 +291,7 @@ def _send_suffixes(width: int, shards: int, part: int, longer: pa.Table) -> pa.T
     return suffixes.packets(part, shards, suffixes.reduce(records[-1]))
 
 
-def _estimate(counts: Sequence[Table], max_discounted: int, shards: int) -> Estimates:
+def _estimate(counts: Sequence[Table], max_discounted: int) -> Estimates:
     """Derive the discounts from how many n-grams of each order occur once, twice and so on."""
     frequent = max_discounted + 2
 
@@ -255,27 +310,27 @@ def _estimate(counts: Sequence[Table], max_discounted: int, shards: int) -> Esti
     discounts = [good_turing_discounts(row[:frequent]) for row in totals]
     freed = (ONE - discounts[0]) @ (totals[0, :frequent] * np.arange(frequent))
     empty_context = Entry(0, int(totals[0, -1]), int(freed))
-    return Estimates(discounts, empty_context, int(totals[0, :-1].sum()), shards)
+    return Estimates(discounts, empty_context, int(totals[0, :-1].sum()))
 
 
-def _with_contexts(shorter: Table, longer: Table, estimates: Estimates) -> Table:
+def _with_contexts(
+    estimates: Estimates, shorter: Table, longer: Table, suffix_counts: DataFrame
+) -> Table:
     """Complete the entries of the ``shorter`` n-grams, which are the contexts of the ``longer``."""
-    width, shards = shorter.width, estimates.shards
+    width, shards = shorter.width, shorter.shards
 
     def send(part: int, shard: pa.Table, replies: pa.Table) -> pa.Table:
         records = Received(shard, width + 2).records
-        suffix_counts = KeySet(records[1:-1]).spread(Received(replies, 1).records)
+        of_suffixes = KeySet(records[1:-1]).spread(Received(replies, 1).records[0])
         counts, contexts = records[-1], KeySet(records[:width])
         freed = counts * ONE - estimates.discounted(width + 1, counts)
-        covered = estimates.discounted(width, suffix_counts)
-        return contexts.packets(part, shards, contexts.reduce(np.vstack([counts, freed, covered])))
+        covered = estimates.discounted(width, of_suffixes)
+        return contexts.packets(part, shards, *map(contexts.reduce, (counts, freed, covered)))
 
     def complete(part: int, shard: pa.Table, sent: pa.Table) -> pa.Table:
         counted = np.pad(Received(shard, width + 1).records, [(0, 3), (0, 0)])
         described = np.insert(Received(sent, width + 3).records, width, 0, axis=0)
         return summed_packet(np.hstack([counted, described]), width, part)
 
-    asked = ask(longer.rows, shorter, lambda own: Received(own, width + 2).records[1:-1], shards)
-    with stored(by_part(asked, shards), shards) as replies:
-        entries = per_part_with(shorter.rows, per_part_with(longer.rows, replies, send), complete)
-        return Table(store(entries, shards), width, len(Entry._fields))
+    entries = per_part_with(shorter.rows, per_part_with(longer.rows, suffix_counts, send), complete)
+    return Table(store(entries, shards), width, len(Entry._fields), shards)

@@ -2,7 +2,7 @@
 
 A Spark row per n-gram costs many times the text that it stands for. Documents are therefore
 grouped into *blocks*, each block adds its keys up, and all its keys for one *shard* of the hash
-range travel as one compressed row, a *packet*. Spark shuffles packets by ``part``, the block or
+range travel as one row, a *packet*. Spark shuffles packets by ``part``, the block or
 shard that is to get them. However common a key is, a block sends it once.
 """
 
@@ -21,6 +21,14 @@ from playtally.llm.steps import tasks_for
 PACKETS = "part int, sender int, payload binary"
 # The sender of records that stay with their block or shard.
 OWN = -1
+# The more shards there are, the smaller the packets. Compressing has a cost per packet, so below
+# this average they hold plain records, and never cost more than a Spark row per record would.
+MIN_COMPRESSED_RECORDS = 256
+# A compressed packet starts with the width of a field in bytes, and a plain record with this.
+PLAIN_MARK = 0xFF
+
+# Integer records, as one array per field.
+Records = np.ndarray | Sequence[np.ndarray]
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -57,11 +65,23 @@ def per_part_with(
     return together.applyInArrow(lambda key, own, got: work(key[0].as_py(), own, got), fields)
 
 
-def _pack(records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+def _plain_record(fields: int) -> np.dtype:
+    return np.dtype([("mark", np.uint8), ("fields", np.int64, (fields,))])
+
+
+def _pack(records: Records, offsets: np.ndarray) -> pa.BinaryArray:
+    if offsets[-1] == 0 or offsets[-1] >= MIN_COMPRESSED_RECORDS * (len(offsets) - 1):
+        return pa.array(_compress(records, offsets), pa.binary())
+    plain = np.empty(offsets[-1], _plain_record(len(records)))
+    plain["mark"], plain["fields"] = PLAIN_MARK, np.column_stack(records)
+    return arrays.from_bytes(plain.view(np.uint8), offsets * plain.itemsize)
+
+
+def _compress(records: Records, offsets: np.ndarray) -> list[bytes]:
     """Compress each range of records by byte planes, leaving out the planes that are all zero."""
-    unsigned = np.ascontiguousarray(records, np.int64).view(np.uint64)
-    widths = [(int(most).bit_length() + 7) // 8 for most in unsigned.max(axis=1, initial=1)]
-    split = unsigned.view(np.uint8).reshape(*records.shape, 8)
+    unsigned = [np.ascontiguousarray(field, np.int64).view(np.uint64) for field in records]
+    widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in unsigned]
+    split = (field.view(np.uint8).reshape(-1, 8) for field in unsigned)
     planes = [column[:, at].copy() for column, width in zip(split, widths) for at in range(width)]
     compressor, payloads = zstandard.ZstdCompressor(level=1), []
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
@@ -74,38 +94,44 @@ def _pack(records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def make_packets(
-    records: np.ndarray, offsets: np.ndarray, parts: Sequence[int], sender: int
+    records: Records, offsets: np.ndarray, parts: Sequence[int], sender: int
 ) -> pa.Table:
-    """A packet per range of ``records``, an integer matrix with one row per field."""
+    """A packet per range of ``records``."""
     return pa.table(
         {
             "part": pa.array(parts, pa.int32()),
             "sender": np.full(len(parts), sender, np.int32),
-            "payload": pa.array(_pack(records, offsets), pa.binary()),
+            "payload": _pack(records, offsets),
         }
     )
 
 
-def own_packet(records: np.ndarray, part: int) -> pa.Table:
-    return make_packets(records, np.array([0, records.shape[1]]), [part], OWN)
+def own_packet(records: Records, part: int) -> pa.Table:
+    return make_packets(records, np.array([0, len(records[0])]), [part], OWN)
 
 
 class Received:
     """The ``records`` of some packets, in the order of their senders."""
 
     def __init__(self, packets: pa.Table, fields: int, column: str = "payload"):
-        senders = packets["sender"].to_numpy()
-        order, payloads = np.argsort(senders), packets[column].to_pylist()
-        decompressor, contents = zstandard.ZstdDecompressor(), []
-        for payload in (payloads[at] for at in order):
-            widths = payload[:fields]
-            data = np.frombuffer(decompressor.decompress(payload[fields:]), np.uint8)
-            contents.append((widths, data.reshape(sum(widths), -1)))
-        self._senders = senders[order]
-        self._offsets = arrays.offsets_of([planes.shape[1] for _, planes in contents])
+        ordered = packets.select(["sender", column]).sort_by("sender")
+        data, bounds = arrays.to_bytes(ordered[column])
+        is_plain, layout = data[bounds[:-1]] == PLAIN_MARK, _plain_record(fields)
+        sizes, compressed = np.diff(bounds) // layout.itemsize, []
+        decompressor = zstandard.ZstdDecompressor()
+        for number in np.flatnonzero(~is_plain).tolist():
+            payload = data[bounds[number] : bounds[number + 1]]
+            widths, content = payload[:fields].tolist(), decompressor.decompress(payload[fields:])
+            planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
+            sizes[number] = planes.shape[1]
+            compressed.append((number, widths, planes))
+        self._senders, self._offsets = ordered["sender"].to_numpy(), arrays.offsets_of(sizes)
         self.records = np.zeros((fields, self._offsets[-1]), np.int64)
+        plain = arrays.to_bytes(ordered[column].filter(is_plain))[0].view(layout)["fields"]
+        self.records[:, arrays.ranges(self._offsets[:-1][is_plain], sizes[is_plain])] = plain.T
         split = self.records.view(np.uint8).reshape(*self.records.shape, 8)
-        for start, end, (widths, planes) in zip(self._offsets, self._offsets[1:], contents):
+        for number, widths, planes in compressed:
+            start, end = self._offsets[number : number + 2].tolist()
             places = ((field, at) for field, width in enumerate(widths) for at in range(width))
             for (field, at), plane in zip(places, planes):
                 split[field, start:end, at] = plane
@@ -124,8 +150,9 @@ class KeySet:
         self._heads = arrays.run_starts(self._hashes)
 
     @property
-    def keys(self) -> np.ndarray:
-        return self._occurrences.take(self._order[self._heads], axis=1)
+    def keys(self) -> list[np.ndarray]:
+        firsts = self._order[self._heads]
+        return [field[firsts] for field in self._occurrences]
 
     def reduce(self, values: np.ndarray, operation: np.ufunc = np.add) -> np.ndarray:
         """From values per occurrence of a key to values per distinct key."""
@@ -145,4 +172,4 @@ class KeySet:
         shard_of_key = (self._hashes[self._heads] >> 31) * shards >> 32
         starts = arrays.run_starts(shard_of_key)
         offsets = np.append(starts, len(shard_of_key))
-        return make_packets(np.vstack([self.keys, *values]), offsets, shard_of_key[starts], sender)
+        return make_packets([*self.keys, *values], offsets, shard_of_key[starts], sender)

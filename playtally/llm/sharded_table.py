@@ -3,7 +3,7 @@
 A table is stored bucketed by shard, so a lookup shuffles only distinct keys and their answers.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import arrays
-from playtally.llm.packets import KeySet, Received, by_part, own_packet, per_part, per_part_with
+from playtally.llm.packets import (
+    OWN,
+    KeySet,
+    Received,
+    by_part,
+    own_packet,
+    per_part,
+    per_part_with,
+)
 from playtally.operators.joins import union_all
 
 
@@ -23,56 +31,62 @@ class Table(NamedTuple):
     rows: DataFrame
     width: int
     values: int
+    shards: int
 
 
 def summed_packet(records: np.ndarray, width: int, part: int) -> pa.Table:
     """One shard of a table, from records whose keys may repeat."""
     keys = KeySet(records[:width])
-    return own_packet(np.vstack([keys.keys, keys.reduce(records[width:])]), part)
+    return own_packet([*keys.keys, *keys.reduce(records[width:])], part)
 
 
 def add_up(sent: DataFrame, width: int, shards: int) -> DataFrame:
-    """The shards of a table that holds the sum of the counts sent for each key."""
-    return per_part(
-        by_part(sent, shards),
-        lambda part, got: summed_packet(Received(got, width + 1).records, width, part),
-    )
+    """Sum the counts sent for each key, as rows to store and then pass to ``sums_and_replies``."""
 
+    def work(part: int, got: pa.Table) -> pa.Table:
+        received = Received(got, width + 1)
+        keys = KeySet(received.records[:width])
+        sums = keys.reduce(received.records[width:])
+        counted = np.flatnonzero(sums[0] > 0)
+        shard = own_packet([field[counted] for field in (*keys.keys, *sums)], part)
+        # A reply is stored with its shard, so its two addresses are swapped until it is read.
+        replies = received.replies(keys.spread(sums), part).select(["sender", "part", "payload"])
+        return pa.concat_tables([shard, replies.rename_columns(shard.column_names)])
 
-def ask(source: DataFrame, table: Table, keys_of: Callable, shards: int) -> DataFrame:
+    return per_part(by_part(sent, shards), work)
+
+
+def sums_and_replies(rows: DataFrame, width: int, shards: int) -> tuple[Table, DataFrame]:
+    """The table of the positive sums, and what it would reply if the senders asked for theirs."""
+    is_shard = F.col("sender") == OWN
+    replies = rows.where(~is_shard).selectExpr("sender AS part", "part AS sender", "payload")
+    return Table(rows.where(is_shard), width, 1, shards), replies
+
+
+def ask(source: DataFrame, table: Table, keys_of: Callable) -> DataFrame:
     """The table's replies to the distinct keys of each part of ``source``; zeros if it has none."""
-    width, values = table.width, table.values
+    _, width, values, shards = table
 
     def answer(part: int, shard: pa.Table, sent: pa.Table) -> pa.Table:
         asked, records = Received(sent, width), Received(shard, width + values).records
         hashes, wanted = arrays.hash_columns(*records[:width]), arrays.hash_columns(*asked.records)
-        places = np.searchsorted(hashes, wanted)
-        places[np.append(hashes, -1)[places] != wanted] = len(hashes)
-        return asked.replies(np.pad(records[width:], [(0, 0), (0, 1)]).take(places, axis=1), part)
+        if not len(hashes):
+            return asked.replies(np.zeros((values, len(wanted)), np.int64), part)
+        places = np.searchsorted(hashes[:-1], wanted)
+        found = records[width:].take(places, axis=1)
+        found[:, np.flatnonzero(hashes[places] != wanted)] = 0
+        return asked.replies(found, part)
 
     sent = per_part(source, lambda part, own: KeySet(keys_of(own)).packets(part, shards))
     return per_part_with(table.rows, sent, answer)
 
 
-def look_up(
-    source: DataFrame,
-    questions: Sequence[tuple[Table, Callable]],
-    shards: int,
-    use: Callable,
-    fields: str,
-) -> DataFrame:
-    """Call ``use(part, rows, *answers)``, with each table's values for the keys of those rows."""
-    readers = [(table.values, keys_of) for table, keys_of in questions]
-
-    def receive(part: int, own: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = []
-        for number, (values, keys_of) in enumerate(readers):
-            received = Received(replies.filter(pc.equal(replies["question"], number)), values)
-            answers.append(KeySet(keys_of(own)).spread(received.records))
-        return use(part, own, *answers)
-
-    replies = union_all(
-        ask(source, table, keys_of, shards).withColumn("question", F.lit(number))
-        for number, (table, keys_of) in enumerate(questions)
-    )
-    return per_part_with(source, replies, receive, fields)
+def numbered_replies(replies: Iterable[DataFrame]) -> DataFrame:
+    """The replies to several questions in one table, for ``answers`` to tell apart."""
+    return union_all(rows.withColumn("question", F.lit(n)) for n, rows in enumerate(replies))
+
+
+def answers(replies: pa.Table, question: int, keys: np.ndarray, values: int) -> np.ndarray:
+    """The values for each of the ``keys`` that a block or shard asked a question about."""
+    own = replies.filter(pc.equal(replies["question"], question))
+    return KeySet(keys).spread(Received(own, values).records)

@@ -23,7 +23,7 @@ WRITE_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
 }
-PARTS_PER_TASK = 12
+PARTS_PER_TASK = 8
 # Spark's limit for a bucketed table.
 MAX_BUCKETS = 100_000
 

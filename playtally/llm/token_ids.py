@@ -39,7 +39,7 @@ def _tokenize(start_marks: int, part: int, docs: pa.Table) -> pa.Table:
         own_packet(tokens[None], part)
         .append_column("doc_ids", arrays.from_flat(arrays.whole(docs["doc_id"]), all_docs))
         .append_column("training", arrays.from_flat(arrays.whole(docs["training"]), all_docs))
-        .append_column("words", own_packet(np.vstack([hashes, counts]), part)["payload"])
+        .append_column("words", own_packet([hashes, counts], part)["payload"])
     )
 
 
@@ -59,13 +59,13 @@ def number_words(blocks: DataFrame, shards: int) -> Table:
         records = Received(sent, 2).records
         words = KeySet(records[:1])
         ranks = np.argsort(np.argsort(-words.reduce(records[1]), kind="stable"))
-        return own_packet(np.vstack([words.keys, FIRST_WORD + ranks * shards + shard]), shard)
+        return own_packet([*words.keys, FIRST_WORD + ranks * shards + shard], shard)
 
     sent = packets.by_part(per_part(blocks.select("part", "sender", "words"), send), shards)
-    return Table(store(per_part(sent, number), shards), 1, 1)
+    return Table(store(per_part(sent, number), shards), 1, 1, shards)
 
 
-def numbered(blocks: DataFrame, vocabulary: Table, shards: int) -> DataFrame:
+def numbered(blocks: DataFrame, vocabulary: Table) -> DataFrame:
     """Blocks of ``tokenized`` with the vocabulary's ids in place of their own."""
 
     def translate(part: int, block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -75,7 +75,7 @@ def numbered(blocks: DataFrame, vocabulary: Table, shards: int) -> DataFrame:
         return block.drop_columns(["payload", "words"]).add_column(2, "payload", payload)
 
     dictionaries = blocks.select("part", "sender", "words")
-    replies = ask(dictionaries, vocabulary, lambda block: _words(block)[:1], shards)
+    replies = ask(dictionaries, vocabulary, lambda block: _words(block)[:1])
     return per_part_with(blocks, replies, translate, BLOCK_FIELDS)
 
 

@@ -87,13 +87,15 @@ def test_discounts_follow_the_good_turing_estimates():
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_odd_rows_are_scored_as_in_the_textbook(spark, order):
+def test_a_saved_model_scores_odd_rows_as_in_the_textbook(spark, tmp_path, order):
     rows, scored = odd_documents(), [*odd_documents(), *odd_documents(seed=2)]
     model = katz.train(documents(spark, rows), katz.Settings(order, block_bytes=30_000))
     docs = corpora.with_clashing_columns(documents(spark, scored), "score")
     textbook = Textbook([text for _, text in rows], order)
     expected = [(doc_id, *textbook.scores(text)) for doc_id, text in scored]
-    scores = katz.score(docs, model, katz.Settings(passes=2, block_bytes=90_000))
+    katz.save(model, str(tmp_path))
+    loaded = katz.load(spark, str(tmp_path))
+    scores = katz.score(docs, loaded, katz.Settings(passes=2, block_bytes=90_000))
     assert_close(tuples(scores), expected)
 
 
@@ -102,7 +104,7 @@ def test_the_stored_probabilities_of_every_context_add_up_to_one(spark):
     texts = [*(prose(rng, 12, vocabulary=90) for _ in range(60)), *["always the same"] * 9]
     model = katz.train(documents(spark, enumerate(texts)), katz.Settings(block_bytes=1000))
     tables = []
-    for rows, width, values in model.ngrams:
+    for rows, width, values, _ in model.ngrams:
         records = Received(rows.toArrow(), width + values).records.T.tolist()
         tables.append(({tuple(r[:width]): r[width:] for r in records}, width, [0] * values))
     words = [0, *(word for (word,) in tables[0][0] if word != token_ids.START)]

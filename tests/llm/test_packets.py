@@ -45,6 +45,14 @@ def test_records_survive_packing(records):
     assert Received(packets.own_packet(matrix, 7), 3).records.tolist() == matrix.tolist()
 
 
+def test_plain_and_compressed_packets_are_received_together_in_order():
+    rng, sizes = np.random.default_rng(1), [3, 5000, 1, 2000]
+    sent = [rng.integers([[-(2**63)], [0], [0]], [[2**63 - 1], [300], [1]], (3, n)) for n in sizes]
+    rows = [packets.make_packets(r, np.array([0, r.shape[1]]), [7], n) for n, r in enumerate(sent)]
+    assert [row["payload"][0].as_py()[0] == packets.PLAIN_MARK for row in rows] == [True, False] * 2
+    assert (Received(pa.concat_tables(rows[::-1]), 3).records == np.hstack(sent)).all()
+
+
 def test_a_hot_key_is_sent_once_and_shards_are_even():
     keys = KeySet(np.append(np.zeros(50_000, np.int64), np.arange(100_000))[None])
     sent = keys.packets(0, 10, keys.counts())
