@@ -180,16 +180,19 @@ def _learn(corpus: _Corpus, settings: Settings) -> tuple[KatzModel, DataFrame]:
     order, shards = settings.order, _shards_for(settings.order, corpus.count)
     sent = per_part(corpus.blocks, partial(_send_ngrams, order, shards))
     longest, replies = sums_and_replies(store(add_up(sent, order, shards), shards), order, shards)
-    counts, suffix_counts = [longest], []
+    counts, suffix_counts, steps, contexts = [longest], [], [], []
     with ExitStack() as scratch:
         for width in range(order - 1, 0, -1):
             shards = _shards_for(width, corpus.count)
             sent = per_part(counts[0].rows, partial(_send_suffixes, width, shards))
-            rows = scratch.enter_context(stored(add_up(sent, width, shards), shards))
+            steps.insert(0, scratch.enter_context(ExitStack()))
+            rows = steps[0].enter_context(stored(add_up(sent, width, shards), shards))
             shorter, of_suffixes = sums_and_replies(rows, width, shards)
             counts, suffix_counts = [shorter, *counts], [of_suffixes, *suffix_counts]
         estimates = _estimate(counts, settings.max_discounted)
-        contexts = list(map(partial(_with_contexts, estimates), counts, counts[1:], suffix_counts))
+        for step, *tables in zip(steps, counts, counts[1:], suffix_counts):
+            with step:
+                contexts.append(_with_contexts(estimates, *tables))
     return KatzModel(corpus.vocabulary, [*contexts, longest], estimates), replies
 
 
