@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.sizing import fits_broadcast, never_broadcast
-from playtally.session import run_together, shuffle_partitions
+from playtally.operators.sizing import JoinSide, measure, never_broadcast
+from playtally.session import shuffle_partitions
 from playtally.storage.parquet import clustered
 from playtally.storage.scratch import materialize
 
@@ -105,7 +105,7 @@ def salted_join(
 
 def join_dimensions(
     facts: DataFrame,
-    dimensions: Mapping[str, DataFrame],
+    dimensions: Mapping[str, JoinSide],
     how: str = "left",
     profile: DataFrame | None = None,
     arrange_by: Sequence[str] = (),
@@ -123,17 +123,17 @@ def join_dimensions(
     columns. If the last dimension is large, its join has spread the rows evenly and made them wide,
     so they are written from there instead.
     """
-    fits = run_together(facts.sparkSession, fits_broadcast, dimensions.values())
-    small = [key for key, fit in zip(dimensions, fits) if fit]
+    sides = dict(zip(dimensions, measure(list(dimensions.values()))))
+    small = [key for key, side in sides.items() if side.fits]
     large = [key for key in dimensions if key not in small]
     if large and read_once:
         facts = materialize(facts)
     for key, hot in hot_keys(facts if profile is None else profile, large).items():
-        facts = salted_join(facts, dimensions[key], key, how, hot)
-    if arrange_by and fits[-1]:
+        facts = salted_join(facts, sides[key].rows, key, how, hot)
+    if arrange_by and list(sides)[-1] in small:
         facts = clustered(facts, *arrange_by)
     for key in small:
-        facts = facts.join(F.broadcast(dimensions[key]), _join_columns(key, dimensions[key]), how)
+        facts = facts.join(sides[key].hinted(), _join_columns(key, sides[key].rows), how)
     return facts
 
 

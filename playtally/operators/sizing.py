@@ -1,5 +1,10 @@
 """Whether a table may be broadcast. The choice never changes a result."""
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import zip_longest
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +18,31 @@ BYTES_PER_FIELD = 16
 _VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 
+class Measured(NamedTuple):
+    """A join side and whether it ``fits`` a broadcast, found out once for any number of joins."""
+
+    rows: DataFrame
+    fits: bool
+
+    def hinted(self) -> DataFrame:
+        return F.broadcast(self.rows) if self.fits else never_broadcast(self.rows)
+
+
+JoinSide = DataFrame | Measured
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size statistic, which derives from the sizes of the files read."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def unpacked_bytes(table: DataFrame) -> int:
-    """The size of the rows in memory, from a pass over them."""
-    varying = [name for name, kind in table.dtypes if kind.startswith(_VARYING_TYPES)]
+def _unpacked_bytes(table: DataFrame) -> str:
+    """An aggregate that gives the size in memory of rows with the columns of the table."""
+    kinds = table.dtypes
+    varying = [name for name, kind in kinds if kind.startswith(_VARYING_TYPES)]
     lengths = [f"nvl(octet_length(string(`{name}`)), 0)" for name in varying]
-    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *lengths])
-    # One task is enough for a table that is small on disk, and saves a stage.
-    return table.coalesce(1).selectExpr(f"nvl(sum({row_bytes}), 0)").collect()[0][0]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(kinds)}L", *lengths])
+    return f"nvl(sum({row_bytes}), 0)"
 
 
 def _file_limit(table: DataFrame) -> int:
@@ -35,11 +53,27 @@ def _file_limit(table: DataFrame) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is small both on disk and, as measured, in memory."""
-    if estimated_bytes(table) > _file_limit(table):
-        return False
-    return unpacked_bytes(table) <= UNPACKED_BROADCAST_BYTES
+def measure(tables: Sequence[JoinSide], grouped_from: Sequence[DataFrame] = ()) -> list[Measured]:
+    """Check in one job which tables are small both on disk and, as measured, in memory.
+
+    A table of numbers per group is no larger than the rows that it was ``grouped_from`` would be
+    with its columns. If those rows are small on disk they are measured, which needs no shuffle.
+    """
+    sizes = []
+    for place, (table, source) in enumerate(zip_longest(tables, grouped_from)):
+        if isinstance(table, Measured):
+            continue
+        limit, candidates = _file_limit(table), (table,) if source is None else (source, table)
+        rows = next((rows for rows in candidates if estimated_bytes(rows) <= limit), None)
+        if rows is not None:
+            # One task is enough for a table that is small on disk, and saves a stage.
+            sizes.append(rows.coalesce(1).selectExpr(str(place), _unpacked_bytes(table)))
+    found = reduce(DataFrame.union, sizes).collect() if sizes else []
+    small = {place for place, size in found if size <= UNPACKED_BROADCAST_BYTES}
+    return [
+        table if isinstance(table, Measured) else Measured(table, place in small)
+        for place, table in enumerate(tables)
+    ]
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -49,7 +83,7 @@ def never_broadcast(table: DataFrame) -> DataFrame:
 
 def sized(table: DataFrame) -> DataFrame:
     """Mark a join side for a broadcast if it fits, and else for a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else never_broadcast(table)
+    return measure([table])[0].hinted()
 
 
 def with_known_size(table: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import repeated_users, song_rows, user_rows
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import fits_broadcast, never_broadcast, sized
+from playtally.operators.sizing import JoinSide, Measured, measure
 from playtally.sources.tables import Inputs
 from playtally.storage.scratch import materialize
 
@@ -28,19 +28,15 @@ def _seconds_per_play() -> Column:
     return F.when(F.col("listings").isNull(), 0.0).otherwise(F.col("listed_seconds"))
 
 
-def _weighted(plays: DataFrame, users: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
+def _weighted(plays: DataFrame, users: JoinSide, grain: Sequence[Column | str]) -> DataFrame:
     facts = clean_plays(plays).select(*grain, "user_id", "track_id")
     joined = join_dimensions(facts, {"user_id": users}, profile=plays)
     weight = F.coalesce("copies", F.lit(1))
     return joined.withColumn("listen_count", weight).drop("user_id", "copies")
 
 
-def weighted_plays(
-    inputs: Inputs, grain: Sequence[Column | str], user_attributes: Sequence[str] = ()
-) -> DataFrame:
+def weighted_plays(inputs: Inputs, grain: Sequence[Column | str]) -> DataFrame:
     """``grain`` and ``track_id`` of clean plays, with a ``listen_count`` from joining users."""
-    if user_attributes:
-        return _weighted(inputs.plays, user_rows(inputs.users, *user_attributes), grain)
     return _weighted(inputs.plays, repeated_users(inputs.users), grain)
 
 
@@ -50,24 +46,25 @@ def add_up(counted: DataFrame) -> DataFrame:
     return counted.groupBy(*others).agg(F.sum("listen_count").alias("listen_count"))
 
 
-def join_catalog(counted: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+def join_catalog(counted: DataFrame, catalog: JoinSide, how: str = "left") -> DataFrame:
     """Join counted plays, which no longer name a listener, to a view of the catalog.
 
     If the catalog is too large to broadcast they are added up first. That shrinks the shuffle and
     leaves a hit track no more rows than any other.
     """
-    if fits_broadcast(catalog):
-        return counted.join(F.broadcast(catalog), "track_id", how)
-    return add_up(counted).join(never_broadcast(catalog), "track_id", how)
+    (side,) = measure([catalog])
+    return (counted if side.fits else add_up(counted)).join(side.hinted(), "track_id", how)
 
 
 def genre_totals(
     inputs: Inputs, by: Sequence[str] = (), user_attributes: Sequence[str] = ()
 ) -> DataFrame:
     """``listen_count`` and ``total_listening_seconds`` per date, genre and the given columns."""
-    plays = weighted_plays(inputs, [*by, "date"], user_attributes)
+    plays, users, songs = inputs
+    copies = user_rows(users, *user_attributes) if user_attributes else repeated_users(users)
+    copies, catalog = measure([copies, song_rows(songs, "track_genre")], [users, songs])
     return (
-        join_catalog(plays, song_rows(inputs.songs, "track_genre"))
+        join_catalog(_weighted(plays, copies, [*by, "date"]), catalog)
         .groupBy(*by, "date", *user_attributes, "track_genre")
         .agg(
             F.sum(times("listen_count", "listings")).alias("listen_count"),
@@ -76,7 +73,7 @@ def genre_totals(
     )
 
 
-def _play_totals(plays: DataFrame, catalog: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
+def _play_totals(plays: DataFrame, catalog: JoinSide, grain: Sequence[Column | str]) -> DataFrame:
     facts = clean_plays(plays).select(*grain, "user_id", "track_id")
     return (
         join_dimensions(facts, {"track_id": catalog}, profile=plays)
@@ -90,27 +87,29 @@ def _play_totals(plays: DataFrame, catalog: DataFrame, grain: Sequence[Column |
 
 def play_totals(plays: DataFrame, songs: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
     """``listen_count`` and ``seconds`` per ``grain``, genre and user, after joining songs only."""
-    return _play_totals(plays, song_rows(songs, "track_genre"), grain)
+    (catalog,) = measure([song_rows(songs, "track_genre")], grouped_from=[songs])
+    return _play_totals(plays, catalog, grain)
 
 
 class Weights(NamedTuple):
     """Both exports as counts per key: the repeated users, and the listings of each track."""
 
-    users: DataFrame
-    songs: DataFrame
+    users: Measured
+    songs: Measured
 
     @classmethod
     def of(cls, users: DataFrame, songs: DataFrame, *song_attributes: str) -> "Weights":
-        return cls(repeated_users(users), song_rows(songs, *song_attributes))
+        counts = repeated_users(users), song_rows(songs, *song_attributes)
+        return cls(*measure(counts, grouped_from=(users, songs)))
 
     def stored(self) -> "Weights":
-        """The same, computed once for any number of batches."""
-        return Weights(*map(materialize, self))
+        """The same, computed and measured once for any number of batches."""
+        return Weights(*measure([materialize(side.rows) for side in self]))
 
     def song_totals(self, plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         tracks = add_up(_weighted(plays, self.users, [*by, "date"]))
         count = times("listen_count", "listings").alias("song_listen_count")
-        return tracks.join(sized(self.songs), "track_id", "left").select(
+        return tracks.join(self.songs.hinted(), "track_id", "left").select(
             *by, "date", "track_genre", "track_id", "track_name", count
         )
 
@@ -120,7 +119,7 @@ class Weights(NamedTuple):
         """Users are joined last, when even the busiest account is down to one row per group."""
         return (
             _play_totals(plays, self.songs, grain)
-            .join(self.users, "user_id", "left")
+            .join(self.users.hinted(), "user_id", "left")
             .withColumns({name: times(name, "copies") for name in ("listen_count", "seconds")})
             .drop("copies")
         )

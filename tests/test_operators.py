@@ -1,6 +1,7 @@
 """The building blocks against brute-force versions, and the plans that let them scale."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -19,6 +20,7 @@ from playtally.operators.ranking import exact_median, rank_large_groups
 from playtally.operators.values import consecutive_groups
 from playtally.reports import charts, daily, engagement, playback
 from playtally.schemas import RAW_PLAY_FIELDS, SONG_FIELDS
+from playtally.sources.tables import read_inputs
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.samples import frame, june, song
 
@@ -97,6 +99,30 @@ def test_a_small_file_that_unpacks_to_a_huge_table_is_not_broadcast(
     assert "BroadcastHashJoin" in plan(join_dimensions(plays, {"track_id": short_titles}))
 
 
+def test_counts_of_a_catalog_that_unpacks_to_a_huge_table_are_not_broadcast(
+    spark, odd_tables, tmp_path, plan
+):
+    genre = "concat(id, repeat('a', 100000)) AS track_genre"
+    songs = spark.range(3000).selectExpr("string(id) AS track_id", genre, "'1' AS duration_ms")
+    songs.write.parquet(f"{tmp_path}/songs", compression="zstd")
+    inputs = read_inputs(spark, odd_tables)._replace(songs=spark.read.parquet(f"{tmp_path}/songs"))
+    assert sizing.estimated_bytes(inputs.songs) < 10 << 20
+    for totals in (tallies.genre_totals(inputs), tallies.listener_totals(inputs)):
+        found = re.findall(r"(\w+Join)\nLeft keys \[1\]: \[(\w+)", plan(totals))
+        assert sorted(found) == [("BroadcastHashJoin", "user_id"), ("SortMergeJoin", "track_id")]
+
+
+def test_both_exports_are_measured_in_one_job_for_all_their_joins(spark, odd_tables):
+    plays, users, songs = read_inputs(spark, odd_tables)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    weights = tallies.Weights.of(users, songs, "track_genre", "track_name")
+    weights.song_totals(plays)
+    weights.listener_totals(plays)
+    assert scheduler.numTotalJobs() == before + 1
+    assert weights.users.fits and weights.songs.fits
+
+
 def test_charts_read_few_columns_and_drop_losers_before_the_shuffle(spark, odd_tables, plan):
     text = plan(daily.top_songs(spark, odd_tables))
     assert "ReadSchema: struct<user_id:bigint,track_id:string,listen_time:string>" in text
