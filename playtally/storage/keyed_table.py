@@ -67,11 +67,18 @@ class KeyedTable:
     def upsert(self, items: DataFrame, prefer: Sequence[Column] = ()) -> LoadCounts:
         """Put items: each replaces the stored item with its key, whole, and other items stay."""
         with cached(items):
-            month_if_keyed = F.when(F.isnotnull(self.key), self._month())
-            counts = dict(items.groupBy(month_if_keyed).count().collect())
-            without_key, pointer = counts.pop(None, 0), self._pointer()
-            stored = self._read(pointer, self._united(pointer, items), counts)
-            self._publish(pointer, self._put(items, stored, prefer), counts)
+            return self.load(items, prefer)
+
+    def load(self, items: DataFrame, prefer: Sequence[Column] = ()) -> LoadCounts:
+        """``upsert`` for items that come from stored files, and so need no cache.
+
+        A first pass over just their keys and days finds the months to rewrite, and the counts.
+        """
+        month_if_keyed = F.when(F.isnotnull(self.key), self._month())
+        counts = dict(items.groupBy(month_if_keyed).count().collect())
+        without_key, pointer = counts.pop(None, 0), self._pointer()
+        stored = self._read(pointer, self._united(pointer, items), counts)
+        self._publish(pointer, self._put(items, stored, prefer), counts)
         if without_key:
             log.warning("%s: kept out %d rows without a key", self.path, without_key)
         return LoadCounts(sum(counts.values()), without_key)
