@@ -46,7 +46,8 @@ def upsert_tables(
 
     def load(kpi: Kpi) -> tuple[str, LoadCounts]:
         try:
-            counts = store_table(spark, outputs, kpi).load(exports[kpi], kpi.preference())
+            table = store_table(spark, outputs, kpi)
+            counts = table.upsert(exports[kpi], kpi.preference(), cache=False)
         except Exception as error:
             raise LoadError(f"could not load {kpi.name}") from error
         log.info("%s: put %d rows, %d had no key", kpi.name, *counts)

@@ -4,6 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -64,21 +65,20 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
         return self._read(pointer, StructType.fromJson(pointer.schema), pointer.months)
 
-    def upsert(self, items: DataFrame, prefer: Sequence[Column] = ()) -> LoadCounts:
-        """Put items: each replaces the stored item with its key, whole, and other items stay."""
-        with cached(items):
-            return self.load(items, prefer)
+    def upsert(
+        self, items: DataFrame, prefer: Sequence[Column] = (), cache: bool = True
+    ) -> LoadCounts:
+        """Put items: each replaces the stored item with its key, whole, and other items stay.
 
-    def load(self, items: DataFrame, prefer: Sequence[Column] = ()) -> LoadCounts:
-        """``upsert`` for items that come from stored files, and so need no cache.
-
-        A first pass over just their keys and days finds the months to rewrite, and the counts.
+        A first pass over just the keys and days finds the months to rewrite, and the counts. Items
+        that come from stored files need no ``cache`` for that.
         """
-        month_if_keyed = F.when(F.isnotnull(self.key), self._month())
-        counts = dict(items.groupBy(month_if_keyed).count().collect())
-        without_key, pointer = counts.pop(None, 0), self._pointer()
-        stored = self._read(pointer, self._united(pointer, items), counts)
-        self._publish(pointer, self._put(items, stored, prefer), counts)
+        with cached(items) if cache else nullcontext():
+            month_if_keyed = F.when(F.isnotnull(self.key), self._month())
+            counts = dict(items.groupBy(month_if_keyed).count().collect())
+            without_key, pointer = counts.pop(None, 0), self._pointer()
+            stored = self._read(pointer, self._united(pointer, items), counts)
+            self._publish(pointer, self._put(items, stored, prefer), counts)
         if without_key:
             log.warning("%s: kept out %d rows without a key", self.path, without_key)
         return LoadCounts(sum(counts.values()), without_key)

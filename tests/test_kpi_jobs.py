@@ -170,7 +170,7 @@ def test_exports_can_be_loaded_into_an_object_store(spark, root):
 
 
 def test_publishing_adds_sources_up_and_archives_only_after_the_load(spark, tmp_path, monkeypatch):
-    def refuse(*_):
+    def refuse(*_, **__):
         raise OSError("the store is down")
 
     root = write_files(tmp_path, DELIVERY)
