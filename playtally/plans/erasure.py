@@ -1,7 +1,8 @@
 """Erase the plays and details of closed accounts from tables that are partitioned by date.
 
 Only the dates that hold such rows are rewritten. Their remaining rows go to a journal first, so a
-stop while a date is being replaced loses nothing: the next run finishes from the journal.
+stop while a date is being replaced loses nothing: the next run finishes from the journal. Its files
+are moved into the table, so the rows are written once and need no shuffle.
 """
 
 import json
@@ -17,9 +18,9 @@ from playtally.errors import InputError
 from playtally.layout import Outputs
 from playtally.operators.enrichment import processed_rows
 from playtally.operators.joins import join_dimensions, union_all
-from playtally.operators.sizing import sized
+from playtally.operators.sizing import measure
 from playtally.operators.values import distinct_values
-from playtally.session import run_together
+from playtally.session import SMALL_SPLITS, default_settings, run_together
 from playtally.sources.tables import read_inputs, read_table
 from playtally.storage import parquet, paths
 from playtally.storage.scratch import materialize, new_folder
@@ -66,17 +67,20 @@ class DatedTable:
         """Remove the accounts' rows; return ``erased_rows`` and ``erased_accounts`` per date."""
         self._finish_from_journal()
         stored = parquet.read_stored(self.spark, self.path, self.schema)
+        (closed,) = measure([accounts])
+        suspects = stored.join(closed.hinted(), "user_id", "left_semi") if closed.fits else stored
         erased = materialize(
-            stored.groupBy(F.col(self.day).alias("date"), "user_id")
+            suspects.groupBy(F.col(self.day).alias("date"), "user_id")
             .count()
-            .join(sized(accounts), "user_id")
+            .join(closed.hinted(), "user_id")
             .groupBy("date")
             .agg(F.sum("count").alias("erased_rows"), F.count("*").alias("erased_accounts"))
         )
         if days := distinct_values(erased, "date"):
             touched = parquet.read_partitions(self.spark, self.path, self.schema, self.day, days)
-            kept = join_dimensions(touched, {"user_id": accounts}, "left_anti")
-            parquet.write_table(kept.to(self.schema), self._journal)
+            kept = join_dimensions(touched, {"user_id": closed}, "left_anti")
+            with default_settings(self.spark, SMALL_SPLITS):
+                parquet.write_table(kept.to(self.schema), self._journal, [self.day])
             paths.publish_text(self.spark, f"{self._journal}/_DAYS", json.dumps(days, default=str))
             self._finish_from_journal()
         log.info("%s: rewrote %d dates", self.path, len(days))
@@ -84,14 +88,25 @@ class DatedTable:
 
     def _finish_from_journal(self) -> None:
         """Replace the dates of a complete journal by its rows, then empty it."""
-        if not paths.exists(self.spark, f"{self._journal}/_DAYS"):
+        complete, cleared = f"{self._journal}/_DAYS", f"{self._journal}/_CLEARED"
+        if paths.exists(self.spark, complete):
+            listed = json.loads(paths.read_text(self.spark, complete))
+            days = [date.fromisoformat(day) for day in listed]
+            parquet.rebuild_partitions(self._undated_rows(), self.path, self.day, days)
+            # Once a file has left the journal, its date must not be cleared again.
+            paths.move(self.spark, complete, cleared)
+        if not paths.exists(self.spark, cleared):
             return
-        listed = json.loads(paths.read_text(self.spark, f"{self._journal}/_DAYS"))
-        kept = parquet.read_stored(self.spark, self._journal, self.schema)
-        days = [date.fromisoformat(day) for day in listed]
-        parquet.rebuild_partitions(parquet.clustered(kept, self.day), self.path, self.day, days)
+        for file in paths.matching(self.spark, self._journal, f"{self.day}=*/part-*"):
+            paths.move(self.spark, f"{self._journal}/{file}", f"{self.path}/{file}")
         parquet.write_table(parquet.empty_table(self.spark, self.schema), self._journal)
 
+    def _undated_rows(self) -> DataFrame:
+        """The rows of a journal without date folders, as a stopped earlier version leaves it."""
+        files = paths.matching(self.spark, self._journal, "part-*")
+        places = [f"{self._journal}/{file}" for file in files]
+        return parquet.read_folders(self.spark, self._journal, self.schema, places)
+
 
 def erase_and_account(table: DatedTable, accounts: DataFrame) -> DataFrame:
     """Erase, and return per date the rows before, the rows and accounts erased, and those left."""
@@ -107,10 +122,9 @@ def erase_closed_accounts(
     """Store the processed and the delivered plays, and erase the closed accounts from both."""
     inputs, root = read_inputs(spark, data_dir), output_root or new_folder(spark, "erasure")
     accounts = closed_accounts(read_table(spark, data_dir, "user_exports"))
-    delivered = parquet.clustered(inputs.plays, "delivery_date")
     stores = {
         "processed": (processed_rows(inputs), Outputs(root).processed, "listen_date"),
-        "archive": (delivered, f"{root}/archived_plays", "delivery_date"),
+        "archive": (inputs.plays, f"{root}/archived_plays", "delivery_date"),
     }
 
     def store_and_erase(name: str) -> DataFrame:
