@@ -114,3 +114,7 @@ def test_a_journal_without_date_folders_is_finished(spark, dated_table):
 
 def test_erasure_stores_plays_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("erase_closed_accounts")
+
+
+def test_a_new_catalog_is_applied_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("catalog_update_refresh")
