@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from playtally.layout import RAW_FOLDER
 from playtally.operators.bloom import possible_matches
 from playtally.operators.cleaning import clean_plays, load_order, parse_plays, warn_of_nulls
-from playtally.operators.enrichment import BRIEF_COLUMNS, processed_rows, processed_schema
+from playtally.operators.enrichment import BRIEF_COLUMNS, labelled, processed_rows, processed_schema
 from playtally.operators.gates import PLAY_FILES
 from playtally.operators.values import distinct_values
 from playtally.plans.restore import restore_deliveries
@@ -27,6 +27,7 @@ from playtally.storage.scratch import cached, new_folder
 from playtally.streaming.base import StreamJob, replay, scratch_places
 
 LOAD = ["delivery_date", "source_no"]
+BATCH_PARTITIONS = ("listen_date", "batch_id")
 NULL_COUNTS = [f"null_{name}s" for name in PLAY_FIELDS]
 
 
@@ -55,9 +56,9 @@ class IngestJob(StreamJob):
             nulls = (F.count_if(F.isnull(c)).alias(n) for c, n in zip(PLAY_FIELDS, NULL_COUNTS))
             counts = parsed.groupBy(*LOAD).agg(F.count("*").alias("delivered_rows"), *nulls)
             counts = parquet.overwrite(counts, f"{self._counts}/batch_id={batch_id}")
-            rows = processed_rows(Inputs(parsed, self.users, self.songs), read_once=False)
-            numbered = rows.withColumn("batch_id", F.lit(batch_id))
-            parquet.replace_partitions(numbered, self.table, ["listen_date", "batch_id"])
+            inputs = labelled(Inputs(parsed, self.users, self.songs), "batch_id", batch_id)
+            rows = processed_rows(inputs, arrange_by=BATCH_PARTITIONS, read_once=False)
+            parquet.replace_partitions(rows, self.table, BATCH_PARTITIONS)
         for delivery, source_no, _, *null_counts in counts.collect():
             warn_of_nulls(f"{delivery} streams{source_no}", null_counts)
 

@@ -118,3 +118,7 @@ def test_erasure_stores_plays_without_a_wide_sort(sorts_wide_rows):
 
 def test_a_new_catalog_is_applied_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("catalog_update_refresh")
+
+
+def test_recurring_deliveries_are_stored_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("stream_recurring_deliveries")
