@@ -122,3 +122,20 @@ def test_a_new_catalog_is_applied_without_a_wide_sort(sorts_wide_rows):
 
 def test_recurring_deliveries_are_stored_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("stream_recurring_deliveries")
+
+
+def test_candidates_stay_in_their_listeners_task_and_match_those_of_busy_accounts(
+    awkward_spark, monkeypatch
+):
+    rng = random.Random(8)
+    pairs = {(int(rng.expovariate(0.2)), f"t{int(rng.expovariate(0.03))}") for _ in range(300)}
+    listeners = sorted(Counter(track for _, track in pairs).items())
+    rows = [(track, count, rng.randrange(4)) for track, count in listeners]
+    heard = frame(awkward_spark, sorted(pairs), user_id="bigint", track_id="string")
+    tracks = frame(awkward_spark, rows, track_id="string", listeners="bigint", topic="int")
+    near = recommendations.best_unheard(heard, tracks, limit=5)
+    after_expansion, expansion, _ = plan_of(near).partition("Generate explode(array_except")
+    assert expansion and "Exchange" not in after_expansion
+    for head in (0, 15):
+        monkeypatch.setattr(recommendations, "SHARED_HEAD", head)
+        assert_same_rows(recommendations.best_unheard(heard, tracks, limit=5), near)
