@@ -139,3 +139,7 @@ def test_candidates_stay_in_their_listeners_task_and_match_those_of_busy_account
     for head in (0, 15):
         monkeypatch.setattr(recommendations, "SHARED_HEAD", head)
         assert_same_rows(recommendations.best_unheard(heard, tracks, limit=5), near)
+
+
+def test_gated_deliveries_are_stored_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("gated_delivery_run")
