@@ -143,3 +143,8 @@ def test_candidates_stay_in_their_listeners_task_and_match_those_of_busy_account
 
 def test_gated_deliveries_are_stored_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("gated_delivery_run")
+
+
+def test_the_processed_table_is_stored_without_a_wide_sort_or_a_copy(sorts_wide_rows, monkeypatch):
+    monkeypatch.setattr(joins, "materialize", lambda _: pytest.fail("the plays were copied"))
+    assert not sorts_wide_rows("processed_plays")
