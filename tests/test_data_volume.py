@@ -148,3 +148,7 @@ def test_gated_deliveries_are_stored_without_a_wide_sort(sorts_wide_rows):
 def test_the_processed_table_is_stored_without_a_wide_sort_or_a_copy(sorts_wide_rows, monkeypatch):
     monkeypatch.setattr(joins, "materialize", lambda _: pytest.fail("the plays were copied"))
     assert not sorts_wide_rows("processed_plays")
+
+
+def test_own_exports_are_joined_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("deliveries_with_own_exports")
