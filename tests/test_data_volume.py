@@ -152,3 +152,7 @@ def test_the_processed_table_is_stored_without_a_wide_sort_or_a_copy(sorts_wide_
 
 def test_own_exports_are_joined_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("deliveries_with_own_exports")
+
+
+def test_the_restart_drill_runs_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("etl_restart_after_stop")
