@@ -156,3 +156,7 @@ def test_own_exports_are_joined_without_a_wide_sort(sorts_wide_rows):
 
 def test_the_restart_drill_runs_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("etl_restart_after_stop")
+
+
+def test_all_sources_are_published_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("all_sources_kpi_publish")
