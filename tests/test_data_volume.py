@@ -160,3 +160,7 @@ def test_the_restart_drill_runs_without_a_wide_sort(sorts_wide_rows):
 
 def test_all_sources_are_published_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("all_sources_kpi_publish")
+
+
+def test_the_main_job_runs_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("daily_kpi_etl")
