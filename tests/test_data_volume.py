@@ -164,3 +164,7 @@ def test_all_sources_are_published_without_a_wide_sort(sorts_wide_rows):
 
 def test_the_main_job_runs_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("daily_kpi_etl")
+
+
+def test_the_table_behind_one_day_is_stored_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("processed_one_day")
