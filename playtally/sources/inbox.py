@@ -19,6 +19,7 @@ from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, ddl
 from playtally.sources.csv_lines import with_types
 from playtally.sources.landing import read_header, with_headers
 from playtally.storage import objects, paths
+from playtally.storage.parquet import compressed
 from playtally.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -95,7 +96,9 @@ class Inbox:
 
     def deliver(self, plays: DataFrame) -> None:
         """Add rows of the plays table to the inbox as new files."""
-        writer = plays.select(*RAW_PLAY_FIELDS).write.format(self.file_format).mode("append")
+        rows = plays.select(*RAW_PLAY_FIELDS)
+        writer = compressed(rows) if self.file_format == "parquet" else rows.write
+        writer = writer.format(self.file_format).mode("append")
         keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         writer.options(header=True, escape='"', **keep_padding).save(self.folder)
 

@@ -168,3 +168,7 @@ def test_the_main_job_runs_without_a_wide_sort(sorts_wide_rows):
 
 def test_the_table_behind_one_day_is_stored_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("processed_one_day")
+
+
+def test_replayed_plays_are_ingested_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("stream_ingest_processed")
