@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.layout import Outputs
-from playtally.operators.enrichment import processed_rows, processed_schema
+from playtally.operators.enrichment import labelled, processed_rows, processed_schema
 from playtally.operators.kpis import MEASURES_TABLE, Kpi, measures_of_processed
 from playtally.operators.values import distinct_values
 from playtally.plans.kpi_outputs import kpis_of_processed, with_keys
@@ -25,6 +25,8 @@ from playtally.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+LOAD_PARTITIONS = ("listen_date", "load")
+
 
 def _history_mark(outputs: Outputs) -> str:
     return f"{outputs.processed}/_HISTORY_THROUGH"
@@ -38,8 +40,8 @@ def _measures(processed: DataFrame, delivery: date | None) -> DataFrame:
 
 def build_history(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Replace both tables with what ``inputs`` give, and return the stored KPIs."""
-    rows = processed_rows(inputs).withColumn("load", F.lit("history"))
-    processed = parquet.overwrite(rows, outputs.processed, ["listen_date", "load"])
+    rows = processed_rows(labelled(inputs, "load", "history"), arrange_by=LOAD_PARTITIONS)
+    processed = parquet.overwrite(rows, outputs.processed, LOAD_PARTITIONS)
     if through := inputs.latest_delivery():
         paths.publish_text(rows.sparkSession, _history_mark(outputs), str(through))
     return parquet.overwrite(_measures(processed, None), outputs.kpi(MEASURES_TABLE), ["date"])
@@ -57,7 +59,8 @@ def add_delivery(inputs: Inputs, delivery: date, outputs: Outputs) -> list[date]
         return []
     belongs = F.col("delivery_date").isNull() | (F.col("delivery_date") == delivery)
     plays = inputs.plays.where(belongs).withColumn("delivery_date", F.lit(delivery))
-    rows = processed_rows(inputs.with_plays(plays)).withColumn("load", F.lit(str(delivery)))
+    load = labelled(inputs.with_plays(plays), "load", str(delivery))
+    rows = processed_rows(load, arrange_by=LOAD_PARTITIONS)
     days = replace_load(rows, outputs.processed, "listen_date", str(delivery))
     touched = parquet.read_partitions(spark, outputs.processed, rows.schema, "listen_date", days)
     measures = _measures(touched, delivery)

@@ -172,3 +172,7 @@ def test_the_table_behind_one_day_is_stored_without_a_wide_sort(sorts_wide_rows)
 
 def test_replayed_plays_are_ingested_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("stream_ingest_processed")
+
+
+def test_late_plays_reach_the_store_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("late_play_store_refresh")
