@@ -176,3 +176,7 @@ def test_replayed_plays_are_ingested_without_a_wide_sort(sorts_wide_rows):
 
 def test_late_plays_reach_the_store_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("late_play_store_refresh")
+
+
+def test_late_plays_reach_the_kpis_without_a_wide_sort(sorts_wide_rows):
+    assert not sorts_wide_rows("late_play_kpi_refresh")
