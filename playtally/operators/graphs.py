@@ -1,10 +1,12 @@
 """Iterative graph algorithms on edge tables. Steps are stored, so the lineage stays short."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import join_dimensions
-from playtally.session import shuffle_partitions
+from playtally.operators.sizing import tasks_for, typical_bytes
 from playtally.storage.scratch import cached, materialize
 
 # A node with more outgoing edges than this has them spread over several tasks.
@@ -27,12 +29,16 @@ def page_rank(
     nodes = materialize(_numbered_nodes(edges, edges_per_piece))
     node_count, edge_count = nodes.selectExpr("greatest(count(*), 1)", "nvl(sum(edges), 0)").first()
     pieces = node_count // edges_per_piece + 1
-    tasks = min(edge_count // EDGES_PER_TASK + 1, shuffle_partitions(spark))
-    links = _links(edges, nodes, node_count, pieces, damping).repartition(tasks, "id", "piece")
+    links = _links(edges, nodes, node_count, pieces, damping)
+    # In each step a task sends one sum per node that it reaches, so few full tasks send the least.
+    tasks = tasks_for(spark, typical_bytes(links, edge_count))
+    links = links.repartition(min(edge_count // EDGES_PER_TASK + 1, tasks), "id", "piece")
     scores = spark.range(EVERYONE, 0, numPartitions=1).withColumns(
         {"pieces": F.lit(pieces), "score": F.lit(1 / node_count)}
     )
     with cached(links.sortWithinPartitions("id", "piece")) as arranged:
+        # Spark knows how cached rows are partitioned only once they are there.
+        arranged.count()
         for step in range(1, iterations + 1):
             scores = _pass_on(scores, arranged)
             if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
@@ -60,6 +66,13 @@ def _numbered_nodes(edges: DataFrame, edges_per_piece: int) -> DataFrame:
     )
 
 
+def _short_key(nodes: DataFrame) -> Callable[[str], Column]:
+    """What to join nodes on: a 64-bit hash, which is cheaper to shuffle, unless two share one."""
+    if not nodes.groupBy(F.xxhash64("node")).count().where("count > 1").isEmpty():
+        return F.col
+    return lambda name: F.when(F.isnotnull(name), F.xxhash64(name))
+
+
 def _links(
     edges: DataFrame, nodes: DataFrame, node_count: int, pieces: int, damping: float
 ) -> DataFrame:
@@ -68,10 +81,13 @@ def _links(
     What a node does not hand to its successors goes to ``EVERYONE``, whose own links, cut into
     ``pieces``, are the sum of all nodes' links. A step thus needs no total over the whole graph.
     """
+    key = _short_key(nodes)
+    keyed = nodes.withColumn("node", key("node"))
     ends = {
-        "source": nodes.selectExpr("node AS source", "id", "pieces", "out_weight"),
-        "target": nodes.selectExpr("node AS target", "id AS to_id", "pieces AS to_pieces"),
+        "source": keyed.selectExpr("node AS source", "id", "pieces", "out_weight"),
+        "target": keyed.selectExpr("node AS target", "id AS to_id", "pieces AS to_pieces"),
     }
+    edges = edges.withColumns({end: key(end) for end in ends})
     to_successors = join_dimensions(edges, ends, "inner").selectExpr(
         "id", "pieces", "to_id", "to_pieces", f"{damping}D * weight / out_weight AS share"
     )
@@ -82,13 +98,10 @@ def _links(
         f"{pieces} AS to_pieces",
         f"if(edges > 0, 1 - {damping}D, 1) / {node_count} AS share",
     )
-    senders = F.expr(f"stack(2, id, pieces, {EVERYONE}L, {pieces}) AS (id, pieces)")
-    return (
-        to_successors.unionByName(to_everyone)
-        .select(senders, "to_id", "to_pieces", "share")
-        .groupBy("id", F.pmod(F.hash("to_id"), "pieces").alias("piece"), "to_id", "to_pieces")
-        .agg(F.sum("share").alias("share"))
-    )
+    own = to_successors.unionByName(to_everyone)
+    common = own.groupBy("to_id", "to_pieces").agg(F.sum("share").alias("share"))
+    links = own.unionByName(common.selectExpr("*", f"{EVERYONE}L AS id", f"{pieces} AS pieces"))
+    return links.selectExpr("id", "pmod(hash(to_id), pieces) AS piece", *common.columns)
 
 
 def _pass_on(scores: DataFrame, links: DataFrame) -> DataFrame:

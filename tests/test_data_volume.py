@@ -180,3 +180,17 @@ def test_late_plays_reach_the_store_without_a_wide_sort(sorts_wide_rows):
 
 def test_late_plays_reach_the_kpis_without_a_wide_sort(sorts_wide_rows):
     assert not sorts_wide_rows("late_play_kpi_refresh")
+
+
+def test_page_rank_joins_on_hashes_only_while_they_tell_nodes_apart(awkward_spark, monkeypatch):
+    def recording(edges, *others):
+        key_types.append(dict(edges.dtypes)["source"])
+        return joins.join_dimensions(edges, *others)
+
+    key_types, rows = [], [("a", "b", 1), ("b", "c", 2), ("b", "a", 1), ("c", "d", 5)]
+    edges = frame(awkward_spark, rows, source="string", target="string", weight="bigint")
+    monkeypatch.setattr(graphs, "join_dimensions", recording)
+    by_hash = graphs.page_rank(edges, 2, 0.85)
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert_same_rows(graphs.page_rank(edges, 2, 0.85), by_hash)
+    assert key_types == ["bigint", "string"]
