@@ -194,3 +194,9 @@ def test_page_rank_joins_on_hashes_only_while_they_tell_nodes_apart(awkward_spar
     monkeypatch.setattr(F, "xxhash64", F.length)
     assert_same_rows(graphs.page_rank(edges, 2, 0.85), by_hash)
     assert key_types == ["bigint", "string"]
+
+
+def test_a_large_aggregate_is_not_measured_in_one_task(spark, monkeypatch):
+    groups = spark.range(500_000).groupBy("id").count()
+    monkeypatch.setattr(type(groups), "coalesce", lambda *_: pytest.fail("one task has it all"))
+    assert sizing.measure([groups])[0].fits
