@@ -200,3 +200,10 @@ def test_a_large_aggregate_is_not_measured_in_one_task(spark, monkeypatch):
     groups = spark.range(500_000).groupBy("id").count()
     monkeypatch.setattr(type(groups), "coalesce", lambda *_: pytest.fail("one task has it all"))
     assert sizing.measure([groups])[0].fits
+
+
+def test_kpis_are_totalled_over_small_splits(spark, odd_tables, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    monkeypatch.setattr(kpi_outputs, "_six_tables", lambda *_: spark.conf.get(setting))
+    assert kpi_outputs.kpis_of_inputs(read_inputs(spark, odd_tables)) == "32m"
+    assert spark.conf.get(setting, None) is None
