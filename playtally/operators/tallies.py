@@ -14,10 +14,22 @@ from pyspark.sql import functions as F
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.dimensions import repeated_users, song_rows, user_rows
 from playtally.operators.joins import join_dimensions
-from playtally.operators.sizing import JoinSide, Measured, measure
+from playtally.operators.sizing import (
+    JoinSide,
+    Measured,
+    estimated_bytes,
+    measure,
+    never_broadcast,
+    tasks_for,
+)
 from playtally.sources.tables import Inputs
 from playtally.storage.scratch import materialize
 
+# Song totals with their titles take about this many times the bytes of the stored plays.
+TOTALS_PER_STORED = 12
+# Spark gives an estimate beyond this for rows of whose size it knows nothing.
+UNKNOWN_BYTES = 1 << 50
+
 
 def times(measure: str, rows: str) -> Column:
     """``measure`` as a left join repeats it: once per matching row, and once without a match."""
@@ -91,6 +103,12 @@ def play_totals(plays: DataFrame, songs: DataFrame, grain: Sequence[Column | str
     return _play_totals(plays, catalog, grain)
 
 
+def _chart_tasks(plays: DataFrame) -> int:
+    """The tasks that the song totals of the plays need, by the size of their files; else one."""
+    size = estimated_bytes(plays)
+    return 1 if size >= UNKNOWN_BYTES else tasks_for(plays.sparkSession, size * TOTALS_PER_STORED)
+
+
 class Weights(NamedTuple):
     """Both exports as counts per key: the repeated users, and the listings of each track."""
 
@@ -109,7 +127,11 @@ class Weights(NamedTuple):
     def song_totals(self, plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         tracks = add_up(_weighted(plays, self.users, [*by, "date"]))
         count = times("listen_count", "listings").alias("song_listen_count")
-        return tracks.join(self.songs.hinted(), "track_id", "left").select(
+        songs, tasks = self.songs.hinted(), _chart_tasks(plays)
+        if tasks > plays.sparkSession.sparkContext.defaultParallelism:
+            # Spark would size the tasks by the counts alone, before they get titles and are ranked.
+            tracks, songs = tracks.repartition(tasks, "track_id"), never_broadcast(self.songs.rows)
+        return tracks.join(songs, "track_id", "left").select(
             *by, "date", "track_genre", "track_id", "track_name", count
         )
 

@@ -207,3 +207,10 @@ def test_kpis_are_totalled_over_small_splits(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(kpi_outputs, "_six_tables", lambda *_: spark.conf.get(setting))
     assert kpi_outputs.kpis_of_inputs(read_inputs(spark, odd_tables)) == "32m"
     assert spark.conf.get(setting, None) is None
+
+
+def test_song_totals_get_more_tasks_as_the_plays_outgrow_them(spark, small_tasks, odd_tables):
+    few, many = (tallies.song_totals(read_inputs(s, odd_tables)) for s in (spark, small_tasks))
+    (tasks,) = re.findall(r"\(track_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(many))
+    assert int(tasks) > spark.sparkContext.defaultParallelism
+    assert_same_rows(many, few)
