@@ -214,3 +214,16 @@ def test_song_totals_get_more_tasks_as_the_plays_outgrow_them(spark, small_tasks
     (tasks,) = re.findall(r"\(track_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(many))
     assert int(tasks) > spark.sparkContext.defaultParallelism
     assert_same_rows(many, few)
+
+
+def test_the_song_chart_is_synced_alike_over_more_tasks(
+    spark, small_tasks, odd_tables, monkeypatch
+):
+    def recording(*arguments) -> int:
+        tasks.append(sizing.tasks_for(*arguments))
+        return tasks[-1]
+
+    tasks, sync = [], QUERIES["top_songs_store_sync"]
+    monkeypatch.setattr(tallies, "tasks_for", recording)
+    assert_same_rows(sync(small_tasks, odd_tables), sync(spark, odd_tables))
+    assert min(tasks[:2]) > max(tasks[2:])
