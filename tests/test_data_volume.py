@@ -227,3 +227,17 @@ def test_the_song_chart_is_synced_alike_over_more_tasks(
     monkeypatch.setattr(tallies, "tasks_for", recording)
     assert_same_rows(sync(small_tasks, odd_tables), sync(spark, odd_tables))
     assert min(tasks[:2]) > max(tasks[2:])
+
+
+def test_more_plays_are_laid_out_by_more_tasks(spark, odd_tables, monkeypatch):
+    def recording(rows: DataFrame, count: int, *columns) -> DataFrame:
+        tasks.extend([count] if columns == ("target",) else [])
+        return repartition(rows, count, *columns)
+
+    plays, archive = read_inputs(spark, odd_tables).plays, QUERIES["archive_raw_files"]
+    tasks, repartition = [], type(plays).repartition
+    monkeypatch.setattr(type(plays), "repartition", recording)
+    with_few = archive(spark, odd_tables)
+    monkeypatch.setattr(objects, "PIECES_PER_TASK", 5)
+    assert_same_rows(archive(spark, odd_tables), with_few)
+    assert tasks == [spark.sparkContext.defaultParallelism, plays.count() // 5]
