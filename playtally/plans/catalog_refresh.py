@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from playtally.errors import InputError
 from playtally.layout import Outputs
 from playtally.operators.enrichment import processed_rows
+from playtally.operators.joins import join_dimensions
 from playtally.operators.kpis import MEASURES_TABLE, measures_of_processed
-from playtally.operators.sizing import sized
 from playtally.operators.values import distinct_values
 from playtally.schemas import SONG_FIELDS, USER_FIELDS, ddl
 from playtally.session import run_all
@@ -72,8 +72,7 @@ def apply_catalog(data_root: str, songs: DataFrame) -> list[date]:
     if changed.isEmpty():
         return []
     played = spark.read.schema("track_id string, date date").parquet(outputs.clean_plays)
-    track_days = played.select("track_id", "date").distinct()
-    days = distinct_values(track_days.join(sized(changed), "track_id"), "date")
+    days = distinct_values(join_dimensions(played, {"track_id": changed}, "left_semi"), "date")
     plays = play_history.read_days(spark, outputs.clean_plays, days)
     rows = processed_rows(Inputs(plays, users, songs))
     parquet.replace_partitions(rows, outputs.processed, ["listen_date"])

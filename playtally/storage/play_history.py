@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.functions.parsing import evaluated_once
 from playtally.operators.cleaning import clean_plays
 from playtally.schemas import PLAY_FIELDS, RAW_PLAY_FIELDS, ddl
+from playtally.session import SMALL_SPLITS, default_settings
 from playtally.storage import parquet, paths
 
 
@@ -21,8 +23,15 @@ def _by_day(plays: DataFrame, load: str) -> DataFrame:
 
 
 def write_history(plays: DataFrame, path: str) -> DataFrame:
-    """Replace the history with the clean ones of ``plays``, and return them as stored."""
-    parquet.write_table(_by_day(plays, "history"), path, ["date", "load"])
+    """Replace the history with the clean ones of ``plays``, and return them as stored.
+
+    Nothing is shuffled: each input split is sorted where it is read and gives a file per day.
+    """
+    # Spark drops a plain constant from a sort order, and then sorts again to write.
+    rows = clean_plays(plays).withColumn("load", evaluated_once(F.lit("history")))
+    in_order = rows.sortWithinPartitions("date", "load", "track_id")
+    with default_settings(plays.sparkSession, SMALL_SPLITS):
+        parquet.write_table(in_order, path, ["date", "load"])
     return parquet.read_stored(plays.sparkSession, path, _schema())
 
 
