@@ -28,3 +28,9 @@ def test_only_columns_of_few_values_get_a_dictionary(plays, tmp_path):
     assert_same_rows(parquet.overwrite(songs, str(tmp_path)), songs)
     assert stored_column(tmp_path, "track_genre").has_dictionary_page
     assert not stored_column(tmp_path, "track_id").has_dictionary_page
+
+
+def test_a_table_holds_its_instants_exactly_in_eight_bytes(plays, tmp_path):
+    stored = parquet.overwrite(plays, str(tmp_path), ["listen_date"])
+    assert_same_rows(*(rows.selectExpr("unix_micros(listen_time) t") for rows in (stored, plays)))
+    assert stored_column(tmp_path, "listen_time").physical_type == "INT64"
