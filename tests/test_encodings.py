@@ -34,3 +34,9 @@ def test_a_table_holds_its_instants_exactly_in_eight_bytes(plays, tmp_path):
     stored = parquet.overwrite(plays, str(tmp_path), ["listen_date"])
     assert_same_rows(*(rows.selectExpr("unix_micros(listen_time) t") for rows in (stored, plays)))
     assert stored_column(tmp_path, "listen_time").physical_type == "INT64"
+
+
+def test_added_partitions_hold_their_instants_in_eight_bytes(plays, tmp_path):
+    parquet.replace_partitions(plays, str(tmp_path), ["listen_date"])
+    assert stored_column(tmp_path, "listen_time").physical_type == "INT64"
+    assert plays.sparkSession.conf.get("spark.sql.parquet.outputTimestampType", None) is None
