@@ -9,6 +9,7 @@ from playtally.operators import tallies
 from playtally.operators.cleaning import load_order
 from playtally.operators.kpis import GENRE_LISTEN_COUNT, TOP_SONGS, song_chart
 from playtally.operators.values import consecutive_groups, distinct_values
+from playtally.session import SMALL_SPLITS, default_settings
 from playtally.sources.tables import Inputs, read_inputs
 from playtally.storage.keyed_table import KeyedTable
 from playtally.storage.scratch import materialize, new_folder
@@ -45,7 +46,9 @@ def sync_song_chart(inputs: Inputs, table: KeyedTable) -> DataFrame:
     Puts alone would leave a song in the store after it has dropped out of the chart.
     """
     chart = TOP_SONGS.keyed(song_chart(tallies.song_totals(inputs)))
-    return table.sync(chart, TOP_SONGS.preference()).selectExpr(
+    with default_settings(table.spark, SMALL_SPLITS):
+        changes = table.sync(chart, TOP_SONGS.preference())
+    return changes.selectExpr(
         TOP_SONGS.key,
         "action",
         "old.song_listen_count AS old_count",

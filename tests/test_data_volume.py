@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from playtally.catalog import find_queries
 from playtally.models import recommendations
 from playtally.operators import graphs, joins, sizing, tallies
-from playtally.plans import erasure, kpi_outputs, processed
+from playtally.plans import erasure, kpi_outputs, processed, store_merges
 from playtally.sources.tables import read_inputs
 from playtally.storage import objects, parquet, paths
+from playtally.storage.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, tuples
 from tests.samples import frame
 
@@ -241,3 +242,16 @@ def test_more_plays_are_laid_out_by_more_tasks(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(objects, "PIECES_PER_TASK", 5)
     assert_same_rows(archive(spark, odd_tables), with_few)
     assert tasks == [spark.sparkContext.defaultParallelism, plays.count() // 5]
+
+
+def test_the_song_chart_is_synced_over_small_splits(spark, odd_tables, tmp_path, monkeypatch):
+    def recording(*arguments) -> DataFrame:
+        splits.append(spark.conf.get(setting))
+        return sync(*arguments)
+
+    splits, setting, sync = [], "spark.sql.files.maxPartitionBytes", KeyedTable.sync
+    monkeypatch.setattr(KeyedTable, "sync", recording)
+    table = KeyedTable(spark, str(tmp_path), "genre_date_song_key")
+    store_merges.sync_song_chart(read_inputs(spark, odd_tables), table)
+    assert splits == ["32m"]
+    assert spark.conf.get(setting, None) is None
