@@ -9,6 +9,8 @@ import xxhash
 
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# Steps that pass over an array many times take this many rows at once, which stay in the cache.
+_CACHED_ROWS = 1 << 14
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -60,12 +62,16 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     If that pushes out bits that matter, a second, nearly idle sort settles the rest.
     """
     position_bits = len(keys).bit_length()
-    order = keys >> max(int(keys.max(initial=0)).bit_length() + position_bits - 63, 0)
-    order <<= position_bits
-    order |= np.arange(len(keys))
+    dropped_bits = max(int(keys.max(initial=0)).bit_length() + position_bits - 63, 0)
+    order = np.empty_like(keys)
+    for start in range(0, len(keys), _CACHED_ROWS):
+        tagged = order[start : start + _CACHED_ROWS]
+        np.right_shift(keys[start : start + _CACHED_ROWS], dropped_bits, out=tagged)
+        tagged <<= position_bits
+        tagged |= np.arange(start, start + len(tagged))
     order.sort()
     order &= (1 << position_bits) - 1
-    ordered = keys[order]
+    ordered = keys.take(order)
     if (ordered[1:] >= ordered[:-1]).all():
         return ordered, order
     settled = np.argsort(ordered, kind="stable")
@@ -74,13 +80,17 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_columns(*columns: np.ndarray) -> np.ndarray:
     """A non-negative 63-bit hash of each row of some 64-bit integer columns."""
-    state = np.ones(len(columns[0]), np.uint64)
-    for column in columns:
-        state += column.view(np.uint64)
-        for mixer in _MIXERS:
-            state *= mixer
-            state ^= state >> 31
-    return (state >> 1).view(np.int64)
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), _CACHED_ROWS):
+        state = hashes[start : start + _CACHED_ROWS]
+        state[:] = 1
+        for column in columns:
+            state += column[start : start + _CACHED_ROWS].view(np.uint64)
+            for mixer in _MIXERS:
+                state *= mixer
+                state ^= state >> 31
+        state >>= 1
+    return hashes.view(np.int64)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

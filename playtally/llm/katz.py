@@ -32,8 +32,8 @@ from playtally.llm.sharded_table import (
     answers,
     ask,
     numbered_replies,
-    summed_packet,
     sums_and_replies,
+    with_sums,
 )
 from playtally.llm.steps import WRITE_OPTIONS, store, stored
 from playtally.llm.token_ids import number_words, numbered, token_positions, tokenized, tokens_of
@@ -331,9 +331,8 @@ def _with_contexts(
         return contexts.packets(part, shards, *map(contexts.reduce, (counts, freed, covered)))
 
     def complete(part: int, shard: pa.Table, sent: pa.Table) -> pa.Table:
-        counted = np.pad(Received(shard, width + 1).records, [(0, 3), (0, 0)])
-        described = np.insert(Received(sent, width + 3).records, width, 0, axis=0)
-        return summed_packet(np.hstack([counted, described]), width, part)
+        counted, described = Received(shard, width + 1), Received(sent, width + 3)
+        return packets.own_packet(with_sums(counted.records, described.records, width), part)
 
     entries = per_part_with(shorter.rows, per_part_with(longer.rows, suffix_counts, send), complete)
     return Table(store(entries, shards), width, len(Entry._fields), shards)

@@ -152,24 +152,36 @@ class KeySet:
     @property
     def keys(self) -> list[np.ndarray]:
         firsts = self._order[self._heads]
-        return [field[firsts] for field in self._occurrences]
+        return [field.take(firsts) for field in self._occurrences]
 
     def reduce(self, values: np.ndarray, operation: np.ufunc = np.add) -> np.ndarray:
         """From values per occurrence of a key to values per distinct key."""
-        return operation.reduceat(values.take(self._order, axis=-1), self._heads, axis=-1)
+        ordered = values.take(self._order, axis=-1)
+        if operation is not np.add or ordered.dtype != np.int64 or not ordered.size:
+            return operation.reduceat(ordered, self._heads, axis=-1)
+        # Most keys occur once or twice, and a running total has no cost per key.
+        backwards = ordered[..., ::-1]
+        np.cumsum(backwards, axis=-1, out=backwards)
+        sums = ordered.take(self._heads, axis=-1)
+        sums[..., :-1] -= sums[..., 1:]
+        return sums
 
     def counts(self) -> np.ndarray:
         return np.diff(self._heads, append=len(self._order))
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """From values per distinct key to values per occurrence."""
-        groups = np.empty(len(self._order), np.int64)
-        groups[self._order] = np.repeat(np.arange(len(self._heads)), self.counts())
+        ordered, groups = np.zeros(len(self._order), np.int32), np.empty_like(self._order)
+        ordered[self._heads[1:]] = 1
+        groups[self._order] = np.cumsum(ordered, out=ordered)
         return values.take(groups, axis=-1)
 
     def packets(self, sender: int, shards: int, *values: np.ndarray) -> pa.Table:
         """Send each distinct key with its values to its shard. Replies come back in key order."""
-        shard_of_key = (self._hashes[self._heads] >> 31) * shards >> 32
+        shard_of_key = self._hashes.take(self._heads)
+        shard_of_key >>= 31
+        shard_of_key *= shards
+        shard_of_key >>= 32
         starts = arrays.run_starts(shard_of_key)
         offsets = np.append(starts, len(shard_of_key))
         return make_packets([*self.keys, *values], offsets, shard_of_key[starts], sender)

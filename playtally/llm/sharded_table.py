@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -34,10 +35,21 @@ class Table(NamedTuple):
     shards: int
 
 
-def summed_packet(records: np.ndarray, width: int, part: int) -> pa.Table:
-    """One shard of a table, from records whose keys may repeat."""
-    keys = KeySet(records[:width])
-    return own_packet([*keys.keys, *keys.reduce(records[width:])], part)
+def with_sums(shard: np.ndarray, records: np.ndarray, width: int) -> list[np.ndarray]:
+    """A shard's fields, then per key the sums of the values of ``records``, whose keys may repeat.
+
+    The shard is already in order, so nothing is sorted. Keys that it lacks are put in with zeros.
+    """
+    hashes, wanted = arrays.hash_columns(*shard[:width]), arrays.hash_columns(*records[:width])
+    places = pd.Index(hashes).get_indexer(wanted)
+    if len(lacking := np.flatnonzero(places < 0)):
+        new, firsts = np.unique(wanted[lacking], return_index=True)
+        added = np.pad(records[:width, lacking[firsts]], [(0, len(shard) - width), (0, 0)])
+        return with_sums(np.insert(shard, hashes.searchsorted(new), added, axis=1), records, width)
+    sums = np.zeros((len(records) - width, len(hashes)), np.int64)
+    for total, values in zip(sums, records[width:]):
+        np.add.at(total, places, values)
+    return [*shard, *sums]
 
 
 def add_up(sent: DataFrame, width: int, shards: int) -> DataFrame:
